@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def squared_distance(lat: Column, lon: Column, other_lat: Column, other_lon: Col
     return (lat - other_lat) * (lat - other_lat) + (lon - other_lon) * (lon - other_lon)
 
 
-def integer_array(values: Sequence[int]) -> Column:
+def integer_array(values: Iterable[int]) -> Column:
     """An array constant that stays one plan node however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """Like ``integer_array``, for doubles."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")

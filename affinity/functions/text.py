@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from affinity.functions.binding import let
+
 HASH_SLOTS = 500_000
 ASCII_WHITE_SPACE = r"[\x09-\x0D\x20]+"
 
@@ -12,9 +14,11 @@ def tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), ASCII_WHITE_SPACE), "")
 
 
-def hashed_tokens(text: Column, slots: int = HASH_SLOTS) -> Column:
-    """The slot, from 0 to ``slots - 1``, of each of the text's tokens."""
-    return F.transform(tokens(text), lambda term: F.pmod(F.xxhash64(term), F.lit(slots)).cast("int"))
+def terms_of(text: Column, slots: int | None) -> Column:
+    """The text's tokens or, with ``slots``, the slot from 0 to ``slots - 1`` of each of them."""
+    if slots is None:
+        return tokens(text)
+    return F.transform(tokens(text), lambda term: F.pmod(F.xxhash64(term), slots).cast("int"))
 
 
 def counted(terms: Column) -> Column:
@@ -27,7 +31,7 @@ def counted(terms: Column) -> Column:
         marked = F.transform(
             ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i)
         )
-        return _let(F.array_compact(marked), lambda ends: lengths(ordered, ends))
+        return let(F.array_compact(marked), lambda ends: lengths(ordered, ends))
 
     def lengths(ordered: Column, ends: Column) -> Column:
         return F.transform(
@@ -38,14 +42,9 @@ def counted(terms: Column) -> Column:
             ),
         )
 
-    return _let(F.sort_array(terms), runs)
+    return let(F.sort_array(terms), runs)
 
 
 def inverse_document_frequency(df: Column, n_documents: Column | int) -> Column:
     """``ln((N + 1) / (df + 1))`` for a term held by ``df`` of N documents."""
     return F.log((n_documents + 1) / (df + 1))
-
-
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once per row, however often ``body`` reads it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -25,10 +25,10 @@ def cell_table(workspace: Workspace) -> CellTable:
     return CellTable(workspace.spark, workspace.path("keyed", "cells"))
 
 
-def apply_log(workspace: Workspace) -> CellTable:
-    """Bring the stored keyed table up to date with the write log ``keyed_cells``."""
-    table = cell_table(workspace)
-    table.apply(workspace.read("keyed_cells"))
+def apply_log(workspace: Workspace, store: str | None = None) -> CellTable:
+    """Bring one stored store, or all, up to date with the write log ``keyed_cells``."""
+    table, writes = cell_table(workspace), workspace.read("keyed_cells")
+    table.apply(writes.where(F.col("store_name") == store) if store else writes)
     return table
 
 

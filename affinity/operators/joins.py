@@ -4,28 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, NumericType, StringType, StructType
 
-from affinity.runtime import Limit, materialize
+from affinity.runtime import Limit, materialize, materialize_measuring
 
 BROADCAST_BYTES = Limit("join.broadcastBytes", 64 << 20)
 ROWS_PER_SALT = Limit("join.rowsPerSalt", 5_000_000)
 
 
 class Lookup:
-    """A table with few rows per key, computed and measured once and then joined any number of times.
+    """A table with few rows per key, computed and measured once and then joined many times.
 
     If it is small it is broadcast, and the other side is not shuffled. Otherwise it is joined by
     a shuffle in which the other side's hot keys are salted.
     """
 
-    def __init__(self, table: DataFrame, *keys: str, stored: bool = False):
-        """``stored`` says that ``table`` is read from storage and needs no copy of its own."""
-        self.table = table if stored else materialize(table)
+    def __init__(self, table: DataFrame, *keys: str, n_bytes: int | None = None):
+        """A table that is already stored and whose size ``n_bytes`` is known is used as it is."""
+        if n_bytes is None:
+            table, (n_bytes,) = materialize_measuring(table, n_bytes=total_bytes(table))
+        self.table = table
         self.keys = list(keys)
-        row_bytes = sum(_bytes(F.col(f.name), f.dataType) for f in table.schema)
-        size = self.table.agg(F.sum(row_bytes)).collect()[0][0] or 0
-        self.fits_broadcast = size <= BROADCAST_BYTES.of(table.sparkSession)
+        self.fits_broadcast = n_bytes <= BROADCAST_BYTES.of(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti."""
@@ -57,12 +57,18 @@ def salt(rows: DataFrame, salts: Column) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts).cast("int")
 
 
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate of about the memory that the table's rows take."""
+    return F.sum(sum(_bytes(F.col(f.name), f.dataType) for f in table.schema))
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
-    """About the space that a value takes in a row."""
     if isinstance(kind, StringType):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 16
     if isinstance(kind, StructType):
         return sum(_bytes(value[f.name], f.dataType) for f in kind) + 16
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.coalesce(F.array_size(value), F.lit(0)) * 8 + 24
     if isinstance(kind, ArrayType):
         content = F.aggregate(value, F.lit(0), lambda n, item: n + _bytes(item, kind.elementType))
         return F.coalesce(content, F.lit(0)) + 24

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from affinity.functions.numbers import integer_array
+from affinity.functions.numbers import double_array, integer_array
 from affinity.runtime import materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
@@ -24,15 +24,32 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
+def place_in_partition() -> Column:
+    """A row's place from 0 within its partition. Store the rows before relying on it."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in the given order.
 
     Rows are sorted in ranges, and only the size of each range is collected. The sorted rows are
     stored first, so that losing an executor cannot renumber them.
     """
-    ranges = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    range_no = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(ranges.groupBy(range_no).count().collect())
+    address = {"_range": F.spark_partition_id(), name: place_in_partition()}
+    ranges = materialize(rows.orderBy(*order).withColumns(address))
+    sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
-    return ranges.withColumn(name, F.get(integer_array(starts), range_no) + place)
+    position = F.get(integer_array(starts), F.col("_range")) + F.col(name)
+    return ranges.withColumn(name, position).drop("_range")
+
+
+def quantile_cuts(rows: DataFrame, columns: Sequence[str], n_ranges: int) -> list[Column]:
+    """For each column, an array of values that cut it into about ``n_ranges`` equal ranges."""
+    shares = double_array(step / n_ranges for step in range(1, n_ranges + 1))
+    quantiles = (F.percentile_approx(name, shares, 20 * n_ranges) for name in columns)
+    return [double_array(sorted(set(cuts or []))) for cuts in rows.agg(*quantiles).collect()[0]]
+
+
+def cuts_below(value: Column, cuts: Column) -> Column:
+    """How many of the cuts lie below the value."""
+    return F.size(F.filter(cuts, lambda cut: cut < value))

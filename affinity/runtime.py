@@ -1,6 +1,8 @@
 """Running on a cluster: shared storage, lineage cuts, parallelism and tuning settings."""
 
+import pickle
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,8 +10,9 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,6 +55,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """Like ``materialize``, also computing numeric aggregates in the same pass; 0 without rows."""
+    label = uuid.uuid4().hex
+    watched = rows.observe(label, *aggregates.values())
+    stored = materialize(watched)
+    # An Observation would wait for an event that a busy cluster may drop, and would leave the
+    # session unserializable for MLlib models. The finished query holds the same figures.
+    observed = watched._jdf.queryExecution().observedMetrics().get(label)
+    figures = (observed.get().get(i) if observed.isDefined() else 0 for i in range(len(aggregates)))
+    return stored, Row(**{name: figure or 0 for name, figure in zip(aggregates, figures)})
+
+
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, also giving the number of rows."""
+    stored, (n_rows,) = materialize_measuring(rows, n_rows=F.count("*"))
+    return stored, n_rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor storage for the passes of an iterative fit."""
@@ -73,11 +94,33 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def collect_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
+    """All rows if there are at most ``limit``, else None; never fetches more than that."""
+    fetched = rows.limit(limit + 1).collect()
+    return fetched if len(fetched) <= limit else None
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema given as ``name type, ...``."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few local rows, such as a model's centres or a report."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = arrow_schema(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+
+
+def broadcast_value(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value of bounded size, together with the code of its classes."""
+    payload = cloudpickle.dumps(value)
+
+    class SelfContained:
+        def __reduce__(self):
+            return pickle.loads, (payload,)
+
+    return spark.sparkContext.broadcast(SelfContained())
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 4) -> list[Any]:

@@ -53,6 +53,10 @@ class VersionedFolder:
                     break
         return sorted(newest.values())
 
+    def has_part(self, part: str) -> bool:
+        """Whether a part of that name is among the current subfolders."""
+        return any(folder.endswith(f"-part-{part}") for folder in self.current())
+
     def latest(self) -> str:
         """The subfolder published last."""
         current = self.current()

@@ -4,9 +4,9 @@ A batch is appended as it is and resolved against the older ones on reading, so
 much as the batch and not as much as the table. Now and then the batches are folded into one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.operators import cells
@@ -16,6 +16,8 @@ from affinity.sources.tables import FolderTable
 
 BATCHES_BEFORE_FOLDING = Limit("keyed.batchesBeforeFolding", 16)
 
+Aggregate = Callable[[str], Column]
+
 
 class KeyedTable:
     """One row per key; the row written last wins."""
@@ -24,10 +26,6 @@ class KeyedTable:
         self._table = FolderTable(spark, path, schema)
         self._keys = list(keys)
 
-    def create(self) -> None:
-        """Create the table, empty, if it is absent."""
-        self._table.create()
-
     def read(self) -> DataFrame:
         """The current row of every key."""
         rows = self._table.read()
@@ -39,12 +37,41 @@ class KeyedTable:
         return rows.groupBy(*self._keys).agg(latest).select(*self._keys, "latest.*")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows by key, keeping all others. Repeating it changes nothing."""
+        """Insert or replace rows by key, keeping all others. Repeating it changes nothing.
+
+        The table is created if it is absent.
+        """
         self._table.append(rows)
         if _needs_folding(self._table):
             self._table.overwrite(self.read())
 
 
+class TotalsTable:
+    """One row per key, whose other columns ``combine`` everything that was added for that key."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Mapping[str, Aggregate]
+    ):
+        self._table = FolderTable(spark, path, schema)
+        self._combine = combine
+
+    def read(self) -> DataFrame:
+        """The totals of every key."""
+        return self._totals(self._table.read())
+
+    def add(self, rows: DataFrame, batch: str) -> None:
+        """Upsert the totals of the rows' keys. The latest ``batch`` may be repeated harmlessly."""
+        # Only a new batch shows that the one before it will not be repeated and can be folded.
+        if _needs_folding(self._table) and not self._table.versions.has_part(batch):
+            self._table.overwrite(self.read())
+        self._table.append(self._totals(rows), batch)
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        keys = [name for name in rows.columns if name not in self._combine]
+        totals = (aggregate(name).alias(name) for name, aggregate in self._combine.items())
+        return rows.groupBy(*keys).agg(*totals)
+
+
 class CellTable:
     """Wide-column stores, kept as the writes that can still decide a cell's value.
 

@@ -6,7 +6,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from affinity.runtime import materialize, small_frame
@@ -87,12 +86,14 @@ class CatalogTable(Table):
 
     def load_slice(self, rows: DataFrame, column: str, value: str) -> None:
         self.create(rows.schema, partition_by=column)
-        self.spark.sql(
+        # A stream's batch belongs to a session of its own, whose writes this one must be told of.
+        rows.sparkSession.sql(
             f"INSERT OVERWRITE {self.name} PARTITION ({quoted(column)} = :value) "
             "BY NAME SELECT * FROM {rows}",
             args={"value": value},
             rows=rows.drop(column),
         )
+        self.spark.catalog.refreshTable(self.name)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create(rows.schema)
