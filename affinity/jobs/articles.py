@@ -36,10 +36,15 @@ def classify(model: BayesModel, articles: DataFrame) -> DataFrame:
     return predicted.toDF("article_id", "type_code", "predicted_label")
 
 
-def score(workspace: Workspace) -> DataFrame:
-    """Classify all articles with the saved model, and overwrite and return the result table."""
-    articles = spread(workspace.read("articles"))
-    return workspace.store(RESULT_TABLE, classify(load_model(workspace), articles))
+def score(workspace: Workspace, reweight: bool = False) -> DataFrame:
+    """Classify all articles with the saved model, and overwrite and return the result table.
+
+    With ``reweight``, terms are weighted by their rarity in these articles and not in training.
+    """
+    articles, model = spread(workspace.read("articles")), load_model(workspace)
+    if reweight:
+        model = model.reweighted(articles, "content")
+    return workspace.store(RESULT_TABLE, classify(model, articles))
 
 
 def holdout(workspace: Workspace, train_share: float = 0.6, seed: int = DEFAULT_SEED) -> DataFrame:

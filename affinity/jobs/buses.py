@@ -89,6 +89,11 @@ def load_days(workspace: Workspace) -> list[str]:
     return sorted(day for (day,) in days.collect())
 
 
+def compacted_folder(workspace: Workspace) -> VersionedFolder:
+    """The versions of the compacted table, each partitioned by ``report_day``."""
+    return VersionedFolder(workspace.spark, workspace.path("tables", "bus_positions_by_day"))
+
+
 def compact(workspace: Workspace, small_files: str) -> DataFrame:
     """Rewrite a folder of small Parquet files as a table with few large files per report day.
 
@@ -98,7 +103,7 @@ def compact(workspace: Workspace, small_files: str) -> DataFrame:
     spark, schema = workspace.spark, SCHEMAS["bus_positions"]
     reports = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(small_files)
     dated = reports.withColumn("report_day", positions.day_of("createat"))
-    with VersionedFolder(spark, workspace.path("tables", "bus_positions_by_day")).publish() as folder:
+    with compacted_folder(workspace).publish() as folder:
         n_before = write_compacted(dated, "report_day", folder)
         table = spark.read.schema(f"{schema}, report_day string").parquet(folder)
         if (n_after := table.count()) != n_before:

@@ -16,6 +16,11 @@ def clean_ratings(workspace: Workspace) -> DataFrame:
     return checked.valid
 
 
+def profile_ids(workspace: Workspace) -> DataFrame:
+    """Describe the distinct movie ids and user numbers, which must fit 32 bits for training."""
+    return ratings.id_stats(ratings.validate(workspace.read("movie_ratings")).valid)
+
+
 def preview(workspace: Workspace, n_rows: int = 10) -> DataFrame:
     """Expose the raw ratings to SQL as ``ratings_view`` and return its first rows in text order."""
     workspace.read("movie_ratings").createOrReplaceTempView(RATINGS_VIEW)

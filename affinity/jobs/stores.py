@@ -61,6 +61,7 @@ def load_accounts(workspace: Workspace, files: TextFiles) -> DataFrame:
     Returns every account afterwards, with ``loaded`` telling whether a line wrote to it.
     """
     table = cell_table(workspace)
+    table.create()
     lines = accounts.parse_lines(files.numbered_lines())
     puts = accounts.as_puts(lines.valid, _next_version_ms(table, accounts.STORE))
     concurrently(

@@ -3,13 +3,13 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.keywords import declared_keywords
 from affinity.functions.scoring import Scoring
 from affinity.operators import keywords, matching, places, profiles, shards
-from affinity.operators.factorization import Factors, Settings, TrainingSet
+from affinity.operators.factorization import Settings, TrainingSet
 from affinity.operators.keywords import DEMAND, SUPPLY
 from affinity.operators.match_reports import positive_scores
 from affinity.runtime import concurrently, materialize, spread
@@ -21,6 +21,7 @@ MATCH_TABLE = "talent_matches"
 INTERIM_TABLE = "talent_matches_interim"
 CONTENT_MATCH_TABLE = "talent_content_matches"
 LOCATED_TABLE = "talent_located"
+SCORE_MODEL = "demand_factors"
 
 # The subject and the candidate side of each match type.
 MODES = {"1": (DEMAND, SUPPLY), "2": (DEMAND, DEMAND), "3": (SUPPLY, DEMAND), "4": (SUPPLY, SUPPLY)}
@@ -64,13 +65,21 @@ def as_result(found: DataFrame, mode: str) -> DataFrame:
     return typed.toDF("source_id", "recommend_id", "match_type", "score", "match_rank")
 
 
-def match(workspace: Workspace, mode: str) -> DataFrame:
-    """The ten best matches of every subject in one of the four ``MODES``."""
-    seeking, offered = (records(workspace, side) for side in MODES[mode])
-    return as_result(matching.top_matches(subjects(seeking), candidates(offered)), mode)
+def match(workspace: Workspace, mode: str, include_self: bool = True) -> DataFrame:
+    """The ten best matches of every subject in one of the four ``MODES``.
+
+    Within one side a record is its own candidate, unless ``include_self`` is false.
+    """
+    seeking, offered = MODES[mode]
+    found = matching.top_matches(
+        subjects(records(workspace, seeking)),
+        candidates(records(workspace, offered)),
+        include_self=include_self or seeking != offered,
+    )
+    return as_result(found, mode)
 
 
-def run_mode(workspace: Workspace, mode: str = FIRST_MODE) -> DataFrame:
+def run_mode(workspace: Workspace, mode: str = FIRST_MODE, include_self: bool = True) -> DataFrame:
     """Load one mode's matches into the result table, and return the whole table.
 
     Mode 1 starts the table afresh. The others add to it, replacing only their own earlier rows,
@@ -78,7 +87,7 @@ def run_mode(workspace: Workspace, mode: str = FIRST_MODE) -> DataFrame:
     which the interim recommendations are no longer needed.
     """
     mode = mode if mode in MODES else LAST_MODE
-    table, found = workspace.table(MATCH_TABLE), match(workspace, mode)
+    table, found = workspace.table(MATCH_TABLE), match(workspace, mode, include_self)
     if mode == FIRST_MODE and table.exists():
         found = materialize(found)
         table.truncate()
@@ -170,12 +179,15 @@ def read_scores(workspace: Workspace) -> DataFrame:
     return reader.csv(_score_folder(workspace).current())
 
 
-def factorize_scores(workspace: Workspace, settings: Settings = Settings()) -> Factors:
-    """Learn latent factors of subjects and candidates from the score files."""
-    return TrainingSet(read_scores(workspace).toDF("user", "item", "rating")).fit(settings)
+def factorize_scores(workspace: Workspace, settings: Settings = Settings()) -> DataFrame:
+    """Learn latent factors of subjects and candidates from the score files, and publish them."""
+    model = TrainingSet(read_scores(workspace).toDF("user", "item", "rating")).fit(settings)
+    with workspace.model(SCORE_MODEL).publish() as folder:
+        model.save(folder)
+    return model.as_table("subject", "candidate", "demand_id")
 
 
-def _is_new(since: datetime):
+def _is_new(since: datetime) -> Column:
     posted = F.col("created_at").cast("timestamp_ntz")
     return posted.isNotNull() & (posted >= F.lit(since.isoformat()).cast("timestamp_ntz"))
 

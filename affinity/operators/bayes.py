@@ -5,7 +5,7 @@ handles a vector as wide as the vocabulary.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -16,13 +16,15 @@ from affinity.functions.numbers import double_array
 from affinity.functions.text import counted, inverse_document_frequency, terms_of
 from affinity.operators.joins import Lookup
 from affinity.operators.labelled import class_sizes
+from affinity.operators.tfidf import document_counts
 from affinity.runtime import concurrently, materialize, materialize_measuring, small_frame
 
 # Scores that agree to this many decimals tie, and the smaller label wins.
 _TIE_DECIMALS = 6
 _CLASS_SCHEMA = "label double, n_documents bigint, log_prior double, weight_sum double"
 _HEADER_SCHEMA = (
-    f"slots int, n_features bigint, smoothing double, classes array<struct<{_CLASS_SCHEMA}>>"
+    f"classes array<struct<{_CLASS_SCHEMA}>>, "
+    "slots int, n_features bigint, smoothing double, n_weighted bigint"
 )
 
 
@@ -39,6 +41,7 @@ class BayesModel:
 
     ``terms`` has ``term``, its ``idf`` and ``weights``: its total TF-IDF in each of ``classes``,
     null where it does not occur. ``slots`` is the size of the hash space, None for exact terms.
+    ``n_weighted`` is the number of documents that the ``idf`` was counted over.
     """
 
     terms: DataFrame
@@ -46,6 +49,7 @@ class BayesModel:
     slots: int | None
     n_features: int
     smoothing: float
+    n_weighted: int
 
     def predict(self, documents: DataFrame, text: str, *keep: str) -> DataFrame:
         """``keep``, which must identify a document, with ``predicted`` and its ``log_score``."""
@@ -67,6 +71,13 @@ class BayesModel:
         best = F.array_min(F.array(*(outcome(i, cls) for i, cls in enumerate(self.classes))))
         return totals.select(*keep, best.alias("best")).select(*keep, "best.predicted", "best.log_score")
 
+    def reweighted(self, documents: DataFrame, text: str) -> "BayesModel":
+        """The same likelihoods, with terms weighted by their rarity in ``documents`` instead."""
+        counts, n_documents = document_counts(documents, terms_of(F.col(text), self.slots))
+        idf = inverse_document_frequency(F.coalesce("df", F.lit(0)), n_documents).alias("idf")
+        terms = self.terms.join(counts.table, "term", "full" if self.slots else "left")
+        return replace(self, terms=terms.select("term", idf, "weights"), n_weighted=n_documents)
+
     def class_table(self) -> DataFrame:
         """``label``, ``n_documents``, ``log_prior`` and ``weight_sum`` of each class."""
         return small_frame(self.terms.sparkSession, self.classes, _CLASS_SCHEMA)
@@ -90,7 +101,8 @@ class BayesModel:
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
         spark = self.terms.sparkSession
-        header = (self.slots, self.n_features, self.smoothing, [c._asdict() for c in self.classes])
+        classes = [cls._asdict() for cls in self.classes]
+        header = (classes, self.slots, self.n_features, self.smoothing, self.n_weighted)
         concurrently(
             spark,
             partial(self.terms.write.parquet, f"{folder}/terms"),
@@ -102,8 +114,7 @@ class BayesModel:
         (header,) = spark.read.schema(_HEADER_SCHEMA).parquet(f"{folder}/header").collect()
         schema = f"term {'int' if header.slots else 'string'}, idf double, weights array<double>"
         terms = spark.read.schema(schema).parquet(f"{folder}/terms")
-        classes = [Class(*row) for row in header.classes]
-        return cls(terms, classes, header.slots, header.n_features, header.smoothing)
+        return cls(terms, [Class(*row) for row in header.classes], *header[1:])
 
     @cached_property
     def _gains(self) -> Lookup:
@@ -113,7 +124,7 @@ class BayesModel:
     @property
     def _idf_of_unseen(self) -> float:
         """An unused slot is a feature all the same, whereas an unknown exact term is none."""
-        return math.log(sum(cls.n_documents for cls in self.classes) + 1) if self.slots else 0.0
+        return math.log(self.n_weighted + 1) if self.slots else 0.0
 
     def _log_likelihood_of_absent(self, cls: Class) -> float:
         return -math.log(cls.weight_sum / self.smoothing + max(self.n_features, 1))
@@ -149,4 +160,4 @@ def fit(
         Class(label, size, math.log((size + smoothing) / smoothed_total), float(weight_sum))
         for (label, size), weight_sum in zip(sizes.items(), weight_sums)
     ]
-    return BayesModel(terms, classes, slots, slots or n_terms, smoothing)
+    return BayesModel(terms, classes, slots, slots or n_terms, smoothing, n_documents)

@@ -8,19 +8,25 @@ from affinity.operators.joins import Lookup, total_bytes
 from affinity.runtime import materialize_measuring
 
 
+def document_counts(documents: DataFrame, terms: Column) -> tuple[Lookup, int]:
+    """The number ``df`` of documents that hold each ``term``, and the number of all documents."""
+    # Every document also holds the null term, whose count is thus the number of documents.
+    with_null = F.array_union(terms, F.array(F.lit(None)))
+    holdings = documents.select(F.explode(with_null).alias("term"))
+    counts = holdings.groupBy("term").agg(F.count("*").alias("df"))
+    counts, (n_documents, n_bytes) = materialize_measuring(
+        counts, n_documents=F.max("df"), n_bytes=total_bytes(counts)
+    )
+    return Lookup(counts.dropna(), "term", n_bytes=n_bytes), n_documents
+
+
 def weigh_terms(documents: DataFrame, terms: Column, *keep: str) -> DataFrame:
     """One row per document and distinct ``term``, with ``tf``, ``df`` and ``tfidf``.
 
     Only the counts per term are shuffled; the documents stay where they are unless the
     vocabulary is too large to broadcast.
     """
-    # Every document also holds the null term, whose count is thus the number of documents.
-    holdings = documents.select(F.explode(F.array_union(terms, F.array(F.lit(None)))).alias("term"))
-    counts = holdings.groupBy("term").agg(F.count("*").alias("df"))
-    counts, (n_documents, n_bytes) = materialize_measuring(
-        counts, n_documents=F.max("df"), n_bytes=total_bytes(counts)
-    )
-    rows = documents.select(*keep, F.inline(counted(terms)))
+    counts, n_documents = document_counts(documents, terms)
+    weighted = counts.attach(documents.select(*keep, F.inline(counted(terms))))
     weight = F.col("tf") * inverse_document_frequency(F.col("df"), n_documents)
-    weighted = Lookup(counts, "term", n_bytes=n_bytes).attach(rows)
     return weighted.select(*keep, "term", F.col("tf").cast("bigint"), "df", weight.alias("tfidf"))

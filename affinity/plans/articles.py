@@ -47,6 +47,14 @@ def article_bayes_term_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.withColumnRenamed("predicted", "predicted_label")
 
 
+def article_bayes_reweighted_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article's class when terms are weighted by their rarity in the scored table itself."""
+    scored = _articles(spark, data_dir)
+    model = bayes.fit(_labelled(spark, data_dir), "content").reweighted(scored, "content")
+    predicted = model.predict(scored, "content", "id", "type_code")
+    return predicted.withColumnRenamed("predicted", "predicted_label")
+
+
 def article_bayes_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which classes the model on exact terms confuses among 40% of held-out articles."""
     split = _split(spark, data_dir)

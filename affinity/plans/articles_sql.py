@@ -1,6 +1,6 @@
 """The article results in DuckDB SQL."""
 
-from affinity.plans.common_sql import decimal, term_counts, tfidf
+from affinity.plans.common_sql import decimal, tfidf
 
 _LABELLED = f"SELECT *, {decimal('type_code')} AS label FROM articles WHERE label IS NOT NULL"
 _TRAINS = "('0x' || md5(id)[:2])::INT < 154"
@@ -21,12 +21,12 @@ def _model(training: str) -> str:
             USING (label))"""
 
 
-def _predictions(training: str, documents: str) -> str:
+def _predictions(training: str, documents: str, value: str = "tf * idf") -> str:
     return f"""
         WITH {_model(training)},
         evidence AS (
-            SELECT id, label, sum(tf * idf * ln((coalesce(weight, 0) + 1) / divisor)) AS total
-            FROM (FROM ({term_counts(documents, "id", "content")}) JOIN vocabulary USING (term),
+            SELECT id, label, sum({value} * ln((coalesce(weight, 0) + 1) / divisor)) AS total
+            FROM (FROM ({tfidf(documents, "id", "content")}) JOIN vocabulary USING (term),
                        classes)
             LEFT JOIN weights USING (label, term) GROUP BY ALL)
         SELECT id, label AS predicted_label, log_prior + coalesce(total, 0) AS log_score
@@ -45,6 +45,10 @@ TERM_PREDICTIONS = f"""
     SELECT id, type_code, predicted_label, log_score
     FROM articles LEFT JOIN ({_predictions(_LABELLED, "FROM articles")}) USING (id)"""
 
+REWEIGHTED_PREDICTIONS = f"""
+    SELECT id, type_code, predicted_label, log_score
+    FROM articles LEFT JOIN ({_predictions(_LABELLED, "FROM articles", "tfidf")}) USING (id)"""
+
 HOLDOUT_CONFUSION = f"""
     SELECT *, n_articles / sum(n_articles) OVER (PARTITION BY label) AS class_share,
            sum(n_articles * (label <> predicted_label)::INT) OVER () / sum(n_articles) OVER ()

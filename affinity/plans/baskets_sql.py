@@ -25,6 +25,10 @@ FREQUENT_SETS = f"""
     WITH {_SETS}
     SELECT array_to_string(items, ' ') AS itemset, len(items)::INT AS n_goods, freq FROM sets"""
 
+EXACT_SUPPORTS = f"""
+    SELECT itemset, n_goods, freq / (SELECT count(*) FROM basket_lines) AS support
+    FROM ({FREQUENT_SETS})"""
+
 RULES = f"""
     WITH {_SETS}
     SELECT array_to_string(items, ' ') AS antecedent, consequent, freq, confidence, lift,

@@ -69,6 +69,19 @@ def mutual_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return talent.mutual_matches(Workspace.fresh(spark, data_dir))
 
 
+def match_other_demands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar demands of every demand, not counting the demand itself."""
+    return talent.match(Workspace.fresh(spark, data_dir), "2", include_self=False)
+
+
+def match_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each demand's ten best supplies with the keyword, time and place terms behind the score."""
+    demands, supplies = _sides(spark, data_dir)
+    sides = talent.subjects(demands), talent.candidates(supplies)
+    explained = match_reports.breakdown(matching.top_matches(*sides), *sides)
+    return explained.withColumnsRenamed(_RESULT_NAMES)
+
+
 def match_approx_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten supplies per demand from a search that stops early and finds nearly all of the best."""
     demands, supplies = _sides(spark, data_dir)
@@ -126,8 +139,7 @@ def demand_score_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_score_als_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latent factors of every demand as subject and as candidate, learned from the score files."""
-    model = talent.factorize_scores(_with_score_files(spark, data_dir))
-    return model.as_table("subject", "candidate", "demand_id")
+    return talent.factorize_scores(_with_score_files(spark, data_dir))
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> Workspace:

@@ -93,6 +93,15 @@ SUPPLY_TO_SUPPLY = _mode("4", "supply", "supply")
 ALL_MODES = f"""{DEMAND_TO_SUPPLY} UNION ALL {DEMAND_TO_DEMAND}
                 UNION ALL {SUPPLY_TO_DEMAND} UNION ALL {SUPPLY_TO_SUPPLY}"""
 
+OTHER_DEMANDS = f"""
+    SELECT source_id, recommend_id, '2' AS match_type, score, match_rank
+    FROM ({_top_ten(f"{_pairs(_side('demand'), _side('demand'))} WHERE s.id <> c.id")})"""
+
+SCORE_TERMS = f"""
+    SELECT best.* EXCLUDE (match_type), cosine AS keyword_score, t AS time_score, p AS place_score
+    FROM ({DEMAND_TO_SUPPLY}) best
+    JOIN ({_ALL_PAIRS}) ON subject = source_id AND candidate = recommend_id"""
+
 MUTUAL_MATCHES = f"""
     SELECT a.source_id AS demand_id, a.recommend_id AS supply_id, a.score AS demand_score,
            a.match_rank AS demand_rank, b.score AS supply_score, b.match_rank AS supply_rank

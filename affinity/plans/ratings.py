@@ -42,7 +42,7 @@ def user_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_id_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the distinct movie ids and user numbers, to see that they fit 32 bits."""
-    return ratings.id_stats(valid_ratings(spark, data_dir))
+    return rating_jobs.profile_ids(Workspace.fresh(spark, data_dir))
 
 
 def movie_title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +75,5 @@ def movie_audience_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_rating_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's rating count and mean, after all ratings have arrived as a stream."""
     workspace = Workspace.fresh(spark, data_dir)
-    feeds.wait_for(*upkeep.total_ratings(workspace, feeds.replay(workspace, "movie_ratings")))
+    feeds.wait_for(upkeep.total_ratings(workspace, feeds.replay(workspace, "movie_ratings")))
     return upkeep.rating_totals_table(workspace).read()

@@ -54,6 +54,11 @@ KEYED_RATINGS = f"""
                  {cell("userinfo", "movierank")} AS score
           FROM ({CURRENT_CELLS}) WHERE store_name = 'user_movies' GROUP BY row_key)"""
 
+EXACT_AUDIENCES = f"""
+    SELECT movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+           (SELECT count(*) FROM ({USER_NUMBERS})) AS all_users
+    FROM ({VALID_RATINGS}) GROUP BY movie_id"""
+
 MOVIE_TOTALS = f"""
     SELECT {_MOVIE_ID} AS movie_id, count(*) AS n_ratings,
            count(*) FILTER ({decimal("score")} = -1) AS n_unscored, avg({_RATING}) AS mean_rating

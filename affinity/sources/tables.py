@@ -175,16 +175,20 @@ class FolderTable(Table):
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. Appending under the name of an earlier ``batch`` replaces that batch."""
-        with self.versions.publish(batch or uuid.uuid4().hex) as folder:
-            rows.write.parquet(folder)
+        self._write(rows, part=batch or uuid.uuid4().hex)
 
     def overwrite(self, rows: DataFrame) -> None:
-        with self.versions.publish() as folder:
-            rows.write.parquet(folder)
+        self._write(rows, part=None)
 
     def load_slice(self, rows: DataFrame, column: str, value: str) -> None:
         self.append(rows, batch=f"{column}-{value}")
 
+    def _write(self, rows: DataFrame, part: str | None) -> None:
+        if self.schema:
+            rows = rows.to(StructType.fromDDL(self.schema))
+        with self.versions.publish(part) as folder:
+            rows.write.parquet(folder)
+
 
 def quoted(identifier: str) -> str:
     """The identifier in SQL back quotes."""

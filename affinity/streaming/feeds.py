@@ -67,9 +67,9 @@ def start_appending(
     return start(workspace, role, stream, append)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
+def wait_for(started: StreamingQuery | list[StreamingQuery]) -> None:
     """Wait until the streams have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    running = queries = started if isinstance(started, list) else [started]
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]

@@ -1,12 +1,15 @@
 """Helpers for comparing results and for building small inputs."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from affinity.runtime import arrow_schema
@@ -56,6 +59,25 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
         assert_same_rows(result, connection.sql(sql).to_arrow_table())
 
 
+def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows that the SQL gives over the folder's tables."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def against_sql(queries: Mapping[Callable, str]):
+    """Parametrize a test by each ``query`` and the ``sql`` that states its result."""
+    names = [query.__name__ for query in queries]
+    return pytest.mark.parametrize(("query", "sql"), list(queries.items()), ids=names)
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
