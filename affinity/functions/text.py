@@ -28,10 +28,11 @@ def counted(terms: Column) -> Column:
     """
 
     def runs(ordered: Column) -> Column:
-        marked = F.transform(
-            ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i)
-        )
-        return let(F.array_compact(marked), lambda ends: lengths(ordered, ends))
+        def ends_a_run(place: Column) -> Column:
+            return ~F.get(ordered, place).eqNullSafe(F.get(ordered, place + 1))
+
+        run_ends = F.filter(F.sequence(F.lit(0), F.size(ordered)), ends_a_run)
+        return let(run_ends, lambda ends: lengths(ordered, ends))
 
     def lengths(ordered: Column, ends: Column) -> Column:
         return F.transform(

@@ -1,12 +1,17 @@
 """Moving between Arrow columns and flat numpy arrays."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def columns(table: pa.Table, names: Sequence[str]) -> np.ndarray:
+    """The named columns as the rows of a two-dimensional array."""
+    return np.array([np.asarray(table[name]) for name in names])
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a two-dimensional array of doubles."""
     return np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
@@ -32,6 +37,19 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order; for many integers faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
+def locate(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted values a sorted array holds, and where."""
+    place = np.searchsorted(ordered, wanted)
+    found = np.flatnonzero(ordered.take(place, mode="clip") == wanted if len(ordered) else [])
+    return found, place[found]
+
+
 def chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """Consecutive pieces of at most ``size`` elements."""
     for start in range(0, len(values), size):

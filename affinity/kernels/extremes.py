@@ -1,82 +1,85 @@
 """The lowest positive scores in one shard of candidates, and how many scores are positive."""
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 
 from affinity.functions.scoring import Scoring
-from affinity.kernels.arrays import balanced_chunks, chunks, expand_ranges
-from affinity.kernels.keywords import ENTRIES_AT_ONCE, Postings, cosines, weight_sums
+from affinity.kernels.arrays import balanced_chunks, chunks, distinct, expand_ranges
+from affinity.kernels.forest import SUBJECTS_AT_ONCE, Forest
+from affinity.kernels.keywords import ENTRIES_AT_ONCE, Postings
 from affinity.kernels.leaders import Leaders
-from affinity.kernels.matches import EVERYONE, SUBJECTS_AT_ONCE, Shard
+from affinity.kernels.scores import Scorer
 
-# Between coordinates up to this size, proximity alone keeps a score from rounding to 0.
+# Between coordinates up to this size, proximity alone keeps a score from being graded 0.
 _ON_THE_MAP = 5_000
 
 
 def worst_matches(subjects: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """Each subject's ``k`` lowest positive scores; the lowest carries the count ``n_positive``.
 
-    A located candidate scores above 0 unless a keyword has weights of opposite signs, and its
-    score is at least its place term. So only opposed pairs and candidates without a place are
-    scored one by one; the others are counted as a whole and searched from the farthest inwards.
+    The search goes by time and place, from the worst fit upwards, and on its way meets every
+    candidate that does not fit at all, mostly in whole nodes. Keywords overturn that verdict only
+    for a pair without proximity or with weights of opposite signs; those are scored one by one.
     """
     candidates = candidates.sort_by([("id", "descending")])
-    shard = Shard(subjects, candidates, Scoring())
-    lowest = Leaders(np.full(len(subjects), -np.inf), k, shard.scoring.decimals)
-    n_positive = np.zeros(len(subjects), np.int64)
+    scorer = Scorer(subjects, candidates, Scoring())
+    placed, located = (
+        (np.abs(facts[2:]) <= _ON_THE_MAP).all(axis=0)
+        for facts in (scorer.subjects, scorer.candidates)
+    )
+    forest = Forest(scorer.candidates, np.arange(len(candidates)), lists=located.astype(np.int64))
+    lowest = Leaders(np.full(len(subjects), np.finfo(float).min), k, scorer.scoring.decimals)
+    n_positive = np.full(len(subjects), len(candidates))
 
-    def offer(subject: np.ndarray, candidate: np.ndarray, score: np.ndarray) -> np.ndarray:
+    def offer(subject: np.ndarray, candidate: np.ndarray, fit: np.ndarray) -> np.ndarray:
+        score = fit + scorer.keyword_term(subject, candidate)
         positive = lowest.grade(score) > 0
         lowest.offer(subject[positive], candidate[positive], -score[positive])
         return positive
 
     def reach(subject: np.ndarray, node: np.ndarray) -> np.ndarray:
-        place = shard.subjects[2:].take(subject, axis=1)
-        low, high = (corner[2:].take(node, axis=1) for corner in (shard.forest.low, shard.forest.high))
-        farthest = np.square(np.maximum(place - low, high - place)).sum(axis=0)
-        return np.where(np.isinf(low[0]), -np.inf, -shard.scoring.place / (1 + farthest))
-
-    def visit(subject: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-        score = shard.pair_fit(subject, candidate) + shard.keyword_term(subject, candidate)
-        return offer(subject, candidate, score)
-
-    ordinary, located = ((np.abs(f[2:]) <= _ON_THE_MAP).all(axis=0) for f in (shard.subjects, shard.candidates))
-    for rows, chosen in ((ordinary, ~located), (~ordinary, np.ones_like(located))):
-        for subject, candidate, score in _all_scores(shard, np.flatnonzero(rows), chosen):
-            np.add.at(n_positive, subject[offer(subject, candidate, score)], 1)
-    n_positive[ordinary] += located.sum()
-    for subject, candidate in _opposed_pairs(shard, np.flatnonzero(ordinary), located):
-        np.subtract.at(n_positive, subject[~visit(subject, candidate)], 1)
-    for batch in chunks(np.flatnonzero(ordinary), SUBJECTS_AT_ONCE):
-        list(shard.forest.search(batch, np.full(len(batch), EVERYONE), lowest, reach, visit))
+        box = forest.box(node)
+        unfit = lowest.grade(scorer.best_fit(subject, *box)) == 0
+        np.subtract.at(n_positive, subject[unfit], forest.size[node[unfit]])
+        return np.where(unfit, -np.inf, -scorer.least_fit(subject, *box))
 
-    subject, candidate, score, rank = lowest.pairs()
-    ids = {"subject_id": subjects["id"].take(subject), "candidate_id": candidates["id"].take(candidate)}
-    return pa.table({**ids, "score": -score, "n_positive": np.where(rank == 1, n_positive[subject], 0)})
+    def visit(subject: np.ndarray, candidate: np.ndarray) -> None:
+        fit = scorer.fit(subject, candidate)
+        unfit = lowest.grade(fit) == 0
+        np.subtract.at(n_positive, subject[unfit], 1)
+        hopeful = ~unfit & lowest.admits(subject, candidate, lowest.grade(-fit))
+        offer(subject[hopeful], candidate[hopeful], fit[hopeful])
 
+    for batch in chunks(np.arange(len(subjects)), SUBJECTS_AT_ONCE):
+        list(forest.search(np.repeat(batch, 2), np.tile([0, 1], len(batch)), lowest, reach, visit))
+    for subject, candidate in chain(
+        _sharing(scorer, placed, located, opposed_only=True),
+        _sharing(scorer, placed, ~located),
+        _sharing(scorer, ~placed, np.ones_like(located)),
+    ):
+        fit = scorer.fit(subject, candidate)
+        change = offer(subject, candidate, fit).astype(np.int64) - (lowest.grade(fit) > 0)
+        np.add.at(n_positive, subject, change)
 
-def _all_scores(shard: Shard, subjects: np.ndarray, chosen: np.ndarray):
-    """The scores above 0 between some subjects and the ``chosen`` candidates, a tile at a time."""
-    candidates, column = np.flatnonzero(chosen), np.cumsum(chosen) - 1
-    postings, width = Postings(shard.theirs, chosen[shard.theirs.owner]), max(len(candidates), 1)
-    for tile in chunks(subjects, ENTRIES_AT_ONCE // 4 // width + 1):
-        row, entry = shard.mine.entries_of(tile)
-        hit, posting = expand_ranges(*postings.span(shard.mine.term[entry]))
-        cells, pair = np.unique(row[hit] * width + column[postings.owner[posting]], return_inverse=True)
-        sums = weight_sums(pair, shard.mine.weight[entry][hit], postings.weight[posting], len(cells))
-        scores = shard.pair_fit(tile[:, None], candidates[None, :]).ravel()
-        scores[cells] += shard.scoring.keywords * cosines(sums)
-        above = np.flatnonzero(scores > 0)
-        yield tile[above // width], candidates[above % width], scores[above]
+    subject, _, score, rank = lowest.pairs()
+    found = lowest.table(subjects, candidates).drop_columns(["score", "rank"])
+    counts = np.where(rank == 1, n_positive[subject], 0)
+    return found.append_column("score", [-score]).append_column("n_positive", [counts])
 
 
-def _opposed_pairs(shard: Shard, subjects: np.ndarray, chosen: np.ndarray):
-    """The pairs with ``chosen`` candidates in which some keyword has weights of opposite signs."""
-    mine, postings = shard.mine, Postings(shard.theirs, chosen[shard.theirs.owner])
-    start, length = postings.span(mine.term, -mine.sign)
-    length[mine.sign == 0] = 0
-    work = np.bincount(mine.owner, length, len(mine.counts)).astype(np.int64)
-    for part in balanced_chunks(work[subjects], ENTRIES_AT_ONCE):
-        entry = mine.entries_of(subjects[part])[1]
+def _sharing(
+    scorer: Scorer, subjects: np.ndarray, candidates: np.ndarray, opposed_only: bool = False
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of the pairs that share a keyword, among the rows marked on both sides."""
+    mine, postings = scorer.mine, Postings(scorer.theirs, candidates[scorer.theirs.owner])
+    start, length = postings.span(mine.term, -mine.sign if opposed_only else None)
+    work = np.bincount(mine.owner, length, len(subjects)).astype(np.int64)
+    rows = np.flatnonzero(subjects)
+    for part in balanced_chunks(work[rows], ENTRIES_AT_ONCE):
+        entry = mine.entries_of(rows[part])[1]
         hit, posting = expand_ranges(start[entry], length[entry])
-        yield np.divmod(np.unique(mine.owner[entry][hit] * len(chosen) + postings.owner[posting]), len(chosen))
+        pairs = distinct(mine.owner[entry][hit] * len(candidates) + postings.owner[posting])
+        yield np.divmod(pairs, len(candidates))

@@ -4,23 +4,27 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from affinity.kernels.arrays import chunks, expand_ranges, places_in_runs, run_starts
+from affinity.kernels.arrays import chunks, expand_ranges, locate, places_in_runs, run_starts
 from affinity.kernels.leaders import Leaders
 
+# The open nodes of this many subjects fit a task's memory even if nothing can be pruned.
+SUBJECTS_AT_ONCE = 1024
+
 _LEAF_SIZE = 16
-_DIVES_AT_ONCE = 8192
+_DIVES_AT_ONCE = 4096
 
-PairFunction = Callable[[np.ndarray, np.ndarray], np.ndarray | None]
+Reach = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Visit = Callable[[np.ndarray, np.ndarray], None]
 
 
 class Forest:
     """One k-d tree for each list of candidates; a candidate may be in many lists.
 
-    Nodes are numbered from the roots down, the roots in the order of ``lists``. Each has the
-    ``low`` and ``high`` corner of its candidates' box and the number of its ``list``.
+    Nodes are numbered from the roots down, the roots in the order of ``lists``. Each node knows
+    its ``list``, its ``size`` and the ``box`` around its candidates.
     """
 
-    def __init__(self, coordinates: np.ndarray, lists: np.ndarray, members: np.ndarray):
+    def __init__(self, coordinates: np.ndarray, members: np.ndarray, lists: np.ndarray):
         """``coordinates`` has a row per axis; candidate ``members[i]`` is in list ``lists[i]``."""
         n = coordinates.shape[1]
         lists, self._members = np.divmod(np.sort(lists * n + members), n)
@@ -40,34 +44,37 @@ class Forest:
             held = ranks.take(member, axis=1)
             low, high = np.minimum.reduceat(held, heads, 1), np.maximum.reduceat(held, heads, 1)
             levels.append((start, size, np.minimum.reduceat(member, heads), low, high))
+
+            # Sort every node along its widest axis, and halve those that are too large.
             axis = ((high - low) / widths).argmax(axis=0)[node]
-            self._members[slot] = in_order[axis, np.sort(node * n + position[axis, member]) - node * n]
+            sorted_positions = np.sort(node * n + position[axis, member]) - node * n
+            self._members[slot] = in_order[axis, sorted_positions]
             start, size = start[size > _LEAF_SIZE], size[size > _LEAF_SIZE]
             start = np.column_stack([start, start + size // 2]).ravel()
             size = np.column_stack([size // 2, size - size // 2]).ravel()
 
-        self._start, self._size, self._first, low, high = map(np.hstack, zip(*levels))
-        self.low, self.high = (np.array([v[r] for v, r in zip(values, box)]) for box in (low, high))
+        self._start, self.size, self._first, low, high = map(np.hstack, zip(*levels))
+        self._corners = [np.array(list(map(np.take, values, corner))) for corner in (low, high)]
         self.list = lists[self._start]
-        inner = self._size > _LEAF_SIZE
+        inner = self.size > _LEAF_SIZE
         self._left = np.where(inner, len(self.lists) + 2 * (np.cumsum(inner) - 1), -1)
 
+    def box(self, node: np.ndarray) -> list[np.ndarray]:
+        """The lowest and the highest coordinates in each node, with a row per axis."""
+        return [corner.take(node, axis=1) for corner in self._corners]
+
     def search(
-        self,
-        subject: np.ndarray,
-        lists: np.ndarray,
-        leaders: Leaders,
-        reach: PairFunction,
-        visit: PairFunction,
+        self, subject: np.ndarray, lists: np.ndarray, leaders: Leaders, reach: Reach, visit: Visit
     ) -> Iterator[None]:
         """Search list ``lists[i]`` for ``subject[i]``, pausing after each wave.
 
         ``reach(subject, node)`` bounds the scores in a node, and ``visit(subject, candidate)``
-        scores pairs and offers them to ``leaders``. In each wave a subject dives from its most
-        promising nodes, twice as many as before, until no node can beat its last place.
+        scores pairs and offers them to ``leaders``; each is asked at most once per node or list
+        entry. In a wave a subject dives from its most promising nodes, twice as many as in the
+        wave before, until no node can beat its last place.
         """
-        exists = np.isin(lists, self.lists)
-        subject, node = subject[exists], np.searchsorted(self.lists, lists[exists])
+        exists, node = locate(self.lists, lists)
+        subject = subject[exists]
         bound, width = reach(subject, node), 1
         while len(alive := self._promising(subject, node, bound, leaders)):
             alive = alive[np.lexsort((self._first[node[alive]], -bound[alive], subject[alive]))]
@@ -80,10 +87,14 @@ class Forest:
             width *= 2
             yield
 
-    def _promising(self, subject, node, bound, leaders: Leaders) -> np.ndarray:
+    def _promising(
+        self, subject: np.ndarray, node: np.ndarray, bound: np.ndarray, leaders: Leaders
+    ) -> np.ndarray:
         return np.flatnonzero(leaders.admits(subject, self._first[node], leaders.grade(bound)))
 
-    def _dive(self, subject, node, leaders: Leaders, reach: PairFunction, visit: PairFunction) -> list:
+    def _dive(
+        self, subject: np.ndarray, node: np.ndarray, leaders: Leaders, reach: Reach, visit: Visit
+    ) -> list[tuple]:
         """Follow the better child down to a leaf and visit it; return the children passed by."""
         passed, leaves = [], []
         while len(subject):
@@ -96,6 +107,6 @@ class Forest:
             alive = self._promising(subject, node, np.maximum(on_left, on_right), leaders)
             subject, node = subject[alive], node[alive]
         subject, leaf = map(np.concatenate, zip(*leaves))
-        dive, slot = expand_ranges(self._start[leaf], self._size[leaf])
+        dive, slot = expand_ranges(self._start[leaf], self.size[leaf])
         visit(subject[dive], self._members[slot])
         return passed

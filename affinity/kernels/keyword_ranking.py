@@ -1,0 +1,83 @@
+"""The best candidates of one shard by keywords alone."""
+
+import numpy as np
+import pyarrow as pa
+
+from affinity.kernels.arrays import (
+    balanced_chunks,
+    expand_ranges,
+    locate,
+    places_in_runs,
+    run_starts,
+)
+from affinity.kernels.keywords import ENTRIES_AT_ONCE, Keywords, Postings, cosines, weight_sums
+from affinity.kernels.leaders import Leaders
+
+# Ranking by similarity and then by shared keywords uses one number, with this room for the count.
+_SHARED_ROOM = 1 << 20
+
+
+def best_by_keywords(subjects: pa.Table, candidates: pa.Table, k: int, decimals: int) -> pa.Table:
+    """Each subject's ``k`` best by cosine, shared keywords and id; the best has ``n_candidates``.
+
+    A subject's commonest keyword is never walked through. Candidates that share another keyword
+    too turn up in the shorter lists. Those that share only the commonest have the cosine 1, 0 or
+    -1 by the sign of their weight, so the first few ids of each sign stand for them all.
+    """
+    candidates = candidates.sort_by("id")
+    copies, n = np.asarray(candidates["copies"]), len(candidates)
+    mine, theirs = Keywords.of_both(subjects, candidates)
+    postings = Postings(theirs)
+    start, length = postings.span(mine.term)
+    commonest = np.lexsort((-length, mine.owner))[run_starts(mine.owner)]
+    length[commonest] = 0
+    holders = np.bincount(theirs.term, copies[theirs.owner], theirs.n_terms)
+    n_candidates = np.zeros(len(subjects), np.int64)
+    leaders = Leaders(np.full(len(subjects), -np.inf), k, 0)
+
+    def offer(subject: np.ndarray, candidate: np.ndarray, cosine: np.ndarray, shared) -> None:
+        merit = np.floor(cosine * 10.0**decimals + 0.5) * _SHARED_ROOM + shared
+        leaders.offer(subject, candidate, merit)
+
+    def walk_shorter_lists(main: np.ndarray) -> None:
+        subject = mine.owner[main]
+        row, entry = mine.entries_of(subject)
+        hit, posting = expand_ranges(start[entry], length[entry])
+        pairs, pair = np.unique(row[hit] * n + postings.owner[posting], return_inverse=True)
+        sums = weight_sums(pair, mine.weight[entry][hit], postings.weight[posting], len(pairs))
+        row, candidate = np.divmod(pairs, n)
+        both, weight = theirs.find(candidate, mine.term[main][row])
+        sums += weight_sums(both, mine.weight[main][row[both]], weight, len(pairs))
+
+        further = np.bincount(np.delete(row, both), np.delete(copies[candidate], both), len(main))
+        n_candidates[subject] = holders[mine.term[main]] + further
+        offer_first_holders(main, scored=pairs[both])
+        offer(subject[row], candidate, cosines(sums), sums[3])
+
+    def offer_first_holders(main: np.ndarray, scored: np.ndarray) -> None:
+        enough = k + np.bincount(scored // n, minlength=len(main))
+        for sign in (1, 0, -1):
+            first, size = postings.span(mine.term[main], sign)
+            row, posting = expand_ranges(first, np.minimum(size, enough))
+            pairs = row * n + postings.owner[posting]
+            row, candidate = np.divmod(np.delete(pairs, locate(scored, pairs)[0]), n)
+            row, candidate = (side[places_in_runs(row) < k] for side in (row, candidate))
+            offer(mine.owner[main][row], candidate, sign * mine.sign[main][row], 1)
+
+    work = np.bincount(mine.owner, length, len(subjects)).astype(np.int64) + k
+    for part in balanced_chunks(work[mine.owner[commonest]], ENTRIES_AT_ONCE):
+        walk_shorter_lists(commonest[part])
+
+    subject, candidate, _, rank = leaders.pairs()
+    dot, square, other_square, shared = mine.shared_sums(subject, theirs, candidate)
+    return pa.table(
+        {
+            "subject_id": subjects["id"].take(subject),
+            "candidate_id": candidates["id"].take(candidate),
+            "dot": dot,
+            "norm": np.sqrt(square),
+            "other_norm": np.sqrt(other_square),
+            "n_shared": shared.astype(np.int32),
+            "n_candidates": np.where(rank == 1, n_candidates[subject], 0),
+        }
+    )

@@ -1,33 +1,29 @@
-"""Keyword profiles as flat arrays, and the best candidates of a shard by keywords alone."""
+"""Keyword profiles as flat arrays."""
+
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from affinity.kernels.arrays import balanced_chunks, expand_ranges, list_owners, run_starts
-from affinity.kernels.leaders import Leaders
-
-ENTRIES_AT_ONCE = 1 << 18
+from affinity.kernels.arrays import balanced_chunks, expand_ranges, list_owners, locate
 
-# Ranking by similarity and then by shared keywords uses one number, with this room for the count.
-_SHARED_ROOM = 1 << 20
+ENTRIES_AT_ONCE = 1 << 16
 
 
 class Keywords:
-    """The keyword entries of a table's rows, ordered by ``owner`` row and ``term`` number."""
+    """The keyword entries of a table's rows: their ``owner`` row, ``term`` number and ``weight``."""
 
     def __init__(self, profiles: pa.ChunkedArray, vocabulary: pa.Array):
         keyword, weight = pc.list_flatten(profiles).flatten()
         term = np.asarray(pc.fill_null(pc.index_in(keyword, vocabulary), -1), np.int64)
-        owner = list_owners(profiles)
-        self.n_terms = len(vocabulary)
-        known = np.flatnonzero(term >= 0)
-        known = known[np.argsort(owner[known] * self.n_terms + term[known])]
-        self.owner, self.term, self.weight = owner[known], term[known], np.asarray(weight)[known]
+        known = term >= 0
+        self.n_rows, self.n_terms = len(profiles), len(vocabulary)
+        self.owner, self.term = list_owners(profiles)[known], term[known]
+        self.weight = np.asarray(weight)[known]
         self.sign = np.sign(self.weight).astype(np.int64)
-        self.counts = np.bincount(self.owner, minlength=len(profiles))
-        self._first = np.cumsum(self.counts) - self.counts
-        self._keys = self.owner * self.n_terms + self.term
+        self._counts = np.bincount(self.owner, minlength=self.n_rows)
+        self._first = np.cumsum(self._counts) - self._counts
 
     @classmethod
     def of_both(cls, subjects: pa.Table, candidates: pa.Table) -> tuple["Keywords", "Keywords"]:
@@ -39,24 +35,33 @@ class Keywords:
 
     def entries_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All entries of the given rows, as (position in ``rows``, entry)."""
-        return expand_ranges(self._first[rows], self.counts[rows])
+        return expand_ranges(self._first[rows], self._counts[rows])
 
     def find(self, owner: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the given rows hold their term, and with what weight."""
-        keys = owner * self.n_terms + term
-        entry = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-        holds = np.flatnonzero(self._keys[entry] == keys)
-        return holds, self.weight[entry[holds]]
+        signatures, keys, weights = self._index
+        maybe = np.flatnonzero(signatures[owner] & _signature_bit(term))
+        holds, entry = locate(keys, owner[maybe] * self.n_terms + term[maybe])
+        return maybe[holds], weights[entry]
 
     def shared_sums(self, rows: np.ndarray, other: "Keywords", others: np.ndarray) -> np.ndarray:
         """The ``weight_sums`` over the keywords that each pair of rows shares."""
         sums = np.zeros((4, len(rows)))
-        for part in balanced_chunks(self.counts[rows], ENTRIES_AT_ONCE):
+        for part in balanced_chunks(self._counts[rows], ENTRIES_AT_ONCE):
             pair, entry = self.entries_of(rows[part])
             holds, theirs = other.find(others[part][pair], self.term[entry])
             sums[:, part] = weight_sums(pair[holds], self.weight[entry[holds]], theirs, len(part))
         return sums
 
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A 64-bit signature per row that rules out most terms, and the entries in search order."""
+        signatures = np.zeros(self.n_rows, np.int64)
+        np.bitwise_or.at(signatures, self.owner, _signature_bit(self.term))
+        keys = self.owner * self.n_terms + self.term
+        order = np.argsort(keys)
+        return signatures, keys[order], self.weight[order]
+
 
 class Postings:
     """Some of the candidates' entries in one list per term and sign, ordered by ``owner``."""
@@ -71,7 +76,9 @@ class Postings:
     def list_number(term: np.ndarray, sign: np.ndarray | int) -> np.ndarray:
         return 3 * term + sign + 1
 
-    def span(self, term: np.ndarray, sign: np.ndarray | int | None = None) -> tuple[np.ndarray, ...]:
+    def span(
+        self, term: np.ndarray, sign: np.ndarray | int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Start and length of each term's entries of one sign, or of all signs."""
         start = self._first[self.list_number(term, -1 if sign is None else sign)]
         return start, self._first[self.list_number(term, 1 if sign is None else sign) + 1] - start
@@ -90,61 +97,5 @@ def cosines(sums: np.ndarray) -> np.ndarray:
     return np.divide(sums[0], divisor, out=np.zeros(len(divisor)), where=defined)
 
 
-def best_by_keywords(subjects: pa.Table, candidates: pa.Table, k: int, decimals: int) -> pa.Table:
-    """Each subject's ``k`` best candidates by cosine, shared keywords and id, and their number.
-
-    A subject's commonest keyword is never walked through. Candidates that share another keyword
-    too turn up in the shorter lists. Those that share only the commonest have the cosine 1, 0 or
-    -1 by the sign of their weight, so the first few ids of each sign stand for them all.
-    """
-    candidates = candidates.sort_by("id")
-    copies, n = np.asarray(candidates["copies"]), len(candidates)
-    mine, theirs = Keywords.of_both(subjects, candidates)
-    postings = Postings(theirs)
-    start, length = postings.span(mine.term)
-    commonest = np.lexsort((-length, mine.owner))[run_starts(mine.owner)]
-    length[commonest] = 0
-    holders = np.bincount(theirs.term, copies[theirs.owner], theirs.n_terms)
-    n_candidates = np.zeros(len(subjects))
-    leaders = Leaders(np.full(len(subjects), -np.inf), k, 0)
-
-    def offer(subject: np.ndarray, candidate: np.ndarray, cosine: np.ndarray, shared) -> None:
-        merit = np.floor(cosine * 10.0**decimals + 0.5) * _SHARED_ROOM + shared
-        leaders.offer(subject, candidate, merit)
-
-    work = np.bincount(mine.owner, length, len(subjects)).astype(np.int64) + k
-    for part in balanced_chunks(work[mine.owner[commonest]], ENTRIES_AT_ONCE):
-        main = commonest[part]
-        subject = mine.owner[main]
-        row, entry = mine.entries_of(subject)
-        hit, posting = expand_ranges(start[entry], length[entry])
-        pairs, pair = np.unique(row[hit] * n + postings.owner[posting], return_inverse=True)
-        sums = weight_sums(pair, mine.weight[entry][hit], postings.weight[posting], len(pairs))
-        row, candidate = np.divmod(pairs, n)
-        both, weight = theirs.find(candidate, mine.term[main][row])
-        sums[:, both] += weight_sums(np.arange(len(both)), mine.weight[main][row[both]], weight, len(both))
-
-        n_candidates[subject] = holders[mine.term[main]] + np.bincount(row, copies[candidate], len(part))
-        n_candidates[subject] -= np.bincount(row[both], copies[candidate[both]], len(part))
-        enough = k + np.bincount(row[both], minlength=len(part))
-        for sign in (1, 0, -1):
-            first, size = postings.span(mine.term[main], sign)
-            head, posting = expand_ranges(first, np.minimum(size, enough))
-            alone = ~np.isin(head * n + postings.owner[posting], pairs[both])
-            head, posting = head[alone], posting[alone]
-            offer(subject[head], postings.owner[posting], sign * mine.sign[main][head], 1)
-        offer(subject[row], candidate, cosines(sums), sums[3])
-
-    subject, candidate, _, rank = leaders.pairs()
-    dot, square, other_square, shared = mine.shared_sums(subject, theirs, candidate)
-    return pa.table(
-        {
-            "subject_id": subjects["id"].take(subject),
-            "candidate_id": candidates["id"].take(candidate),
-            "dot": dot,
-            "norm": np.sqrt(square),
-            "other_norm": np.sqrt(other_square),
-            "n_shared": shared.astype(np.int32),
-            "n_candidates": np.where(rank == 1, n_candidates[subject], 0).astype(np.int64),
-        }
-    )
+def _signature_bit(term: np.ndarray) -> np.ndarray:
+    return 1 << (term & 63)

@@ -1,8 +1,9 @@
 """The best candidates found so far for each subject of a task."""
 
 import numpy as np
+import pyarrow as pa
 
-from affinity.kernels.arrays import run_starts
+from affinity.kernels.arrays import distinct, run_starts
 
 _VACANT = 1 << 62
 
@@ -36,7 +37,9 @@ class Leaders:
         """Consider scored pairs. A pair offered more than once takes one place."""
         grade = self.grade(score)
         new = self.admits(subject, candidate, grade)
-        touched = np.unique(subject[new])
+        touched = distinct(subject[new])
+        if not len(touched):
+            return
         k = self._grade.shape[1]
         subject = np.concatenate([subject[new], np.repeat(touched, k)])
         candidate = np.concatenate([candidate[new], self._candidate[touched].ravel()])
@@ -56,8 +59,18 @@ class Leaders:
         """The present holders of the subjects' places, a row per subject."""
         return self._candidate[subject]
 
+    def has_vacancy(self, subject: np.ndarray) -> np.ndarray:
+        """Whether a subject has fewer than ``k`` candidates so far."""
+        return self._candidate[subject, -1] >= _VACANT
+
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Subject, candidate, score and rank (from 1) of every filled place."""
         subject, place = np.nonzero(self._candidate < _VACANT)
         rank = (place + 1).astype(np.int32)
         return subject, self._candidate[subject, place], self._score[subject, place], rank
+
+    def table(self, subjects: pa.Table, candidates: pa.Table) -> pa.Table:
+        """The ``pairs`` under the ids of the tables that the row numbers refer to."""
+        subject, candidate, score, rank = self.pairs()
+        ids = subjects["id"].take(subject), candidates["id"].take(candidate)
+        return pa.table([*ids, score, rank], ["subject_id", "candidate_id", "score", "rank"])

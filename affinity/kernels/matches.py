@@ -6,122 +6,72 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 
-from affinity.functions.scoring import HOUR, Scoring
+from affinity.functions.scoring import Scoring
 from affinity.kernels.arrays import chunks
-from affinity.kernels.forest import Forest
-from affinity.kernels.keywords import Keywords, Postings, cosines
+from affinity.kernels.forest import SUBJECTS_AT_ONCE, Forest
+from affinity.kernels.keywords import Keywords, Postings
 from affinity.kernels.leaders import Leaders
+from affinity.kernels.scores import Scorer
 
-# The list that holds every candidate, next to the list of each keyword and sign.
-EVERYONE = -1
-SUBJECTS_AT_ONCE = 2048
-# Rounding can take a cosine this far above 1.
+# Floating-point error can take a cosine this far above 1.
 ROUNDING_MARGIN = 1e-14
 
+# The list that holds every candidate, next to the list of each keyword and sign.
+_EVERYONE = -1
 _CALIBRATION_SUBJECTS = 200
 
 
-class Shard:
-    """Subjects and candidates as arrays, with the candidates indexed by keyword, period and place.
-
-    Keywords add to a score only if some keyword has weights of the same sign on both sides. So a
-    subject's best matches lie in the lists of its own keywords, where the keyword term is at most
-    1, or else in the list of everyone, where it can be taken as 0.
-    """
-
-    def __init__(self, subjects: pa.Table, candidates: pa.Table, scoring: Scoring):
-        self.scoring = scoring
-        self.mine, self.theirs = Keywords.of_both(subjects, candidates)
-        self.subjects, self.candidates = _facts(subjects), _facts(candidates)
-        # A candidate of unknown place is infinitely far from everyone.
-        self.candidates[2:, (self.candidates[2:] == 0).any(axis=0)] = np.inf
-        member, lists = _memberships(self.theirs, np.arange(len(candidates)))
-        self.forest = Forest(self.candidates, lists, member)
-
-    def search(self, batch: np.ndarray, leaders: Leaders) -> Iterator[None]:
-        """Find the best matches of some subjects, pausing after each wave."""
-        most = self.scoring.keywords * (1 + ROUNDING_MARGIN)
-
-        def reach(subject: np.ndarray, node: np.ndarray) -> np.ndarray:
-            box = self.forest.low.take(node, axis=1), self.forest.high.take(node, axis=1)
-            return self.fit(subject, *box) + most * (self.forest.list[node] != EVERYONE)
-
-        def visit(subject: np.ndarray, candidate: np.ndarray) -> None:
-            fit = self.pair_fit(subject, candidate)
-            hopeful = leaders.admits(subject, candidate, leaders.grade(fit + most))
-            subject, candidate = subject[hopeful], candidate[hopeful]
-            leaders.offer(subject, candidate, fit[hopeful] + self.keyword_term(subject, candidate))
-
-        return self.forest.search(*_memberships(self.mine, batch), leaders, reach, visit)
-
-    def keyword_term(self, subject: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-        sums = self.mine.shared_sums(subject, self.theirs, candidate)
-        return self.scoring.keywords * cosines(sums)
-
-    def pair_fit(self, subject: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-        """The weighted time and place terms of pairs."""
-        point = self.candidates.take(candidate, axis=1)
-        return self.fit(subject, point, point)
-
-    def fit(self, subject: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """The most that time and place can give within a box; exact if the box is a point."""
-        s1, e1, lat, lng = self.subjects.take(subject, axis=1)
-        gap_lat = np.maximum(np.maximum(low[2] - lat, lat - high[2]), 0)
-        gap_lng = np.maximum(np.maximum(low[3] - lng, lng - high[3]), 0)
-        fit = self.scoring.place / (1 + (gap_lat * gap_lat + gap_lng * gap_lng))
-        if self.scoring.time:
-            fit += self.scoring.time * _best_overlap(s1, e1, low[0], high[0], low[1], high[1])
-        return fit
-
-
 def best_matches(
     subjects: pa.Table, candidates: pa.Table, scoring: Scoring, k: int, recall: float
 ) -> pa.Table:
     """Each subject's ``k`` best candidates that reach its ``floor`` grade.
 
-    With ``recall`` below 1, the first subjects are searched in full to learn after which wave
-    that share of their matches was known, and the search for the others stops there.
+    Keywords add to a score only if some keyword has weights of the same sign on both sides. So a
+    subject's best matches lie in the lists of its own keywords, where the similarity is at most
+    1, or else in the list of everyone, where it can be taken as 0.
+
+    With ``recall`` below 1, some subjects are searched in full to learn after which wave that
+    share of their matches was known, and the others stop there if their places are filled.
     """
     candidates = candidates.sort_by("id")
-    shard = Shard(subjects, candidates, scoring)
+    scorer = Scorer(subjects, candidates, scoring)
+    forest = Forest(scorer.candidates, *_memberships(scorer.theirs, np.arange(len(candidates))))
     leaders = Leaders(np.asarray(subjects["floor"]), k, scoring.decimals)
-    todo, waves = np.arange(len(subjects)), None
+    most = scoring.keywords * (1 + ROUNDING_MARGIN)
+
+    def reach(subject: np.ndarray, node: np.ndarray) -> np.ndarray:
+        return scorer.best_fit(subject, *forest.box(node)) + most * (forest.list[node] != _EVERYONE)
+
+    def visit(subject: np.ndarray, candidate: np.ndarray) -> None:
+        fit = scorer.fit(subject, candidate)
+        hopeful = leaders.admits(subject, candidate, leaders.grade(fit + most))
+        subject, candidate = subject[hopeful], candidate[hopeful]
+        leaders.offer(subject, candidate, fit[hopeful] + scorer.keyword_term(subject, candidate))
+
+    def waves(batch: np.ndarray) -> Iterator[None]:
+        return forest.search(*_memberships(scorer.mine, batch), leaders, reach, visit)
+
+    todo, n_waves = np.arange(len(subjects)), None
     if recall < 1:
         sample = todo[:: max(1, len(todo) // _CALIBRATION_SUBJECTS)]
-        todo, waves = np.setdiff1d(todo, sample), _waves_needed(shard, sample, leaders, recall)
+        n_waves = _waves_needed([leaders.candidates(sample) for _ in waves(sample)], recall)
+        todo = np.delete(todo, sample)
     for batch in chunks(todo, SUBJECTS_AT_ONCE):
-        list(islice(shard.search(batch, leaders), waves))
-    subject, candidate, score, rank = leaders.pairs()
-    ids = {"subject_id": subjects["id"].take(subject), "candidate_id": candidates["id"].take(candidate)}
-    return pa.table({**ids, "score": score, "rank": rank})
+        list(islice(waves(batch), n_waves))
+        if n_waves:
+            list(waves(batch[leaders.has_vacancy(batch)]))
+    return leaders.table(subjects, candidates)
 
 
-def _waves_needed(shard: Shard, sample: np.ndarray, leaders: Leaders, recall: float) -> int | None:
-    known = [leaders.candidates(sample) for _ in shard.search(sample, leaders)]
+def _waves_needed(known: list[np.ndarray], recall: float) -> int | None:
+    """The first wave after which the ``known`` leaders held that share of the final ones."""
     shares = ((then[:, :, None] == known[-1][:, None, :]).any(axis=1).mean() for then in known)
     return next((wave for wave, share in enumerate(shares, start=1) if share >= recall), None)
 
 
-def _facts(profiles: pa.Table) -> np.ndarray:
-    return np.array([np.asarray(profiles[name]) for name in ("starts", "ends", "lat", "lng")], float)
-
-
 def _memberships(keywords: Keywords, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of row and list: that of everyone, and that of each keyword with a non-zero weight."""
     entry = keywords.entries_of(rows)[1]
     entry = entry[keywords.sign[entry] != 0]
     lists = Postings.list_number(keywords.term[entry], keywords.sign[entry])
-    return np.append(rows, keywords.owner[entry]), np.append(np.full(len(rows), EVERYONE), lists)
-
-
-def _best_overlap(s1, e1, first_start, last_start, first_end, last_end) -> np.ndarray:
-    """The greatest time score of any period that starts and ends within the given ranges."""
-    # Crossing the subject's end pays most with the earliest start and the earliest end.
-    whole = np.floor((e1 - np.maximum(first_start, s1)) / HOUR) * HOUR
-    length = np.maximum(whole, e1 - last_start) + (first_end - e1)
-    ends_later = whole / np.maximum(length, 1) * (last_start > s1)
-    # Crossing the subject's start pays most with the latest end.
-    whole = np.floor((np.minimum(last_end, e1) - s1) / HOUR) * HOUR
-    starts_earlier = whole / np.maximum(e1 - s1, 1) * ((first_start < s1) & (first_end < e1))
-    inside = (last_start >= s1) & (first_end <= e1)
-    return np.where(inside, 1.0, np.maximum(np.maximum(ends_later, starts_earlier), 0))
+    return np.append(rows, keywords.owner[entry]), np.append(np.full(len(rows), _EVERYONE), lists)

@@ -37,10 +37,7 @@ def best_products(users: pa.Table, items: pa.Table, k: int, decimals: int) -> pa
                 seen.strike_out(scores, tile, block)
                 row, column = _contenders(scores, leaders.bar(tile), k, 10.0**-decimals)
                 leaders.offer(tile[row], block[column], scores[row, column])
-
-    user, item, score, rank = leaders.pairs()
-    ids = {"subject_id": users["id"].take(user), "candidate_id": items["id"].take(item)}
-    return pa.table({**ids, "score": score, "rank": rank})
+    return leaders.table(users, items)
 
 
 def _visits(users: pa.Table, items: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -48,7 +45,8 @@ def _visits(users: pa.Table, items: pa.Table) -> Iterator[tuple[np.ndarray, np.n
     if "cluster" not in items.column_names:
         yield np.arange(len(users)), np.arange(len(items))
         return
-    visitors = _grouped(np.asarray(pc.list_flatten(users["clusters"])), list_owners(users["clusters"]))
+    wanted = users["clusters"]
+    visitors = _grouped(np.asarray(pc.list_flatten(wanted)), list_owners(wanted))
     for cluster, members in _grouped(np.asarray(items["cluster"]), np.arange(len(items))).items():
         if cluster in visitors:
             yield visitors[cluster], members

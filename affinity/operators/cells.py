@@ -129,7 +129,9 @@ def _is_delete() -> Column:
 
 def _newest_version(writes: DataFrame, keys: list[str]) -> DataFrame:
     newest = F.max(F.struct("cell_ms", "write_no", "cell_value")).alias("newest")
-    return writes.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+    # This aggregation sorts, which is fastest with the most varied key in front.
+    grouped = writes.groupBy(*sorted(keys, key=lambda name: name != "row_key"))
+    return grouped.agg(newest).select(*keys, "newest.*")
 
 
 def _as_writes(rows: DataFrame, store: str, cell_ms: int, kind: str) -> DataFrame:

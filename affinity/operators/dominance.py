@@ -8,11 +8,11 @@ it shares a slab with the corner on some axis, and then the two meet in that sla
 import math
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from affinity.kernels.arrays import columns
 from affinity.kernels.dominance import sums_below
 from affinity.operators import shards
 from affinity.operators.joins import Lookup
@@ -38,7 +38,7 @@ def partial_sums(points: DataFrame, corners: DataFrame, weights: Sequence[str])
 
     def kernel(some_corners: pa.Table, some_points: pa.Table) -> pa.Table:
         sums = sums_below(
-            _columns(some_points, AXES), _columns(some_points, weights), _columns(some_corners, AXES)
+            columns(some_points, AXES), columns(some_points, weights), columns(some_corners, AXES)
         )
         return pa.table([*some_corners.select(keep).columns, *sums], [*keep, *weights])
 
@@ -58,10 +58,6 @@ def partial_sums(points: DataFrame, corners: DataFrame, weights: Sequence[str])
     return near.unionByName(far.select(*keep, *weights))
 
 
-def _columns(table: pa.Table, names: Sequence[str]) -> np.ndarray:
-    return np.array([np.asarray(table[name]) for name in names])
-
-
 def _slab(value: Column, cuts: Column) -> Column:
     """Even numbers for values between cuts, odd ones for values on a cut.
 

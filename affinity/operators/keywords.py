@@ -21,6 +21,8 @@ from affinity.operators.tfidf import weigh_terms
 
 DEMAND, SUPPLY = "demand", "supply"
 RECORD = ["side", "id"]
+# Sorting is fastest with the most varied key in front.
+BY_RECORD = ["id", "side"]
 KEYWORDS_PER_TEXT = 10
 
 _DECIMALS = 9
@@ -38,16 +40,16 @@ def extract(records: DataFrame, text: Column, k: int = KEYWORDS_PER_TEXT) -> Dat
     """Each record's ``k`` terms of highest ``tfidf``, whose ``weight`` is their count."""
     terms = weigh_terms(records, tokens(text), *RECORD)
     order = [grade(F.col("tfidf"), _DECIMALS).desc(), "term"]
-    best = top_per_group(terms, RECORD, order, k, "keyword_rank").drop("df")
+    best = top_per_group(terms, BY_RECORD, order, k, "keyword_rank").drop("df")
     return best.withColumnsRenamed({"term": "keyword", "tf": "weight"})
 
 
 def with_extracted(records: DataFrame, text: Column) -> DataFrame:
     """Add the profile ``keywords`` extracted from ``text``; it is empty without tokens."""
     entry = F.struct("keyword", F.col("weight").cast("double").alias("weight"))
-    profiles = extract(records, text).groupBy(*RECORD).agg(F.collect_list(entry).alias("keywords"))
+    profiles = extract(records, text).groupBy(*BY_RECORD).agg(F.collect_list(entry).alias("keywords"))
     profile = F.coalesce(F.sort_array("keywords"), no_keywords())
-    return records.join(profiles, RECORD, "left").withColumn("keywords", profile)
+    return records.join(profiles, BY_RECORD, "left").withColumn("keywords", profile)
 
 
 def json_profiles(records: DataFrame) -> DataFrame:

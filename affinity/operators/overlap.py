@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.scoring import HOUR
 from affinity.operators.dominance import AXES, partial_sums
-from affinity.runtime import materialize_measuring
+from affinity.runtime import materialize_measuring, spread
 
 _INSIDE, _ENDS_LATER, _STARTS_EARLIER = range(3)
 _FOREVER = 1 << 62
@@ -29,7 +29,7 @@ def overlap_summary(subjects: DataFrame, candidates: DataFrame) -> DataFrame:
         middle=F.try_divide(F.sum(F.col("rate") * _hour(starts)), F.sum("rate")),
     )
     origin = round(middle)
-    subjects = subjects.select("id", "starts", "ends")
+    subjects = spread(subjects.select("id", "starts", "ends"))
     shares = partial_sums(_points(periods, origin), _corners(subjects), _WEIGHTS)
 
     def total(case: int, weight: str) -> Column:

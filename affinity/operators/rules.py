@@ -51,5 +51,8 @@ class RuleBook:
 
 
 def _fires() -> Column:
-    holds_antecedent = F.size(F.array_except("antecedent", "items")) == 0
-    return ~F.array_contains("items", F.col("consequent")) & holds_antecedent
+    """Whether a rule fires for a basket that is known to hold the antecedent's first item."""
+    holds_last = F.array_contains("items", F.element_at("antecedent", -1))
+    # The set difference is far costlier than the other tests, so it comes last.
+    holds_rest = (F.size("antecedent") <= 2) | (F.size(F.array_except("antecedent", "items")) == 0)
+    return holds_last & ~F.array_contains("items", F.col("consequent")) & holds_rest

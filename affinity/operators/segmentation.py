@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.binding import let
-from affinity.functions.text import inverse_document_frequency
+from affinity.functions.text import counted, inverse_document_frequency
 from affinity.operators.joins import Lookup
-from affinity.operators.keywords import KEYWORDS_PER_TEXT, RECORD
+from affinity.operators.keywords import BY_RECORD, KEYWORDS_PER_TEXT, RECORD
 from affinity.operators.ranking import top_per_group
-from affinity.runtime import materialize, materialize_measuring
+from affinity.runtime import concurrently, materialize, materialize_measuring
 
 # How much a word of each class says about a text, and how much more an occurrence in the title.
 CLASS_WEIGHTS = {"content": 1.0, "code": 0.3, "number": 0.1, "function": 0.1}
@@ -36,12 +36,17 @@ def weighted_keywords(
     A word's ``score`` is its TF-IDF, with title occurrences counting more, times the weight of
     its ``word_class``. ``dictionary`` may add a column of words that the texts never set apart.
     """
-    n_records = records.count()
-    runs = _counts(records.select(*RECORD, F.inline(F.concat(_runs("title"), _runs("content")))))
-    runs = materialize(runs)
-    pieces = Lookup(_segmentations(runs, dictionary), "word").attach(runs, "left")
+    n_records, cuts = concurrently(
+        records.sparkSession,
+        records.count,
+        lambda: Lookup(_segmentations(records, dictionary), "word"),
+    )
+    texts = records.select(*RECORD, F.posexplode(F.array("content", "title")).alias("is_title", "text"))
+    runs = texts.select(*RECORD, "is_title", F.explode(_runs(F.col("text"))).alias("word"))
+    pieces = cuts.attach(runs, "left")
     pieces = pieces.withColumn("word", F.explode(F.coalesce("words", F.array("word"))))
-    words = materialize(_counts(pieces))
+    counts = F.count("*").alias("frequency"), F.sum("is_title").alias("in_title")
+    words = materialize(pieces.groupBy(*RECORD, "word").agg(*counts))
 
     holders = words.groupBy("word").agg(F.count("*").alias("df"))
     classes = Lookup(holders.withColumn("word_class", _word_class(n_records)), "word")
@@ -56,7 +61,7 @@ def weighted_keywords(
         (F.col("in_title") > 0).alias("in_title"),
         (class_weight[F.col("word_class")] * emphasis * rarity).alias("score"),
     )
-    return top_per_group(scored, RECORD, [F.desc("score"), "keyword"], k, "keyword_rank")
+    return top_per_group(scored, BY_RECORD, [F.desc("score"), "keyword"], k, "keyword_rank")
 
 
 def best_cut(run: str, matches: list[dict]) -> list[str]:
@@ -86,21 +91,15 @@ def best_cut(run: str, matches: list[dict]) -> list[str]:
     return [word for word in words if word]
 
 
-def _runs(text: str) -> Column:
-    runs = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _SEPARATORS), "")
-    counts = F.lit(1).alias("frequency"), F.lit(int(text == "title")).alias("in_title")
-    return F.transform(runs, lambda run: F.struct(run.alias("word"), *counts))
-
-
-def _counts(occurrences: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in ("frequency", "in_title"))
-    return occurrences.groupBy(*RECORD, "word").agg(*totals)
+def _runs(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), _SEPARATORS), "")
 
 
-def _segmentations(runs: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+def _segmentations(records: DataFrame, dictionary: DataFrame | None) -> DataFrame:
     """Each distinct unknown run, as ``word``, with the ``words`` it is cut into."""
     word = F.col("word")
-    evidence = runs.select("word", "frequency", F.lit(1).alias("records"))
+    runs = F.inline(counted(_runs(F.concat_ws(" ", "title", "content"))))
+    evidence = records.select(runs, F.lit(1)).toDF("word", "frequency", "records")
     if dictionary is not None:
         listed = F.lower(dictionary[0]), F.lit(1), F.lit(_MIN_RECORDS_PER_WORD)
         evidence = evidence.union(dictionary.select(*listed))

@@ -93,22 +93,33 @@ def fit(
         n_rows=F.count("*"),
         n_positive=F.sum("label"),
     )
-    tree = Tree(slots, {ROOT: Node(*root)})
-    weightless = _terms_in_every_row(rows, root.n_rows)
-    level = [ROOT]
-    for _ in range(depth):
-        mixed = {n: tree.nodes[n] for n in level if 0 < tree.nodes[n].n_positive < tree.nodes[n].n_rows}
-        if not mixed:
-            break
-        level = []
-        for best in _best_splits(rows.withColumn("node", tree.descend()), mixed, bins, weightless):
-            parent = mixed[best.node]
-            tree.splits[best.node] = Split(best.term, best.min_count)
-            tree.nodes[2 * best.node] = Node(parent.n_rows - best.n, parent.n_positive - best.positive)
-            tree.nodes[2 * best.node + 1] = Node(best.n, best.positive)
-            level += [2 * best.node, 2 * best.node + 1]
-    tree.idf = _idf(rows, root.n_rows, sorted({split.term for split in tree.splits.values()}))
-    return tree
+    weightless: list = []
+    while True:
+        tree = Tree(slots, {ROOT: Node(*root)})
+        for level in range(depth):
+            _grow(tree, rows, level, bins, weightless)
+        tree.idf = _idf(rows, root.n_rows, sorted({split.term for split in tree.splits.values()}))
+        if all(tree.idf.values()):
+            return tree
+        # A term in every text weighs 0 whatever its count. One is chosen so rarely that growing
+        # the tree again is cheaper than looking for such terms beforehand.
+        weightless += [term for term, idf in tree.idf.items() if idf == 0]
+
+
+def _grow(tree: Tree, rows: DataFrame, level: int, bins: int, skip: list) -> None:
+    """Split the nodes of one level that hold both labels, where a split makes them purer."""
+    mixed = {
+        number: node
+        for number, node in tree.nodes.items()
+        if number >> level == ROOT and 0 < node.n_positive < node.n_rows
+    }
+    if not mixed:
+        return
+    for best in _best_splits(rows.withColumn("node", tree.descend()), mixed, bins, skip):
+        n_rows, n_positive = mixed[best.node]
+        tree.splits[best.node] = Split(best.term, best.min_count)
+        tree.nodes[2 * best.node] = Node(n_rows - best.n, n_positive - best.positive)
+        tree.nodes[2 * best.node + 1] = Node(best.n, best.positive)
 
 
 def _count_map(text: str, slots: int | None) -> Column:
@@ -137,12 +148,6 @@ def _best_splits(rows: DataFrame, nodes: dict[int, Node], bins: int, skip: list)
     return separating.groupBy("node").agg(best).select("node", "best.*").collect()
 
 
-def _terms_in_every_row(rows: DataFrame, n_rows: int) -> list:
-    """Terms whose weight is always 0. There are no more of them than the shortest text holds."""
-    holders = rows.select(F.explode(F.map_keys("counts")).alias("term")).groupBy("term").count()
-    return [row.term for row in holders.where(F.col("count") == n_rows).collect()]
-
-
 def _idf(rows: DataFrame, n_rows: int, terms: list) -> dict:
     if not terms:
         return {}

@@ -89,9 +89,12 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give a scan with fewer splits than cores one partition per core, ahead of costly row work."""
+    """Share a small scan's rows evenly among the cores, ahead of costly work on each row.
+
+    A few splits may hold even fewer Parquet row groups. A large scan is left as it is.
+    """
     cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= 2 * cores else scan
 
 
 def collect_if_few(rows: DataFrame, limit: int) -> list[Row] | None:

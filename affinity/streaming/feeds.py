@@ -1,6 +1,5 @@
 """Reading folders of arriving Parquet files as streams, and running those streams."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ def read_feed(
 def replay(workspace: Workspace, table: str, n_batches: int = 3) -> DataFrame:
     """A stored input table as a stream that delivers its rows in several batches."""
     rows, folder = workspace.read(table), workspace.path("feeds", table)
-    files_per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / n_batches))
+    files_per_batch = max(1, rows.rdd.getNumPartitions())
     rows.repartition(n_batches * files_per_batch).write.parquet(folder)
     return read_feed(workspace.spark, folder, table, files_per_batch)
 

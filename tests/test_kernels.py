@@ -13,7 +13,7 @@ from affinity.functions.scoring import HOUR, Scoring
 from affinity.kernels.centres import CentreGrid, nearest
 from affinity.kernels.dominance import sums_below
 from affinity.kernels.extremes import worst_matches
-from affinity.kernels.keywords import best_by_keywords
+from affinity.kernels.keyword_ranking import best_by_keywords
 from affinity.kernels.matches import best_matches
 from affinity.kernels.products import best_products
 
