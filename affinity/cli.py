@@ -13,7 +13,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from affinity.jobs import articles, baskets, buses, ratings, recommender, stores, talent, texts
+from affinity.jobs import (
+    articles,
+    baskets,
+    buses,
+    content,
+    ratings,
+    recommender,
+    stores,
+    talent,
+    texts,
+)
 from affinity.operators.factorization import Settings
 from affinity.session import get_spark
 from affinity.sources.text_files import TextFiles
@@ -36,18 +46,19 @@ def stream(workspace: Workspace, name: str, folder: str, files_per_batch: int =
     if name not in STREAMS:
         raise ValueError(f"unknown stream {name!r}; choose from {', '.join(STREAMS)}")
     table, start = STREAMS[name]
-    feeds.wait_for(start(workspace, feeds.read_feed(workspace.spark, folder, table, files_per_batch)))
+    arriving = feeds.read_feed(workspace.spark, folder, table, files_per_batch)
+    feeds.wait_for(start(workspace, arriving))
 
 
 JOBS: dict[str, Callable] = {
     "match": talent.run_mode,
     "match-baseline": talent.store_baseline,
     "match-refresh": talent.refresh,
-    "match-content": talent.match_content,
-    "match-one": talent.match_content_of,
-    "locate-talent": talent.store_located,
-    "export-scores": talent.export_scores,
-    "factorize-scores": talent.factorize_scores,
+    "match-content": content.match_all,
+    "match-one": content.match_one,
+    "locate-talent": content.store_located,
+    "export-scores": content.export_scores,
+    "factorize-scores": content.factorize_scores,
     "clean-ratings": ratings.clean_ratings,
     "preview-ratings": ratings.preview,
     "profile-ratings": ratings.profile_ids,
@@ -127,7 +138,7 @@ def _add_argument(command: argparse.ArgumentParser, name: str, kind: type, defau
     elif kind in _READERS and default is inspect.Parameter.empty:
         command.add_argument(name, type=_READERS[kind])
     elif kind in _READERS:
-        command.add_argument(option, type=_READERS[kind], default=default, help=f"default: {default}")
+        command.add_argument(option, type=_READERS[kind], default=default, help=f"[{default}]")
 
 
 def _argument(parameter: inspect.Parameter, args: argparse.Namespace, workspace: Workspace):

@@ -23,6 +23,17 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def grade(score: Column, decimals: int) -> Column:
+    """The score rounded to ``decimals`` and scaled to a whole number, as the kernels do it."""
+    scaled = score * 10.0**decimals + 0.5
+    return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
+
+def rounded(score: Column, decimals: int) -> Column:
+    """The score as it is compared; equal grades give equal values."""
+    return grade(score, decimals) / 10.0**decimals
+
+
 def squared_distance(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
     """Squared Euclidean distance in plain degrees."""
     return (lat - other_lat) * (lat - other_lat) + (lon - other_lon) * (lon - other_lon)

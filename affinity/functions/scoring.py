@@ -3,6 +3,7 @@
 Both arguments of each function are structs with the columns of a matching profile.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -21,6 +22,12 @@ class Scoring(NamedTuple):
     time: float = 0.2
     place: float = 0.3
     decimals: int = 9
+    positive_only: bool = True
+
+    @property
+    def least_grade(self) -> float:
+        """The lowest score that counts as a match, in units of the last decimal."""
+        return 1.0 if self.positive_only else -math.inf
 
 
 def cosine(dot: Column, norm: Column, other_norm: Column) -> Column:
@@ -36,11 +43,11 @@ def sum_form(dot: Column, norm: Column, other_norm: Column) -> Column:
 def keyword_similarity(subject: Column, candidate: Column, form=cosine) -> Column:
     """The similarity of the weights, with product and both norms over shared keywords only."""
 
+    def weight(profile: Column, keyword: Column) -> Column:
+        return F.element_at(profile, F.array_position(profile.keyword, keyword).cast("int")).weight
+
     def add(sums: Column, keyword: Column) -> Column:
-        mine, theirs = (
-            F.element_at(side.keywords, F.array_position(side.keywords.keyword, keyword).cast("int")).weight
-            for side in (subject, candidate)
-        )
+        mine, theirs = weight(subject.keywords, keyword), weight(candidate.keywords, keyword)
         return F.array(sums[0] + mine * theirs, sums[1] + mine * mine, sums[2] + theirs * theirs)
 
     shared = F.array_intersect(subject.keywords.keyword, candidate.keywords.keyword)

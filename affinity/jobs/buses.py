@@ -13,7 +13,7 @@ from affinity.operators.kmeans import Clustering
 from affinity.operators.sites import SiteFinder
 from affinity.runtime import concurrently
 from affinity.sources.compaction import write_compacted
-from affinity.sources.folders import VersionedFolder
+from affinity.sources.folders import VersionedFolder, stored_bytes
 from affinity.sources.inputs import SCHEMAS
 from affinity.sources.text_files import TextFiles
 from affinity.workspace import Workspace
@@ -75,12 +75,12 @@ def load_day(workspace: Workspace, day: str, finder: SiteFinder | None = None) -
         day = date.fromisoformat(day).isoformat()
     reports = positions.stored_on(workspace.read("bus_positions"), day)
     located, unusable = positions.validate(reports.withColumn("load_day", F.lit(day)))
-    loads = {
-        SITE_TABLE: (finder or site_finder(workspace)).label(located),
-        f"{SITE_TABLE}_quarantine": unusable,
-    }
-    writes = (partial(workspace.table(t).load_slice, rows, "load_day", day) for t, rows in loads.items())
-    concurrently(workspace.spark, *writes)
+    labelled = (finder or site_finder(workspace)).label(located)
+    concurrently(
+        workspace.spark,
+        partial(workspace.table(SITE_TABLE).load_slice, labelled, "load_day", day),
+        partial(workspace.table(f"{SITE_TABLE}_quarantine").load_slice, unusable, "load_day", day),
+    )
 
 
 def load_days(workspace: Workspace) -> list[str]:
@@ -104,7 +104,7 @@ def compact(workspace: Workspace, small_files: str) -> DataFrame:
     reports = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(small_files)
     dated = reports.withColumn("report_day", positions.day_of("createat"))
     with compacted_folder(workspace).publish() as folder:
-        n_before = write_compacted(dated, "report_day", folder)
+        n_before = write_compacted(dated, "report_day", folder, stored_bytes(spark, small_files))
         table = spark.read.schema(f"{schema}, report_day string").parquet(folder)
         if (n_after := table.count()) != n_before:
             raise RuntimeError(f"compaction read {n_before} rows but wrote {n_after}")

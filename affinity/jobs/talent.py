@@ -1,68 +1,62 @@
-"""Jobs that match the tables ``talent_demand`` and ``talent_supply``."""
+"""Jobs that match demands and supplies by the keywords and places that the records declare."""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.keywords import declared_keywords
 from affinity.functions.scoring import Scoring
-from affinity.operators import keywords, matching, places, profiles, shards
-from affinity.operators.factorization import Settings, TrainingSet
+from affinity.operators import keywords, matching, profiles, shards
 from affinity.operators.keywords import DEMAND, SUPPLY
-from affinity.operators.match_reports import positive_scores
-from affinity.runtime import concurrently, materialize, spread
-from affinity.sources.folders import VersionedFolder
+from affinity.runtime import concurrently, materialize
 from affinity.sources.tables import FolderTable
 from affinity.workspace import Workspace
 
 MATCH_TABLE = "talent_matches"
 INTERIM_TABLE = "talent_matches_interim"
-CONTENT_MATCH_TABLE = "talent_content_matches"
-LOCATED_TABLE = "talent_located"
-SCORE_MODEL = "demand_factors"
+INPUT_TABLES = {DEMAND: "talent_demand", SUPPLY: "talent_supply"}
+RESULT_NAMES = {"subject_id": "source_id", "candidate_id": "recommend_id", "rank": "match_rank"}
 
 # The subject and the candidate side of each match type.
 MODES = {"1": (DEMAND, SUPPLY), "2": (DEMAND, DEMAND), "3": (SUPPLY, DEMAND), "4": (SUPPLY, SUPPLY)}
 FIRST_MODE, LAST_MODE = "1", "4"
 
-_SCORE_SCHEMA = "subject_id string, candidate_id string, score double"
-# Ids must come back from the score files exactly as they were written, even empty or padded.
-_SCORE_FORMAT = {
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "escape": '"',
-    "nullValue": "\0",
-}
-_REFRESHED_SCHEMA = "source_id string, recommend_id string, score double, match_rank int, old_rank int"
-
 
 def records(workspace: Workspace, *sides: str) -> DataFrame:
     """The records of the given sides, by default of both, with their ``side``."""
-    first, *others = (
-        workspace.read(f"talent_{side}").withColumn("side", F.lit(side))
-        for side in sides or (DEMAND, SUPPLY)
+    tables = (
+        workspace.read(INPUT_TABLES[side]).withColumn("side", F.lit(side))
+        for side in sides or INPUT_TABLES
     )
-    return first.unionByName(*others) if others else first
+    return reduce(DataFrame.unionByName, tables)
 
 
 def subjects(side_records: DataFrame) -> DataFrame:
     """The subject profiles, by declared keywords, of the records that have an end time."""
-    ended = side_records.dropna(subset="end_time")
+    ended = side_records.where(F.col("end_time").isNotNull())
     return profiles.as_subjects(ended, declared_keywords(F.col("words")))
 
 
 def candidates(side_records: DataFrame) -> DataFrame:
     """The candidate profiles, by declared keywords, of the records that have an end time."""
-    ended = side_records.dropna(subset="end_time")
+    ended = side_records.where(F.col("end_time").isNotNull())
     return profiles.as_candidates(ended, declared_keywords(F.col("words")))
 
 
 def as_result(found: DataFrame, mode: str) -> DataFrame:
     """Matches in the columns of the result table."""
-    typed = found.select("subject_id", "candidate_id", F.lit(mode), "score", "rank")
-    return typed.toDF("source_id", "recommend_id", "match_type", "score", "match_rank")
+    match_type = F.lit(mode).alias("match_type")
+    typed = found.select("subject_id", "candidate_id", match_type, "score", "rank")
+    return typed.withColumnsRenamed(RESULT_NAMES)
+
+
+def parse_keywords(workspace: Workspace) -> DataFrame:
+    """Quarantine the invalid keyword entries and return the declared keywords as rows."""
+    parsed = keywords.parse_declared(records(workspace))
+    workspace.quarantine("talent_keywords", parsed.rejected)
+    return parsed.valid
 
 
 def match(workspace: Workspace, mode: str, include_self: bool = True) -> DataFrame:
@@ -71,12 +65,8 @@ def match(workspace: Workspace, mode: str, include_self: bool = True) -> DataFra
     Within one side a record is its own candidate, unless ``include_self`` is false.
     """
     seeking, offered = MODES[mode]
-    found = matching.top_matches(
-        subjects(records(workspace, seeking)),
-        candidates(records(workspace, offered)),
-        include_self=include_self or seeking != offered,
-    )
-    return as_result(found, mode)
+    sides = records(workspace, seeking), records(workspace, offered)
+    return as_result(_best_pairs(*sides, include_self or seeking != offered), mode)
 
 
 def run_mode(workspace: Workspace, mode: str = FIRST_MODE, include_self: bool = True) -> DataFrame:
@@ -89,6 +79,7 @@ def run_mode(workspace: Workspace, mode: str = FIRST_MODE, include_self: bool =
     mode = mode if mode in MODES else LAST_MODE
     table, found = workspace.table(MATCH_TABLE), match(workspace, mode, include_self)
     if mode == FIRST_MODE and table.exists():
+        # The old rows stay readable for as long as the search runs.
         found = materialize(found)
         table.truncate()
     table.load_slice(found, "match_type", mode)
@@ -99,17 +90,22 @@ def run_mode(workspace: Workspace, mode: str = FIRST_MODE, include_self: bool =
 
 def mutual_matches(workspace: Workspace) -> DataFrame:
     """The demands and supplies that are in each other's top ten, with both scores and ranks."""
-    asked, offered = concurrently(workspace.spark, *(partial(match, workspace, m) for m in "13"))
-    asked = asked.drop("match_type").toDF("demand_id", "supply_id", "demand_score", "demand_rank")
-    offered = offered.drop("match_type").toDF("supply_id", "demand_id", "supply_score", "supply_rank")
+
+    def seen_from(side: str, other: str) -> DataFrame:
+        found = _best_pairs(records(workspace, side), records(workspace, other))
+        return found.toDF(f"{side}_id", f"{other}_id", f"{side}_score", f"{side}_rank")
+
+    asked, offered = concurrently(
+        workspace.spark, partial(seen_from, DEMAND, SUPPLY), partial(seen_from, SUPPLY, DEMAND)
+    )
     return asked.join(offered, ["demand_id", "supply_id"])
 
 
 def store_baseline(workspace: Workspace, before: datetime) -> None:
     """Store the demand-to-supply matches among the records posted ``before`` a time."""
-    demands, supplies = (records(workspace, side).where(~_is_new(before)) for side in MODES["1"])
-    found = matching.top_matches(subjects(demands), candidates(supplies))
-    _overwrite_refreshed(workspace, found.withColumn("old_rank", F.col("rank")))
+    old_sides = (records(workspace, side).where(~_is_new(before)) for side in MODES[FIRST_MODE])
+    found = _best_pairs(*old_sides).withColumn("old_rank", F.col("rank"))
+    _refreshed_table(workspace).overwrite(found.withColumnsRenamed(RESULT_NAMES))
 
 
 def refresh(workspace: Workspace, since: datetime) -> DataFrame:
@@ -118,73 +114,27 @@ def refresh(workspace: Workspace, since: datetime) -> DataFrame:
     Old demands meet only the new supplies. ``old_rank`` is a pair's rank in the baseline. The
     table changes all at once, and merging again leaves it as it is.
     """
-    demands, supplies, new = records(workspace, DEMAND), records(workspace, SUPPLY), _is_new(since)
+    table, new = _refreshed_table(workspace), _is_new(since)
+    demands, supplies = records(workspace, DEMAND), records(workspace, SUPPLY)
     for_old, for_new = concurrently(
         workspace.spark,
-        partial(matching.top_matches, subjects(demands.where(~new)), candidates(supplies.where(new))),
-        partial(matching.top_matches, subjects(demands.where(new)), candidates(supplies)),
+        partial(_best_pairs, demands.where(~new), supplies.where(new)),
+        partial(_best_pairs, demands.where(new), supplies),
     )
-    stored = _refreshed_table(workspace).read().toDF(*for_old.columns, "old_rank")
-    pairs = stored.unionByName(for_old.unionByName(for_new), allowMissingColumns=True)
-    once = pairs.repartition("subject_id").groupBy("subject_id", "candidate_id")
-    once = once.agg(F.max("score").alias("score"), F.max("old_rank").alias("old_rank"))
-    _overwrite_refreshed(workspace, shards.best_of(once, matching.TOP, Scoring().decimals))
-    return _refreshed_table(workspace).read()
-
-
-def parse_keywords(workspace: Workspace) -> DataFrame:
-    """Quarantine the invalid keyword entries and return the declared keywords as rows."""
-    parsed = keywords.parse_declared(records(workspace))
-    workspace.quarantine("talent_keywords", parsed.rejected)
-    return parsed.valid
-
-
-def store_located(workspace: Workspace) -> DataFrame:
-    """Store and return every record's place names and listed coordinates."""
-    columns = "side", "id", "province_name", "city_name", "lat", "lng", "located"
-    return workspace.store(LOCATED_TABLE, _locate(workspace, records(workspace)).select(*columns))
-
-
-def match_content(workspace: Workspace) -> DataFrame:
-    """Match all demands to supplies by extracted keywords and listed places, storing new pairs."""
-    demands, supplies = _content_profiles(workspace)
-    return _store_pairs(workspace, matching.top_matches(demands, supplies))
-
-
-def match_content_of(workspace: Workspace, demand_id: str, lat: float, lng: float) -> DataFrame:
-    """Like ``match_content`` for one demand, which is taken to lie at the given position."""
-    is_wanted = F.col("id") == demand_id
-    if records(workspace, DEMAND).where(is_wanted).isEmpty():
-        raise LookupError(f"there is no demand with the id {demand_id!r}")
-    demands, supplies = _content_profiles(workspace)
-    demand = demands.where(is_wanted).withColumns({"lat": F.lit(lat), "lng": F.lit(lng)})
-    return _store_pairs(workspace, matching.match_one(demand, supplies))
-
-
-def export_scores(workspace: Workspace, batch: str = "all") -> None:
-    """Add every positive score between two demands to the score files, as training input.
-
-    Exporting a ``batch`` again replaces its lines, and a stopped export leaves none.
-    """
-    demands = _with_content(workspace, records(workspace, DEMAND))
-    profile = F.col("keywords")
-    scores = positive_scores(profiles.as_subjects(demands, profile), profiles.as_candidates(demands, profile))
-    with _score_folder(workspace).publish(batch) as folder:
-        scores.write.options(**_SCORE_FORMAT).csv(folder)
-
-
-def read_scores(workspace: Workspace) -> DataFrame:
-    """The ``subject_id,candidate_id,score`` lines of the score files."""
-    reader = workspace.spark.read.schema(_SCORE_SCHEMA).options(mode="FAILFAST", **_SCORE_FORMAT)
-    return reader.csv(_score_folder(workspace).current())
+    stored = table.read().toDF(*for_old.columns, "old_rank")
+    pairs = (
+        stored.unionByName(for_old.unionByName(for_new), allowMissingColumns=True)
+        .repartition("subject_id")
+        .groupBy("subject_id", "candidate_id")
+        .agg(F.max("score").alias("score"), F.max("old_rank").alias("old_rank"))
+    )
+    best = shards.best_of(pairs, matching.TOP, Scoring().decimals)
+    table.overwrite(best.withColumnsRenamed(RESULT_NAMES))
+    return table.read()
 
 
-def factorize_scores(workspace: Workspace, settings: Settings = Settings()) -> DataFrame:
-    """Learn latent factors of subjects and candidates from the score files, and publish them."""
-    model = TrainingSet(read_scores(workspace).toDF("user", "item", "rating")).fit(settings)
-    with workspace.model(SCORE_MODEL).publish() as folder:
-        model.save(folder)
-    return model.as_table("subject", "candidate", "demand_id")
+def _best_pairs(seeking: DataFrame, offered: DataFrame, include_self: bool = True) -> DataFrame:
+    return matching.top_matches(subjects(seeking), candidates(offered), include_self=include_self)
 
 
 def _is_new(since: datetime) -> Column:
@@ -193,41 +143,6 @@ def _is_new(since: datetime) -> Column:
 
 
 def _refreshed_table(workspace: Workspace) -> FolderTable:
+    schema = "source_id string, recommend_id string, score double, match_rank int, old_rank int"
     path = workspace.path("tables", "talent_matches_refreshed")
-    return FolderTable(workspace.spark, path, _REFRESHED_SCHEMA)
-
-
-def _overwrite_refreshed(workspace: Workspace, found: DataFrame) -> None:
-    names = {"subject_id": "source_id", "candidate_id": "recommend_id", "rank": "match_rank"}
-    _refreshed_table(workspace).overwrite(found.withColumnsRenamed(names))
-
-
-def _score_folder(workspace: Workspace) -> VersionedFolder:
-    return VersionedFolder(workspace.spark, workspace.path("exports", "demand_scores"))
-
-
-def _locate(workspace: Workspace, some_records: DataFrame) -> DataFrame:
-    lists = (workspace.read(name) for name in ("provinces", "cities", "city_locations"))
-    return places.locate(some_records, *lists)
-
-
-def _with_content(workspace: Workspace, some_records: DataFrame) -> DataFrame:
-    """The records with keywords extracted from their content and with their listed places."""
-    extracted = keywords.with_extracted(spread(some_records), F.col("content"))
-    needed = "side", "id", "keywords", "start_time", "end_time", "lat", "lng"
-    return materialize(_locate(workspace, extracted).select(*needed))
-
-
-def _content_profiles(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    both, profile = _with_content(workspace, records(workspace)), F.col("keywords")
-    return (
-        profiles.as_subjects(both.where(F.col("side") == DEMAND), profile),
-        profiles.as_candidates(both.where(F.col("side") == SUPPLY), profile),
-    )
-
-
-def _store_pairs(workspace: Workspace, found: DataFrame) -> DataFrame:
-    pair = ["demand_id", "supply_id"]
-    found = materialize(found.toDF(*pair, "score", "match_rank"))
-    workspace.table(CONTENT_MATCH_TABLE).append_missing(found.select(*pair), pair)
-    return found
+    return FolderTable(workspace.spark, path, schema)

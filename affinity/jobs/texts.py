@@ -27,7 +27,7 @@ def train_tree(workspace: Workspace, files: TextFiles, seed: int = DEFAULT_SEED)
     """Fit a decision tree, write its description, and return its answers and its test error."""
     texts = _split_texts(workspace, files, seed)
     model = tree.fit(texts.where(F.col("subset") == TRAIN), "body", HASH_SLOTS)
-    description = small_frame(workspace.spark, [["\n".join(model.describe())]], "text string")
+    description = small_frame(workspace.spark, [[model.describe()]], "text string")
     with workspace.model(TREE_MODEL).publish() as folder:
         description.coalesce(1).write.text(folder)
     answers = materialize(model.predict(texts, "body").drop("body"))

@@ -12,7 +12,7 @@ ENTRIES_AT_ONCE = 1 << 16
 
 
 class Keywords:
-    """The keyword entries of a table's rows: their ``owner`` row, ``term`` number and ``weight``."""
+    """A table's keyword entries, each with its ``owner`` row, ``term`` number and ``weight``."""
 
     def __init__(self, profiles: pa.ChunkedArray, vocabulary: pa.Array):
         keyword, weight = pc.list_flatten(profiles).flatten()

@@ -39,7 +39,8 @@ def _holders(baskets: pa.ListArray, items: Sequence) -> np.ndarray:
     contents = pc.list_flatten(baskets)
     item = np.asarray(pc.fill_null(pc.index_in(contents, pa.array(items, contents.type)), -1))
     basket = list_owners(baskets)[item >= 0]
-    bits = np.zeros((len(items), len(baskets) // 64 + 1), np.uint64)
-    own_bit = np.uint64(1) << (basket % 64).astype(np.uint64)
-    np.bitwise_or.at(bits.ravel(), item[item >= 0].astype(np.int64) * bits.shape[1] + basket // 64, own_bit)
-    return bits
+    n_words = len(baskets) // 64 + 1
+    word = item[item >= 0].astype(np.int64) * n_words + basket // 64
+    bits = np.zeros(len(items) * n_words, np.uint64)
+    np.bitwise_or.at(bits, word, np.uint64(1) << (basket % 64).astype(np.uint64))
+    return bits.reshape(len(items), n_words)

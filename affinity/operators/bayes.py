@@ -5,6 +5,7 @@ handles a vector as wide as the vocabulary.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.functions.numbers import double_array
+from affinity.functions.numbers import double_array, grade
 from affinity.functions.text import counted, inverse_document_frequency, terms_of
 from affinity.operators.joins import Lookup
 from affinity.operators.labelled import class_sizes
@@ -59,17 +60,10 @@ class BayesModel:
         counts = F.inline_outer(counted(terms_of(F.col(text), self.slots)))
         rows = self._gains.attach(documents.select(*keep, counts), "left")
         value = F.col("tf") * F.coalesce("idf", F.lit(self._idf_of_unseen))
-        gains = (F.sum(value * F.col("gains")[i]).alias(f"gain_{i}") for i in range(len(self.classes)))
-        totals = rows.groupBy(*keep).agg(F.sum(value).alias("mass"), *gains)
-
-        def outcome(i: int, cls: Class) -> Column:
-            mass, gain = (F.coalesce(name, F.lit(0.0)) for name in ("mass", f"gain_{i}"))
-            score = cls.log_prior + mass * self._log_likelihood_of_absent(cls) + gain
-            label = F.lit(cls.label).alias("predicted")
-            return F.struct((-F.round(score, _TIE_DECIMALS)).alias("loss"), label, score.alias("log_score"))
-
-        best = F.array_min(F.array(*(outcome(i, cls) for i, cls in enumerate(self.classes))))
-        return totals.select(*keep, best.alias("best")).select(*keep, "best.predicted", "best.log_score")
+        gains = F.array(*(F.sum(value * F.col("gains")[i]) for i in range(len(self.classes))))
+        totals = rows.groupBy(*keep).agg(F.sum(value).alias("mass"), gains.alias("gains"))
+        best = F.array_min(F.array(*map(self._outcome, range(len(self.classes)))))
+        return totals.withColumn("best", best).select(*keep, "best.predicted", "best.log_score")
 
     def reweighted(self, documents: DataFrame, text: str) -> "BayesModel":
         """The same likelihoods, with terms weighted by their rarity in ``documents`` instead."""
@@ -86,7 +80,7 @@ class BayesModel:
         """``weight`` and ``log_likelihood`` of each class's terms, with its ``log_prior``."""
         rows = self.terms.select("term", F.posexplode("weights").alias("place", "weight")).dropna()
 
-        def of_class(values) -> Column:
+        def of_class(values: Iterable[float]) -> Column:
             return F.get(double_array(values), F.col("place"))
 
         absent = of_class(map(self._log_likelihood_of_absent, self.classes))
@@ -116,6 +110,17 @@ class BayesModel:
         terms = spark.read.schema(schema).parquet(f"{folder}/terms")
         return cls(terms, [Class(*row) for row in header.classes], *header[1:])
 
+    def _outcome(self, place: int) -> Column:
+        """One class's score for a document, in a struct that is least for the winning class."""
+        cls = self.classes[place]
+        mass, gain = F.coalesce("mass", F.lit(0.0)), F.coalesce(F.col("gains")[place], F.lit(0.0))
+        score = cls.log_prior + mass * self._log_likelihood_of_absent(cls) + gain
+        return F.struct(
+            (-grade(score, _TIE_DECIMALS)).alias("loss"),
+            F.lit(cls.label).alias("predicted"),
+            score.alias("log_score"),
+        )
+
     @cached_property
     def _gains(self) -> Lookup:
         gains = F.transform("weights", lambda weight: self._gain(weight)).alias("gains")

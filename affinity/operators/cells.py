@@ -105,7 +105,8 @@ def store_counts(writes: DataFrame) -> DataFrame:
         F.count_if(F.col("cells") == 0).alias("n_deleted_rows"),
     )
     traffic = writes.groupBy("store_name").agg(F.count_distinct("write_no").alias("n_writes"))
-    return traffic.join(content, "store_name", "left").fillna(0).select(*content.columns, "n_writes")
+    counts = traffic.join(content, "store_name", "left").fillna(0)
+    return counts.select(*content.columns, "n_writes")
 
 
 def family_summary(cells: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def partial_sums(points: DataFrame, corners: DataFrame, weights: Sequence[str])
     cuts = dict(zip(AXES, quantile_cuts(points, AXES, n_cuts)))
     slabs = {f"{axis}_slab": _slab(F.col(axis), cuts[axis]) for axis in AXES}
     points, corners = points.withColumns(slabs), corners.withColumns(slabs)
-    near = shards.scan_shards(_by_slab(corners, keep, side), _by_slab(points, weights, side), kernel, schema)
+    probes, sharded = _by_slab(corners, keep, side), _by_slab(points, weights, side)
+    near = shards.scan_shards(probes, sharded, kernel, schema)
     far = Lookup(_running_sums(points, list(slabs), weights, side), *slabs).attach(corners)
     return near.unionByName(far.select(*keep, *weights))
 
@@ -80,15 +81,19 @@ def _by_slab(rows: DataFrame, keep: Sequence[str], side: int) -> DataFrame:
             for place, axis in enumerate(AXES)
         )
         slab = F.col(f"{name}_slab")
-        copies.append(F.struct(F.when(slab % 2 == 0, shared * side + slab).alias("shard"), *coordinates))
+        shard = F.when(slab % 2 == 0, shared * side + slab).alias("shard")
+        copies.append(F.struct(shard, *coordinates))
     return rows.select(*keep, F.inline(F.array(*copies))).dropna(subset="shard")
 
 
-def _running_sums(points: DataFrame, slabs: list[str], weights: Sequence[str], side: int) -> DataFrame:
+def _running_sums(
+    points: DataFrame, slabs: list[str], weights: Sequence[str], side: int
+) -> DataFrame:
     """For every cell of the grid, the weights in the cells that are lower on all axes."""
-    digits = (F.expr(f"int(id div {side**place} % {side})").alias(s) for place, s in enumerate(slabs))
+    digits = (f"int(id div {side**place} % {side}) AS {slab}" for place, slab in enumerate(slabs))
+    every_cell = points.sparkSession.range(side ** len(slabs)).selectExpr(*digits)
     cells = points.groupBy(*slabs).agg(*(F.sum(name).alias(name) for name in weights))
-    grid = points.sparkSession.range(side ** len(slabs)).select(*digits).join(cells, slabs, "left")
+    grid = every_cell.join(cells, slabs, "left")
     for along in slabs:
         line = Window.partitionBy(*(slab for slab in slabs if slab != along)).orderBy(along)
         before = line.rowsBetween(Window.unboundedPreceding, -1)

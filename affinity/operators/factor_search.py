@@ -13,18 +13,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinity.functions.numbers import double_array, integer_array
+from affinity.functions.numbers import double_array, grade, integer_array
 from affinity.kernels.arrays import chunks, matrix
 from affinity.kernels.products import best_products
 from affinity.operators import shards
 from affinity.operators.joins import Lookup
 from affinity.operators.ranking import with_position
-from affinity.runtime import concurrently, materialize
+from affinity.runtime import broadcast_value, concurrently, materialize
 
 DECIMALS = 9
 
 _MAX_CLUSTERS = 16_384
 _CALIBRATION_USERS = 500
+_VECTORS_AT_ONCE = 1024
 
 
 def top_items(
@@ -55,7 +56,7 @@ def top_items(
         barred = users.join(shards.last_places(found, k, DECIMALS), "id", "left")
         probes = barred.fillna({"floor": -math.inf}).withColumn("norm", _norm())
         probes = probes.select("*", F.posexplode(double_array(wave)).alias("step", "longest"))
-        reach = shards.grade(F.col("norm") * F.col("longest") * (1 + 1e-12), DECIMALS)
+        reach = grade(F.col("norm") * F.col("longest") * (1 + 1e-12), DECIMALS)
         probes = probes.where(reach >= F.col("floor")).withColumn("shard", F.col("step") + start)
         found = shards.best_of(found.unionByName(scan(probes)), k, DECIMALS)
         start += len(wave)
@@ -76,21 +77,19 @@ def approximate_top_items(
     if n_users == 0 or n_items <= k:
         return top_items(users, items, k)
 
-    starts = _pick(items, min(math.isqrt(n_items), _MAX_CLUSTERS)).toArrow()
-    directions = spark.sparkContext.broadcast(_unit(matrix(starts["factors"])))
-
-    @F.arrow_udf("int")
-    def nearest_direction(factors: pa.Array) -> pa.Array:
-        best = [(part @ directions.value.T).argmax(axis=1) for part in chunks(matrix(factors), 1024)]
-        return pa.array(np.concatenate(best), pa.int32())
-
-    items = materialize(items.withColumn("cluster", nearest_direction("factors")))
-    centroids, sizes = _centroids(items, directions.value.shape)
-    n_visits = _visits_needed(users, items, centroids, k, recall)
+    items = materialize(_with_clusters(items, min(math.isqrt(n_items), _MAX_CLUSTERS)))
+    centroids, sizes = _centroids(items)
+    n_visits = max(k, _visits_needed(users, items, centroids, k, recall))
+    clusters = _promising_clusters(users, centroids, sizes, n_visits)
+    probes = users.withColumns({"clusters": clusters, "floor": F.lit(-math.inf)})
+    per_shard = shards.ROWS_PER_SHARD.of(spark)
+    if n_items <= per_shard:
+        probes, items = (rows.withColumn("shard", F.lit(0)) for rows in (probes, items))
+        return _scan(probes, items, k, {0: n_users})
 
     # Clusters are laid end to end and cut into shards, so a huge cluster spans several of them.
-    per_shard = shards.ROWS_PER_SHARD.of(spark)
-    offset, size = integer_array(accumulate(sizes.tolist(), initial=0)), integer_array(sizes.tolist())
+    size = integer_array(sizes.tolist())
+    offset = integer_array(accumulate(sizes.tolist(), initial=0))
 
     def shard_at(cluster: Column, place: Column | int) -> Column:
         return F.floor((F.get(offset, cluster) + place) / per_shard).cast("int")
@@ -98,15 +97,10 @@ def approximate_top_items(
     def span(cluster: Column) -> Column:
         return F.sequence(shard_at(cluster, 0), shard_at(cluster, F.get(size, cluster) - 1))
 
-    place = F.pmod(F.xxhash64("id"), F.get(size, F.col("cluster")))
-    items = items.withColumn("shard", shard_at(F.col("cluster"), place))
-    clusters = _promising_clusters(users, centroids, sizes, max(n_visits, k))
-    probes = users.withColumns({"clusters": clusters, "floor": F.lit(-math.inf)})
-    if n_items <= per_shard:
-        return _scan(probes.withColumn("shard", F.lit(0)), items, k, {0: n_users})
+    home = shard_at(F.col("cluster"), F.pmod(F.xxhash64("id"), F.get(size, F.col("cluster"))))
     visited = F.explode(F.array_distinct(F.flatten(F.transform("clusters", span))))
-    found = _scan(materialize(probes.withColumn("shard", visited)), items, k)
-    return shards.best_of(found, k, DECIMALS)
+    probes = materialize(probes.withColumn("shard", visited))
+    return shards.best_of(_scan(probes, items.withColumn("shard", home), k), k, DECIMALS)
 
 
 def _scan(
@@ -145,17 +139,28 @@ def _pick(vectors: DataFrame, n: int) -> DataFrame:
     return vectors.orderBy(F.xxhash64("id"), "id").limit(n)
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(norms > 0, norms, 1)
+def _with_clusters(items: DataFrame, n_clusters: int) -> DataFrame:
+    """Add ``cluster``: which of some randomly picked items points most nearly the same way."""
+    picked = matrix(_pick(items, n_clusters).toArrow()["factors"])
+    norms = np.linalg.norm(picked, axis=1)
+    directions = broadcast_value(items.sparkSession, picked.T / np.where(norms > 0, norms, 1))
+
+    @F.arrow_udf("int")
+    def closest(factors: pa.Array) -> pa.Array:
+        scores = (part @ directions.value for part in chunks(matrix(factors), _VECTORS_AT_ONCE))
+        return pa.array(np.concatenate([tile.argmax(axis=1) for tile in scores]), pa.int32())
+
+    return items.withColumn("cluster", closest("factors"))
 
 
-def _centroids(items: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+def _centroids(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean vector and the size of every cluster."""
-    mean = F.expr("array(" + ", ".join(f"avg(factors[{i}])" for i in range(shape[1])) + ")")
-    centroids, sizes = np.zeros(shape), np.zeros(shape[0], np.int64)
-    for cluster, vector, size in items.groupBy("cluster").agg(mean, F.count("*")).collect():
-        centroids[cluster], sizes[cluster] = vector, size
+    values = items.select("cluster", F.posexplode("factors").alias("axis", "value"))
+    means = values.groupBy("cluster", "axis").agg(F.avg("value"), F.count("*")).toArrow()
+    cluster, axis, mean, size = map(np.asarray, means.columns)
+    centroids = np.zeros((cluster.max() + 1, axis.max() + 1))
+    sizes = np.zeros(len(centroids), np.int64)
+    centroids[cluster, axis], sizes[cluster] = mean, size
     return centroids, sizes
 
 
@@ -178,13 +183,13 @@ def _promising_clusters(
     """For each user, the ``n_visits`` non-empty clusters whose centroids score highest."""
     used = np.flatnonzero(sizes).astype(np.int32)
     n_visits = min(n_visits, len(used))
-    shared = users.sparkSession.sparkContext.broadcast(centroids[used].T)
+    shared = broadcast_value(users.sparkSession, centroids[used].T)
 
     @F.arrow_udf("array<int>")
     def choose(factors: pa.Array) -> pa.Array:
         chosen = [
             np.argpartition(part @ shared.value, -n_visits, axis=1)[:, -n_visits:]
-            for part in chunks(matrix(factors), 1024)
+            for part in chunks(matrix(factors), _VECTORS_AT_ONCE)
         ]
         offsets = np.arange(len(factors) + 1, dtype=np.int32) * n_visits
         return pa.ListArray.from_arrays(offsets, used[np.concatenate(chosen).ravel()])

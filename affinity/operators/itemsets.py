@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.splits import TRAIN, random_subset
 from affinity.kernels.supports import count_supports
-from affinity.runtime import Limit, collect_if_few, materialize, small_frame
+from affinity.runtime import Limit, broadcast_value, collect_if_few, materialize, small_frame
 
 MAX_CANDIDATES = Limit("itemsets.maxCandidates", 500_000)
 
@@ -142,9 +142,10 @@ def _count(
     baskets: DataFrame, items: list, levels: list[list[Itemset]], min_count: int
 ) -> dict[Itemset, int]:
     """One pass over the baskets, giving the frequent ones among the candidates."""
-    shared = baskets.sparkSession.sparkContext.broadcast([np.array(level) for level in levels])
+    shared = broadcast_value(baskets.sparkSession, [np.array(level) for level in levels])
     shares = baskets.select("items").mapInArrow(
-        lambda batches: count_supports(batches, items, shared.value), "candidate bigint, freq bigint"
+        lambda batches: count_supports(batches, items, shared.value),
+        "candidate bigint, freq bigint",
     )
     totals = shares.groupBy("candidate").agg(F.sum("freq").alias("freq"))
     frequent = totals.where(F.col("freq") >= min_count).collect()

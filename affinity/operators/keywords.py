@@ -13,10 +13,10 @@ from affinity.functions.keywords import (
     last_wins,
     no_keywords,
 )
+from affinity.functions.numbers import grade
 from affinity.functions.text import tokens
 from affinity.operators.checked import Checked, check
 from affinity.operators.ranking import top_per_group
-from affinity.operators.shards import grade
 from affinity.operators.tfidf import weigh_terms
 
 DEMAND, SUPPLY = "demand", "supply"
@@ -47,7 +47,8 @@ def extract(records: DataFrame, text: Column, k: int = KEYWORDS_PER_TEXT) -> Dat
 def with_extracted(records: DataFrame, text: Column) -> DataFrame:
     """Add the profile ``keywords`` extracted from ``text``; it is empty without tokens."""
     entry = F.struct("keyword", F.col("weight").cast("double").alias("weight"))
-    profiles = extract(records, text).groupBy(*BY_RECORD).agg(F.collect_list(entry).alias("keywords"))
+    by_record = extract(records, text).groupBy(*BY_RECORD)
+    profiles = by_record.agg(F.collect_list(entry).alias("keywords"))
     profile = F.coalesce(F.sort_array("keywords"), no_keywords())
     return records.join(profiles, BY_RECORD, "left").withColumn("keywords", profile)
 

@@ -45,8 +45,9 @@ def error_rate(predictions: DataFrame, subset: str) -> Column:
 
 def with_subset_error(predictions: DataFrame) -> DataFrame:
     """Add ``subset_error``, the error rate of the subset that the row is in."""
-    in_training = F.when(F.col("subset") == TRAIN, error_rate(predictions, TRAIN))
-    return predictions.withColumn("subset_error", in_training.otherwise(error_rate(predictions, TEST)))
+    training_error, test_error = (error_rate(predictions, subset) for subset in (TRAIN, TEST))
+    own_error = F.when(F.col("subset") == TRAIN, training_error).otherwise(test_error)
+    return predictions.withColumn("subset_error", own_error)
 
 
 def confusion(predictions: DataFrame) -> DataFrame:

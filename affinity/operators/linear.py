@@ -1,7 +1,7 @@
 """Linear support vector classifiers on hashed TF-IDF features, for two classes or more."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -28,6 +28,7 @@ class LinearClassifier:
     """
 
     labels: list
+    label_type: str
     commonest: float
     slots: int
     weighting: PipelineModel | None = None
@@ -36,9 +37,11 @@ class LinearClassifier:
     def predict(self, documents: DataFrame, text: str) -> DataFrame:
         """Add ``predicted`` and the ``margin`` of the deciding separator."""
         if not self.separators:
-            margin = 1.0 if self.commonest > 0 else -1.0
-            return documents.withColumns({"margin": F.lit(margin), "predicted": F.lit(self.commonest)})
-        scored = self.weighting.transform(documents.withColumn("slots", _slot_names(text, self.slots)))
+            answer = F.lit(self.commonest).cast(self.label_type)
+            margin = F.when(answer > 0, 1.0).otherwise(-1.0)
+            return documents.withColumns({"margin": margin, "predicted": answer})
+        hashed = documents.withColumn("slots", _slot_names(text, self.slots))
+        scored = self.weighting.transform(hashed)
         for separator in self.separators:
             scored = separator.transform(scored)
         margins = [vector_to_array(F.col(s.getRawPredictionCol()))[1] for s in self.separators]
@@ -67,8 +70,9 @@ def fit(
     )
     sizes = class_sizes(rows.groupBy("label").count())
     labels, commonest = list(sizes), max(sizes, key=sizes.get, default=0)
+    guessing = LinearClassifier(labels, dict(rows.dtypes)["label"], commonest, slots)
     if len(labels) < 2 or n_tokens == 0:
-        return LinearClassifier(labels, commonest, slots)
+        return guessing
 
     counter = CountVectorizer(inputCol="slots", outputCol="tf", vocabSize=slots)
     weighting = Pipeline(stages=[counter, IDF(inputCol="tf", outputCol="features")]).fit(rows)
@@ -89,7 +93,7 @@ def fit(
     with cached(features.coalesce(math.ceil(n_tokens / _TOKENS_PER_TASK))) as examples:
         fits = (partial(separate, examples, place) for place in places)
         separators = concurrently(spark, *fits, at_once=_FITS_AT_ONCE)
-    return LinearClassifier(labels, commonest, slots, weighting, tuple(separators))
+    return replace(guessing, weighting=weighting, separators=tuple(separators))
 
 
 def _slot_names(text: str, slots: int) -> Column:

@@ -1,10 +1,8 @@
 """Each subject's best candidates by keywords, period and place, exactly, without scoring all pairs.
 
-Candidates are cut into shards of bounded size along place and time. A directory records, for each
-shard and each keyword, the box around the candidates that hold it, and so bounds what a subject
-can score there. Subjects visit their most promising shard first, and further shards only while
-these can still beat their last place. With many shards the directory has several levels, so that
-a subject never looks at all of its entries either.
+Candidates are cut into shards of bounded size along place and time, and a directory bounds what a
+subject can score in each. Subjects visit their most promising shard first, and further shards only
+while these can still beat their last place. Within a shard the same is done with k-d trees.
 
 Results have ``subject_id``, ``candidate_id``, ``score`` and ``rank``. Only positive scores count;
 they are compared after rounding, and ties go to the smaller candidate id.
@@ -13,19 +11,20 @@ they are compared after rounding, and ties go to the smaller candidate id.
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.keywords import no_keywords
-from affinity.functions.numbers import squared_distance
+from affinity.functions.numbers import grade
 from affinity.functions.scoring import Scoring, match_score
-from affinity.kernels.matches import ROUNDING_MARGIN, best_matches
+from affinity.kernels.matches import best_matches
 from affinity.operators import shards
-from affinity.operators.joins import Lookup
-from affinity.operators.profiles import FACTS
-from affinity.operators.ranking import cuts_below, quantile_cuts, top_per_group
+from affinity.operators.directory import Directory, cut_into_shards
+from affinity.operators.profiles import FACTS, has_place
+from affinity.operators.ranking import top_per_group
 from affinity.runtime import (
-    Limit,
+    Counted,
+    concurrently,
     materialize,
     materialize_counting,
     materialize_measuring,
@@ -33,12 +32,7 @@ from affinity.runtime import (
 )
 
 TOP = 10
-BY_PLACE = Scoring(keywords=0.0, time=0.0, place=1.0, decimals=12)
-DIRECTORY_FAN_OUT = Limit("search.directoryFanOut", 32)
-
-# No keyword is empty, so this directory entry can stand for all candidates.
-_EVERYONE = ""
-_LEAST_POSITIVE_GRADE = 1.0
+BY_PLACE = Scoring(keywords=0.0, time=0.0, place=1.0, decimals=12, positive_only=False)
 
 
 class CandidateIndex:
@@ -49,47 +43,38 @@ class CandidateIndex:
         # Of candidates that differ in nothing but their id, only the first k can ever be chosen.
         contenders = top_per_group(candidates, FACTS, ["id"], k, "copy").drop("copy")
         contenders, n_contenders = materialize_counting(contenders)
-        self._n_shards = math.ceil(n_contenders / shards.ROWS_PER_SHARD.of(self.spark))
-        if self._n_shards <= 1:
-            self._shards = contenders.withColumn("shard", F.lit(0))
+        n_shards = math.ceil(n_contenders / shards.ROWS_PER_SHARD.of(self.spark))
+        if n_shards <= 1:
+            self._shards, self._directory = contenders.withColumn("shard", F.lit(0)), None
         else:
-            self._shards = _cut_into_shards(contenders, self._n_shards)
-            self._directory, self._n_levels = _directory(self._shards, self._n_shards)
+            self._shards = cut_into_shards(contenders, n_shards)
+            self._directory = Directory(self._shards, n_shards)
 
     def search(
-        self,
-        subjects: DataFrame,
-        scoring: Scoring = Scoring(),
-        recall: float = 1.0,
-        positive_only: bool = True,
+        self, subjects: Counted, scoring: Scoring = Scoring(), recall: float = 1.0
     ) -> DataFrame:
         """The best matches of subject profiles; about the share ``recall`` of them, if below 1."""
         if min(scoring) < 0:
             raise ValueError(f"weights must not be negative: {scoring}")
-        floor = _LEAST_POSITIVE_GRADE if positive_only else -math.inf
         kernel = partial(best_matches, scoring=scoring, k=self.k, recall=recall)
-        if self._n_shards > 1:
-            return self._search_in_waves(materialize(subjects), scoring, kernel, floor)
-        probes = subjects.withColumns({"shard": F.lit(0), "floor": F.lit(floor)})
-        return self._scan(probes, kernel, {0: subjects.count()})
-
-    def _scan(self, probes: DataFrame, kernel: shards.Kernel, load: dict[int, int]) -> DataFrame:
-        schema = shards.ranked_schema(probes, self._shards)
-        return shards.scan_shards(probes, self._shards, kernel, schema, load)
+        if self._directory:
+            return self._search_in_waves(subjects.rows, scoring, kernel)
+        probes = subjects.rows.withColumns({"shard": F.lit(0), "floor": F.lit(scoring.least_grade)})
+        return self._scan(probes, kernel, {0: subjects.n_rows})
 
     def _search_in_waves(
-        self, subjects: DataFrame, scoring: Scoring, kernel: shards.Kernel, floor: float
+        self, subjects: DataFrame, scoring: Scoring, kernel: shards.Kernel
     ) -> DataFrame:
         """In each wave, open every subject's best directory nodes and scan its best shards."""
-        root = {"level": F.lit(self._n_levels), "node": F.lit(0)}
-        frontier = self._children(subjects.withColumns(root), scoring)
+        root = {"level": F.lit(self._directory.height), "node": F.lit(0)}
+        frontier = self._directory.children(subjects.withColumns(root), scoring)
         found = small_frame(self.spark, [], shards.ranked_schema(subjects, self._shards))
         width, is_shard = 1, F.col("level") == 0
         while True:
             due = F.col("turn") <= width
             last_places = shards.last_places(found, self.k, scoring.decimals)
             frontier, (n_open, n_visits) = materialize_measuring(
-                _still_promising(frontier, last_places, floor),
+                _still_promising(frontier, last_places, scoring),
                 n_open=F.count("*"),
                 n_visits=F.count_if(due & is_shard),
             )
@@ -102,18 +87,12 @@ class CandidateIndex:
                 width *= shards.WAVE_GROWTH
             if n_visits == n_open:
                 return found
-            opened = self._children(chosen.where(~is_shard), scoring)
+            opened = self._directory.children(chosen.where(~is_shard), scoring)
             frontier = frontier.where(~due).select(*opened.columns).unionByName(opened)
 
-    def _children(self, parents: DataFrame, scoring: Scoring) -> DataFrame:
-        """The nodes below each subject's ``level`` and ``node``, with the grade they can ``reach``."""
-        asked = parents.select("*", _listed_under()).drop("keywords")
-        entries = self._directory.attach(asked)
-        reach = shards.grade(_upper_bound(scoring), scoring.decimals)
-        child = [(F.col("level") - 1).alias("level"), F.col("child").alias("node")]
-        return entries.groupBy("id", *child).agg(
-            F.max(reach).alias("reach"), F.min("first_id").alias("first_id")
-        )
+    def _scan(self, probes: DataFrame, kernel: shards.Kernel, load: dict[int, int]) -> DataFrame:
+        schema = shards.ranked_schema(probes, self._shards)
+        return shards.scan_shards(probes, self._shards, kernel, schema, load)
 
 
 def top_matches(
@@ -122,11 +101,17 @@ def top_matches(
     scoring: Scoring = Scoring(),
     k: int = TOP,
     include_self: bool = True,
+    recall: float = 1.0,
 ) -> DataFrame:
     """The ``k`` best candidates of every subject, optionally without the one of the same id."""
+    index, stored = concurrently(
+        subjects.sparkSession,
+        partial(CandidateIndex, candidates, k if include_self else k + 1),
+        partial(materialize_counting, subjects),
+    )
+    found = index.search(stored, scoring, recall)
     if include_self:
-        return CandidateIndex(candidates, k).search(subjects, scoring)
-    found = CandidateIndex(candidates, k + 1).search(subjects, scoring)
+        return found
     others = found.where(F.col("subject_id") != F.col("candidate_id"))
     return shards.best_of(others, k, scoring.decimals)
 
@@ -134,9 +119,8 @@ def top_matches(
 def nearest(subjects: DataFrame, candidates: DataFrame, k: int = TOP) -> DataFrame:
     """The ``k`` located candidates closest to each subject; ``score`` is their proximity."""
     only_place = {"keywords": no_keywords(), "starts": F.lit(0), "ends": F.lit(0)}
-    located = candidates.where((F.col("lat") != 0) & (F.col("lng") != 0))
-    index = CandidateIndex(located.withColumns(only_place), k)
-    return index.search(subjects.withColumns(only_place), BY_PLACE, positive_only=False)
+    located = candidates.where(has_place()).withColumns(only_place)
+    return top_matches(subjects.withColumns(only_place), located, BY_PLACE, k)
 
 
 def match_one(
@@ -146,68 +130,18 @@ def match_one(
     both = candidates.select(
         subject.select(F.struct("*")).scalar().alias("subject"), F.struct("*").alias("candidate")
     )
-    score = match_score(F.col("subject"), F.col("candidate"), scoring)
-    scored = both.select("subject.id", "candidate.id", score).toDF("subject_id", "candidate_id", "score")
-    best = shards.best_of(scored, k, scoring.decimals)
-    return best.where(shards.grade(F.col("score"), scoring.decimals) >= _LEAST_POSITIVE_GRADE)
-
-
-def _cut_into_shards(candidates: DataFrame, n_shards: int) -> DataFrame:
-    """Cut the map into cells, and each cell's candidates into equal runs by time and id."""
-    axes = ["lng", "lat"]
-    cuts = quantile_cuts(candidates, axes, math.ceil(math.cbrt(n_shards)))
-    cell = (cuts_below(F.col(axis), along) for axis, along in zip(axes, cuts))
-    in_ranges = candidates.repartitionByRange(n_shards, *cell, "starts", "ends", "id")
-    return materialize(in_ranges.withColumn("shard", F.spark_partition_id()))
-
-
-def _directory(sharded: DataFrame, n_shards: int) -> tuple[Lookup, int]:
-    """For each keyword and inner node, the boxes of the node's children; and the root's level."""
-    fan_out = DIRECTORY_FAN_OUT.of(sharded.sparkSession)
-    n_levels = next(level for level in range(1, n_shards) if fan_out**level >= n_shards)
-    located = (F.col("lat") != 0) & (F.col("lng") != 0)
-    axes = {name: F.col(name) for name in ("starts", "ends")}
-    axes |= {name: F.when(located, F.col(name)) for name in ("lat", "lng")}
-    extremes = {"first_id": (F.min, F.col("id"))}
-    for name, value in axes.items():
-        extremes |= {f"min_{name}": (F.min, value), f"max_{name}": (F.max, value)}
-
-    by_shard = sharded.select("*", _listed_under()).groupBy("keyword", "shard")
-    boxes = by_shard.agg(*(pick(value).alias(name) for name, (pick, value) in extremes.items()))
-
-    def ancestor(level: int) -> Column:
-        return F.floor(F.col("shard") / fan_out**level).cast("int")
-
-    path = (
-        F.struct(F.lit(level).alias("level"), ancestor(level).alias("node"), ancestor(level - 1).alias("child"))
-        for level in range(1, n_levels + 1)
+    scored = both.select(
+        F.col("subject.id").alias("subject_id"),
+        F.col("candidate.id").alias("candidate_id"),
+        match_score(F.col("subject"), F.col("candidate"), scoring).alias("score"),
     )
-    by_child = boxes.select("*", F.inline(F.array(*path))).groupBy("keyword", "level", "node", "child")
-    entries = by_child.agg(*(pick(name).alias(name) for name, (pick, _) in extremes.items()))
-    return Lookup(entries, "keyword", "level", "node"), n_levels
-
-
-def _listed_under() -> Column:
-    return F.explode(F.array_append(F.col("keywords.keyword"), _EVERYONE)).alias("keyword")
-
-
-def _upper_bound(scoring: Scoring) -> Column:
-    """The most that a subject can score with the candidates of one directory entry."""
-    starts, ends = F.col("starts"), F.col("ends")
-    may_lie_inside = (F.col("max_starts") >= starts) & (F.col("min_ends") <= ends)
-    may_cross = (F.col("min_starts") < ends) & (F.col("max_ends") > starts) & (starts < ends)
-    closest = (F.least(F.greatest(axis, f"min_{axis}"), f"max_{axis}") for axis in ("lat", "lng"))
-    nearness = 1 / (1 + squared_distance(F.col("lat"), F.col("lng"), *closest))
-    return (
-        F.when(F.col("keyword") != _EVERYONE, scoring.keywords).otherwise(0.0)
-        + F.when(may_lie_inside | may_cross, scoring.time).otherwise(0.0)
-        + F.when(F.col("min_lat").isNotNull(), scoring.place * nearness).otherwise(0.0)
-    ) * (1 + ROUNDING_MARGIN)
+    best = shards.best_of(scored, k, scoring.decimals)
+    return best.where(grade(F.col("score"), scoring.decimals) >= scoring.least_grade)
 
 
-def _still_promising(frontier: DataFrame, last_places: DataFrame, least: float) -> DataFrame:
+def _still_promising(frontier: DataFrame, last_places: DataFrame, scoring: Scoring) -> DataFrame:
     """The nodes that can beat their subject's last place, with their ``turn`` from the best on."""
-    barred = frontier.join(last_places, "id", "left").fillna({"floor": least})
+    barred = frontier.join(last_places, "id", "left").fillna({"floor": scoring.least_grade})
     reach, floor = F.col("reach"), F.col("floor")
     wins_tie = F.col("last_id").isNull() | (F.col("first_id") < F.col("last_id"))
     order = Window.partitionBy("id").orderBy(reach.desc(), "first_id", "level", "node")

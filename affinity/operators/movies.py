@@ -40,11 +40,12 @@ def popular_unseen(ratings: DataFrame, titles: DataFrame, k: int = N_PLACES) ->
     viewings = materialize(ratings.select("user_id", "movie_id").distinct())
     listed = titles.select("movie_id", "title")
     audiences = listed.join(viewings.groupBy("movie_id").count(), "movie_id", "left")
-    chart = with_position(audiences, [F.desc_nulls_last("count"), "movie_id"], "place").drop("count")
+    chart = with_position(audiences, [F.desc_nulls_last("count"), "movie_id"], "place")
     chart, (n_movies, n_bytes) = materialize_measuring(
         chart, n_movies=F.count("*"), n_bytes=total_bytes(chart)
     )
-    seen = Lookup(chart.drop("title"), "movie_id", n_bytes=n_bytes).attach(viewings, "left")
+    places = Lookup(chart.select("movie_id", "place"), "movie_id", n_bytes=n_bytes)
+    seen = places.attach(viewings, "left")
 
     on_shortlist = F.count_if(F.col("place") < _SHORTLIST)
     in_the_way = F.when(on_shortlist + k <= _SHORTLIST, on_shortlist).otherwise(F.count("place"))
@@ -55,7 +56,7 @@ def popular_unseen(ratings: DataFrame, titles: DataFrame, k: int = N_PLACES) ->
     )
     unseen = offers.join(seen, ["user_id", "place"], "left_anti")
     best = top_per_group(unseen, ["user_id"], ["place"], k, "rank")
-    named = Lookup(chart, "place", n_bytes=n_bytes).attach(best).drop("place")
+    named = Lookup(chart, "place", n_bytes=n_bytes).attach(best).drop("place", "count")
     return reach.select("user_id").join(named, "user_id", "left")
 
 

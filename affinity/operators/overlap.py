@@ -14,6 +14,7 @@ from affinity.operators.dominance import AXES, partial_sums
 from affinity.runtime import materialize_measuring, spread
 
 _INSIDE, _ENDS_LATER, _STARTS_EARLIER = range(3)
+_COUNTS = {_INSIDE: "n_inside", _ENDS_LATER: "n_ends_later", _STARTS_EARLIER: "n_starts_earlier"}
 _FOREVER = 1 << 62
 # Per candidate: 1, 1 / its length in hours, that times its start hour, and its end hour.
 _WEIGHTS = ("n", "rate", "rated_start", "end_hour")
@@ -36,25 +37,32 @@ def overlap_summary(subjects: DataFrame, candidates: DataFrame) -> DataFrame:
         signed = F.when(F.col("case") == case, F.col("sign") * F.col(weight))
         return F.coalesce(F.sum(signed), F.lit(0.0))
 
-    starts, ends = F.max("starts"), F.max("ends")
-    later = (_hour(ends) - origin) * total(_ENDS_LATER, "rate") - total(_ENDS_LATER, "rated_start")
-    hours = total(_STARTS_EARLIER, "end_hour") - (_hour(starts) - origin) * total(_STARTS_EARLIER, "n")
-    crossing = F.when(total(_ENDS_LATER, "n") > 0, F.greatest(later, F.lit(0.0))).otherwise(0.0)
-    crossing = F.when(ends - starts > HOUR, crossing + hours * HOUR / (ends - starts)).otherwise(0.0)
-    return (
+    sums = (
         shares.unionByName(subjects, allowMissingColumns=True)
         .groupBy("id")
         .agg(
-            total(_INSIDE, "n").cast("bigint").alias("n_inside"),
-            total(_ENDS_LATER, "n").cast("bigint").alias("n_ends_later"),
-            total(_STARTS_EARLIER, "n").cast("bigint").alias("n_starts_earlier"),
-            (total(_INSIDE, "n") + crossing).alias("overlap_sum"),
+            F.max("starts").alias("starts"),
+            F.max("ends").alias("ends"),
+            *(total(case, "n").cast("bigint").alias(name) for case, name in _COUNTS.items()),
+            total(_ENDS_LATER, "rate").alias("rate"),
+            total(_ENDS_LATER, "rated_start").alias("rated_start"),
+            total(_STARTS_EARLIER, "end_hour").alias("end_hour"),
         )
     )
+    return sums.select("id", *_COUNTS.values(), _total_score(origin).alias("overlap_sum"))
+
+
+def _total_score(origin: int) -> Column:
+    starts, ends = F.col("starts"), F.col("ends")
+    later = (_hour(ends) - origin) * F.col("rate") - F.col("rated_start")
+    later = F.when(F.col("n_ends_later") > 0, F.greatest(later, F.lit(0.0))).otherwise(0.0)
+    earlier_hours = F.col("end_hour") - (_hour(starts) - origin) * F.col("n_starts_earlier")
+    crossing = later + earlier_hours * HOUR / (ends - starts)
+    return F.col("n_inside") + F.when(ends - starts > HOUR, crossing).otherwise(0.0)
 
 
 def _hour(time: Column) -> Column:
-    return F.round((time - _remainder(time)) / HOUR)
+    return F.rint((time - _remainder(time)) / HOUR)
 
 
 def _remainder(time: Column) -> Column:

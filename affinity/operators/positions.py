@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.numbers import is_finite
 from affinity.functions.parsing import is_date_time
-from affinity.operators.checked import Checked, check
+from affinity.operators.checked import Checked
 
 # Positions with ``lon`` at or beyond a cut lie outside the town and are not trained on.
 OUTLIER_CUT = 34.35
@@ -28,9 +28,11 @@ def is_located() -> Column:
 
 def validate(reports: DataFrame) -> Checked:
     """Reports with finite coordinates, their ``status`` reset to 0."""
-    reason = F.when(~F.coalesce(is_located(), F.lit(False)), "coordinates are missing or not finite")
-    located = reports.where(is_located()).withColumn("status", F.lit(0))
-    return check(reports, reason)._replace(valid=located)
+    unusable = reports.where(~F.coalesce(is_located(), F.lit(False)))
+    return Checked(
+        valid=reports.where(is_located()).withColumn("status", F.lit(0)),
+        rejected=unusable.withColumn("reason", F.lit("coordinates are missing or not finite")),
+    )
 
 
 def in_town(reports: DataFrame, cut: float = OUTLIER_CUT) -> DataFrame:
@@ -70,9 +72,14 @@ def coordinate_quantiles(
 ) -> DataFrame:
     """Estimated percentiles of both axes per route, from sketches that are merged across tasks."""
     shares = [percent / 100 for percent in percents]
-    axes = [F.percentile_approx(axis, shares, _QUANTILE_ACCURACY).alias(axis) for axis in ("lat", "lon")]
-    routes = reports.where(is_located()).groupBy(_route()).agg(F.count("*").alias("n_points"), *axes)
-    by_axis = routes.unpivot(["code", "n_points"], ["lat", "lon"], "axis", "estimates")
+    axes = ["lat", "lon"]
+    sketched = (F.percentile_approx(axis, shares, _QUANTILE_ACCURACY).alias(axis) for axis in axes)
+    by_axis = (
+        reports.where(is_located())
+        .groupBy(_route())
+        .agg(F.count("*").alias("n_points"), *sketched)
+        .unpivot(["code", "n_points"], axes, "axis", "estimates")
+    )
     rows = by_axis.select("*", F.posexplode("estimates").alias("place", "estimate"))
     percent = F.get(F.lit(list(percents)), F.col("place")).alias("pct")
     return rows.select("code", "axis", percent, "n_points", "estimate")

@@ -25,6 +25,11 @@ def as_candidates(records: DataFrame, keywords: Column) -> DataFrame:
     return _profiles(records, keywords, F.col("start_time"), F.col("end_time"))
 
 
+def has_place() -> Column:
+    """Whether a record's place is known, which a coordinate of 0 denies."""
+    return (F.col("lat") != 0) & (F.col("lng") != 0)
+
+
 def _profiles(records: DataFrame, keywords: Column, start: Column, end: Column) -> DataFrame:
     return records.select(
         "id",

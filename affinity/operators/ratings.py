@@ -121,7 +121,9 @@ def estimate_audiences(ratings: DataFrame) -> DataFrame:
     Only sketches of bounded size are shuffled, and they depend on the set of users alone.
     """
     users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", _SKETCH_BITS))
-    movies = ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), users.alias("n_users"))
+    movies = ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n_ratings"), users.alias("n_users")
+    )
     return movies.withColumn("all_users", ratings.agg(users).scalar())
 
 

@@ -41,7 +41,8 @@ def weighted_keywords(
         records.count,
         lambda: Lookup(_segmentations(records, dictionary), "word"),
     )
-    texts = records.select(*RECORD, F.posexplode(F.array("content", "title")).alias("is_title", "text"))
+    each_text = F.posexplode(F.array("content", "title")).alias("is_title", "text")
+    texts = records.select(*RECORD, each_text)
     runs = texts.select(*RECORD, "is_title", F.explode(_runs(F.col("text"))).alias("word"))
     pieces = cuts.attach(runs, "left")
     pieces = pieces.withColumn("word", F.explode(F.coalesce("words", F.array("word"))))
@@ -104,21 +105,15 @@ def _segmentations(records: DataFrame, dictionary: DataFrame | None) -> DataFram
         listed = F.lower(dictionary[0]), F.lit(1), F.lit(_MIN_RECORDS_PER_WORD)
         evidence = evidence.union(dictionary.select(*listed))
     is_known = (F.sum("records") >= _MIN_RECORDS_PER_WORD) & (F.length(word) <= LONGEST_WORD)
+    frequency = F.sum("frequency").alias("frequency")
     vocabulary, (n_words,) = materialize_measuring(
-        evidence.groupBy("word").agg(F.sum("frequency").alias("frequency"), is_known.alias("known")),
-        n_words=F.sum("frequency"),
+        evidence.groupBy("word").agg(frequency, is_known.alias("known")), n_words=frequency
     )
-    lexicon = vocabulary.where("known").select("word", F.log(n_words / F.col("frequency")).alias("cost"))
+    cost = F.log(n_words / F.col("frequency")).alias("cost")
+    lexicon = Lookup(vocabulary.where("known").select("word", cost), "word")
     unknown = vocabulary.where(~F.col("known")).select(F.sha2(word, 256).alias("run"), "word")
-
-    def windows(letters: Column) -> Column:
-        return F.transform(letters, lambda _, i: F.array_join(F.slice(letters, i + 1, LONGEST_WORD), ""))
-
-    starts = unknown.select("run", F.posexplode(let(F.split(word, ""), windows)).alias("start", "window"))
-    substrings = starts.withColumn("length", F.explode(F.sequence(F.lit(1), F.length("window"))))
-    substrings = substrings.withColumn("word", F.left(F.col("window"), F.col("length")))
     matches = F.sort_array(F.collect_list(F.struct("start", "length", "cost"))).alias("matches")
-    lattices = Lookup(lexicon, "word").attach(substrings).groupBy("run").agg(matches)
+    lattices = lexicon.attach(_substrings(unknown)).groupBy("run").agg(matches)
 
     @F.arrow_udf("array<string>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -127,6 +122,23 @@ def _segmentations(records: DataFrame, dictionary: DataFrame | None) -> DataFram
     return unknown.join(lattices, "run").select("word", cut("word", "matches").alias("words"))
 
 
+def _substrings(runs: DataFrame) -> DataFrame:
+    """Every ``word`` that each run may contain, with its ``start`` and ``length``."""
+
+    def windows(letters: Column) -> Column:
+        # Slicing an array of letters takes the same time anywhere, unlike slicing a long text.
+        return F.transform(
+            letters, lambda _, place: F.array_join(F.slice(letters, place + 1, LONGEST_WORD), "")
+        )
+
+    each_window = F.posexplode(let(F.split("word", ""), windows)).alias("start", "window")
+    return (
+        runs.select("run", each_window)
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("window"))))
+        .withColumn("word", F.left(F.col("window"), F.col("length")))
+    )
+
+
 def _word_class(n_records: int) -> Column:
     word = F.col("word")
     return (

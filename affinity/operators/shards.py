@@ -10,10 +10,10 @@ from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.functions.numbers import integer_array
+from affinity.functions.numbers import grade, integer_array
 from affinity.operators.ranking import top_per_group
 from affinity.runtime import (
     Limit,
@@ -30,7 +30,7 @@ PROBES_PER_TASK = Limit("search.probesPerTask", 100_000)
 # Each wave of a search may visit this many times more shards per subject than the one before.
 WAVE_GROWTH = 8
 # With fewer probes than this, copying and indexing the shard once more costs more than it saves.
-_WORTH_A_TASK = 250
+_WORTH_A_TASK = 16
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -103,12 +103,6 @@ def ranked_schema(subjects: DataFrame, candidates: DataFrame) -> str:
     return f"{pair_schema(subjects, candidates)}, score double, rank int"
 
 
-def grade(score: Column, decimals: int) -> Column:
-    """The score rounded to ``decimals`` and scaled to a whole number, as the kernels do it."""
-    scaled = score * 10.0**decimals + 0.5
-    return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
-
-
 def best_of(found: DataFrame, k: int, decimals: int) -> DataFrame:
     """Each subject's ``k`` best pairs out of the results of different shards."""
     order = [grade(F.col("score"), decimals).desc(), "candidate_id"]

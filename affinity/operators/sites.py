@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.parsing import decimal_value, field
+from affinity.kernels.arrays import columns
 from affinity.kernels.centres import CentreGrid
 from affinity.operators import shards
 from affinity.operators.checked import Checked, check
@@ -68,9 +69,10 @@ class SiteFinder:
             point = {"lat": points["lat"], "lon": points["lon"]}
             return pa.table(point | _nearest(_index(places), **point))
 
-        points = positions.select("lat", "lon").distinct().withColumn("id", F.xxhash64("lat", "lon"))
+        points = positions.select("lat", "lon", F.xxhash64("lat", "lon").alias("id")).distinct()
         places = self._places.withColumn("id", F.col("site_no"))
-        offers = shards.scan_every_shard(points, places, kernel, f"lat double, lon double, {_NEAREST}")
+        schema = f"lat double, lon double, {_NEAREST}"
+        offers = shards.scan_every_shard(points, places, kernel, schema)
         best = F.min(F.struct("sq_distance", "site_no")).alias("best")
         labelled = Lookup(offers.groupBy("lat", "lon").agg(best), "lat", "lon").attach(positions)
         return labelled.select(*positions.columns, "best.site_no", "best.sq_distance")
@@ -103,7 +105,7 @@ def coverage(areas: Clustering, finder: SiteFinder) -> DataFrame:
 
 def _index(places: pa.Table) -> tuple[np.ndarray, CentreGrid]:
     places = places.sort_by("site_no")
-    return np.asarray(places["site_no"]), CentreGrid(np.column_stack([places["lat"], places["lon"]]))
+    return np.asarray(places["site_no"]), CentreGrid(columns(places, ["lat", "lon"]).T)
 
 
 def _nearest(index: tuple[np.ndarray, CentreGrid], lat: pa.Array, lon: pa.Array) -> dict:

@@ -6,7 +6,9 @@ A term's weight is its count times a constant, so the counts serve as bins.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from textwrap import indent
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -50,7 +52,7 @@ class Tree:
         answer = self.descend(lambda leaf: self.nodes[leaf].predicted)
         return with_counts.withColumn("predicted", answer).drop("counts")
 
-    def descend(self, answer=lambda leaf: leaf, number: int = ROOT) -> Column:
+    def descend(self, answer: Callable[[int], int], number: int = ROOT) -> Column:
         """The ``answer`` for the leaf that a row's term ``counts`` lead to."""
         if number not in self.splits:
             return F.lit(answer(number))
@@ -74,14 +76,14 @@ class Tree:
         schema = "node_no int, term string, threshold double, n_lines bigint, n_positive bigint"
         return small_frame(spark, rows, f"{schema}, predicted int")
 
-    def describe(self, number: int = ROOT) -> list[str]:
-        """The tree as indented lines of text."""
+    def describe(self, number: int = ROOT) -> str:
+        """The tree as indented text."""
         node = self.nodes[number]
         if number not in self.splits:
-            return [f"predict {node.predicted} ({node.n_positive} of {node.n_rows} positive)"]
+            return f"predict {node.predicted} ({node.n_positive} of {node.n_rows} positive)"
         feature = f"{'slot' if self.slots else 'term'} {self.splits[number].term!r}"
-        left, right = (["  " + line for line in self.describe(2 * number + side)] for side in (0, 1))
-        return [f"if {feature} <= {self.threshold(number):.4f}:", *left, "else:", *right]
+        left, right = (indent(self.describe(2 * number + side), "  ") for side in (0, 1))
+        return f"if {feature} <= {self.threshold(number):.4f}:\n{left}\nelse:\n{right}"
 
 
 def fit(
@@ -115,7 +117,8 @@ def _grow(tree: Tree, rows: DataFrame, level: int, bins: int, skip: list) -> Non
     }
     if not mixed:
         return
-    for best in _best_splits(rows.withColumn("node", tree.descend()), mixed, bins, skip):
+    routed = rows.withColumn("node", tree.descend(lambda leaf: leaf))
+    for best in _best_splits(routed, mixed, bins, skip):
         n_rows, n_positive = mixed[best.node]
         tree.splits[best.node] = Split(best.term, best.min_count)
         tree.nodes[2 * best.node] = Node(n_rows - best.n, n_positive - best.positive)
@@ -151,5 +154,5 @@ def _best_splits(rows: DataFrame, nodes: dict[int, Node], bins: int, skip: list)
 def _idf(rows: DataFrame, n_rows: int, terms: list) -> dict:
     if not terms:
         return {}
-    holders = rows.agg(*(F.count_if(F.map_contains_key("counts", term)) for term in terms))
-    return {term: math.log((n_rows + 1) / (df + 1)) for term, df in zip(terms, holders.collect()[0])}
+    counts = rows.agg(*(F.count_if(F.map_contains_key("counts", term)) for term in terms)).first()
+    return {term: math.log((n_rows + 1) / (df + 1)) for term, df in zip(terms, counts)}

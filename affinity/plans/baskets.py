@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from affinity.jobs import baskets
 from affinity.operators import itemsets, rules
-from affinity.runtime import parallelism
+from affinity.runtime import parallelism, spread
 from affinity.sources.inputs import read_input
 from affinity.streaming import feeds, scoring
 from affinity.workspace import Workspace
@@ -35,7 +35,7 @@ def basket_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good that the rules suggest for a basket, once per basket."""
     rows = _baskets(spark, data_dir)
     found = rules.derive(itemsets.mine(rows, MIN_SUPPORT, parallelism(spark)), MIN_CONFIDENCE)
-    return rules.RuleBook(found).suggestions(rows, "line_no")
+    return rules.RuleBook(found).suggestions(spread(rows), "line_no")
 
 
 def basket_suggestions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,8 @@ def bus_daily_label_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The first day is loaded twice, as it would be after a stop.
     """
     workspace = Workspace.fresh(spark, data_dir)
-    finder, days = buses.site_finder(workspace), buses.load_days(workspace) or [positions.UNKNOWN_DAY]
+    finder = buses.site_finder(workspace)
+    days = buses.load_days(workspace) or [positions.UNKNOWN_DAY]
     for day in [days[0], *days]:
         buses.load_day(workspace, day, finder)
     return positions.lateness_report(workspace.read(buses.SITE_TABLE))

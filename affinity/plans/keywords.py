@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.jobs import talent
+from affinity.jobs import content, talent
 from affinity.operators import keywords, segmentation
 from affinity.runtime import spread
 from affinity.sources.inputs import read_input
@@ -12,7 +12,7 @@ from affinity.workspace import Workspace
 
 def talent_geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every record's place names and listed coordinates."""
-    return talent.store_located(Workspace.fresh(spark, data_dir))
+    return content.store_located(Workspace.fresh(spark, data_dir))
 
 
 def talent_keywords_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.functions.keywords import declared_keywords, no_keywords
-from affinity.jobs import talent
+from affinity.jobs import content, talent
 from affinity.operators import match_reports, matching, profiles
+from affinity.operators.keywords import DEMAND, SUPPLY
 from affinity.operators.overlap import overlap_summary
 from affinity.sources.inputs import read_input
 from affinity.streaming import feeds, scoring
@@ -18,33 +19,32 @@ NEW_SINCE = datetime(2024, 6, 1)
 GIVEN_POSITION = (156.12334, 112.3345)
 APPROXIMATE_RECALL = 0.97
 
-_RESULT_NAMES = {"subject_id": "source_id", "candidate_id": "recommend_id", "rank": "match_rank"}
 _SIDE_NAMES = {"subject_id": "demand_id", "candidate_id": "supply_id", "rank": "match_rank"}
 
 
 def match_demand_to_supply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result table after recommending ten supplies to every demand."""
-    return talent.run_mode(_catalog(spark, data_dir), "1")
+    return talent.run_mode(_catalog(spark, data_dir, DEMAND, SUPPLY), "1")
 
 
 def match_demand_to_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result table after listing the ten most similar demands of every demand."""
-    return talent.run_mode(_catalog(spark, data_dir), "2")
+    return talent.run_mode(_catalog(spark, data_dir, DEMAND), "2")
 
 
 def match_supply_to_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result table after recommending ten demands to every supply."""
-    return talent.run_mode(_catalog(spark, data_dir), "3")
+    return talent.run_mode(_catalog(spark, data_dir, DEMAND, SUPPLY), "3")
 
 
 def match_supply_to_supply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result table after listing the ten most similar supplies of every supply."""
-    return talent.run_mode(_catalog(spark, data_dir), "4")
+    return talent.run_mode(_catalog(spark, data_dir, SUPPLY), "4")
 
 
 def match_all_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result table after all four modes, the third run twice as it would be after a stop."""
-    workspace = _catalog(spark, data_dir)
+    workspace = _catalog(spark, data_dir, DEMAND, SUPPLY)
     for mode in ("1", "2", "3", "3"):
         talent.run_mode(workspace, mode)
     return talent.run_mode(workspace, "4")
@@ -76,25 +76,22 @@ def match_other_demands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each demand's ten best supplies with the keyword, time and place terms behind the score."""
-    demands, supplies = _sides(spark, data_dir)
-    sides = talent.subjects(demands), talent.candidates(supplies)
+    sides = _ended_profiles(spark, data_dir)
     explained = match_reports.breakdown(matching.top_matches(*sides), *sides)
-    return explained.withColumnsRenamed(_RESULT_NAMES)
+    return explained.withColumnsRenamed(talent.RESULT_NAMES)
 
 
 def match_approx_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten supplies per demand from a search that stops early and finds nearly all of the best."""
-    demands, supplies = _sides(spark, data_dir)
-    index = matching.CandidateIndex(talent.candidates(supplies))
-    found = index.search(talent.subjects(demands), recall=APPROXIMATE_RECALL)
-    return found.withColumnsRenamed(_RESULT_NAMES)
+    sides = _ended_profiles(spark, data_dir)
+    found = matching.top_matches(*sides, recall=APPROXIMATE_RECALL)
+    return found.withColumnsRenamed(talent.RESULT_NAMES)
 
 
 def match_legacy_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each demand's highest and nine lowest scores, for comparing with older result tables."""
-    demands, supplies = _sides(spark, data_dir)
-    kept = match_reports.legacy_cut(talent.subjects(demands), talent.candidates(supplies))
-    return kept.withColumnsRenamed(_RESULT_NAMES)
+    kept = match_reports.legacy_cut(*_ended_profiles(spark, data_dir))
+    return kept.withColumnsRenamed(talent.RESULT_NAMES)
 
 
 def keyword_match_top10(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,19 +114,19 @@ def nearest_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_match_all_demands_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten supplies per demand by keywords from the text and by listed places."""
-    return talent.match_content(Workspace.fresh(spark, data_dir))
+    return content.match_all(Workspace.fresh(spark, data_dir))
 
 
 def content_match_one_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten supplies for the demand with the smallest id, at a given position."""
     workspace = Workspace.fresh(spark, data_dir)
     demand_id = workspace.read("talent_demand").agg(F.min("id")).collect()[0][0]
-    return talent.match_content_of(workspace, demand_id, *GIVEN_POSITION)
+    return content.match_one(workspace, demand_id, *GIVEN_POSITION)
 
 
 def demand_score_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per demand, a summary of its lines in the exported files of all positive scores."""
-    lines = talent.read_scores(_with_score_files(spark, data_dir))
+    lines = content.read_scores(_with_score_files(spark, data_dir))
     return lines.groupBy(F.col("subject_id").alias("demand_id")).agg(
         F.count("*").alias("n_pairs"),
         F.sum("score").alias("score_sum"),
@@ -139,23 +136,30 @@ def demand_score_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_score_als_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latent factors of every demand as subject and as candidate, learned from the score files."""
-    return talent.factorize_scores(_with_score_files(spark, data_dir))
+    return content.factorize_scores(_with_score_files(spark, data_dir))
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> Workspace:
-    return Workspace.fresh_catalog(spark, data_dir, "talent_demand", "talent_supply")
+def _catalog(spark: SparkSession, data_dir: str, *sides: str) -> Workspace:
+    return Workspace.fresh_catalog(spark, data_dir, *(talent.INPUT_TABLES[side] for side in sides))
 
 
-def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "talent_demand"), read_input(spark, data_dir, "talent_supply")
+def _ended_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        talent.subjects(read_input(spark, data_dir, "talent_demand")),
+        talent.candidates(read_input(spark, data_dir, "talent_supply")),
+    )
 
 
-def _all_profiles(spark: SparkSession, data_dir: str, keywords: Column) -> tuple[DataFrame, DataFrame]:
-    demands, supplies = _sides(spark, data_dir)
-    return profiles.as_subjects(demands, keywords), profiles.as_candidates(supplies, keywords)
+def _all_profiles(
+    spark: SparkSession, data_dir: str, keywords: Column
+) -> tuple[DataFrame, DataFrame]:
+    return (
+        profiles.as_subjects(read_input(spark, data_dir, "talent_demand"), keywords),
+        profiles.as_candidates(read_input(spark, data_dir, "talent_supply"), keywords),
+    )
 
 
 def _with_score_files(spark: SparkSession, data_dir: str) -> Workspace:
     workspace = Workspace.fresh(spark, data_dir)
-    talent.export_scores(workspace)
+    content.export_scores(workspace)
     return workspace

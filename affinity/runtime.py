@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
@@ -35,6 +35,13 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+class Counted(NamedTuple):
+    """Stored rows and their number."""
+
+    rows: DataFrame
+    n_rows: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -67,10 +74,10 @@ def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     return stored, Row(**{name: figure or 0 for name, figure in zip(aggregates, figures)})
 
 
-def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counting(rows: DataFrame) -> Counted:
     """Like ``materialize``, also giving the number of rows."""
     stored, (n_rows,) = materialize_measuring(rows, n_rows=F.count("*"))
-    return stored, n_rows
+    return Counted(stored, n_rows)
 
 
 @contextmanager

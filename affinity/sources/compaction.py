@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 
 from affinity.operators.joins import salt
 from affinity.runtime import Limit, collect_if_few, shared_folder, small_frame
-from affinity.sources.folders import run_name
+from affinity.sources.folders import run_name, stored_bytes
 
 FILE_BYTES = Limit("compaction.fileBytes", 256_000_000)
 MAX_PARTITIONS = 1_000_000
 
 _TRIAL_ROWS = 200_000
-# No row is assumed to be larger than this when deciding that a partition fits one file unmeasured.
-_LARGE_ROW_BYTES = 500
 
 
-def write_compacted(rows: DataFrame, partition_by: str, folder: str) -> int:
+def write_compacted(rows: DataFrame, partition_by: str, folder: str, input_bytes: int) -> int:
     """Write ``rows`` to a new folder in files near the target size, and return their number.
 
     Each partition gets as many files, and so as many tasks, as its own size calls for.
+    ``input_bytes`` is the size of the files that the rows come from.
     """
     spark = rows.sparkSession
     sizes = collect_if_few(rows.groupBy(partition_by).count(), MAX_PARTITIONS)
@@ -29,11 +28,9 @@ def write_compacted(rows: DataFrame, partition_by: str, folder: str) -> int:
         raise ValueError(f"{partition_by} has too many values to partition a folder by")
     sizes = dict(sizes)
     n_rows, file_bytes = sum(sizes.values()), FILE_BYTES.of(spark)
-    row_bytes = _LARGE_ROW_BYTES
-    if max(sizes.values(), default=0) * row_bytes > file_bytes:
-        row_bytes = _stored_row_bytes(rows, partition_by, n_rows)
+    row_bytes = _stored_row_bytes(rows, partition_by, n_rows) if input_bytes > file_bytes else 0
+    n_files = [max(1, math.ceil(size * row_bytes / file_bytes)) for size in sizes.values()]
 
-    n_files = [math.ceil(size * row_bytes / file_bytes) for size in sizes.values()]
     schema = f"{partition_by} {dict(rows.dtypes)[partition_by]}, n_files int, first_file int"
     layout = small_frame(spark, zip(sizes, n_files, accumulate(n_files, initial=0)), schema)
     filed = rows.join(F.broadcast(layout), partition_by)
@@ -47,7 +44,6 @@ def _stored_row_bytes(rows: DataFrame, partition_by: str, n_rows: int) -> float:
     """What a row takes in a large file, by trial: small files say little about that."""
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/affinity/{run_name()}"
-    trial = rows.sample(min(1.0, _TRIAL_ROWS / n_rows), seed=0).repartition(1)
+    trial = rows.sample(min(1.0, _TRIAL_ROWS / max(n_rows, 1)), seed=0).repartition(1)
     trial.sortWithinPartitions(partition_by).drop(partition_by).write.parquet(folder)
-    size = F.max("_metadata.file_size") / F.count("*")
-    return spark.read.parquet(folder).agg(size).collect()[0][0]
+    return stored_bytes(spark, folder) / max(spark.read.parquet(folder).count(), 1)

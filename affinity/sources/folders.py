@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _MARKER = "_COMMITTED"
@@ -18,6 +19,18 @@ def run_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from that system's root."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    files, located = _locate(spark, path)
+    return files.getContentSummary(located).getLength()
+
+
 class VersionedFolder:
     """A folder of numbered outputs, each visible only after its marker file is written.
 
@@ -28,9 +41,8 @@ class VersionedFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @contextmanager
     def publish(self, part: str | None = None) -> Iterator[str]:
@@ -40,14 +52,15 @@ class VersionedFolder:
         number = 1 + max((int(name[:8]) for name in self._names()), default=0)
         folder = f"{self.path}/{number:08d}-{_FULL if part is None else 'part-' + part}"
         yield folder
-        self._files.create(self._hadoop_path(f"{folder}/{_MARKER}"), False).close()
+        files, marker = _locate(self.spark, f"{folder}/{_MARKER}")
+        files.create(marker, False).close()
 
     def current(self) -> list[str]:
         """The published subfolders that nothing has superseded, oldest first."""
         newest: dict[str, str] = {}
         for name in reversed(self._names()):
             tag, folder = _VERSION_NAME.fullmatch(name)[2], f"{self.path}/{name}"
-            if tag not in newest and self._files.exists(self._hadoop_path(f"{folder}/{_MARKER}")):
+            if tag not in newest and _exists(self.spark, f"{folder}/{_MARKER}"):
                 newest[tag] = folder
                 if tag == _FULL:
                     break
@@ -65,7 +78,18 @@ class VersionedFolder:
         return current[-1]
 
     def _names(self) -> list[str]:
-        root = self._hadoop_path(self.path)
-        children = self._files.listStatus(root) if self._files.exists(root) else []
+        files, root = _locate(self.spark, self.path)
+        children = files.listStatus(root) if files.exists(root) else []
         names = (child.getPath().getName() for child in children)
         return sorted(name for name in names if _VERSION_NAME.fullmatch(name))
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in Hadoop's form."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    files, located = _locate(spark, path)
+    return files.exists(located)

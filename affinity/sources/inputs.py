@@ -39,3 +39,8 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+
+
+def read_delimited(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan an input table from unquoted comma-separated lines, as the text export writes them."""
+    return spark.read.schema(SCHEMAS[name]).csv(path, quote="", nullValue="null")

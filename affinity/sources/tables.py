@@ -50,7 +50,10 @@ class Table(ABC):
 
 
 class CatalogTable(Table):
-    """A table of the session's catalog, named ``table`` or ``database.table``."""
+    """A table of the session's catalog, named ``table`` or ``database.table``.
+
+    Slices are partitions, so a table that is loaded in slices is partitioned by their column.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark

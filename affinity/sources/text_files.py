@@ -65,5 +65,5 @@ def _number_in_file_order(raw: DataFrame) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place_in_split"),
     )
-    ordered = with_position(located, ["file_path", "file_block_start", "place_in_split"], "position")
+    ordered = with_position(located, located.columns[1:], "position")
     return ordered.select((F.col("position") + 1).alias("line_no"), F.col("value").alias("line"))

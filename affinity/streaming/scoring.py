@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from affinity.jobs import articles, baskets, talent
 from affinity.operators.keywords import SUPPLY
 from affinity.operators.matching import CandidateIndex
-from affinity.runtime import spread
+from affinity.runtime import materialize_counting, spread
 from affinity.streaming.feeds import start_appending
 from affinity.workspace import Workspace
 
@@ -24,7 +24,8 @@ def match_demands(workspace: Workspace, demands: DataFrame) -> StreamingQuery:
     supplies = CandidateIndex(talent.candidates(talent.records(workspace, SUPPLY)))
 
     def match(batch: DataFrame) -> DataFrame:
-        return talent.as_result(supplies.search(talent.subjects(batch)), talent.FIRST_MODE)
+        found = supplies.search(materialize_counting(talent.subjects(batch)))
+        return talent.as_result(found, talent.FIRST_MODE)
 
     return start_appending(workspace, talent.INTERIM_TABLE, demands, match)
 

@@ -31,11 +31,12 @@ def apply_writes(workspace: Workspace, writes: DataFrame) -> StreamingQuery:
 def rating_totals_table(workspace: Workspace) -> KeyedTable:
     """Each movie's number of ratings and mean rating."""
     schema = "movie_id int, n_ratings bigint, n_unscored bigint, mean_rating double"
-    return KeyedTable(workspace.spark, workspace.path("keyed", "rating_totals"), schema, ["movie_id"])
+    path = workspace.path("keyed", "rating_totals")
+    return KeyedTable(workspace.spark, path, schema, ["movie_id"])
 
 
 def total_ratings(workspace: Workspace, raw: DataFrame) -> list[StreamingQuery]:
-    """Upsert the totals of the movies that arriving ratings concern, and quarantine invalid ones."""
+    """Upsert the totals of the movies that get new ratings, and quarantine invalid ratings."""
     table = rating_totals_table(workspace)
     totals, rejected = ratings.movie_totals(raw), ratings.validate(raw).rejected
     return [

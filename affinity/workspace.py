@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from affinity.runtime import shared_folder
-from affinity.sources.folders import VersionedFolder, run_name
-from affinity.sources.inputs import SCHEMAS, input_path, read_input
+from affinity.sources.folders import VersionedFolder, absolute, run_name
+from affinity.sources.inputs import SCHEMAS, input_path, read_delimited, read_input
 from affinity.sources.tables import CatalogTable, FolderTable, JdbcTable, Table
 from affinity.sources.text_files import TextFiles
 
 TABLE_SETTING = "spark.affinity.table."
 JDBC_SETTING = "spark.affinity.jdbc."
 JDBC_PREFIX = "jdbc:"
+CSV_PREFIX = "csv:"
 
 
 @dataclass(frozen=True)
@@ -21,10 +22,11 @@ class Workspace:
     """A base folder for models and files, and the rules that turn table names into tables.
 
     Jobs ask for tables by role, such as ``talent_demand``. The session setting
-    ``spark.affinity.table.<role>`` points a role at ``database.table`` or at ``jdbc:table``; the
-    connection comes from ``spark.affinity.jdbc.<option>``, and options for that table alone from
-    ``spark.affinity.table.<role>.<option>``. Other roles are tables of ``database`` or, without
-    one, folders under ``base``. With ``data_dir``, input tables are read from Parquet there.
+    ``spark.affinity.table.<role>`` points a role at ``database.table``, at ``jdbc:table`` or, for
+    an input, at ``csv:path``. A connection comes from ``spark.affinity.jdbc.<option>``, and options
+    for one table alone from ``spark.affinity.table.<role>.<option>``. Other roles are tables of
+    ``database`` or, without one, folders under ``base``. With ``data_dir``, input tables are read
+    from Parquet there.
     """
 
     spark: SparkSession
@@ -45,7 +47,8 @@ class Workspace:
         spark.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": f"{base}/catalog"})
         for name in inputs:
             schema = StructType.fromDDL(SCHEMAS[name])
-            location = _absolute(spark, input_path(data_dir, name))
+            # The catalog would resolve a relative path against the database's folder.
+            location = absolute(spark, input_path(data_dir, name))
             spark.catalog.createTable(f"{database}.{name}", location, "parquet", schema)
         return cls(spark, base, database)
 
@@ -69,7 +72,10 @@ class Workspace:
 
     def read(self, role: str) -> DataFrame:
         """Scan the table that plays ``role``."""
-        if self.data_dir and role in SCHEMAS and not self._configured_name(role):
+        name = self._configured_name(role)
+        if name and name.startswith(CSV_PREFIX):
+            return read_delimited(self.spark, name.removeprefix(CSV_PREFIX), role)
+        if self.data_dir and role in SCHEMAS and not name:
             return read_input(self.spark, self.data_dir, role)
         return self.table(role).read()
 
@@ -91,12 +97,8 @@ class Workspace:
         return self.spark.conf.get(TABLE_SETTING + role, None)
 
     def _settings(self, prefix: str) -> dict[str, str]:
-        settings = self.spark.conf.getAll.items()
-        return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
-
-
-def _absolute(spark: SparkSession, path: str) -> str:
-    """The catalog would resolve a relative path against the database's folder."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.makeQualified(hadoop_path).toString()
+        return {
+            key.removeprefix(prefix): value
+            for key, value in self.spark.conf.getAll.items()
+            if key.startswith(prefix)
+        }

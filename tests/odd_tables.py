@@ -63,7 +63,8 @@ def talent(draw: random.Random, prefix: str, n: int) -> list[tuple]:
     def record() -> tuple:
         weights = ["1", "1", "2", "3", "0.5", " 4 ", "0", "-1", "2:9", "x", ""]
         keywords = ["a", "a", "b", "c", "d", "e", "A", " a", "焊", ""]
-        entries = (f"{draw.choice(keywords)}:{draw.choice(weights)}" for _ in range(draw.randrange(6)))
+        chosen = draw.choices(keywords, k=draw.randrange(6))
+        entries = (f"{keyword}:{draw.choice(weights)}" for keyword in chosen)
         return (
             draw.choice([None, datetime(2024, 5, 31), datetime(2024, 6, 1), datetime(2024, 2, 2)]),
             draw.choice([None, "", "Weld tile", "rare3"]),
@@ -133,7 +134,7 @@ def basket_lines(draw: random.Random) -> list[str]:
     goods = ["tea", "Tea", "milk", "jam\tbun", "～", "🌾", *(f"g{i}" for i in range(40))]
     lines = ["", "  ", " tea  tea ", " ".join(goods)] + ["rare pair"] * 7 + ["too few"] * 6
     lines += ["bread butter jam"] * 233
-    return lines + [" ".join(draw.choices(goods, k=4)) + draw.choice(["", " bread"]) for _ in range(450)]
+    return lines + [" ".join(draw.choices(goods + ["bread"] * 8, k=4)) for _ in range(450)]
 
 
 def positions(draw: random.Random) -> list[tuple]:
@@ -142,7 +143,7 @@ def positions(draw: random.Random) -> list[tuple]:
     rows = [("B0", times[0], 1, 1, times[2], 0, "R1", 151.125, 34.25)] * 150
     for _ in range(300):
         lat, lon = 151 + draw.randrange(64) / 256, 34.125 + draw.randrange(64) / 256
-        odd = [(0.0, 0.0), (lon, lat), (NAN, lon), (lat, None), (lat, -INF), (lat, 34.3), (lat, 34.35)]
+        odd = [(0.0, 0.0), (lon, lat), (NAN, lon), *((lat, x) for x in (None, -INF, 34.3, 34.35))]
         bus, route = draw.choice(["B1", "b1", "B2", None]), draw.choice(["R1", "R2", "", None])
         report = (bus, draw.choice(times), 1, draw.choice([1, None]), draw.choice(times), 0, route)
         rows.append((*report, *draw.choice(odd + [(lat, lon)] * 30)))

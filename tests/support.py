@@ -24,7 +24,9 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def write_input(folder: str | Path, name: str, rows: Iterable[Sequence | Mapping], file=None) -> None:
+def write_input(
+    folder: str | Path, name: str, rows: Iterable[Sequence | Mapping], file: str | None = None
+) -> None:
     """Write rows of an input table, given in column order or by name with the rest null."""
     schema = arrow_schema(SCHEMAS[name])
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
@@ -39,7 +41,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
     def order(row: tuple) -> list:
         cells = sorted(zip(inexact, range(len(row)), row))
-        return [(value is None, round(value or 0, 7) if rough else value) for rough, _, value in cells]
+        return [(cell is None, round(cell or 0, 7) if rough else cell) for rough, _, cell in cells]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 

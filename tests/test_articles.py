@@ -44,9 +44,11 @@ class CollisionFree:
         return math.log((self.sizes[label] + 1) / (self.sizes.total() + len(self.sizes)))
 
     def predict(self, id_: str) -> float:
+        features = self.features(id_)
+
         def score(label: float) -> float:
             weights, divisor = self.weights[label], self.totals[label] + HASH_SLOTS
-            evidence = (x * math.log((weights[t] + 1) / divisor) for t, x in self.features(id_).items())
+            evidence = (x * math.log((weights[t] + 1) / divisor) for t, x in features.items())
             return self.log_prior(label) + sum(evidence)
 
         return max(self.weights, key=score)
@@ -76,7 +78,8 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_classes(spark, odd_d
 
 
 def test_scores_equal_those_of_sparks_own_naive_bayes(workspace):
-    labelled = labelled_articles(workspace.read("articles")).valid.withColumn("label", F.abs("label") * 2)
+    labelled = labelled_articles(workspace.read("articles")).valid
+    labelled = labelled.withColumn("label", F.abs("label") * 2)
     stages = [
         CountVectorizer(inputCol="tokens", outputCol="tf"),
         IDF(inputCol="tf", outputCol="features"),
@@ -93,7 +96,7 @@ def test_hashing_keeps_every_token_and_merges_few_terms(spark, data_dir):
     exact = sql_rows(data_dir, articles_sql.TERM_WEIGHTS)
     hashed = rows_of(articles.article_hashed_features(spark, data_dir))
     ((n,),) = sql_rows(data_dir, "SELECT count(*) FROM articles")
-    lengths = [Counter(id_ for id_, _, tf, *_ in rows for _ in range(tf)) for rows in (exact, hashed)]
+    lengths = [Counter(row[0] for row in rows for _ in range(row[2])) for rows in (exact, hashed)]
     users = Counter(slot for _, slot, *_ in hashed)
     assert lengths[0] == lengths[1] and 0.99 * len(exact) <= len(hashed) <= len(exact)
     for _, slot, tf, df, feature in hashed:
@@ -103,23 +106,23 @@ def test_hashing_keeps_every_token_and_merges_few_terms(spark, data_dir):
 
 def test_both_splits_have_their_share_in_every_class(spark, large_dir):
     shares = (F.avg((F.col(f"subset_{share}") == "train").cast("int")) for share in (70, 60))
-    classes = articles.article_split(spark, large_dir).rollup("type_code").agg(F.count("*"), *shares)
-    for _, n, *found in classes.collect():
+    classes = articles.article_split(spark, large_dir).rollup("type_code")
+    for _, n, *found in classes.agg(F.count("*"), *shares).collect():
         assert found == pytest.approx([0.7, 0.6], abs=2.5 / math.sqrt(n))
 
 
 def test_the_saved_model_holds_each_classes_prior_and_weight(spark, small_dir):
     model = CollisionFree(small_dir)
-    assert rows_of(articles.article_bayes_train_job(spark, small_dir).orderBy("label")) == sorted(
-        (
-            (label, n, pytest.approx(model.log_prior(label)), pytest.approx(model.totals[label], 0.03))
-            for label, n in model.sizes.items()
-        ),
-        key=lambda row: (row[1], row[0]),
-    )
+    classes = articles.article_bayes_train_job(spark, small_dir).collect()
+    assert {row.label: row.n_articles for row in classes} == model.sizes
+    for row in classes:
+        assert row.log_prior == pytest.approx(model.log_prior(row.label))
+        assert row.weight_sum == pytest.approx(model.totals[row.label], rel=0.03)
 
 
-@pytest.mark.parametrize("query", [articles.article_bayes_score_job, articles.article_classify_stream])
+@pytest.mark.parametrize(
+    "query", [articles.article_bayes_score_job, articles.article_classify_stream]
+)
 def test_hashed_classes_agree_with_the_collision_free_model(spark, small_dir, query):
     model, rows = CollisionFree(small_dir), rows_of(query(spark, small_dir))
     assert [row[0] for row in rows] == sorted(model.counts)

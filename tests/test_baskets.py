@@ -47,7 +47,8 @@ def test_a_sample_separates_sets_on_either_side_of_the_margin(spark):
         "array_compact(array(if(id % 1000 < 12, 'over', null), if(id % 1000 > 992, 'under', null),"
         " if(id % 1000 < 40, 'common', null))) AS items",
     )
-    found = {" ".join(items): share for items, share in rows_of(itemsets.estimate(rows, "id", 0.01, 0.002))}
+    estimates = itemsets.estimate(rows, "id", min_support=0.01, margin=0.002)
+    found = {" ".join(items): share for items, share in rows_of(estimates)}
     assert found == pytest.approx({"common": 0.04, "over": 0.012, "common over": 0.012}, abs=0.002)
 
 

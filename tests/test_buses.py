@@ -16,7 +16,8 @@ LOCATED_REPORTS = f"SELECT * REPLACE (0 AS status) FROM bus_positions WHERE {bus
 
 
 def points_below(data_dir: str, cut: float) -> np.ndarray:
-    return np.array(sql_rows(data_dir, f"SELECT lat, lon FROM ({LOCATED_REPORTS}) WHERE lon < {cut}"))
+    points = np.array(sql_rows(data_dir, f"SELECT lat, lon FROM ({LOCATED_REPORTS})"))
+    return points[points[:, 1] < cut]
 
 
 def centres_of(rows) -> np.ndarray:
@@ -67,14 +68,17 @@ def test_too_many_sites_to_broadcast_give_the_same_labels(spark, odd_dir, config
 
 
 def test_the_saved_model_is_a_settled_and_tight_clustering(spark, data_dir):
-    rows, points = sorted(buses.bus_model_train_job(spark, data_dir).collect()), points_below(data_dir, 34.3)
+    rows = sorted(buses.bus_model_train_job(spark, data_dir).collect())
+    points = points_below(data_dir, 34.3)
     sizes, cost = assert_settled(points, centres_of(rows))
     assert [row.n_points for row in rows] == sizes and len(rows) == 28
     assert sum(row.cost for row in rows) == pytest.approx(cost)
     assert cost < spread_of_town(points) / 4
 
 
-@pytest.mark.parametrize(("query", "cut"), [(buses.bus_cluster_job, 34.35), (buses.bus_label_job, 34.3)])
+@pytest.mark.parametrize(
+    ("query", "cut"), [(buses.bus_cluster_job, 34.35), (buses.bus_label_job, 34.3)]
+)
 def test_outliers_are_labelled_but_not_trained_on(spark, data_dir, query, cut):
     labelled = query(spark, data_dir)
     assert_matches_sql(labelled.select(labelled.columns[:9]), data_dir, LOCATED_REPORTS)
@@ -90,7 +94,8 @@ def test_the_sweep_settles_for_every_k(spark, data_dir):
     assert [len(rows) for rows in by_k.values()] == list(by_k) == list(range(3, 31))
     for k, rows in by_k.items():
         sizes, cost = assert_settled(points, centres_of(rows))
-        assert [(row.n_points, row.total_cost) for row in rows] == [(n, pytest.approx(cost)) for n in sizes]
+        assert [row.n_points for row in rows] == sizes
+        assert [row.total_cost for row in rows] == pytest.approx([cost] * k)
         assert k < 10 or cost < spread_of_town(points) / 2
 
 
@@ -107,14 +112,18 @@ def test_stops_are_placed_in_areas_and_counted_there(spark, odd_dir):
     apart = distances(np.array([(stop.lat, stop.lon) for stop in stops]), centres_of(areas))
     assert len(stops) == 38
     assert_nearest(stops)
-    assert [area.n_sites for area in areas] == np.bincount(apart.argmin(axis=1), minlength=28).tolist()
+    sites_per_area = np.bincount(apart.argmin(axis=1), minlength=28)
+    assert [area.n_sites for area in areas] == sites_per_area.tolist()
     assert [area.site_no for area in areas] == [stops[i].line_no for i in apart.argmin(axis=0)]
     assert [area.sq_distance for area in areas] == apart.min(axis=0).tolist()
 
 
 def test_percentiles_are_within_their_rank_error(spark, large_dir):
     sql = f"SELECT coalesce(code, ''), list(lat), list(lon) FROM ({LOCATED_REPORTS}) GROUP BY 1"
-    routes = {code: {"lat": np.sort(lat), "lon": np.sort(lon)} for code, lat, lon in sql_rows(large_dir, sql)}
+    routes = {
+        code: {"lat": np.sort(lat), "lon": np.sort(lon)}
+        for code, lat, lon in sql_rows(large_dir, sql)
+    }
     rows = rows_of(buses.bus_coordinate_quantiles(spark, large_dir))
     assert len(rows) == 10 * len(routes)
     for code, axis, percent, n, estimate in rows:
@@ -140,4 +149,5 @@ def test_compaction_keeps_every_row_and_value(spark, workspace):
     days = jobs.compact(workspace, landing).select("report_day", "n_files")
     assert rows_of(days) == [("2024-05-06", 1), ("2024-05-07", 1), ("unknown", 1)]
     compacted = spark.read.parquet(jobs.compacted_folder(workspace).latest()).drop("report_day")
-    assert_same_rows(*(rows.selectExpr("to_json(struct(*)) AS row") for rows in (compacted, reports)))
+    whole_row = "to_json(struct(*)) AS row"
+    assert_same_rows(compacted.selectExpr(whole_row), reports.selectExpr(whole_row))

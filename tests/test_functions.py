@@ -7,7 +7,9 @@ from affinity.functions import keywords, parsing, scoring, splits, text
 from affinity.functions.scoring import HOUR
 from affinity.runtime import small_frame
 
-PROFILE = f"struct<keywords: {keywords.PROFILE_TYPE}, starts: long, ends: long, lat: double, lng: double>"
+PROFILE = (
+    f"struct<keywords: {keywords.PROFILE_TYPE}, starts: long, ends: long, lat: double, lng: double>"
+)
 
 
 def apply(spark, function, texts) -> list:
@@ -37,7 +39,7 @@ def score_pairs(spark, function, pairs) -> list[float]:
         (parsing.int_value, {"-5": -5, " 5": None, "2147483648": None, "5.0": None, None: None}),
         (parsing.id_value, {"0000000000007": 7, "2147483647": 2**31 - 1, "-1": None, "٣": None}),
         (parsing.single_line, {"a\r\nb": "a  b"}),
-        (text.tokens, {" A\tÉ\x0bb,c d ": ["a", "é", "b,c d"], "": [], None: []}),
+        (text.tokens, {" A\tÉ\x0bb,c\xa0d ": ["a", "é", "b,c\xa0d"], "": [], None: []}),
     ],
 )
 def test_text_is_read_strictly(spark, function, expected):

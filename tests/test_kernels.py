@@ -52,7 +52,10 @@ def grade(score: float) -> int:
 
 
 def cosine(subject: dict, candidate: dict) -> tuple[float, int]:
-    mine, theirs = ({e["keyword"]: e["weight"] for e in r["keywords"]} for r in (subject, candidate))
+    mine, theirs = (
+        {entry["keyword"]: entry["weight"] for entry in side["keywords"]}
+        for side in (subject, candidate)
+    )
     shared = mine.keys() & theirs.keys()
     norms = math.hypot(*(mine[k] for k in shared)) * math.hypot(*(theirs[k] for k in shared))
     return sum(mine[k] * theirs[k] for k in shared) / norms if norms else 0.0, len(shared)

@@ -55,7 +55,8 @@ def test_a_text_has_the_same_keywords_with_and_without_spaces(spark):
     rows = [("demand", str(number), None, text) for number, text in enumerate([long_text, *texts])]
     rows += [("supply", id_, None, text.replace(" ", "")) for _, id_, _, text in rows[:5]]
     found = segmentation.weighted_keywords(small_frame(spark, rows, RECORDS)).where("id < 5")
-    spaced, unspaced = (rows_of(found.where(found.side == s).drop("side")) for s in ("demand", "supply"))
+    spaced = rows_of(found.where("side = 'demand'").drop("side"))
+    unspaced = rows_of(found.where("side = 'supply'").drop("side"))
     assert spaced == unspaced
     assert ("0", words[-1], 900) in [(id_, keyword, n) for id_, keyword, _, n, *_ in unspaced]
 
@@ -77,5 +78,6 @@ def test_title_and_word_class_weigh_in_and_a_dictionary_helps(spark):
 
 def test_letters_that_no_word_covers_stay_together():
     match = {"start": 10, "length": 4, "cost": 3.0}
-    assert segmentation.best_cut("x" * 10 + "weld" + "y" * 10, [match]) == ["x" * 10, "weld", "y" * 10]
-    assert segmentation.best_cut("x" * 10 + "weld", [match]) == ["x" * 10 + "weld"]
+    before, after = "x" * 10, "y" * 10
+    assert segmentation.best_cut(f"{before}weld{after}", [match]) == [before, "weld", after]
+    assert segmentation.best_cut(f"{before}weld", [match]) == [f"{before}weld"]

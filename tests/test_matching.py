@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from affinity.jobs import talent
-from affinity.operators import joins, match_reports, shards
-from affinity.operators.matching import DIRECTORY_FAN_OUT, CandidateIndex
+from affinity.jobs import content, talent
+from affinity.operators import directory, joins, match_reports, shards
+from affinity.operators.matching import top_matches
 from affinity.plans import matching, matching_sql
 from affinity.workspace import Workspace
 from tests.support import against_sql, assert_matches_sql, rows_of, sql_rows
@@ -50,7 +50,7 @@ def test_many_shards_give_the_same_result(spark, odd_dir, configure, query, sql)
 
 def test_a_deep_directory_too_large_to_broadcast_gives_the_same_result(spark, small_dir, configure):
     configure(shards.ROWS_PER_SHARD, 20)
-    configure(DIRECTORY_FAN_OUT, 3)
+    configure(directory.FAN_OUT, 3)
     configure(joins.BROADCAST_BYTES, 0)
     configure(joins.ROWS_PER_SALT, 50)
     found = matching.match_demand_to_supply_job(spark, small_dir)
@@ -74,7 +74,7 @@ def test_subjects_visit_few_of_many_shards(spark, configure, monkeypatch):
 
     monkeypatch.setattr(shards, "scan_shards", counting_scan)
     configure(shards.ROWS_PER_SHARD, 250)
-    assert CandidateIndex(profiles).search(profiles.where("id < 500")).count() == 5_000
+    assert top_matches(profiles.where("id < 500"), profiles).count() == 5_000
     assert sum(visits) < 500 * 64 / 8
 
 
@@ -103,20 +103,20 @@ def test_refreshing_again_gives_the_same_table(workspace):
 
 def test_a_rerun_doubles_no_content_pair(workspace):
     for _ in range(2):
-        found = talent.match_content(workspace).select("demand_id", "supply_id")
-    assert rows_of(workspace.read(talent.CONTENT_MATCH_TABLE)) == rows_of(found)
+        found = content.match_all(workspace).select("demand_id", "supply_id")
+    assert rows_of(workspace.read(content.MATCH_TABLE)) == rows_of(found)
 
 
 def test_an_unknown_demand_fails_the_job(workspace):
     with pytest.raises(LookupError, match="nobody"):
-        talent.match_content_of(workspace, "nobody", 30.0, 110.0)
+        content.match_one(workspace, "nobody", 30.0, 110.0)
 
 
 def test_a_rerun_doubles_no_score_line_and_the_factors_fit_the_scores(spark, tiny_dir):
     workspace = Workspace.fresh(spark, tiny_dir)
     for _ in range(2):
-        talent.export_scores(workspace)
-    lines = rows_of(talent.read_scores(workspace))
+        content.export_scores(workspace)
+    lines = rows_of(content.read_scores(workspace))
     assert len(lines) == len({line[:2] for line in lines})
     learned = rows_of(matching.demand_score_als_job(spark, tiny_dir))
     factors = {(side, id_): np.array(vector) for side, id_, vector in learned}
@@ -125,8 +125,8 @@ def test_a_rerun_doubles_no_score_line_and_the_factors_fit_the_scores(spark, tin
 
 
 def test_the_early_stopping_search_finds_nearly_all_with_true_scores(spark, large_dir):
-    exact = {(a, b): score for a, b, _, score, _ in sql_rows(large_dir, matching_sql.DEMAND_TO_SUPPLY)}
-    found = {(a, b): score for a, b, score, _ in rows_of(matching.match_approx_top10(spark, large_dir))}
+    exact = {row[:2]: row[3] for row in sql_rows(large_dir, matching_sql.DEMAND_TO_SUPPLY)}
+    found = {row[:2]: row[2] for row in rows_of(matching.match_approx_top10(spark, large_dir))}
     agreed = found.keys() & exact.keys()
     assert len(found) == len(exact) and len(agreed) >= 0.9 * len(exact)
     assert sum(found.values()) >= 0.97 * sum(exact.values())

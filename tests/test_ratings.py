@@ -39,7 +39,8 @@ def test_invalid_ratings_are_quarantined_unchanged(workspace):
 
 def test_the_preview_leaves_a_view_for_sql(spark, workspace):
     jobs.preview(workspace)
-    assert spark.sql("FROM ratings_view SELECT *").count() == workspace.read("movie_ratings").count()
+    through_view = spark.sql("SELECT * FROM ratings_view")
+    assert rows_of(through_view) == rows_of(workspace.read("movie_ratings"))
 
 
 def test_large_audiences_are_estimated_from_the_set_of_users_alone(spark):
@@ -50,4 +51,5 @@ def test_large_audiences_are_estimated_from_the_set_of_users_alone(spark):
         for ratings in (rows, rows.union(rows).repartition(5))
     )
     assert once == twice
-    assert once == [pytest.approx(row, rel=0.03) for row in [(0, 148_500, 150_000), (1, 1_500, 150_000)]]
+    exact = [(0, 148_500, 150_000), (1, 1_500, 150_000)]
+    assert once == [pytest.approx(row, rel=0.03) for row in exact]

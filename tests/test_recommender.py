@@ -58,7 +58,8 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
 def test_the_fallback_looks_as_far_down_the_chart_as_it_must(spark):
     titles = spark.range(300).selectExpr("int(id) AS movie_id", "'t' AS title")
     seen = titles.where("movie_id < 297").withColumn("user_id", F.lit("buff"))
-    assert rows_of(movies.popular_unseen(seen, titles).select("movie_id")) == [(297,), (298,), (299,)]
+    offered = movies.popular_unseen(seen, titles)
+    assert rows_of(offered.select("movie_id")) == [(297,), (298,), (299,)]
 
 
 @pytest.mark.parametrize("rows_per_shard", [1000, 15])
@@ -71,7 +72,8 @@ def test_top_items_equal_brute_force(spark, configure, rows_per_shard):
     seen = draw.random((40, 200)) < draw.choice([0, 0.5, 0.99], (40, 1))
     pairs = small_frame(spark, np.argwhere(seen).tolist() * 2, "user int, item int")
 
-    found = factor_search.top_items(factor_table(spark, users), factor_table(spark, items), 5, pairs)
+    tables = factor_table(spark, users), factor_table(spark, items)
+    found = factor_search.top_items(*tables, k=5, seen=pairs)
     expected = []
     for user, scores in enumerate(users @ items.T):
         unseen = [item for item in np.argsort(-scores, kind="stable") if not seen[user, item]]
@@ -109,7 +111,8 @@ def test_a_hot_user_gets_the_least_squares_factors_of_all_its_ratings(spark, con
     left = (rated.T * alpha * grades) @ rated + vectors.T @ vectors if alpha else rated.T @ rated
     right = rated.T @ (1 + alpha * grades if alpha else grades)
     assert model.users.count() == len(users) == 61
-    assert users["hot"] == pytest.approx(np.linalg.solve(left + 0.05 * 600 * np.eye(4), right), abs=1e-4)
+    solution = np.linalg.solve(left + 0.05 * 600 * np.eye(4), right)
+    assert users["hot"] == pytest.approx(solution, abs=1e-4)
 
 
 def test_a_saved_model_comes_back_unchanged_and_predicts_dot_products(spark, tmp_path):
@@ -117,7 +120,8 @@ def test_a_saved_model_comes_back_unchanged_and_predicts_dot_products(spark, tmp
     model = TrainingSet(small_frame(spark, known, RATINGS)).fit(Settings(rank=3))
     model.save(str(tmp_path))
     loaded = Factors.load(spark, str(tmp_path))
-    assert (rows_of(loaded.users), rows_of(loaded.items)) == (rows_of(model.users), rows_of(model.items))
+    assert rows_of(loaded.users) == rows_of(model.users)
+    assert rows_of(loaded.items) == rows_of(model.items)
 
     predicted = loaded.predict(small_frame(spark, [*known, ("stranger", 1, 3.0)], RATINGS))
     assert [row[-1] for row in rows_of(predicted)] == pytest.approx([5, 1, 3, 3], abs=0.02)
@@ -127,8 +131,8 @@ def test_a_saved_model_comes_back_unchanged_and_predicts_dot_products(spark, tmp
 def test_recommending_keeps_other_users_and_one_row_each(spark, workspace):
     table = jobs.recommendation_table(workspace)
     table.upsert(spark.sql("SELECT explode(array('guest', 'elsewhere')) user_id, 'old' movies1"))
-    stored = rows_of(jobs.recommend_movies(workspace, Settings(rank=4)).select("user_id", "movies1"))
-    first_choice = dict(stored)
+    stored = jobs.recommend_movies(workspace, Settings(rank=4)).collect()
+    first_choice = {row.user_id: row.movies1 for row in stored}
     assert len(first_choice) == len(stored)
     assert first_choice["elsewhere"] == "old" != first_choice["guest"]
     assert not workspace.read("movie_ratings_quarantine").isEmpty()
@@ -137,7 +141,7 @@ def test_recommending_keeps_other_users_and_one_row_each(spark, workspace):
 def test_every_user_gets_five_named_movies(spark, small_dir, ratings):
     titles = {movie: title for movie, title, _ in sql_rows(small_dir, ratings_sql.MOVIE_TITLES)}
     entries = {f"{movie}:{titles.get(movie, '')}" for _, movie, _ in ratings}
-    mean = {user: np.mean([rating for _, rating in rated]) for user, rated in by_user(ratings).items()}
+    mean = {user: np.mean(rated, axis=0)[1] for user, rated in by_user(ratings).items()}
     rows = rows_of(recommender.movie_recommend_job(spark, small_dir))
     assert [row[0] for row in rows] == sorted(mean)
     assert all(len(entries.intersection(places)) == 5 for _, *places, _ in rows)
@@ -158,7 +162,7 @@ def test_the_check_lists_watched_and_recommended_movies(spark, odd_dir):
 def test_published_factors_fit_the_ratings(spark, small_dir, ratings, variance):
     rows = rows_of(recommender.als_factor_tables(spark, small_dir))
     factors = {(side, id_): np.array(vector) for side, id_, vector in rows}
-    errors = [r - factors["user", user] @ factors["movie", str(movie)] for user, movie, r in ratings]
+    errors = [rating - factors["user", u] @ factors["movie", str(m)] for u, m, rating in ratings]
     assert {len(vector) for vector in factors.values()} == {50}
     assert np.mean(np.square(errors)) < variance / 4
 

@@ -30,7 +30,9 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize(("condition", "expected"), [("id < 4", (4, 6)), ("id < 0", (0, 0)), ("false", (0, 0))])
+@pytest.mark.parametrize(
+    ("condition", "expected"), [("id < 4", (4, 6)), ("id < 0", (0, 0)), ("false", (0, 0))]
+)
 def test_aggregates_are_measured_while_materializing(spark, condition, expected):
     rows = spark.range(10).where(condition).distinct()
     stored, measured = runtime.materialize_measuring(rows, n=F.count("*"), total=F.sum("id"))
@@ -62,7 +64,8 @@ def test_salt_spreads_identical_rows_repeatably(skewed):
 
 def test_the_top_of_a_group_is_cut_before_the_shuffle(skewed):
     top = ranking.top_per_group(skewed.withColumn("x", F.hash("key")), ["key"], ["x"], 2, "rank")
-    assert "Partial" in next(line for line in plan_of(top).splitlines()[::-1] if "GroupLimit" in line)
+    _, before_shuffle = plan_of(top).split("Exchange")
+    assert "WindowGroupLimit" in before_shuffle
     assert top.where("key = 0").count() == 2
 
 

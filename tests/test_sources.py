@@ -74,6 +74,13 @@ def test_a_relational_table_is_scanned_in_parallel(workspace, configure, in_proc
     assert workspace.read("result").count() == 40
 
 
+def test_an_input_can_come_from_delimited_text(workspace, configure, tmp_path):
+    (tmp_path / "ratings.txt").write_text('ann,7,-1\n"bo, 8 ,null\nshort\n')
+    configure("spark.affinity.table.movie_ratings", f"csv:{tmp_path}/ratings.txt")
+    expected = [('"bo', " 8 ", None), ("ann", "7", "-1"), ("short", None, None)]
+    assert rows_of(workspace.read("movie_ratings")) == expected
+
+
 def test_creating_and_dropping_can_be_repeated(spark, rows, caplog):
     table = CatalogTable(spark, f"t_{uuid.uuid4().hex}")
     table.append(rows((1, "a")))
@@ -89,7 +96,7 @@ def test_a_failed_write_leaves_a_folder_table_as_it_was(spark, tmp_path, rows):
     table = FolderTable(spark, str(tmp_path))
     table.overwrite(rows((1, "a")))
     with pytest.raises(PySparkException):
-        table.overwrite(table.read().withColumn("kind", F.raise_error(F.lit("stop")).cast("string")))
+        table.overwrite(table.read().selectExpr("id", "string(raise_error('stop')) AS kind"))
     table.append(rows((2, "b")))
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
@@ -124,9 +131,10 @@ def test_a_repeated_batch_is_added_once_even_when_folding_is_due(spark, tmp_path
 
 
 def test_numbered_lines_survive_any_content(spark, tmp_path):
-    lines = [(-3, ""), (2, "a\tb"), (5, "50%0A\r\n%"), (9, "﻿🌾 ")]
+    lines = [(-3, ""), (2, "a\tb"), (5, "50%0A\r\n%"), (9, "\ufeff🌾 ")]
     stored = small_frame(spark, lines, "line_no bigint, line string")
-    assert rows_of(TextFiles.write_numbered(stored, str(tmp_path / "text")).numbered_lines()) == lines
+    files = TextFiles.write_numbered(stored, str(tmp_path / "text"))
+    assert rows_of(files.numbered_lines()) == lines
 
 
 def test_plain_files_are_numbered_across_files_and_splits(spark, tmp_path, configure):
@@ -147,7 +155,7 @@ def test_compaction_gives_each_partition_the_files_its_size_needs(spark, tmp_pat
     configure(compaction.FILE_BYTES, target)
     day = F.when(F.col("id") < 100, "quiet").otherwise("busy").alias("day")
     reports = spark.range(15_000).select("id", F.md5(F.col("id").cast("string")).alias("text"), day)
-    assert compaction.write_compacted(reports, "day", str(tmp_path / "out")) == 15_000
+    assert compaction.write_compacted(reports, "day", str(tmp_path / "out"), 10 * target) == 15_000
     quiet, busy = (list(tmp_path.glob(f"out/day={name}/*.parquet")) for name in ("quiet", "busy"))
     assert len(quiet) == 1 and len(busy) > 3
     assert all(0.7 * target < file.stat().st_size < 1.2 * target for file in busy)

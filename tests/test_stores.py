@@ -75,8 +75,9 @@ def test_loading_accounts_upserts_and_quarantines(spark, workspace, tmp_path):
     ]
     jobs.cell_table(workspace).apply(small_frame(spark, earlier, SCHEMAS["keyed_cells"]))
     (tmp_path / "accounts.txt").write_text("1,zed,14\n2,,16,extra\n3,bad, 7\nshort\n1,ann,15\n")
+    files = TextFiles(spark, f"{tmp_path}/accounts.txt")
     for _ in range(2):
-        assert rows_of(jobs.load_accounts(workspace, TextFiles(spark, f"{tmp_path}/accounts.txt"))) == [
+        assert rows_of(jobs.load_accounts(workspace, files)) == [
             ("1", "ann", 15, 3, True),
             ("2", "", 16, 2, True),
             ("9", "untouched", None, 1, False),

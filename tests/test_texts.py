@@ -32,7 +32,8 @@ def test_the_model_beats_guessing_on_held_out_lines(spark, small_dir, query):
     rows = sorted(query(spark, small_dir).collect())
     held_out = [row for row in rows if row.subset == "test"]
     (reported,) = {row[-1] for row in held_out}
-    assert [row[:2] for row in rows] == sorted(r[:2] for r in sql_rows(small_dir, texts_sql.VALID_LINES))
+    lines = sorted(sql_rows(small_dir, texts_sql.VALID_LINES))
+    assert [row[:2] for row in rows] == [line[:2] for line in lines]
     assert len(held_out) == pytest.approx(0.3 * len(rows), abs=2.5 * math.sqrt(len(rows)))
     assert reported == pytest.approx(np.mean([row.label != row.predicted for row in held_out]))
     assert reported < 0.75 * error_of_guessing([row.label for row in rows])
@@ -90,4 +91,5 @@ def test_the_tree_job_quarantines_and_describes(spark, workspace):
     answers = jobs.train_tree(workspace, workspace.as_text_files("labelled_lines"))
     lines, rejected = workspace.read("labelled_lines"), workspace.read("labelled_lines_quarantine")
     assert rows_of(rejected.drop("reason")) == rows_of(lines.join(answers, "line_no", "left_anti"))
-    assert spark.read.text(workspace.model(jobs.TREE_MODEL).latest()).first().value.startswith("if slot")
+    description = spark.read.text(workspace.model(jobs.TREE_MODEL).latest())
+    assert description.first().value.startswith("if slot")
