@@ -1,4 +1,4 @@
-"""Naming an intermediate value inside one expression."""
+"""Keeping Spark from computing a costly expression more than once per row."""
 
 from collections.abc import Callable
 
@@ -12,3 +12,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     Without it, an array read inside a ``transform`` is computed again for every element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def once(value: Column) -> Column:
+    """``value`` as a column that later filters read instead of computing it again.
+
+    Spark copies a column's expression into every filter on it, but not through a generator.
+    """
+    return F.explode(F.array(value))

@@ -44,7 +44,7 @@ def last_wins(weighted: Column) -> Column:
 
 
 def _keyword(entry: Column) -> Column:
-    return F.substring_index(entry, ":", 1).alias("keyword")
+    return field(entry, 0, ":").alias("keyword")
 
 
 def _weight(entry: Column) -> Column:

@@ -33,6 +33,8 @@ def is_date_time(text: Column) -> Column:
 
 def field(line: Column, position: int, separator: str = ",") -> Column:
     """The field at ``position`` (from 0) of a delimited line; quotes have no meaning."""
+    if position == 0:
+        return F.substring_index(line, separator, 1)
     return F.get(F.split(line, separator, position + 2), position)
 
 

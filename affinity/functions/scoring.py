@@ -50,10 +50,13 @@ def keyword_similarity(subject: Column, candidate: Column, form=cosine) -> Colum
         mine, theirs = weight(subject.keywords, keyword), weight(candidate.keywords, keyword)
         return F.array(sums[0] + mine * theirs, sums[1] + mine * mine, sums[2] + theirs * theirs)
 
-    shared = F.array_intersect(subject.keywords.keyword, candidate.keywords.keyword)
-    return F.aggregate(
-        shared, F.lit([0.0] * 3), add, lambda sums: form(sums[0], F.sqrt(sums[1]), F.sqrt(sums[2]))
-    )
+    def finish(sums: Column) -> Column:
+        return form(sums[0], F.sqrt(sums[1]), F.sqrt(sums[2]))
+
+    words = subject.keywords.keyword, candidate.keywords.keyword
+    similarity = F.aggregate(F.array_intersect(*words), F.lit([0.0] * 3), add, finish)
+    # Most pairs share nothing, which is much quicker to find out.
+    return F.when(F.arrays_overlap(*words), similarity).otherwise(0.0)
 
 
 def time_overlap(subject: Column, candidate: Column) -> Column:

@@ -10,6 +10,7 @@ import numpy as np
 from affinity.kernels.arrays import balanced_chunks, expand_ranges, run_starts
 
 _MAX_GRID_LINES = 96
+_LONGEST_OWN_LIST = 256
 _PAIRS_AT_ONCE = 1 << 18
 _ROUNDING_MARGIN = 1 + 1e-9
 
@@ -66,7 +67,8 @@ class CentreGrid:
     """Finds the exact nearest of many centres by trying only a short list per grid cell.
 
     A centre is on a cell's list unless some other centre is nearer to every part of the cell
-    than it is to any. Cells widen away from the centres, and the outermost have no end.
+    than it is to any. Cells widen away from the centres, and the outermost have no end. Cells
+    whose list would be long share the list of all centres, which bounds the grid's size.
     """
 
     def __init__(self, centres: np.ndarray):
@@ -75,13 +77,18 @@ class CentreGrid:
         self._x, self._y = np.ascontiguousarray(centres[self._numbers].T)
         self._lines = [_grid_lines(axis) for axis in (self._x, self._y)]
         (near_x, far_x), (near_y, far_y) = map(_reach, self._lines, (self._x, self._y))
-        lists = []
+        lists, spans, used = [np.arange(len(first))], [], len(first)
         for near, far in zip(near_x, far_x):
             enough = (far + far_y).min(axis=1, keepdims=True) * _ROUNDING_MARGIN
-            lists += [np.flatnonzero(row).astype(np.int32) for row in near + near_y <= enough]
-        self._lengths = np.array([len(centres) for centres in lists])
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        self._listed = np.concatenate(lists)
+            for listed in map(np.flatnonzero, near + near_y <= enough):
+                if len(listed) > _LONGEST_OWN_LIST:
+                    spans.append((0, len(first)))
+                else:
+                    spans.append((used, len(listed)))
+                    lists.append(listed)
+                    used += len(listed)
+        self._starts, self._lengths = np.array(spans).T
+        self._listed = np.concatenate(lists).astype(np.int32)
 
     def nearest(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each point's nearest centre, and its distance."""

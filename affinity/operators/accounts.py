@@ -1,6 +1,6 @@
 """Accounts in the keyed store ``account``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.parsing import INTEGER, delimited, field, int_value
@@ -25,14 +25,16 @@ def decode(account_cells: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> Checked:
     """Read numbered ``id,name,age`` lines; id and age must be whole numbers."""
-    row_key, name, age = (field(F.col("line"), position) for position in range(3))
-    reason = (
-        F.when(age.isNull(), "fewer than three fields")
-        .when(~row_key.rlike(INTEGER), "id is not a whole number")
-        .when(~age.rlike(INTEGER), "age is not a whole number")
-    )
-    typed = [row_key.alias("row_key"), name.alias("account_name"), age.alias("age")]
-    return check(lines, reason, "line_no", *typed)
+
+    def fault(account: Column) -> Column:
+        return (
+            F.when(account.age.isNull(), "fewer than three fields")
+            .when(~account.row_key.rlike(INTEGER), "id is not a whole number")
+            .when(~account.age.rlike(INTEGER), "age is not a whole number")
+        )
+
+    key, name, age = (field(F.col("line"), position) for position in range(3))
+    return check(lines, fault, line_no=F.col("line_no"), row_key=key, account_name=name, age=age)
 
 
 def as_puts(parsed: DataFrame, cell_ms: int) -> DataFrame:

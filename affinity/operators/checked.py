@@ -1,8 +1,12 @@
-"""The outcome of validating rows."""
+"""Parsing rows and setting aside those that do not pass."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from affinity.functions.binding import once
 
 
 class Checked(NamedTuple):
@@ -12,9 +16,17 @@ class Checked(NamedTuple):
     rejected: DataFrame
 
 
-def check(rows: DataFrame, reason: Column, *typed: Column | str) -> Checked:
-    """Reject the rows for which ``reason`` is not null, and select ``typed`` from the others."""
+def check(rows: DataFrame, fault: Callable[[Column], Column], **typed: Column) -> Checked:
+    """Compute the ``typed`` columns, and reject the rows in whose struct of them is a ``fault``."""
+    parsed = F.struct(*(value.alias(name) for name, value in typed.items()))
+    judged = rows.withColumn("parsed", once(parsed)).withColumn("reason", fault(F.col("parsed")))
     return Checked(
-        valid=rows.where(reason.isNull()).select(*typed),
-        rejected=rows.where(reason.isNotNull()).withColumn("reason", reason),
+        valid=judged.where(F.col("reason").isNull()).select("parsed.*"),
+        rejected=judged.where(F.col("reason").isNotNull()).drop("parsed"),
     )
+
+
+def require(rows: DataFrame, condition: Column, reason: str) -> Checked:
+    """Reject the rows for which the condition is false or null."""
+    failing = rows.where(~F.coalesce(condition, F.lit(False)))
+    return Checked(rows.where(condition), failing.withColumn("reason", F.lit(reason)))

@@ -11,6 +11,8 @@ from affinity.runtime import Limit, materialize, materialize_measuring
 BROADCAST_BYTES = Limit("join.broadcastBytes", 64 << 20)
 ROWS_PER_SALT = Limit("join.rowsPerSalt", 5_000_000)
 
+_ANY_TASK = 1 << 30
+
 
 class Lookup:
     """A table with few rows per key, computed and measured once and then joined many times.
@@ -42,7 +44,10 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     hot = rows.groupBy(*keys).agg(needed.alias("_salts")).where(F.col("_salts") > 1)
     hot = F.broadcast(materialize(hot))
     salts = F.coalesce("_salts", F.lit(1))
-    left = rows.join(hot, keys, "left").withColumn("_salt", salt(rows, salts))
+    # A row with a null key meets no partner, so it may go to any task.
+    keyless = F.greatest(F.lit(False), *(F.col(key).isNull() for key in keys))
+    own_salt = salt(rows, F.when(keyless, _ANY_TASK).otherwise(salts))
+    left = rows.join(hot, keys, "left").withColumn("_salt", own_salt)
     right = table.join(hot, keys, "left")
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

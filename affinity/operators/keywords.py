@@ -15,7 +15,7 @@ from affinity.functions.keywords import (
 )
 from affinity.functions.numbers import grade
 from affinity.functions.text import tokens
-from affinity.operators.checked import Checked, check
+from affinity.operators.checked import Checked
 from affinity.operators.ranking import top_per_group
 from affinity.operators.tfidf import weigh_terms
 
@@ -33,7 +33,8 @@ def parse_declared(records: DataFrame) -> Checked:
     words = F.col("words")
     each_entry = records.select(*RECORD, F.explode(entries(words)).alias("entry"))
     valid = records.select(*RECORD, F.inline(declared_keywords(words)))
-    return Checked(valid, check(each_entry, entry_fault(F.col("entry"))).rejected)
+    judged = each_entry.withColumn("reason", entry_fault(F.col("entry")))
+    return Checked(valid, judged.dropna(subset="reason"))
 
 
 def extract(records: DataFrame, text: Column, k: int = KEYWORDS_PER_TEXT) -> DataFrame:

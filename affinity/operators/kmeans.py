@@ -75,10 +75,14 @@ def fit(points: DataFrame, k: int, max_iterations: int, seed: int = DEFAULT_SEED
 def fit_many(
     points: DataFrame, ks: Sequence[int], max_iterations: int, seed: int = DEFAULT_SEED
 ) -> list[Clustering]:
-    """One clustering for each number of centres in ``ks``."""
+    """One clustering for each number of centres in ``ks``.
+
+    Of ``max_iterations``, most are allowed on the summary and the rest on the points themselves.
+    """
     cells, weights = _summarize(points, max(_SUMMARY_CELLS, 100 * max(ks)))
-    starts = [starting_centres(cells, weights, k, max_iterations // 2, seed) for k in ks]
-    return refine(points, starts, max_iterations - max_iterations // 2, TOLERANCE)
+    on_summary = max_iterations * 7 // 8
+    starts = [starting_centres(cells, weights, k, on_summary, seed) for k in ks]
+    return refine(points, starts, max_iterations - on_summary, TOLERANCE)
 
 
 def refine(

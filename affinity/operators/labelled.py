@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.parsing import decimal_value, field
 from affinity.functions.splits import TEST, TRAIN
-from affinity.operators.checked import Checked, check
+from affinity.operators.checked import Checked, check, require
 from affinity.runtime import collect_if_few, materialize
 
 MAX_CLASSES = 10_000
@@ -14,19 +14,23 @@ MAX_CLASSES = 10_000
 def labelled_articles(articles: DataFrame) -> Checked:
     """Articles whose ``type_code`` is a number, which becomes their ``label``."""
     label = decimal_value(F.col("type_code"))
-    reason = F.when(label.isNull(), "type code is not a number")
-    return check(articles, reason, "*", label.alias("label"))
+    valid, rejected = require(articles, label.isNotNull(), "type code is not a number")
+    return Checked(valid.withColumn("label", label), rejected)
 
 
 def parse_lines(lines: DataFrame) -> Checked:
     """Read numbered ``category,text`` lines as ``label`` 0 or 1 and ``body``, the second field."""
-    label, body = decimal_value(field(F.col("line"), 0)), field(F.col("line"), 1)
-    reason = (
-        F.when(body.isNull(), "no comma")
-        .when(label.isNull() | ~label.isin(0.0, 1.0), "category is not 0 or 1")
-        .when(body == "", "text is empty")
-    )
-    return check(lines, reason, "line_no", label.try_cast("int").alias("label"), body.alias("body"))
+
+    def fault(text: Column) -> Column:
+        return (
+            F.when(text.body.isNull(), "no comma")
+            .when(text.label.isNull(), "category is not 0 or 1")
+            .when(text.body == "", "text is empty")
+        )
+
+    category = decimal_value(field(F.col("line"), 0))
+    label = F.when(category == 0, 0).when(category == 1, 1)
+    return check(lines, fault, line_no=F.col("line_no"), label=label, body=field(F.col("line"), 1))
 
 
 def class_sizes(counts: DataFrame) -> dict:

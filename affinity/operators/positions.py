@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.numbers import is_finite
 from affinity.functions.parsing import is_date_time
-from affinity.operators.checked import Checked
+from affinity.operators.checked import Checked, require
 
 # Positions with ``lon`` at or beyond a cut lie outside the town and are not trained on.
 OUTLIER_CUT = 34.35
@@ -28,11 +28,8 @@ def is_located() -> Column:
 
 def validate(reports: DataFrame) -> Checked:
     """Reports with finite coordinates, their ``status`` reset to 0."""
-    unusable = reports.where(~F.coalesce(is_located(), F.lit(False)))
-    return Checked(
-        valid=reports.where(is_located()).withColumn("status", F.lit(0)),
-        rejected=unusable.withColumn("reason", F.lit("coordinates are missing or not finite")),
-    )
+    located, unusable = require(reports, is_located(), "coordinates are missing or not finite")
+    return Checked(located.withColumn("status", F.lit(0)), unusable)
 
 
 def in_town(reports: DataFrame, cut: float = OUTLIER_CUT) -> DataFrame:

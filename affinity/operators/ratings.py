@@ -24,16 +24,17 @@ _SKETCH_BITS = 14
 
 def validate(raw: DataFrame) -> Checked:
     """Type raw ratings as ``user_id``, ``movie_id`` and ``rating``. Repeated rows all stay."""
-    return check(raw, _rejection(), _user_id(), _movie_id(), _rating())
+    scored, rejected = check(raw, _fault, **_typed_fields())
+    return Checked(scored.select("user_id", "movie_id", _rating(F.col("score"))), rejected)
 
 
 def movie_totals(raw: DataFrame) -> DataFrame:
     """Count and mean of each movie's valid ratings; works on a stream as well."""
-    valid = raw.where(_rejection().isNull())
-    return valid.groupBy(_movie_id()).agg(
+    scored = check(raw, _fault, **_typed_fields()).valid
+    return scored.groupBy("movie_id").agg(
         F.count("*").alias("n_ratings"),
-        F.count_if(_score() == NO_SCORE).alias("n_unscored"),
-        F.avg(_rating()).alias("mean_rating"),
+        F.count_if(F.col("score") == NO_SCORE).alias("n_unscored"),
+        F.avg(_rating(F.col("score"))).alias("mean_rating"),
     )
 
 
@@ -107,11 +108,12 @@ def with_titles(rows: DataFrame, titles: Lookup) -> DataFrame:
 def keyed_ratings(writes: DataFrame) -> DataFrame:
     """The keyed rating store as one record per user, with the rating it stands for if valid."""
     records = cells.as_records(cells.current_cells(writes, RATING_STORE), **RATING_CELLS)
+    typed = F.struct(*(value.alias(name) for name, value in _typed_fields().items()))
     return records.withColumnRenamed("row_key", "user_id").select(
         "user_id",
         *RATING_CELLS,
         _line().alias("line"),
-        F.when(_rejection().isNull(), _rating()).alias("rating"),
+        F.when(_fault(typed).isNull(), _rating(typed.score)).alias("rating"),
     )
 
 
@@ -127,29 +129,25 @@ def estimate_audiences(ratings: DataFrame) -> DataFrame:
     return movies.withColumn("all_users", ratings.agg(users).scalar())
 
 
-def _user_id() -> Column:
-    return F.trim("user_id").alias("user_id")
+def _typed_fields() -> dict[str, Column]:
+    return {
+        "user_id": F.trim("user_id"),
+        "movie_id": id_value(F.trim("movie_id")),
+        "score": decimal_value(F.col("score")),
+    }
 
 
-def _movie_id() -> Column:
-    return id_value(F.trim("movie_id")).alias("movie_id")
-
-
-def _score() -> Column:
-    return decimal_value(F.col("score"))
+def _fault(typed: Column) -> Column:
+    return (
+        F.when(typed.user_id.isNull() | (typed.user_id == ""), "user id is missing")
+        .when(typed.movie_id.isNull(), "movie id is not a 32-bit number")
+        .when(typed.score.isNull(), "score is not a number")
+    )
 
 
-def _rating() -> Column:
-    return F.when(_score() == NO_SCORE, NEUTRAL_RATING).otherwise(_score()).alias("rating")
+def _rating(score: Column) -> Column:
+    return F.when(score == NO_SCORE, NEUTRAL_RATING).otherwise(score).alias("rating")
 
 
 def _line() -> Column:
     return delimited(F.col("user_id"), F.col("movie_id"), F.col("score"))
-
-
-def _rejection() -> Column:
-    return (
-        F.when(F.coalesce(_user_id(), F.lit("")) == "", "user id is missing")
-        .when(_movie_id().isNull(), "movie id is not a 32-bit number")
-        .when(_score().isNull(), "score is not a number")
-    )

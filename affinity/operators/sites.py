@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.parsing import decimal_value, field
@@ -21,13 +21,13 @@ _NEAREST = "site_no bigint, sq_distance double"
 
 def parse_lines(lines: DataFrame) -> Checked:
     """Read numbered ``name,lat,lon`` lines; a site's ``site_no`` is its line number."""
-    line = F.col("line")
-    lat, lon = (decimal_value(field(line, position)) for position in (1, 2))
-    reason = F.when(field(line, 2).isNull(), "fewer than three fields").when(
-        lat.isNull() | lon.isNull(), "coordinates are not numbers"
-    )
-    site_no, name = F.col("line_no").alias("site_no"), field(line, 0).alias("site_name")
-    return check(lines, reason, site_no, name, lat.alias("lat"), lon.alias("lon"))
+
+    def fault(site: Column) -> Column:
+        return F.when(site.lat.isNull() | site.lon.isNull(), "no pair of numbers after the name")
+
+    name, lat, lon = (field(F.col("line"), position) for position in range(3))
+    place = {"lat": decimal_value(lat), "lon": decimal_value(lon)}
+    return check(lines, fault, site_no=F.col("line_no"), site_name=name, **place)
 
 
 class SiteFinder:

@@ -92,7 +92,7 @@ def article_bayes_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's class under the saved model, after all have arrived as a stream."""
     workspace = _trained(spark, data_dir)
-    feeds.wait_for(scoring.classify_articles(workspace, feeds.replay(workspace, "articles")))
+    feeds.replay(workspace, "articles", scoring.classify_articles)
     return workspace.read(scoring.ARTICLE_TABLE).drop("batch_no")
 
 

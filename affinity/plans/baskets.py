@@ -42,7 +42,7 @@ def basket_suggestions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket's one best further good, after all baskets have arrived as a stream."""
     workspace = Workspace.fresh(spark, data_dir)
     _mine_rules(workspace)
-    feeds.wait_for(scoring.suggest_goods(workspace, feeds.replay(workspace, "basket_lines")))
+    feeds.replay(workspace, "basket_lines", scoring.suggest_goods)
     return workspace.read(scoring.SUGGESTION_TABLE).drop("batch_no")
 
 

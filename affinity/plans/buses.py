@@ -102,7 +102,7 @@ def bus_daily_label_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bus_site_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reports per stop and hour, after all have arrived as a stream."""
     workspace = Workspace.fresh(spark, data_dir)
-    feeds.wait_for(upkeep.count_site_hours(workspace, feeds.replay(workspace, "bus_positions")))
+    feeds.replay(workspace, "bus_positions", upkeep.count_site_hours)
     return upkeep.site_hours_table(workspace).read()
 
 

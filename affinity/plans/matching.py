@@ -53,7 +53,7 @@ def match_all_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_new_demands_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interim recommendations after all demands have arrived as a stream."""
     workspace = Workspace.fresh(spark, data_dir)
-    feeds.wait_for(scoring.match_demands(workspace, feeds.replay(workspace, "talent_demand")))
+    feeds.replay(workspace, "talent_demand", scoring.match_demands)
     return workspace.read(talent.INTERIM_TABLE).drop("batch_no")
 
 

@@ -75,5 +75,5 @@ def movie_audience_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_rating_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's rating count and mean, after all ratings have arrived as a stream."""
     workspace = Workspace.fresh(spark, data_dir)
-    feeds.wait_for(upkeep.total_ratings(workspace, feeds.replay(workspace, "movie_ratings")))
+    feeds.replay(workspace, "movie_ratings", upkeep.total_ratings)
     return upkeep.rating_totals_table(workspace).read()

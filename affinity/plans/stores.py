@@ -55,7 +55,7 @@ def cells_delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_apply_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table's current cells after the whole write log has arrived as a stream."""
     workspace = Workspace.fresh(spark, data_dir)
-    feeds.wait_for(upkeep.apply_writes(workspace, feeds.replay(workspace, "keyed_cells")))
+    feeds.replay(workspace, "keyed_cells", upkeep.apply_writes)
     return stores.cell_table(workspace).read()
 
 

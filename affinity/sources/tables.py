@@ -173,8 +173,13 @@ class FolderTable(Table):
             self.overwrite(small_frame(self.spark, [], self.schema))
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*self.versions.current())
+        """Scan the table. With a declared schema, one that does not exist yet is empty."""
+        folders = self.versions.current()
+        if self.schema:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        if not folders:
+            raise FileNotFoundError(f"there is no table under {self.versions.path}")
+        return self.spark.read.parquet(*folders)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. Appending under the name of an earlier ``batch`` replaces that batch."""

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from affinity.functions.binding import once
 from affinity.operators.ranking import with_position
 from affinity.sources.folders import run_name
 
@@ -44,11 +45,11 @@ class TextFiles:
         raw = self.spark.read.text(self.path)
         if not self.numbered:
             return _number_in_file_order(raw)
-        parts = F.split("value", "\t", 2)
-        text = parts[1]
+        number = F.substring_index("value", "\t", 1)
+        text = F.substr(F.col("value"), F.length(number) + 2)
         for plain, escaped in reversed(_ESCAPES):
             text = F.replace(text, F.lit(escaped), F.lit(plain))
-        return raw.select(parts[0].cast("bigint").alias("line_no"), text.alias("line"))
+        return raw.select(number.cast("bigint").alias("line_no"), once(text).alias("line"))
 
 
 def export_lines(lines: DataFrame, parent: str) -> str:

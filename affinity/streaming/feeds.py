@@ -1,17 +1,21 @@
 """Reading folders of arriving Parquet files as streams, and running those streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from affinity.runtime import parallelism
 from affinity.sources.inputs import SCHEMAS
 from affinity.workspace import Workspace
 
 # A duration such as "1 minute" keeps streams running; unset, they stop once they have caught up.
 TRIGGER_SETTING = "spark.affinity.stream.interval"
 
+Started = StreamingQuery | list[StreamingQuery]
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -23,14 +27,6 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay(workspace: Workspace, table: str, n_batches: int = 3) -> DataFrame:
-    """A stored input table as a stream that delivers its rows in several batches."""
-    rows, folder = workspace.read(table), workspace.path("feeds", table)
-    files_per_batch = max(1, rows.rdd.getNumPartitions())
-    rows.repartition(n_batches * files_per_batch).write.parquet(folder)
-    return read_feed(workspace.spark, folder, table, files_per_batch)
-
-
 def start(
     workspace: Workspace,
     name: str,
@@ -66,7 +62,7 @@ def start_appending(
     return start(workspace, role, stream, append)
 
 
-def wait_for(started: StreamingQuery | list[StreamingQuery]) -> None:
+def wait_for(started: Started) -> None:
     """Wait until the streams have ended. If one fails, stop the others and raise its error."""
     running = queries = started if isinstance(started, list) else [started]
     try:
@@ -75,3 +71,36 @@ def wait_for(started: StreamingQuery | list[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def starting_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they need to hold only then."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def replay(
+    workspace: Workspace,
+    table: str,
+    stream: Callable[[Workspace, DataFrame], Started],
+    n_batches: int = 3,
+) -> None:
+    """Feed a stored input table to a stream in several batches, and wait until it is through."""
+    spark, rows, folder = workspace.spark, workspace.read(table), workspace.path("feeds", table)
+    n_splits = max(1, rows.rdd.getNumPartitions())
+    rows.repartition(n_batches * n_splits).write.parquet(folder)
+    # State cannot be repartitioned as it runs, but here the size of the input is known.
+    partitions = str(max(n_splits, parallelism(spark)))
+    with starting_with(spark, {"spark.sql.shuffle.partitions": partitions, TRIGGER_SETTING: ""}):
+        started = stream(workspace, read_feed(spark, folder, table, files_per_batch=n_splits))
+    wait_for(started)

@@ -1,7 +1,5 @@
 """Streams that apply something prepared in advance to each arriving row."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,5 +38,9 @@ def classify_articles(workspace: Workspace, arriving: DataFrame) -> StreamingQue
 
 def suggest_goods(workspace: Workspace, lines: DataFrame) -> StreamingQuery:
     """Append each arriving basket's best further good under the stored rules."""
-    suggest = partial(baskets.load_rules(workspace).best_suggestion, key="line_no")
-    return start_appending(workspace, SUGGESTION_TABLE, baskets.as_baskets(lines), suggest)
+    rules = baskets.load_rules(workspace)
+
+    def suggest(batch: DataFrame) -> DataFrame:
+        return rules.best_suggestion(baskets.as_baskets(spread(batch)), "line_no")
+
+    return start_appending(workspace, SUGGESTION_TABLE, lines, suggest)

@@ -1,9 +1,6 @@
 """Streams that keep keyed tables current. No row is too late to count in any of them."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +8,7 @@ from affinity.functions.parsing import is_date_time
 from affinity.jobs import buses, stores
 from affinity.operators import positions, ratings
 from affinity.sources.keyed import KeyedTable, TotalsTable
-from affinity.streaming.feeds import start, start_appending
+from affinity.streaming.feeds import start, start_appending, starting_with
 from affinity.workspace import Workspace
 
 _STATE_ON_DISK = {
@@ -73,21 +70,5 @@ def count_site_hours(workspace: Workspace, reports: DataFrame) -> StreamingQuery
         )
         table.add(counts, str(batch_no))
 
-    with _settings(workspace.spark, _STATE_ON_DISK):
+    with starting_with(workspace.spark, _STATE_ON_DISK):
         return start(workspace, "site_hours", new.drop("digest"), add)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need to hold only then."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

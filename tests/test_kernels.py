@@ -136,7 +136,7 @@ def test_the_best_products_skip_seen_items_and_break_ties_by_id(seed, n):
 
 
 @quickly
-@given(seeds, sizes)
+@given(seeds, st.sampled_from([1, 2, 17, 120, 1500]))
 def test_the_grid_finds_the_first_of_the_nearest_centres(seed, n):
     draw = np.random.default_rng(seed)
     centres, points = (

@@ -115,6 +115,17 @@ def test_a_hot_user_gets_the_least_squares_factors_of_all_its_ratings(spark, con
     assert users["hot"] == pytest.approx(solution, abs=1e-4)
 
 
+def test_splitting_a_hot_user_and_a_hot_item_keeps_the_fit(spark, configure):
+    configure(factorization.RATINGS_PER_BLOCK, 150)
+    draw = np.random.default_rng(4)
+    pairs = {(f"u{number % 400}", draw.integers(1, 400)) for number in range(800)}
+    pairs |= {(f"u{number}", 0) for number in range(400)} | {("hot", item) for item in range(400)}
+    rows = [(*pair, float(draw.integers(1, 6))) for pair in sorted(pairs)]
+    training = TrainingSet(small_frame(spark, rows, RATINGS))
+    report = tuning.error_report(training.fit().predict(training.ratings)).first()
+    assert report.n_ratings == len(rows) and report.mse < 0.01
+
+
 def test_a_saved_model_comes_back_unchanged_and_predicts_dot_products(spark, tmp_path):
     known = [("007", 1, 5.0), ("7", 1, 1.0), ("7", 2**31 - 1, 2.0), ("7", 2**31 - 1, 4.0)]
     model = TrainingSet(small_frame(spark, known, RATINGS)).fit(Settings(rank=3))
