@@ -11,7 +11,7 @@ from affinity.kernels.matches import ROUNDING_MARGIN
 from affinity.operators.joins import Lookup
 from affinity.operators.profiles import has_place
 from affinity.operators.ranking import cuts_below, quantile_cuts
-from affinity.runtime import Limit, materialize
+from affinity.runtime import Limit, materialize, parallelism
 
 FAN_OUT = Limit("search.directoryFanOut", 32)
 
@@ -27,8 +27,10 @@ def cut_into_shards(candidates: DataFrame, n_shards: int) -> DataFrame:
     axes = ["lng", "lat"]
     cuts = quantile_cuts(candidates, axes, math.ceil(math.cbrt(n_shards)))
     cell = (cuts_below(F.col(axis), along) for axis, along in zip(axes, cuts))
-    in_ranges = candidates.repartitionByRange(n_shards, *cell, "starts", "ends", "id")
-    return materialize(in_ranges.withColumn("shard", F.spark_partition_id()))
+    tasks_per_shard = math.ceil(parallelism(candidates.sparkSession) / n_shards)
+    ranges = candidates.repartitionByRange(n_shards * tasks_per_shard, *cell, "starts", "id")
+    shard = F.floor(F.spark_partition_id() / tasks_per_shard).cast("int")
+    return materialize(ranges.withColumn("shard", shard))
 
 
 class Directory:

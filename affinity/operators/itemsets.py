@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from affinity.functions.splits import TRAIN, random_subset
 from affinity.kernels.supports import count_supports
-from affinity.runtime import Limit, broadcast_value, collect_if_few, materialize, small_frame
+from affinity.runtime import (
+    Limit,
+    broadcast_value,
+    collect_if_few,
+    materialize,
+    materialize_measuring,
+    small_frame,
+)
 
 MAX_CANDIDATES = Limit("itemsets.maxCandidates", 500_000)
 
@@ -53,13 +60,15 @@ def mine(baskets: DataFrame, min_support: float, partitions: int | None = None)
     ``partitions`` is the least number of tasks to use.
     """
     baskets = baskets.select("items")
-    n_baskets = baskets.count()
     if partitions and baskets.rdd.getNumPartitions() < partitions:
         baskets = materialize(baskets.repartition(partitions))
+    # Every basket also holds the null item, whose count is thus the number of baskets.
+    occurrences = baskets.select(F.explode(F.array_append("items", None)).alias("item"))
+    singles, (n_baskets,) = materialize_measuring(
+        occurrences.groupBy("item").agg(F.count("*").alias("freq")), n_baskets=F.max("freq")
+    )
     min_count = support_count(min_support, n_baskets)
-    occurrences = baskets.select(F.explode("items").alias("item"))
-    singles = occurrences.groupBy("item").agg(F.count("*").alias("freq"))
-    return extend(baskets, singles.where(F.col("freq") >= min_count), n_baskets, min_count)
+    return extend(baskets, singles.dropna().where(F.col("freq") >= min_count), n_baskets, min_count)
 
 
 def estimate(

@@ -56,7 +56,8 @@ def with_subset_error(predictions: DataFrame) -> DataFrame:
 
 def confusion(predictions: DataFrame) -> DataFrame:
     """The ``count`` of each pair of ``label`` and ``predicted``, its share and the error rate."""
-    pairs = materialize(predictions.groupBy("label", "predicted").count())
+    answered = predictions.dropna(subset="predicted")
+    pairs = materialize(answered.groupBy("label", "predicted").count())
     n, wrong = F.col("count"), F.col("label") != F.col("predicted")
     overall = pairs.agg(F.sum(F.when(wrong, n).otherwise(0)) / F.sum(n)).scalar()
     share = n / F.sum(n).over(Window.partitionBy("label"))

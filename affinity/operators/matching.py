@@ -29,6 +29,7 @@ from affinity.runtime import (
     materialize_counting,
     materialize_measuring,
     small_frame,
+    spread,
 )
 
 TOP = 10
@@ -58,7 +59,7 @@ class CandidateIndex:
             raise ValueError(f"weights must not be negative: {scoring}")
         kernel = partial(best_matches, scoring=scoring, k=self.k, recall=recall)
         if self._directory:
-            return self._search_in_waves(subjects.rows, scoring, kernel)
+            return self._search_in_waves(spread(subjects.rows), scoring, kernel)
         probes = subjects.rows.withColumns({"shard": F.lit(0), "floor": F.lit(scoring.least_grade)})
         return self._scan(probes, kernel, {0: subjects.n_rows})
 

@@ -50,11 +50,13 @@ def popular_unseen(ratings: DataFrame, titles: DataFrame, k: int = N_PLACES) ->
     on_shortlist = F.count_if(F.col("place") < _SHORTLIST)
     in_the_way = F.when(on_shortlist + k <= _SHORTLIST, on_shortlist).otherwise(F.count("place"))
     reach = F.least(in_the_way + k, F.lit(n_movies)).alias("reach")
-    reach = materialize(seen.groupBy("user_id").agg(reach))
+    reach, (farthest,) = materialize_measuring(
+        seen.groupBy("user_id").agg(reach), farthest=F.max("reach")
+    )
     offers = reach.select(
         "user_id", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)).alias("place")
     )
-    unseen = offers.join(seen, ["user_id", "place"], "left_anti")
+    unseen = offers.join(seen.where(F.col("place") < farthest), ["user_id", "place"], "left_anti")
     best = top_per_group(unseen, ["user_id"], ["place"], k, "rank")
     named = Lookup(chart, "place", n_bytes=n_bytes).attach(best).drop("place", "count")
     return reach.select("user_id").join(named, "user_id", "left")

@@ -8,6 +8,7 @@ from affinity.operators import cells
 from affinity.operators.checked import Checked, check
 from affinity.operators.joins import Lookup
 from affinity.operators.ranking import with_position
+from affinity.runtime import materialize
 
 # A score of -1 means "watched without a score" and counts as the middle of the scale.
 NO_SCORE = -1.0
@@ -122,11 +123,11 @@ def estimate_audiences(ratings: DataFrame) -> DataFrame:
 
     Only sketches of bounded size are shuffled, and they depend on the set of users alone.
     """
-    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", _SKETCH_BITS))
-    movies = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("n_ratings"), users.alias("n_users")
-    )
-    return movies.withColumn("all_users", ratings.agg(users).scalar())
+    sketch = F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("users")
+    movies = materialize(ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), sketch))
+    everyone = movies.agg(F.theta_sketch_estimate(F.theta_union_agg("users", _SKETCH_BITS)))
+    estimates = {"n_users": F.theta_sketch_estimate("users"), "all_users": everyone.scalar()}
+    return movies.withColumns(estimates).drop("users")
 
 
 def _typed_fields() -> dict[str, Column]:

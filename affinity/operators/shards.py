@@ -56,7 +56,8 @@ def scan_shards(
         return small_frame(spark, [], schema)
     fair_share = max(_WORTH_A_TASK, math.ceil(total / parallelism(spark)))
     per_task = min(fair_share, PROBES_PER_TASK.of(spark))
-    tasks = [math.ceil(load.get(shard, 0) / per_task) for shard in range(max(load) + 1)]
+    shares = (load.get(shard, 0) / per_task for shard in range(max(load) + 1))
+    tasks = [max(1, round(share)) if share else 0 for share in shares]
 
     n_tasks = F.get(integer_array(tasks), F.col("shard"))
     first_task = F.get(integer_array(accumulate(tasks, initial=0)), F.col("shard"))

@@ -17,7 +17,14 @@ from affinity.operators import bayes, joins
 from affinity.operators.labelled import labelled_articles
 from affinity.plans import articles, articles_sql
 from affinity.plans.common_sql import decimal
-from tests.support import against_sql, assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.support import (
+    against_sql,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    sql_rows,
+    write_input,
+)
 
 
 class CollisionFree:
@@ -77,6 +84,12 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_classes(spark, odd_d
     assert_matches_sql(predicted, odd_dir, articles_sql.TERM_PREDICTIONS)
 
 
+def test_without_training_articles_nothing_is_predicted(spark, tmp_path):
+    # The digest of this id puts the only labelled article among the held-out ones.
+    write_input(tmp_path, "articles", [("1", "7", "some words"), ("2", None, "more words")])
+    assert articles.article_bayes_confusion(spark, str(tmp_path)).isEmpty()
+
+
 def test_scores_equal_those_of_sparks_own_naive_bayes(workspace):
     labelled = labelled_articles(workspace.read("articles")).valid
     labelled = labelled.withColumn("label", F.abs("label") * 2)
