@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 
 from affinity.functions.scoring import Scoring
-from affinity.kernels.arrays import balanced_chunks, chunks, distinct, expand_ranges
+from affinity.kernels.arrays import chunks
 from affinity.kernels.forest import SUBJECTS_AT_ONCE, Forest
-from affinity.kernels.keywords import ENTRIES_AT_ONCE, Postings
+from affinity.kernels.keywords import Postings, cosines
 from affinity.kernels.leaders import Leaders
 from affinity.kernels.scores import Scorer
 
@@ -34,8 +34,7 @@ def worst_matches(subjects: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     lowest = Leaders(np.full(len(subjects), np.finfo(float).min), k, scorer.scoring.decimals)
     n_positive = np.full(len(subjects), len(candidates))
 
-    def offer(subject: np.ndarray, candidate: np.ndarray, fit: np.ndarray) -> np.ndarray:
-        score = fit + scorer.keyword_term(subject, candidate)
+    def offer(subject: np.ndarray, candidate: np.ndarray, score: np.ndarray) -> np.ndarray:
         positive = lowest.grade(score) > 0
         lowest.offer(subject[positive], candidate[positive], -score[positive])
         return positive
@@ -51,18 +50,19 @@ def worst_matches(subjects: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         unfit = lowest.grade(fit) == 0
         np.subtract.at(n_positive, subject[unfit], 1)
         hopeful = ~unfit & lowest.admits(subject, candidate, lowest.grade(-fit))
-        offer(subject[hopeful], candidate[hopeful], fit[hopeful])
+        subject, candidate = subject[hopeful], candidate[hopeful]
+        offer(subject, candidate, fit[hopeful] + scorer.keyword_term(subject, candidate))
 
     for batch in chunks(np.arange(len(subjects)), SUBJECTS_AT_ONCE):
         list(forest.search(np.repeat(batch, 2), np.tile([0, 1], len(batch)), lowest, reach, visit))
-    for subject, candidate in chain(
+    for subject, candidate, keyword_term in chain(
         _sharing(scorer, placed, located, opposed_only=True),
         _sharing(scorer, placed, ~located),
         _sharing(scorer, ~placed, np.ones_like(located)),
     ):
         fit = scorer.fit(subject, candidate)
-        change = offer(subject, candidate, fit).astype(np.int64) - (lowest.grade(fit) > 0)
-        np.add.at(n_positive, subject, change)
+        positive = offer(subject, candidate, fit + keyword_term)
+        np.add.at(n_positive, subject, positive.astype(np.int64) - (lowest.grade(fit) > 0))
 
     subject, _, score, rank = lowest.pairs()
     found = lowest.table(subjects, candidates).drop_columns(["score", "rank"])
@@ -72,14 +72,11 @@ def worst_matches(subjects: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 def _sharing(
     scorer: Scorer, subjects: np.ndarray, candidates: np.ndarray, opposed_only: bool = False
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the pairs that share a keyword, among the rows marked on both sides."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of the marked rows' pairs that share a keyword, with their keyword term."""
     mine, postings = scorer.mine, Postings(scorer.theirs, candidates[scorer.theirs.owner])
-    start, length = postings.span(mine.term, -mine.sign if opposed_only else None)
-    work = np.bincount(mine.owner, length, len(subjects)).astype(np.int64)
-    rows = np.flatnonzero(subjects)
-    for part in balanced_chunks(work[rows], ENTRIES_AT_ONCE):
-        entry = mine.entries_of(rows[part])[1]
-        hit, posting = expand_ranges(start[entry], length[entry])
-        pairs = distinct(mine.owner[entry][hit] * len(candidates) + postings.owner[posting])
-        yield np.divmod(pairs, len(candidates))
+    spans = postings.span(mine.term, -mine.sign if opposed_only else None)
+    for rows, row, candidate, sums in postings.walk(mine, np.flatnonzero(subjects), *spans):
+        if opposed_only:
+            sums = mine.shared_sums(rows[row], scorer.theirs, candidate)
+        yield rows[row], candidate, scorer.scoring.keywords * cosines(sums)

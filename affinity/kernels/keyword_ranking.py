@@ -3,14 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
-from affinity.kernels.arrays import (
-    balanced_chunks,
-    expand_ranges,
-    locate,
-    places_in_runs,
-    run_starts,
-)
-from affinity.kernels.keywords import ENTRIES_AT_ONCE, Keywords, Postings, cosines, weight_sums
+from affinity.kernels.arrays import expand_ranges, locate, places_in_runs, run_starts
+from affinity.kernels.keywords import Keywords, Postings, cosines, weight_sums
 from affinity.kernels.leaders import Leaders
 
 # Ranking by similarity and then by shared keywords uses one number, with this room for the count.
@@ -39,21 +33,6 @@ def best_by_keywords(subjects: pa.Table, candidates: pa.Table, k: int, decimals:
         merit = np.floor(cosine * 10.0**decimals + 0.5) * _SHARED_ROOM + shared
         leaders.offer(subject, candidate, merit)
 
-    def walk_shorter_lists(main: np.ndarray) -> None:
-        subject = mine.owner[main]
-        row, entry = mine.entries_of(subject)
-        hit, posting = expand_ranges(start[entry], length[entry])
-        pairs, pair = np.unique(row[hit] * n + postings.owner[posting], return_inverse=True)
-        sums = weight_sums(pair, mine.weight[entry][hit], postings.weight[posting], len(pairs))
-        row, candidate = np.divmod(pairs, n)
-        both, weight = theirs.find(candidate, mine.term[main][row])
-        sums += weight_sums(both, mine.weight[main][row[both]], weight, len(pairs))
-
-        further = np.bincount(np.delete(row, both), np.delete(copies[candidate], both), len(main))
-        n_candidates[subject] = holders[mine.term[main]] + further
-        offer_first_holders(main, scored=pairs[both])
-        offer(subject[row], candidate, cosines(sums), sums[3])
-
     def offer_first_holders(main: np.ndarray, scored: np.ndarray) -> None:
         enough = k + np.bincount(scored // n, minlength=len(main))
         for sign in (1, 0, -1):
@@ -64,9 +43,15 @@ def best_by_keywords(subjects: pa.Table, candidates: pa.Table, k: int, decimals:
             row, candidate = (side[places_in_runs(row) < k] for side in (row, candidate))
             offer(mine.owner[main][row], candidate, sign * mine.sign[main][row], 1)
 
-    work = np.bincount(mine.owner, length, len(subjects)).astype(np.int64) + k
-    for part in balanced_chunks(work[mine.owner[commonest]], ENTRIES_AT_ONCE):
-        walk_shorter_lists(commonest[part])
+    seeking = mine.owner[commonest]
+    for rows, row, candidate, sums in postings.walk(mine, seeking, start, length):
+        main = commonest[np.searchsorted(seeking, rows)]
+        both, weight = theirs.find(candidate, mine.term[main][row])
+        sums += weight_sums(both, mine.weight[main][row[both]], weight, len(row))
+        further = np.bincount(np.delete(row, both), np.delete(copies[candidate], both), len(rows))
+        n_candidates[rows] = holders[mine.term[main]] + further
+        offer_first_holders(main, scored=row[both] * n + candidate[both])
+        offer(rows[row], candidate, cosines(sums), sums[3])
 
     subject, candidate, _, rank = leaders.pairs()
     dot, square, other_square, shared = mine.shared_sums(subject, theirs, candidate)

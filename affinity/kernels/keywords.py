@@ -1,5 +1,6 @@
 """Keyword profiles as flat arrays."""
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.compute as pc
 
 from affinity.kernels.arrays import balanced_chunks, expand_ranges, list_owners, locate
 
-ENTRIES_AT_ONCE = 1 << 16
+_ENTRIES_AT_ONCE = 1 << 16
 
 
 class Keywords:
@@ -47,7 +48,7 @@ class Keywords:
     def shared_sums(self, rows: np.ndarray, other: "Keywords", others: np.ndarray) -> np.ndarray:
         """The ``weight_sums`` over the keywords that each pair of rows shares."""
         sums = np.zeros((4, len(rows)))
-        for part in balanced_chunks(self._counts[rows], ENTRIES_AT_ONCE):
+        for part in balanced_chunks(self._counts[rows], _ENTRIES_AT_ONCE):
             pair, entry = self.entries_of(rows[part])
             holds, theirs = other.find(others[part][pair], self.term[entry])
             sums[:, part] = weight_sums(pair[holds], self.weight[entry[holds]], theirs, len(part))
@@ -71,6 +72,7 @@ class Postings:
         order = np.argsort(lists, kind="stable")
         self.owner, self.weight = keywords.owner[chosen][order], keywords.weight[chosen][order]
         self._first = np.searchsorted(lists[order], np.arange(3 * keywords.n_terms + 1))
+        self._n_rows = keywords.n_rows
 
     @staticmethod
     def list_number(term: np.ndarray, sign: np.ndarray | int) -> np.ndarray:
@@ -83,6 +85,23 @@ class Postings:
         start = self._first[self.list_number(term, -1 if sign is None else sign)]
         return start, self._first[self.list_number(term, 1 if sign is None else sign) + 1] - start
 
+    def walk(
+        self, mine: Keywords, subjects: np.ndarray, start: np.ndarray, length: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Go through the span given for each of the subjects' entries, a few subjects at a time.
+
+        Yields those subjects, and for each pair met, in ascending order: the position of its
+        subject among them, its candidate, and the ``weight_sums`` over the entries that met.
+        """
+        work = np.bincount(mine.owner, length, mine.n_rows).astype(np.int64)
+        for part in balanced_chunks(work[subjects] + 1, _ENTRIES_AT_ONCE):
+            row, entry = mine.entries_of(subjects[part])
+            hit, posting = expand_ranges(start[entry], length[entry])
+            met = row[hit] * self._n_rows + self.owner[posting]
+            pairs, pair = np.unique(met, return_inverse=True)
+            sums = weight_sums(pair, mine.weight[entry][hit], self.weight[posting], len(pairs))
+            yield subjects[part], *np.divmod(pairs, self._n_rows), sums
+
 
 def weight_sums(pair: np.ndarray, mine: np.ndarray, theirs: np.ndarray, n_pairs: int) -> np.ndarray:
     """Four rows with a column per pair: dot product, both squared norms, and number of keywords."""

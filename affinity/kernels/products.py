@@ -10,7 +10,7 @@ from affinity.kernels.arrays import chunks, expand_ranges, list_owners, matrix,
 from affinity.kernels.leaders import Leaders
 
 # A tile of scores of this size stays in the processor's cache.
-_TILE_USERS, _TILE_ITEMS = 256, 1024
+_TILE_SCORES, _TILE_ITEMS = 1 << 19, 1024
 _ROUNDING_MARGIN = 1 + 1e-12
 
 
@@ -32,7 +32,7 @@ def best_products(users: pa.Table, items: pa.Table, k: int, decimals: int) -> pa
             reach = user_norm[visitors] * item_norm[block[0]] * _ROUNDING_MARGIN
             visitors = visitors[reach >= leaders.bar(visitors)]
             block_vectors = item_vectors[block].T
-            for tile in chunks(visitors, _TILE_USERS):
+            for tile in chunks(visitors, _TILE_SCORES // len(block)):
                 scores = user_vectors[tile] @ block_vectors
                 seen.strike_out(scores, tile, block)
                 row, column = _contenders(scores, leaders.bar(tile), k, 10.0**-decimals)

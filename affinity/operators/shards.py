@@ -10,7 +10,7 @@ from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from affinity.functions.numbers import grade, integer_array
@@ -65,7 +65,8 @@ def scan_shards(
     copies = F.explode(F.sequence(first_task, first_task + n_tasks - 1))
     shards = shards.where(n_tasks > 0).withColumn("task", copies)
 
-    def by_task(rows: DataFrame):
+    def by_task(rows: DataFrame) -> GroupedData:
+        # New aliases let Spark tell the sides apart when both stem from one table.
         fresh = [F.col(name).alias(name) for name in rows.columns if name not in ("shard", "task")]
         rows = rows.select(*fresh, F.col("task").cast("int").alias("task"))
         return rows.repartitionById(sum(tasks), "task").groupBy("task")
