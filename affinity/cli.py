@@ -6,6 +6,7 @@ positional, and the others are options.
 
 import argparse
 import dataclasses
+import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -50,6 +51,15 @@ def stream(workspace: Workspace, name: str, folder: str, files_per_batch: int =
     feeds.wait_for(start(workspace, arriving))
 
 
+def query(workspace: Workspace, name: str) -> DataFrame:
+    """Run a ready-made query, such as matching.nearest_supplies, and store it under its name."""
+    if not workspace.data_dir:
+        raise ValueError("ready-made queries read their tables from --data-dir")
+    area, _, function = name.partition(".")
+    plan = getattr(importlib.import_module(f"affinity.plans.{area}"), function)
+    return workspace.store(function, plan(workspace.spark, workspace.data_dir))
+
+
 JOBS: dict[str, Callable] = {
     "match": talent.run_mode,
     "match-baseline": talent.store_baseline,
@@ -69,6 +79,10 @@ JOBS: dict[str, Callable] = {
     "recommend-movies": recommender.recommend_movies,
     "recommend-popular": recommender.recommend_popular,
     "apply-log": stores.apply_log,
+    "put-cell": stores.put_cell,
+    "get-row": stores.get_row,
+    "scan-rows": stores.scan_rows,
+    "delete-rows": stores.delete_listed_rows,
     "rebuild-stores": stores.rebuild_tables,
     "load-accounts": stores.load_accounts,
     "scan-accounts": stores.scan_accounts,
@@ -86,6 +100,7 @@ JOBS: dict[str, Callable] = {
     "load-day": buses.load_day,
     "compact-buses": buses.compact,
     "stream": stream,
+    "query": query,
 }
 
 _READERS = {str: str, str | None: str, int: int, float: float, datetime: datetime.fromisoformat}

@@ -4,6 +4,7 @@ Both arguments of each function are structs with the columns of a matching profi
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ from affinity.functions.numbers import ratio, squared_distance
 # Times are counted in microseconds.
 HOUR = 3_600_000_000
 
+# Makes a similarity out of a dot product and two norms.
+Form = Callable[[Column, Column, Column], Column]
+
 
 class Scoring(NamedTuple):
     """The weights of the three terms, and the decimals to which scores are compared."""
@@ -40,7 +44,7 @@ def sum_form(dot: Column, norm: Column, other_norm: Column) -> Column:
     return ratio(dot, norm + other_norm)
 
 
-def keyword_similarity(subject: Column, candidate: Column, form=cosine) -> Column:
+def keyword_similarity(subject: Column, candidate: Column, form: Form = cosine) -> Column:
     """The similarity of the weights, with product and both norms over shared keywords only."""
 
     def weight(profile: Column, keyword: Column) -> Column:
@@ -81,7 +85,7 @@ def proximity(subject: Column, candidate: Column) -> Column:
 
 
 def match_score(
-    subject: Column, candidate: Column, scoring: Scoring = Scoring(), form=cosine
+    subject: Column, candidate: Column, scoring: Scoring = Scoring(), form: Form = cosine
 ) -> Column:
     """The weighted sum of the three terms."""
     return (

@@ -84,7 +84,10 @@ def load_day(workspace: Workspace, day: str, finder: SiteFinder | None = None) -
 
 
 def load_days(workspace: Workspace) -> list[str]:
-    """The days on which reports were stored, in order, with 'unknown' last."""
+    """The days on which reports were stored, in order, with 'unknown' last.
+
+    The calendar bounds their number, however many reports there are.
+    """
     days = workspace.read("bus_positions").select(positions.day_of("updateat")).distinct()
     return sorted(day for (day,) in days.collect())
 

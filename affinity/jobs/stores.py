@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.operators import accounts, cells
-from affinity.runtime import concurrently
+from affinity.runtime import concurrently, small_frame
 from affinity.sources.keyed import CellTable
 from affinity.sources.tables import CatalogTable
 from affinity.sources.text_files import TextFiles
@@ -47,6 +47,29 @@ def delete_rows(workspace: Workspace, store: str, keys: DataFrame) -> DataFrame:
     return table.read(store).drop("store_name")
 
 
+def put_cell(workspace: Workspace, store: str, row_key: str, column: str, value: str) -> None:
+    """Write a new version of one cell of the stored table; ``column`` is ``family:qualifier``."""
+    table = cell_table(workspace)
+    schema = "write_no bigint, row_key string, value string"
+    record = small_frame(workspace.spark, [(0, row_key, value)], schema)
+    table.apply(cells.as_puts(record, store, _next_version_ms(table, store), value=column))
+
+
+def get_row(workspace: Workspace, store: str, row_key: str) -> DataFrame:
+    """The current cells of one row of the stored table."""
+    return cells.get_rows(cell_table(workspace).writes(), {store: [row_key]})
+
+
+def scan_rows(workspace: Workspace, store: str, start: str, stop: str) -> DataFrame:
+    """The current cells of the stored table's rows from ``start`` up to but without ``stop``."""
+    return cells.scan_range(cell_table(workspace).writes(), store, start, stop)
+
+
+def delete_listed_rows(workspace: Workspace, store: str, files: TextFiles) -> DataFrame:
+    """Delete the rows whose keys are the lines of a text file, and return the other cells."""
+    return delete_rows(workspace, store, files.lines().toDF("row_key"))
+
+
 def scan_accounts(workspace: Workspace) -> DataFrame:
     """Decode and count the stored accounts; a missing keyed table is created empty."""
     table = cell_table(workspace)

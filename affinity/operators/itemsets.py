@@ -24,6 +24,7 @@ from affinity.runtime import (
     collect_if_few,
     materialize,
     materialize_measuring,
+    n_splits,
     small_frame,
 )
 
@@ -60,7 +61,7 @@ def mine(baskets: DataFrame, min_support: float, partitions: int | None = None)
     ``partitions`` is the least number of tasks to use.
     """
     baskets = baskets.select("items")
-    if partitions and baskets.rdd.getNumPartitions() < partitions:
+    if partitions and n_splits(baskets) < partitions:
         baskets = materialize(baskets.repartition(partitions))
     # Every basket also holds the null item, whose count is thus the number of baskets.
     occurrences = baskets.select(F.explode(F.array_append("items", None)).alias("item"))

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from affinity.operators.itemsets import Frequent
 from affinity.operators.joins import Lookup
+from affinity.runtime import collect_if_few
+
+# If the rules name more items than this, only wholly equal baskets are matched together.
+_FEW_ITEMS = 2_000
 
 
 def derive(frequent: Frequent, min_confidence: float) -> DataFrame:
@@ -27,27 +31,44 @@ def derive(frequent: Frequent, min_confidence: float) -> DataFrame:
 class RuleBook:
     """Rules prepared for matching against baskets.
 
-    Each rule is filed under one item of its antecedent, so a basket meets only rules that it
-    might fire, each of them once.
+    Baskets that agree in the items that the rules name are matched once for all of them. Each
+    rule is filed under one item of its antecedent, so a basket meets only rules that it might fire.
     """
 
     def __init__(self, rules: DataFrame):
         item = F.col("antecedent")[0].alias("item")
         self._by_item = Lookup(rules.select(item, "antecedent", "consequent", "confidence"), "item")
+        every_item = F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item")
+        self._named = collect_if_few(self._by_item.table.select(every_item).distinct(), _FEW_ITEMS)
 
     def suggestions(self, baskets: DataFrame, key: str) -> DataFrame:
         """Each basket's missing ``suggested`` items, with best ``confidence`` and ``n_rules``."""
-        met = self._by_item.attach(baskets.select(key, "items", F.explode("items").alias("item")))
-        fired = met.where(_fires()).groupBy(key, F.col("consequent").alias("suggested"))
-        return fired.agg(F.max("confidence").alias("confidence"), F.count("*").alias("n_rules"))
+        return self._with_offers(baskets).select(key, F.inline("offers")).drop("doubt")
 
     def best_suggestion(self, baskets: DataFrame, key: str) -> DataFrame:
         """Every basket with ``n_suggestions`` and the most confident one, null if there is none."""
-        best = F.min(F.struct(-F.col("confidence"), "suggested", "confidence")).alias("best")
-        offers = self.suggestions(baskets, key).groupBy(key).agg(F.count("*").alias("n"), best)
-        n_suggestions = F.coalesce("n", F.lit(0)).cast("int").alias("n_suggestions")
-        everyone = baskets.select(key).join(offers, key, "left")
-        return everyone.select(key, n_suggestions, "best.suggested", "best.confidence")
+        n_suggestions = F.coalesce(F.array_size("offers"), F.lit(0)).alias("n_suggestions")
+        offered = self._with_offers(baskets).withColumn("best", F.array_min("offers"))
+        return offered.select(key, n_suggestions, "best.suggested", "best.confidence")
+
+    def _with_offers(self, baskets: DataFrame) -> DataFrame:
+        """Add ``offers``: an entry per suggested item, or null if no rule fires."""
+        relevant = F.col("items")
+        if self._named is not None:
+            relevant = F.filter(relevant, lambda item: item.isin([row.item for row in self._named]))
+        reduced = baskets.withColumn("items", F.sort_array(relevant))
+        kinds = reduced.select("items").distinct().withColumn("item", F.explode_outer("items"))
+        doubt = (-F.col("confidence")).alias("doubt")
+        offer = F.struct(doubt, "suggested", "confidence", "n_rules")
+        offers = (
+            self._by_item.attach(kinds)
+            .where(_fires())
+            .groupBy("items", F.col("consequent").alias("suggested"))
+            .agg(F.max("confidence").alias("confidence"), F.count("*").alias("n_rules"))
+            .groupBy("items")
+            .agg(F.collect_list(offer).alias("offers"))
+        )
+        return Lookup(offers, "items").attach(reduced, "left")
 
 
 def _fires() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from affinity.jobs import baskets
 from affinity.operators import itemsets, rules
-from affinity.runtime import parallelism, spread
+from affinity.runtime import materialize, parallelism, spread
 from affinity.sources.inputs import read_input
 from affinity.streaming import feeds, scoring
 from affinity.workspace import Workspace
@@ -33,9 +33,9 @@ def basket_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good that the rules suggest for a basket, once per basket."""
-    rows = _baskets(spark, data_dir)
-    found = rules.derive(itemsets.mine(rows, MIN_SUPPORT, parallelism(spark)), MIN_CONFIDENCE)
-    return rules.RuleBook(found).suggestions(spread(rows), "line_no")
+    rows = materialize(_baskets(spark, data_dir))
+    found = rules.derive(itemsets.mine(rows, MIN_SUPPORT), MIN_CONFIDENCE)
+    return rules.RuleBook(found).suggestions(rows, "line_no")
 
 
 def basket_suggestions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def basket_suggestions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.as_baskets(read_input(spark, data_dir, "basket_lines"))
+    return baskets.as_baskets(spread(read_input(spark, data_dir, "basket_lines")))
 
 
 def _mine_rules(workspace: Workspace) -> DataFrame:

@@ -95,13 +95,18 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def n_splits(scan: DataFrame) -> int:
+    """The number of tasks that read a scan."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan's rows evenly among the cores, ahead of costly work on each row.
 
     A few splits may hold even fewer Parquet row groups. A large scan is left as it is.
     """
     cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= 2 * cores else scan
+    return scan.repartition(cores) if n_splits(scan) <= 2 * cores else scan
 
 
 def collect_if_few(rows: DataFrame, limit: int) -> list[Row] | None:

@@ -13,6 +13,9 @@ DEFAULTS = {
     # Many small input files are packed into splits of this size.
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Factor blocks and checkpoints are written by this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "512m",
     # Iterative fits and streams run more distinct plans than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every column expression slows down planning.

@@ -1,7 +1,7 @@
 """Keyed tables that take upserts and deletes without being rewritten for each batch.
 
-A batch is appended as it is and resolved against the older ones on reading, so a write costs as
-much as the batch and not as much as the table. Now and then the batches are folded into one.
+A batch is appended, and resolved against the older ones on reading, so a write costs as much as the
+batch and not as much as the table. Now and then the batches are folded into one.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from affinity.runtime import parallelism
+from affinity.runtime import n_splits, parallelism
 from affinity.sources.inputs import SCHEMAS
 from affinity.workspace import Workspace
 
@@ -97,10 +97,10 @@ def replay(
 ) -> None:
     """Feed a stored input table to a stream in several batches, and wait until it is through."""
     spark, rows, folder = workspace.spark, workspace.read(table), workspace.path("feeds", table)
-    n_splits = max(1, rows.rdd.getNumPartitions())
-    rows.repartition(n_batches * n_splits).write.parquet(folder)
+    n_files = max(1, n_splits(rows))
+    rows.repartition(n_batches * n_files).write.parquet(folder)
     # State cannot be repartitioned as it runs, but here the size of the input is known.
-    partitions = str(max(n_splits, parallelism(spark)))
+    partitions = str(max(n_files, parallelism(spark)))
     with starting_with(spark, {"spark.sql.shuffle.partitions": partitions, TRIGGER_SETTING: ""}):
-        started = stream(workspace, read_feed(spark, folder, table, files_per_batch=n_splits))
+        started = stream(workspace, read_feed(spark, folder, table, files_per_batch=n_files))
     wait_for(started)

@@ -10,9 +10,6 @@ from affinity.session import get_spark
 from affinity.workspace import Workspace
 from tests.odd_tables import write_odd_tables
 
-# On tiny inputs the optimizing compiler costs more time than it saves.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={scratch}",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

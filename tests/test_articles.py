@@ -136,8 +136,10 @@ def test_the_saved_model_holds_each_classes_prior_and_weight(spark, small_dir):
 @pytest.mark.parametrize(
     "query", [articles.article_bayes_score_job, articles.article_classify_stream]
 )
-def test_hashed_classes_agree_with_the_collision_free_model(spark, small_dir, query):
-    model, rows = CollisionFree(small_dir), rows_of(query(spark, small_dir))
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_hashed_classes_agree_with_the_collision_free_model(spark, request, folder, query):
+    folder = request.getfixturevalue(folder)
+    model, rows = CollisionFree(folder), rows_of(query(spark, folder))
     assert [row[0] for row in rows] == sorted(model.counts)
     assert model.agreement(rows) >= 0.95
 

@@ -3,7 +3,7 @@
 import pytest
 
 from affinity.jobs import baskets as jobs
-from affinity.operators import itemsets
+from affinity.operators import itemsets, joins
 from affinity.plans import baskets, baskets_sql
 from affinity.runtime import small_frame
 from tests.support import against_sql, assert_matches_sql, rows_of
@@ -35,6 +35,13 @@ def test_sets_of_any_size_are_found(spark, configure, max_candidates):
     assert rows_of(found.groupBy("freq").count()) == [(2, 2**13 - 2), (3, 1)]
 
 
+def test_rules_too_many_to_broadcast_give_the_same_suggestions(spark, odd_dir, configure):
+    configure(joins.BROADCAST_BYTES, 0)
+    configure(joins.ROWS_PER_SALT, 50)
+    suggested = baskets.basket_rule_suggestions(spark, odd_dir)
+    assert_matches_sql(suggested, odd_dir, baskets_sql.SUGGESTIONS)
+
+
 def test_the_minimum_count_is_exact():
     assert [itemsets.support_count(0.01, n) for n in (0, 699, 700, 701)] == [1, 7, 7, 8]
     with pytest.raises(ValueError):

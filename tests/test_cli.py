@@ -36,6 +36,22 @@ def test_one_job_finds_what_another_saved_under_the_base_folder(run, tmp_path):
     assert "Market" in run("label-sites", f"{tmp_path}/stops.txt")
 
 
+def test_cells_are_put_read_and_deleted(run, tmp_path):
+    for row_key, value in (("1", "old"), ("1", "new"), ("2", "other")):
+        run("put-cell", "account", row_key, "cf:name", value)
+    shown = run("get-row", "account", "1")
+    assert "new" in shown and "old" not in shown and "other" not in shown
+    (tmp_path / "keys.txt").write_text("1\n")
+    run("delete-rows", "account", f"{tmp_path}/keys.txt")
+    shown = run("scan-rows", "account", "0", "9")
+    assert "other" in shown and "new" not in shown
+
+
+def test_a_ready_made_query_is_stored_under_its_name(run, workspace):
+    run("query", "buses.bus_outlier_report")
+    assert workspace.read("bus_outlier_report").count() == 3
+
+
 def test_model_settings_are_options(spark, run, tmp_path):
     run("train-recommender", "--rank", "2", "--iterations", "1")
     users = spark.read.parquet(f"{tmp_path}/base/models/movie_factors/*/users")

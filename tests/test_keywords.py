@@ -76,6 +76,15 @@ def test_title_and_word_class_weigh_in_and_a_dictionary_helps(spark):
     ]
 
 
+def test_every_keyword_of_any_record_stems_from_its_text(spark, data_dir):
+    sql = f"SELECT side, id, lower(concat(title, ' ', content)) FROM ({keywords_sql.RECORDS})"
+    texts = {(side, id_): text for side, id_, text in sql_rows(data_dir, sql)}
+    rows = keywords.unspaced_text_keywords(spark, data_dir).collect()
+    with_words = {record for record, text in texts.items() if any(map(str.isalnum, text))}
+    assert {(row.side, row.id) for row in rows} == with_words
+    assert all(texts[row.side, row.id].count(row.keyword) >= row.frequency for row in rows)
+
+
 def test_letters_that_no_word_covers_stay_together():
     match = {"start": 10, "length": 4, "cost": 3.0}
     before, after = "x" * 10, "y" * 10

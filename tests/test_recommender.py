@@ -149,6 +149,24 @@ def test_recommending_keeps_other_users_and_one_row_each(spark, workspace):
     assert not workspace.read("movie_ratings_quarantine").isEmpty()
 
 
+def test_a_user_with_few_unseen_movies_gets_just_those(spark, odd_dir):
+    seen = {row[:2] for row in sql_rows(odd_dir, ratings_sql.VALID_RATINGS)}
+    n_movies = len({movie for _, movie in seen})
+    expected = {user: min(5, n_movies - len(rated)) for user, rated in by_user(seen).items()}
+    rows = rows_of(recommender.als_unseen_top5(spark, odd_dir))
+    assert Counter(row[0] for row in rows) == Counter(expected)
+    assert seen.isdisjoint((user, movie) for user, _, movie, _ in rows)
+
+
+def test_only_contradicting_repeats_keep_a_large_model_from_a_perfect_fit(spark, odd_dir):
+    least_errors = f"""
+        SELECT sum(n), count(*), sum(n * spread) / sum(n), sum(n * n * spread) / sum(n * n)
+        FROM (SELECT count(*) AS n, var_pop(rating) AS spread
+              FROM ({ratings_sql.VALID_RATINGS}) GROUP BY user_id, movie_id)"""
+    report = recommender.als_error_report(spark, odd_dir).first()
+    assert report == pytest.approx(sql_rows(odd_dir, least_errors)[0], rel=0.001)
+
+
 def test_every_user_gets_five_named_movies(spark, small_dir, ratings):
     titles = {movie: title for movie, title, _ in sql_rows(small_dir, ratings_sql.MOVIE_TITLES)}
     entries = {f"{movie}:{titles.get(movie, '')}" for _, movie, _ in ratings}

@@ -87,6 +87,19 @@ def test_with_nothing_to_learn_the_commoner_label_is_the_answer(spark, learner,
     assert rows_of(answers.select("predicted").distinct()) == [(1,)]
 
 
+def test_linear_classifiers_tell_any_labels_apart_whatever_the_word_order(spark):
+    labels = {"weld": -0.5, "paint": 3.0, "焊接": 12.0}
+    rows = [(label, f"{word} job{n}") for word, label in labels.items() for n in range(8)]
+    schema = "label double, body string"
+    model = linear.fit(small_frame(spark, [*rows, (3.0, None), (3.0, " ")], schema), "body")
+    unseen = [(label, f"{word} new") for word, label in labels.items()]
+    unseen += [(label, f"NEW\t{word.upper()}") for word, label in labels.items()]
+    answers = model.predict(small_frame(spark, unseen, schema), "body").drop("body").distinct()
+    assert [(label, predicted) for label, _, predicted in rows_of(answers)] == [
+        (label, label) for label in labels.values()
+    ]
+
+
 def test_the_tree_job_quarantines_and_describes(spark, workspace):
     answers = jobs.train_tree(workspace, workspace.as_text_files("labelled_lines"))
     lines, rejected = workspace.read("labelled_lines"), workspace.read("labelled_lines_quarantine")
