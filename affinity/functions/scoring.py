@@ -20,7 +20,7 @@ Form = Callable[[Column, Column, Column], Column]
 
 
 class Scoring(NamedTuple):
-    """The weights of the three terms, and the decimals to which scores are compared."""
+    """The three terms' weights, the decimals that scores are compared to, and which ones count."""
 
     keywords: float = 0.5
     time: float = 0.2

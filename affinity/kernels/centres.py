@@ -40,11 +40,14 @@ def moves(totals: np.ndarray) -> np.ndarray:
 
 
 def starting_centres(
-    cells: np.ndarray, weights: np.ndarray, k: int, steps: int, seed: int
-) -> np.ndarray:
-    """Up to ``k`` centres for a weighted summary: greedy k-means++, then ``steps`` refinements."""
+    cells: np.ndarray, weights: np.ndarray, k: int, max_steps: int, seed: int
+) -> tuple[np.ndarray, int]:
+    """Up to ``k`` centres for a weighted summary, and the steps it took to settle them.
+
+    They are drawn by greedy k-means++ and then moved to their cells' means.
+    """
     if len(cells) <= k:
-        return cells
+        return cells, 0
     random = np.random.default_rng([seed, k])
     chosen = [random.choice(len(cells), p=weights / weights.sum())]
     least = np.square(cells - cells[chosen[0]]).sum(axis=1)
@@ -55,12 +58,12 @@ def starting_centres(
         chosen.append(tried[winner])
         least = offers[winner]
     centres = cells[chosen]
-    for _ in range(steps):
-        moved = centres + moves(tally(cells, centres, weights))
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+    for step in range(max_steps):
+        move = moves(tally(cells, centres, weights))
+        if np.allclose(move, 0):
+            return centres, step
+        centres = centres + move
+    return centres, max_steps
 
 
 class CentreGrid:

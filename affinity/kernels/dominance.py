@@ -24,7 +24,14 @@ def sums_below(points: np.ndarray, weights: np.ndarray, corners: np.ndarray) ->
     return _within_groups(np.array(ranks)[axes], 0, weights, limits, 0, spans)
 
 
-def _within_groups(ranks, point_group, weights, limits, corner_group, spans) -> np.ndarray:
+def _within_groups(
+    ranks: np.ndarray,
+    point_group: np.ndarray | int,
+    weights: np.ndarray,
+    limits: np.ndarray,
+    corner_group: np.ndarray | int,
+    spans: list[int],
+) -> np.ndarray:
     """The same sums, counting only the points in the corner's own group."""
     if len(spans) == 1:
         keys = point_group * spans[0] + ranks[0]
@@ -41,10 +48,10 @@ def _within_groups(ranks, point_group, weights, limits, corner_group, spans) ->
         if len(lower) and len(upper):
             sums[:, upper] += _within_groups(
                 ranks[1:].take(lower, axis=1),
-                (point_group * spans[0] + (ranks[0] >> bit + 1))[lower],
+                (point_group * spans[0] + (ranks[0] >> (bit + 1)))[lower],
                 weights.take(lower, axis=1),
                 limits[1:].take(upper, axis=1),
-                (corner_group * spans[0] + (limits[0] >> bit + 1))[upper],
+                (corner_group * spans[0] + (limits[0] >> (bit + 1)))[upper],
                 spans[1:],
             )
     return sums

@@ -32,6 +32,7 @@ MAX_CANDIDATES = Limit("itemsets.maxCandidates", 500_000)
 
 # Up to this many candidates of the following sizes are counted ahead, to save passes.
 _WORTH_GUESSING = 5_000
+_RELATIVE_MARGIN = 0.05
 
 Itemset = tuple[int, ...]
 
@@ -81,7 +82,8 @@ def estimate(
     or 5% of the truth, whichever is more, at ``sigmas`` standard errors. Its size does not depend
     on the number of baskets; if there are no more than that, the result is exact.
     """
-    hardest_support = margin / 0.05
+    # The allowed error is tightest, against the sampling error, where the two bounds meet.
+    hardest_support = margin / _RELATIVE_MARGIN
     needed = math.ceil(hardest_support * (sigmas / margin) ** 2)
     share = needed / max(baskets.count(), 1)
     if share < 1:

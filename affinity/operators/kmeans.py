@@ -23,7 +23,7 @@ SCHEMA = "classification int, centre_lat double, centre_lon double, n_points big
 # A fit has settled when no centre would move farther than this many degrees.
 TOLERANCE = 1e-4
 
-_SUMMARY_CELLS = 20_000
+_SUMMARY_CELLS = 100_000
 _MAX_ZOOMS = 12
 
 
@@ -77,37 +77,42 @@ def fit_many(
 ) -> list[Clustering]:
     """One clustering for each number of centres in ``ks``.
 
-    Of ``max_iterations``, most are allowed on the summary and the rest on the points themselves.
+    Of ``max_iterations``, those not used up on the summary are left for the points themselves.
     """
     cells, weights = _summarize(points, max(_SUMMARY_CELLS, 100 * max(ks)))
-    on_summary = max_iterations * 7 // 8
-    starts = [starting_centres(cells, weights, k, on_summary, seed) for k in ks]
-    return refine(points, starts, max_iterations - on_summary, TOLERANCE)
+    starts = (starting_centres(cells, weights, k, max_iterations * 3 // 4, seed) for k in ks)
+    plans = [(centres, max_iterations - steps) for centres, steps in starts]
+    return _refine_together(points, plans, TOLERANCE)
 
 
-def refine(
-    points: DataFrame, starts: Sequence[np.ndarray], iterations: int, tolerance: float = 0.0
-) -> list[Clustering]:
-    """Move each set of centres to the means of their points, ``iterations`` times at most.
+def refine(points: DataFrame, centres: Sequence[Sequence[float]], iterations: int) -> Clustering:
+    """Move given centres to the means of their points, ``iterations`` times over.
 
-    A centre without points stays. A set stops early once no step exceeds ``tolerance``.
+    A centre without points stays where it is.
     """
-    moving = {model: centres for model, centres in enumerate(starts) if len(centres)}
-    fitted = [Clustering(np.zeros((0, 2)), np.zeros(0, np.int64), np.zeros(0))] * len(starts)
-    for _ in range(iterations + 1):
-        if not moving:
-            break
-        for (model, centres), totals in zip(list(moving.items()), _tally(points, moving.values())):
+    return _refine_together(points, [(np.array(centres, float), iterations)], tolerance=0.0)[0]
+
+
+def _refine_together(
+    points: DataFrame, plans: Sequence[tuple[np.ndarray, int]], tolerance: float
+) -> list[Clustering]:
+    """Give each set of centres its number of iterations, or stop it once it hardly moves."""
+    moving = {model: centres for model, (centres, _) in enumerate(plans) if len(centres)}
+    fitted = [Clustering(np.zeros((0, 2)), np.zeros(0, np.int64), np.zeros(0))] * len(plans)
+    n_done = 0
+    while moving:
+        current, moving = moving, {}
+        for (model, centres), totals in zip(current.items(), _tally(points, [*current.values()])):
             fitted[model] = Clustering(centres, totals[:, 0].astype(np.int64), totals[:, 1])
-            moving[model] = centres + moves(totals)
-            if np.linalg.norm(moving[model] - centres, axis=1).max() <= tolerance:
-                del moving[model]
+            move, iterations = moves(totals), plans[model][1]
+            if n_done < iterations and np.linalg.norm(move, axis=1).max() > tolerance:
+                moving[model] = centres + move
+        n_done += 1
     return fitted
 
 
 def _tally(points: DataFrame, models: Sequence[np.ndarray]) -> list[np.ndarray]:
     """One pass over the points, in which each task sums up its share for every set of centres."""
-    models = list(models)
     figures = ["n_points", "cost", "lat_offset", "lon_offset"]
 
     def sum_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,8 @@ _FOREVER = 1 << 62
 # Per candidate: 1, 1 / its length in hours, that times its start hour, and its end hour.
 _WEIGHTS = ("n", "rate", "rated_start", "end_hour")
 
+Time = Column | int
+
 
 def overlap_summary(subjects: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per subject ``id``: ``n_inside``, ``n_ends_later``, ``n_starts_earlier``, ``overlap_sum``."""
@@ -93,7 +95,7 @@ def _corners(subjects: DataFrame) -> DataFrame:
     """The corners whose sums, added with their ``sign``, give each ``case`` of a subject."""
     starts, ends = F.col("starts"), F.col("ends")
 
-    def corner(case: int, sign: int, starts_before, ends_after, z) -> Column:
+    def corner(case: int, sign: int, starts_before: Time, ends_after: Time, z: Time) -> Column:
         coordinates = (F.lit(starts_before), -F.lit(ends_after), F.lit(z))
         named = (value.alias(axis) for axis, value in zip(AXES, coordinates))
         return F.struct(F.lit(case).alias("case"), F.lit(sign).alias("sign"), *named)

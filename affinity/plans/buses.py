@@ -1,6 +1,5 @@
 """Queries that cluster the bus positions and relate them to the stops."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.jobs import buses
@@ -43,8 +42,7 @@ def bus_site_sizes_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def bus_centres_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible clustering: the first 28 stops, moved by ten k-means iterations."""
     first = _sites(spark, data_dir).orderBy("site_no").select("lat", "lon").take(buses.N_AREAS)
-    (areas,) = kmeans.refine(_in_town(spark, data_dir), [np.array(first)], REFINING_ITERATIONS)
-    return areas.table(spark)
+    return kmeans.refine(_in_town(spark, data_dir), first, REFINING_ITERATIONS).table(spark)
 
 
 def bus_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -145,14 +146,15 @@ class JdbcTable(Table):
                 connection.close()
         self.append(rows)
 
-    def _dialect(self):
+    def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
 
-    def _jvm_options(self):
+    def _jvm_options(self) -> JavaObject:
         jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
         return jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(self._options))
 
-    def _connect(self):
+    def _connect(self) -> JavaObject:
+        """A connection as Spark would open it, for the statements that its writer lacks."""
         return self._dialect().createConnectionFactory(self._jvm_options()).apply(-1)
 
 
