@@ -1,15 +1,27 @@
 """Each corpus operator applied, with production settings, to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import chat, decontamination, mixing, simhash
+from affinity.llm import chat, decontamination, licenses, mixing, pii, simhash
 from affinity.llm.language_model import LanguageModel
+from affinity.llm.neighbours import ForestIndex
+from affinity.llm.quality import QualityModel, score_quality
 from affinity.llm.tables import in_fold, read_documents, read_table
+from affinity.llm.toxicity import ToxicityModel, score_toxicity
 
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.7
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others of largest inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    queries, index = vectors.where(F.col("vec_id") % 20 == 0), ForestIndex.build(vectors)
+    return index.search(queries, k=20, reach=index.calibrate(queries, k=20))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,11 +43,65 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(read_documents(spark, sf_dir), benchmark)
 
 
+def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licenses, and how often and where it holds one of the base phrases."""
+    base_labels = F.sort_array(F.array_distinct("base_places.label"))
+    return licenses.scan_licenses(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("base_places").cast("long").alias("n_base"),
+        F.array_min("base_places.first").alias("first_word"),
+        F.array_max("base_places.first").alias("last_word"),
+        F.array_join(base_labels, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The toxicity classifier, trained without the fifth of the documents that is held out."""
+    labels = _training_labels(spark, sf_dir, "toxic", in_fold(0, of=5))
+    return ToxicityModel.train(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    scores = score_toxicity(read_documents(spark, sf_dir), toxicity_model(spark, sf_dir))
+    return _with_verdict(scores, in_fold(0, of=5), TOXIC_FROM)
+
+
 def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every conversation as training text, once for each participant, with its loss mask."""
     return chat.rotate_perspectives(read_table(spark, sf_dir, "conversations"))
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being good; a quarter is held out of training."""
+    held_out = in_fold(2, of=4)
+    labels = _training_labels(spark, sf_dir, "quality", held_out)
+    model = QualityModel.train(read_table(spark, sf_dir, "documents"), labels)
+    return _with_verdict(score_quality(read_documents(spark, sf_dir), model), held_out, GOOD_FROM)
+
+
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the patterns' spans."""
+
+    def listed(spans: str) -> Column:
+        fields = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(fields, ",")
+
+    def count(kind: str) -> Column:
+        spans = F.filter("pattern_spans", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    return pii.find_personal_data(read_documents(spark, sf_dir), pii.Tagger.train()).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def perplexities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's score under a trigram model of four fifths of the corpus."""
     docs, held_out = read_documents(spark, sf_dir), in_fold(1, of=5)
@@ -50,3 +116,13 @@ def perplexities(spark: SparkSession, sf_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def _training_labels(spark: SparkSession, sf_dir: str, label: str, held_out: Column) -> DataFrame:
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
+def _with_verdict(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
