@@ -14,9 +14,8 @@ class SubsequenceKernel:
     """Words are alike if they share subsequences of three characters, their two ends included.
 
     An occurrence may skip up to ``max_gaps`` characters, each of which costs a factor of ``decay``,
-    so an inserted or missing character leaves most of the likeness. The kernel is the cosine of
-    the weighted occurrences, raised to ``degree`` to silence chance likeness.
-    No word may hold a space.
+    so an inserted character leaves most of the likeness. The kernel is the cosine of the weighted
+    occurrences, raised to ``degree`` to silence chance likeness. No word may hold a space.
     """
 
     def __init__(

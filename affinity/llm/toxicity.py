@@ -33,6 +33,7 @@ from affinity.llm.string_kernel import SubsequenceKernel
 
 _WORDS_PER_SENTENCE = 12
 _CUES_PER_TEXT = 3
+_STEM_LETTERS = 5
 # A sure cue is at least this many times commoner in toxic texts than in clean ones.
 _SURE_ODDS = 5
 _REFITS = 3
@@ -40,6 +41,8 @@ _CLEAN_SENTENCES_PER_REFIT = 3000
 _REMEMBERED_WORDS = 600_000
 # The fixed bias of the machine: a sentence that resembles nothing is clean.
 _BLANK_MARGIN = -1.0
+# A higher margin than this says nothing more.
+_SURE_MARGIN = 2.0
 _BATCH_BYTES = 4 << 20
 # A symbol, or the space between two single letters.
 _BETWEEN_LETTERS = r"[^a-z](?:(?<=(?<!\S)\S )(?=\S(?!\S))|(?<![\s\p{L}\p{N}]))"
@@ -99,11 +102,11 @@ class Sentences(NamedTuple):
         return order[places < k], places[places < k]
 
     def evidence(self, margins: np.ndarray, n_texts: int) -> np.ndarray:
-        """Per text a 1 and its two highest margins. Beyond 1 a margin says nothing more."""
+        """Per text a 1 and its two highest margins."""
         rows = np.full((n_texts, 3), _BLANK_MARGIN)
         rows[:, 0] = 1
         chosen, places = self.worst(margins, 2)
-        rows[self.texts[chosen], 1 + places] = margins[chosen].clip(-1, 1)
+        rows[self.texts[chosen], 1 + places] = margins[chosen].clip(_BLANK_MARGIN, _SURE_MARGIN)
         return rows
 
 
@@ -143,7 +146,9 @@ class ToxicityModel:
         cues, is_sure, cued = _cue_words(sentences, sample.labels)
         kernel = SubsequenceKernel(_landmarks(sentences, cues, n_landmarks))
         nystroem = kernel.nystroem_map()
-        random, clean = np.random.default_rng(0), np.flatnonzero(~in_toxic_text)
+        # Every third clean text is left to the calibration, to show it the margins of new texts.
+        is_spared = np.cumsum(~sample.labels)[sentences.texts] % 3 == 0
+        random, clean = np.random.default_rng(0), np.flatnonzero(~in_toxic_text & ~is_spared)
         disguised = Sentences.of(_disguises(sentences.words, cues[is_sure], random))
         altered = _features(disguised, np.arange(len(disguised.starts)), kernel, nystroem)
         positives, negatives = cued, random.permutation(clean)[:_CLEAN_SENTENCES_PER_REFIT]
@@ -199,7 +204,11 @@ def _cue_words(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.ndarray,
     # Near copies of one toxic text would make all its rare words look like insults.
     counts = sentences.originals(len(is_toxic))[sentences.texts[sentence]]
     in_toxic, in_clean = (np.bincount(words, side & counts, n_words) for side in (toxic, ~toxic))
-    peculiarity = in_toxic / (in_clean * is_toxic.sum() / (~is_toxic).sum() + 1)
+    in_clean = in_clean * is_toxic.sum() / (~is_toxic).sum()
+    # A rare form of an insult borrows the evidence of the other words with its stem.
+    stems = np.unique([word[:_STEM_LETTERS] for word in sentences.words], return_inverse=True)[1]
+    of_stem = np.bincount(stems, in_toxic) / (np.bincount(stems, in_clean) + 2)
+    peculiarity = np.maximum(in_toxic / (in_clean + 1), of_stem[stems])
     words, sentence = words[toxic], sentence[toxic]
     texts = sentences.texts[sentence]
     order, places = np.lexsort((-peculiarity[words], texts)), places_in_runs(texts)
