@@ -9,9 +9,8 @@ is far compared with the neighbours already found. How far is measured against b
 
 import io
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.numbers import integer_array, is_finite
-from affinity.kernels.arrays import distinct, expand_ranges, matrix
-from affinity.llm.projection_forest import Forest
+from affinity.kernels.arrays import chunks, expand_ranges, matrix
+from affinity.llm.projection_forest import Forest, LeafQueue
 from affinity.operators.ranking import top_per_group
 from affinity.runtime import Limit, arrow_schema, materialize, materialize_measuring
 
@@ -33,6 +32,7 @@ _HITS = "query_id long, vec_id long, score double"
 _AUDITED = f"{_HITS}, cell_cost double, leaf_cost double"
 _SAMPLED_PER_CELL = 16
 _ROUNDING = 1e-9
+_IN_CACHE = 1024
 
 
 class Reach(NamedTuple):
@@ -159,11 +159,13 @@ class _Shard(NamedTuple):
     """Distinct vectors with their trees.
 
     ``ids`` lists each vector's ids in turn, ascending, and ``members`` each leaf's vectors. The
-    ``bounds`` say where those runs begin.
+    ``bounds`` say where those runs begin. ``rough`` holds the vectors scaled and in single
+    precision, which is enough to rule out all but a few candidates.
     """
 
-    longest: np.ndarray
+    longest: float
     vectors: np.ndarray
+    rough: np.ndarray
     ids: np.ndarray
     id_bounds: np.ndarray
     directions: np.ndarray
@@ -182,8 +184,8 @@ class _Shard(NamedTuple):
         leaves = (forest.leaves_of(points) + forest.n_leaves * np.arange(n_trees)[:, None]).ravel()
         by_leaf = np.argsort(leaves, kind="stable")
         bounds = np.searchsorted(leaves[by_leaf], np.arange(n_trees * forest.n_leaves + 1))
-        members = (by_leaf % len(vectors)).astype(np.int32)
-        return cls(np.array(longest), vectors, ids[order], id_bounds, *forest, members, bounds)
+        members, rough = np.int32(by_leaf % len(vectors)), np.float32(vectors / longest)
+        return cls(longest, vectors, rough, ids[order], id_bounds, *forest, members, bounds)
 
     @classmethod
     def unpacked(cls, content: bytes) -> "_Shard":
@@ -195,43 +197,39 @@ class _Shard(NamedTuple):
 
     def search(self, query_id: int, query: np.ndarray, k: int, reach: float) -> tuple:
         """The ids and scores of the best ``k`` in the leaves within reach."""
-        is_seen = np.zeros(len(self.vectors), bool)
-        best, scores = np.empty(0, np.intp), np.empty(0)
-        for cost, members in self._leaves(query):
-            new = distinct(members[~is_seen[members]])
-            is_seen[new] = True
-            best, scores = np.r_[best, new], np.r_[scores, self.vectors.take(new, axis=0) @ query]
-            is_leading, radius = self._leading(scores, query, k)
-            best, scores = best[is_leading], scores[is_leading]
-            if cost > reach * radius:
-                break
+        queue = LeafQueue(Forest(self.directions, self.thresholds), _direction(query))
+        is_seen, rough_query = np.zeros(len(self.vectors), bool), np.float32(_direction(query)[:-1])
+        best, cosines = np.empty(0, np.intp), np.empty(0, np.float32)
+        limit, width = math.inf, len(self.directions)
+        while queue.cost_of(0) < limit:
+            leaves = queue.pop(min(queue.cost_of(width - 1), limit))
+            starts, was_seen = self.member_bounds[leaves], is_seen.copy()
+            _, places = expand_ranges(starts, self.member_bounds[leaves + 1] - starts)
+            is_seen[self.members[places]] = True
+            new = np.flatnonzero(is_seen != was_seen)
+            found = (self.rough.take(some, axis=0) @ rough_query for some in chunks(new, _IN_CACHE))
+            best, cosines = np.concatenate([best, new]), np.concatenate([cosines, *found])
+            is_leading, radius = self._leading(cosines, k)
+            best, cosines = best[is_leading], cosines[is_leading]
+            limit, width = reach * radius, 4 * width
         return self._reranked(best, query_id, query, k)[:2]
 
     def audit(self, query_id: int, query: np.ndarray, k: int) -> tuple:
         """The true best ``k`` by brute force, each with the reach at which a search finds it."""
-        is_leading, radius = self._leading(self.vectors @ query, query, k)
+        is_leading, radius = self._leading(self.rough @ np.float32(_direction(query)[:-1]), k)
         ids, scores, best = self._reranked(np.flatnonzero(is_leading), query_id, query, k)
         forest = Forest(self.directions, self.thresholds)
         leaves = forest.leaves_of(_lifted(self.vectors[best], self.longest))
         return ids, scores, forest.costs(_direction(query), leaves).min(axis=0) / radius
 
-    def _leaves(self, query: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
-        """The members of the next few leaves in the queue, with the cost of the last of them."""
-        walk = Forest(self.directions, self.thresholds).walk(_direction(query))
-        while opened := list(islice(walk, len(self.directions))):
-            leaves = np.array([leaf for _, leaf in opened])
-            starts = self.member_bounds[leaves]
-            _, places = expand_ranges(starts, self.member_bounds[leaves + 1] - starts)
-            yield opened[-1][0], self.members[places]
-
-    def _leading(self, scores: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, float]:
-        """Which scores can still be among the best ``k`` besides the query's own, and the squared
-        distance of the last of those."""
-        if len(scores) <= k:
-            return np.ones(len(scores), bool), math.inf
-        cosines = scores / (self.longest * np.linalg.norm(query))
-        last = np.partition(cosines, -k - 1)[-k - 1] - _ROUNDING
-        return cosines >= last, 2 - 2 * last
+    def _leading(self, cosines: np.ndarray, k: int) -> tuple[np.ndarray, float]:
+        """Which rough cosines can, within their rounding error, be among the best ``k`` besides the
+        query's own; and the squared distance of the last of those."""
+        if len(cosines) <= k:
+            return np.ones(len(cosines), bool), math.inf
+        error = (self.rough.shape[1] + 4) * np.finfo(np.float32).eps
+        last = np.partition(cosines, -k - 1)[-k - 1] - 2 * error
+        return cosines >= last, 2 - 2 * float(last)
 
     def _reranked(self, best: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple:
         # Summed from left to right, equal vectors get equal scores in every shard.

@@ -1,7 +1,5 @@
 """Random-projection trees, walked through one priority queue for the whole forest."""
 
-import heapq
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -55,14 +53,36 @@ class Forest(NamedTuple):
             costs += margins * margins * ((margins > 0) != is_right)
         return costs
 
-    def walk(self, point: np.ndarray) -> Iterator[tuple[float, int]]:
-        """Each leaf's cost and number, cheapest first. Numbers run on from tree to tree."""
-        heights, n_leaves = (self.directions @ point).tolist(), self.n_leaves
-        queue = [(0.0, tree, 1) for tree in range(len(heights))]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            for height in heights[tree][node.bit_length() - 1 :]:
-                margin = height - self.thresholds.item(tree, node)
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield cost, (tree - 1) * n_leaves + node
+
+class LeafQueue:
+    """The nodes of all trees that a point has yet to look into, served in order of cost.
+
+    Entries are taken off in batches, so that one numpy step serves many of them.
+    """
+
+    def __init__(self, forest: Forest, point: np.ndarray):
+        self._forest, self._heights = forest, (forest.directions @ point).T
+        self._trees = np.arange(len(forest.directions))
+        self._nodes, self._costs = np.ones_like(self._trees), np.zeros(len(self._trees))
+
+    def cost_of(self, place: int) -> float:
+        """The cost of the entry at that place from 0, or of the last; infinite if there is none."""
+        place = min(place, len(self._costs) - 1)
+        return np.partition(self._costs, place)[place] if place >= 0 else np.inf
+
+    def pop(self, limit: float) -> np.ndarray:
+        """All remaining leaves of a cost up to ``limit``, numbered on from tree to tree.
+
+        A node that is due gives way to its children: the near one at its own cost, and the far one
+        at a higher cost, at which it waits unless it is due as well.
+        """
+        trees, nodes, costs = self._trees, self._nodes, self._costs
+        for level, heights in enumerate(self._heights):
+            due = np.flatnonzero((nodes >> level == 1) & (costs <= limit))
+            margins = heights[trees[due]] - self._forest.thresholds[trees[due], nodes[due]]
+            nodes[due] = near = 2 * nodes[due] + (margins > 0)
+            trees, nodes = np.concatenate([trees, trees[due]]), np.concatenate([nodes, near ^ 1])
+            costs = np.concatenate([costs, costs[due] + margins * margins])
+        waits = costs > limit
+        self._trees, self._nodes, self._costs = trees[waits], nodes[waits], costs[waits]
+        return ((trees - 1) * self._forest.n_leaves + nodes)[~waits]
