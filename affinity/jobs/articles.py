@@ -52,7 +52,8 @@ def holdout(workspace: Workspace, train_share: float = 0.6, seed: int = DEFAULT_
     labelled = _labelled(workspace)
     trains = random_subset(F.col("id"), train_share, seed) == TRAIN
     table = workspace.table(HOLDOUT_TABLE)
-    table.append(classify(_fit(workspace, labelled.where(trains)), labelled.where(~trains)))
+    outcomes = classify(_fit(workspace, labelled.where(trains)), labelled.where(~trains))
+    table.append_missing(outcomes, ["article_id"])
     return table.read()
 
 

@@ -70,7 +70,10 @@ def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     # An Observation would wait for an event that a busy cluster may drop, and would leave the
     # session unserializable for MLlib models. The finished query holds the same figures.
     observed = watched._jdf.queryExecution().observedMetrics().get(label)
-    figures = (observed.get().get(i) if observed.isDefined() else 0 for i in range(len(aggregates)))
+    if observed.isDefined():
+        figures = map(observed.get().get, range(len(aggregates)))
+    else:
+        figures = stored.agg(*aggregates.values()).first()
     return stored, Row(**{name: figure or 0 for name, figure in zip(aggregates, figures)})
 
 

@@ -1,16 +1,17 @@
 """Output folders on any file system Spark can reach, published only once they are complete."""
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _MARKER = "_COMMITTED"
-_FULL = "full"
+_FULL, _FOLD = "full", "fold-"
 _VERSION_NAME = re.compile(r"([0-9]{8})-(.+)")
 
 
@@ -36,32 +37,48 @@ class VersionedFolder:
 
     Every write goes to a new subfolder, so a stopped run changes nothing that readers see and
     no file is ever deleted. A *full* version supersedes everything before it. A named *part*
-    adds to the versions before it and supersedes only an earlier part of the same name, which
-    makes a repeated load harmless. One job writes to a folder at a time.
+    adds to the versions before it and supersedes only an earlier part of the same name, with any
+    additions ``name+more`` to it, which makes a repeated load harmless. A *fold* supersedes the run
+    of versions that it merges. One job writes to a folder at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @contextmanager
-    def publish(self, part: str | None = None) -> Iterator[str]:
+    def publish(self, part: str | None = None) -> AbstractContextManager[str]:
         """Give a new subfolder to write to, and publish it if the block ends without error."""
-        if part is not None and not re.fullmatch(r"[\w.-]+", part):
+        if part is not None and not re.fullmatch(r"[\w.+-]+", part):
             raise ValueError(f"not usable in a folder name: {part!r}")
-        number = 1 + max((int(name[:8]) for name in self._names()), default=0)
-        folder = f"{self.path}/{number:08d}-{_FULL if part is None else 'part-' + part}"
-        yield folder
-        files, marker = _locate(self.spark, f"{folder}/{_MARKER}")
-        files.create(marker, False).close()
+        return self._publish(_FULL if part is None else f"part-{part}")
+
+    def publish_fold(self, folders: list[str]) -> AbstractContextManager[str]:
+        """Like ``publish``, for the merged content of the last few ``current`` subfolders."""
+        older = [folder for folder in self.current() if folder < folders[0]]
+        return self._publish(f"{_FOLD}{_numbers(older[-1]).stop:08d}" if older else _FULL)
+
+    def worth_folding(self) -> list[str]:
+        """The last ``current`` subfolders, back to one that holds more writes than they together.
+
+        Large folds are thus rewritten seldom, and a row only a logarithmic number of times.
+        """
+        chosen, n_writes = [], 0
+        for folder in reversed(self.current()):
+            if len(chosen) >= 2 and len(_numbers(folder)) > n_writes:
+                break
+            chosen.insert(0, folder)
+            n_writes += len(_numbers(folder))
+        return chosen
 
     def current(self) -> list[str]:
         """The published subfolders that nothing has superseded, oldest first."""
         newest: dict[str, str] = {}
+        folded_from = math.inf
         for name in reversed(self._names()):
-            tag, folder = _VERSION_NAME.fullmatch(name)[2], f"{self.path}/{name}"
-            if tag not in newest and _exists(self.spark, f"{folder}/{_MARKER}"):
-                newest[tag] = folder
+            (number, tag), folder = _VERSION_NAME.fullmatch(name).groups(), f"{self.path}/{name}"
+            is_superseded = int(number) >= folded_from or {tag, tag.split("+")[0]} & newest.keys()
+            if not is_superseded and _exists(self.spark, f"{folder}/{_MARKER}"):
+                newest[tag], folded_from = folder, _numbers(folder).start
                 if tag == _FULL:
                     break
         return sorted(newest.values())
@@ -77,6 +94,14 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published under {self.path}")
         return current[-1]
 
+    @contextmanager
+    def _publish(self, tag: str) -> Iterator[str]:
+        number = 1 + max((int(name[:8]) for name in self._names()), default=0)
+        folder = f"{self.path}/{number:08d}-{tag}"
+        yield folder
+        files, marker = _locate(self.spark, f"{folder}/{_MARKER}")
+        files.create(marker, False).close()
+
     def _names(self) -> list[str]:
         files, root = _locate(self.spark, self.path)
         children = files.listStatus(root) if files.exists(root) else []
@@ -84,6 +109,13 @@ class VersionedFolder:
         return sorted(name for name in names if _VERSION_NAME.fullmatch(name))
 
 
+def _numbers(folder: str) -> range:
+    """The numbers of the versions that a subfolder stands for."""
+    number, tag = _VERSION_NAME.fullmatch(folder.rpartition("/")[2]).groups()
+    first = 1 if tag == _FULL else tag.removeprefix(_FOLD) if tag.startswith(_FOLD) else number
+    return range(int(first), int(number) + 1)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in Hadoop's form."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -28,6 +28,7 @@ SCHEMAS = {
     "provinces": "province_code string, province_name string",
     "talent_demand": TALENT,
     "talent_supply": TALENT,
+    "word_list": "entry_no bigint, word string, word_class string",
 }
 
 

@@ -42,7 +42,7 @@ class KeyedTable:
         The table is created if it is absent.
         """
         self._table.append(rows)
-        if _needs_folding(self._table):
+        if needs_folding(self._table):
             self._table.overwrite(self.read())
 
 
@@ -62,7 +62,7 @@ class TotalsTable:
     def add(self, rows: DataFrame, batch: str) -> None:
         """Upsert the totals of the rows' keys. The latest ``batch`` may be repeated harmlessly."""
         # Only a new batch shows that the one before it will not be repeated and can be folded.
-        if _needs_folding(self._table) and not self._table.versions.has_part(batch):
+        if needs_folding(self._table) and not self._table.versions.has_part(batch):
             self._table.overwrite(self.read())
         self._table.append(self._totals(rows), batch)
 
@@ -96,9 +96,10 @@ class CellTable:
     def apply(self, writes: DataFrame) -> None:
         """Merge puts and deletes into the table, all or nothing. Repeating it changes nothing."""
         self._table.append(cells.latest_writes(writes))
-        if _needs_folding(self._table):
+        if needs_folding(self._table):
             self._table.overwrite(cells.latest_writes(self.writes()))
 
 
-def _needs_folding(table: FolderTable) -> bool:
+def needs_folding(table: FolderTable) -> bool:
+    """Whether a read of the table would have to merge too many batches."""
     return len(table.versions.current()) > BATCHES_BEFORE_FOLDING.of(table.spark)

@@ -38,6 +38,10 @@ class Table(ABC):
     def load_slice(self, rows: DataFrame, column: str, value: str) -> None:
         """Add rows that all have ``column = value``, replacing an earlier load of that slice."""
 
+    def add_to_slice(self, rows: DataFrame, column: str, value: str) -> None:
+        """Add rows that all have ``column = value``, until the next load of that slice."""
+        self.append(rows)
+
     def truncate(self) -> None:
         """Empty the table, if it exists."""
         if self.exists():
@@ -99,6 +103,10 @@ class CatalogTable(Table):
         )
         self.spark.catalog.refreshTable(self.name)
 
+    def add_to_slice(self, rows: DataFrame, column: str, value: str) -> None:
+        self.create(rows.schema, partition_by=column)
+        self.append(rows)
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create(rows.schema)
         rows.select(*self.read().columns).write.insertInto(self.name, overwrite)
@@ -193,6 +201,15 @@ class FolderTable(Table):
     def load_slice(self, rows: DataFrame, column: str, value: str) -> None:
         self.append(rows, batch=f"{column}-{value}")
 
+    def add_to_slice(self, rows: DataFrame, column: str, value: str) -> None:
+        self.append(rows, batch=f"{column}-{value}+{uuid.uuid4().hex}")
+
+    def fold(self) -> None:
+        """Merge the latest batches into one folder. They cannot be replaced afterwards."""
+        folders = self.versions.worth_folding()
+        with self.versions.publish_fold(folders) as folder:
+            self.spark.read.parquet(*folders).write.parquet(folder)
+
     def _write(self, rows: DataFrame, part: str | None) -> None:
         if self.schema:
             rows = rows.to(StructType.fromDDL(self.schema))

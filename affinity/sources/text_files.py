@@ -2,15 +2,31 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.functions.binding import once
-from affinity.operators.ranking import with_position
+from affinity.operators.ranking import place_in_partition, with_position
 from affinity.sources.folders import run_name
 
-# What a numbered line cannot hold as it is, and how it is written instead.
-_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# What a line cannot hold as it is, and how it is written instead.
+_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"), (_BYTE_ORDER_MARK, "%EF%BB%BF"))
+
+
+def escaped(text: Column) -> Column:
+    """The text as a single line that any reader leaves as it is."""
+    for plain, code in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(code))
+    return text
+
+
+def unescaped(line: Column) -> Column:
+    """The text that an ``escaped`` line stands for."""
+    text = line
+    for plain, code in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(code), F.lit(plain))
+    return F.when(line.contains("%"), text).otherwise(line)
 
 
 @dataclass(frozen=True)
@@ -28,10 +44,7 @@ class TextFiles:
     @classmethod
     def write_numbered(cls, lines: DataFrame, path: str) -> "TextFiles":
         """Write ``line_no`` and ``line`` to a new folder of numbered files."""
-        text = F.col("line")
-        for plain, escaped in _ESCAPES:
-            text = F.replace(text, F.lit(plain), F.lit(escaped))
-        lines.select(F.concat_ws("\t", "line_no", text)).write.text(path)
+        lines.select(F.concat_ws("\t", "line_no", escaped(F.col("line")))).write.text(path)
         return cls(lines.sparkSession, path, numbered=True)
 
     def lines(self) -> DataFrame:
@@ -46,16 +59,18 @@ class TextFiles:
         if not self.numbered:
             return _number_in_file_order(raw)
         number = F.substring_index("value", "\t", 1)
-        text = F.substr(F.col("value"), F.length(number) + 2)
-        for plain, escaped in reversed(_ESCAPES):
-            text = F.replace(text, F.lit(escaped), F.lit(plain))
+        text = unescaped(F.substr(F.col("value"), F.length(number) + 2))
         return raw.select(number.cast("bigint").alias("line_no"), once(text).alias("line"))
 
 
 def export_lines(lines: DataFrame, parent: str) -> str:
     """Write a one-column frame as text to a new time-stamped folder, and return that folder."""
     folder = f"{parent}/{run_name()}"
-    lines.write.text(folder)
+    # Readers drop one byte order mark from the head of a file, so a real one there gets another.
+    lines, line = lines.select(once(lines[0]).alias("line")), F.col("line")
+    is_at_risk = (place_in_partition() == 0) & line.startswith(_BYTE_ORDER_MARK)
+    guarded = F.when(is_at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    lines.select(guarded).write.option("maxRecordsPerFile", 0).text(folder)
     return folder
 
 

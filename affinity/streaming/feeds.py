@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from affinity.runtime import n_splits, parallelism
 from affinity.sources.inputs import SCHEMAS
+from affinity.sources.keyed import needs_folding
+from affinity.sources.tables import FolderTable
 from affinity.workspace import Workspace
 
 # A duration such as "1 minute" keeps streams running; unset, they stop once they have caught up.
@@ -56,6 +58,10 @@ def start_appending(
     table = workspace.table(role)
 
     def append(batch: DataFrame, batch_no: int) -> None:
+        # Only a new batch shows that the one before it will not be repeated and can be folded.
+        is_crowded = isinstance(table, FolderTable) and needs_folding(table)
+        if is_crowded and not table.versions.has_part(f"batch_no-{batch_no}"):
+            table.fold()
         rows = transform(batch).withColumn("batch_no", F.lit(str(batch_no)))
         table.load_slice(rows, "batch_no", str(batch_no))
 

@@ -38,6 +38,7 @@ def write_odd_tables(folder: Path) -> None:
         "basket_lines": numbered(basket_lines(draw)),
         "bus_positions": positions(draw),
         "bus_sites": numbered(site_lines(draw)),
+        "word_list": [(n, word, "noun") for n, word in enumerate([*WORDS, None, "", " rare "])],
     }
     for name, rows in tables.items():
         write_input(folder, name, rows)

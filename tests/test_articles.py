@@ -170,3 +170,8 @@ def test_linear_classifiers_combined_beat_guessing(spark, small_dir):
         (reported,) = {row.subset_error for row in own}
         assert reported == pytest.approx(np.mean([row.label != row.predicted_label for row in own]))
         assert reported < 0.75 * guessing
+
+
+def test_a_second_holdout_run_adds_no_row(workspace):
+    first, second = (rows_of(jobs.holdout(workspace)) for _ in range(2))
+    assert first and first == second

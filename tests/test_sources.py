@@ -160,3 +160,21 @@ def test_compaction_gives_each_partition_the_files_its_size_needs(spark, tmp_pat
     assert len(quiet) == 1 and len(busy) > 3
     assert all(0.7 * target < file.stat().st_size < 1.2 * target for file in busy)
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(reports)
+
+
+def test_a_byte_order_mark_at_the_head_of_a_file_survives(spark, tmp_path):
+    lines = [("\N{ZERO WIDTH NO-BREAK SPACE}" * (1 + n % 2) + str(n),) for n in range(9)]
+    folder = export_lines(small_frame(spark, lines, "line string"), str(tmp_path))
+    assert rows_of(TextFiles(spark, folder).lines()) == sorted(lines)
+
+
+def test_folding_keeps_every_row_and_leaves_large_folds_alone(spark, rows, tmp_path):
+    table, oldest = FolderTable(spark, str(tmp_path)), set()
+    table.overwrite(rows((0, "a")))
+    for number in range(1, 14):
+        table.append(rows((number, "a")))
+        if len(table.versions.current()) > 3:
+            table.fold()
+        oldest.add(table.versions.current()[0])
+    assert rows_of(table.read()) == [(number, "a") for number in range(14)]
+    assert len(table.versions.current()) <= 3 and len(oldest) <= 3
