@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.operators import itemsets, rules
-from affinity.runtime import concurrently
+from affinity.runtime import concurrently, parallelism
 from affinity.sources.text_files import TextFiles
 from affinity.workspace import Workspace
 
@@ -52,6 +52,19 @@ def mine_rules(
     return stored.withColumn("n_rules", F.lit(n_rules).cast("bigint"))
 
 
+def validate_rules(
+    files: TextFiles, min_support: float, min_confidence: float, training_tenths: int = 7
+) -> DataFrame:
+    """Mine rules from some of every ten baskets, and report whether each holds in the others."""
+    baskets = as_baskets(files.numbered_lines())
+    trains = F.pmod("line_no", F.lit(10)) < training_tenths
+    frequent = itemsets.mine(baskets.where(trains), min_support, parallelism(files.spark))
+    tested = rules.RuleBook(rules.derive(frequent, min_confidence)).validate(baskets.where(~trains))
+    holds = (F.col("test_confidence") >= min_confidence).eqNullSafe(True)
+    judged = tested.withColumns({"antecedent": _as_text("antecedent"), "holds": holds})
+    return judged.withColumnRenamed("confidence", "train_confidence")
+
+
 def load_rules(workspace: Workspace) -> rules.RuleBook:
     """The stored rules, ready to be applied."""
     stored = workspace.read(RULE_TABLE)

@@ -7,6 +7,7 @@ many candidates, Spark's FP-growth takes over.
 
 import math
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from fractions import Fraction
 from itertools import chain, combinations, groupby, islice
 from typing import NamedTuple
@@ -18,10 +19,14 @@ from pyspark.sql import functions as F
 
 from affinity.functions.splits import TRAIN, random_subset
 from affinity.kernels.supports import count_supports
+from affinity.operators.joins import Lookup
+from affinity.operators.pairs import pairs_within
 from affinity.runtime import (
     Limit,
     broadcast_value,
+    cached,
     collect_if_few,
+    concurrently,
     materialize,
     materialize_measuring,
     n_splits,
@@ -32,7 +37,8 @@ MAX_CANDIDATES = Limit("itemsets.maxCandidates", 500_000)
 
 # Up to this many candidates of the following sizes are counted ahead, to save passes.
 _WORTH_GUESSING = 5_000
-_RELATIVE_MARGIN = 0.05
+# A set seen less often than this in a sample is no hint.
+_LEAST_HINT = 4
 
 Itemset = tuple[int, ...]
 
@@ -61,82 +67,107 @@ def mine(baskets: DataFrame, min_support: float, partitions: int | None = None)
 
     ``partitions`` is the least number of tasks to use.
     """
-    baskets = baskets.select("items")
-    if partitions and n_splits(baskets) < partitions:
-        baskets = materialize(baskets.repartition(partitions))
-    # Every basket also holds the null item, whose count is thus the number of baskets.
-    occurrences = baskets.select(F.explode(F.array_append("items", None)).alias("item"))
-    singles, (n_baskets,) = materialize_measuring(
-        occurrences.groupBy("item").agg(F.count("*").alias("freq")), n_baskets=F.max("freq")
-    )
-    min_count = support_count(min_support, n_baskets)
-    return extend(baskets, singles.dropna().where(F.col("freq") >= min_count), n_baskets, min_count)
+    with _kept(baskets, partitions) as kept:
+        return _mine(kept, min_support, likely=set())
 
 
-def estimate(
-    baskets: DataFrame, key: str, min_support: float, margin: float, sigmas: float = 6.0
+def mine_guided(
+    baskets: DataFrame, key: str, min_support: float, margin: float, share: float = 0.05
 ) -> DataFrame:
-    """``items`` and estimated ``support`` of the frequent sets, from a sample of the baskets.
+    """``items`` and ``support`` of the frequent sets, mostly in two passes whatever their sizes.
 
-    The sample, drawn by ``key``, is just large enough for every estimate to be within ``margin``
-    or 5% of the truth, whichever is more, at ``sigmas`` standard errors. Its size does not depend
-    on the number of baskets; if there are no more than that, the result is exact.
+    The ``share`` of baskets drawn by ``key`` is mined at a support lower by ``margin``. Its sets
+    and their next larger ones are then counted in all baskets at once (Toivonen, 1996). A set that
+    the sample missed costs another pass, never accuracy.
     """
-    # The allowed error is tightest, against the sampling error, where the two bounds meet.
-    hardest_support = margin / _RELATIVE_MARGIN
-    needed = math.ceil(hardest_support * (sigmas / margin) ** 2)
-    share = needed / max(baskets.count(), 1)
-    if share < 1:
-        baskets = materialize(baskets.where(random_subset(F.col(key), share) == TRAIN))
-    sets, n_baskets = mine(baskets, min_support)
+    with _kept(baskets.where(random_subset(F.col(key), share) == TRAIN)) as sample:
+        singles, n_drawn = _singles(sample)
+        least = max(_LEAST_HINT, support_count(max(min_support - margin, 0), n_drawn))
+        likely = _by_counting(sample, singles, least, likely=set()) or {}
+    sets, n_baskets = _mine(baskets, min_support, set(likely))
     return sets.select("items", F.try_divide("freq", F.lit(n_baskets)).alias("support"))
 
 
-def extend(
-    baskets: DataFrame,
-    singles: DataFrame,
-    n_baskets: int,
-    min_count: int,
-    max_size: float = math.inf,
-) -> Frequent:
-    """Grow the frequent ``singles`` (``item``, ``freq``) into all frequent sets."""
-    sets = _by_counting(baskets, singles, min_count, max_size)
-    if sets is None:
-        sets = _by_pattern_growth(baskets, min_count).where(F.size("items") <= max_size)
+def mine_pairs(holdings: DataFrame, min_support: float) -> Frequent:
+    """The frequent single items and pairs of stored, distinct rows of ``basket`` and ``item``."""
+    n_baskets, singles = concurrently(
+        holdings.sparkSession,
+        holdings.select("basket").distinct().count,
+        lambda: materialize(holdings.groupBy("item").agg(F.count("*").alias("freq"))),
+    )
+    is_frequent = F.col("freq") >= support_count(min_support, n_baskets)
+    singles = singles.where(is_frequent)
+    held = Lookup(singles, "item").attach(holdings, "left_semi")
+    pairs = pairs_within(held.select(F.col("basket").alias("owner"), F.col("item").alias("entry")))
+    pairs = pairs.groupBy("first", "second").agg(F.count("*").alias("freq")).where(is_frequent)
+    sets = materialize(pairs.select(F.array("first", "second").alias("items"), "freq"))
+    return Frequent(sets.union(singles.select(F.array("item"), "freq")), n_baskets)
+
+
+def _kept(baskets: DataFrame, partitions: int | None = None) -> AbstractContextManager[DataFrame]:
+    """The baskets' items, parsed once for all passes."""
+    items = baskets.select("items")
+    is_too_coarse = partitions and n_splits(items) < partitions
+    return cached(items.repartition(partitions) if is_too_coarse else items)
+
+
+def _mine(baskets: DataFrame, min_support: float, likely: set[frozenset]) -> Frequent:
+    singles, n_baskets = _singles(baskets)
+    min_count = support_count(min_support, n_baskets)
+    found = _by_counting(baskets, singles, min_count, likely)
+    if found is None:
+        sets = _by_pattern_growth(baskets, min_count)
+    else:
+        schema = f"items {baskets.schema['items'].dataType.simpleString()}, freq bigint"
+        sets = small_frame(baskets.sparkSession, zip(map(list, found), found.values()), schema)
     return Frequent(sets.withColumn("items", F.sort_array("items")), n_baskets)
 
 
+def _singles(baskets: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``item`` with its ``freq``, and the number of baskets."""
+    # Every basket also holds the null item, whose count is thus the number of baskets.
+    occurrences = baskets.select(F.explode(F.array_append("items", None)).alias("item"))
+    singles, (n_baskets,) = materialize_measuring(
+        occurrences.groupBy("item").agg(F.count("*").alias("freq")), n_baskets=F.max("freq")
+    )
+    return singles.dropna(), n_baskets
+
+
 def _by_counting(
-    baskets: DataFrame, singles: DataFrame, min_count: int, max_size: float
-) -> DataFrame | None:
-    """The frequent sets found size by size, or None as soon as there are too many candidates."""
+    baskets: DataFrame, singles: DataFrame, min_count: int, likely: set[frozenset]
+) -> dict[frozenset, int] | None:
+    """The frequent sets found pass by pass, or None as soon as there are too many candidates."""
     limit = MAX_CANDIDATES.of(baskets.sparkSession)
-    frequent_items = collect_if_few(singles, math.isqrt(2 * limit))
-    if frequent_items is None:
+    frequent = collect_if_few(singles.where(F.col("freq") >= min_count), math.isqrt(2 * limit))
+    if frequent is None:
         return None
-    items = [row.item for row in frequent_items]
-    found = {(place,): row.freq for place, row in enumerate(frequent_items)}
-    largest = list(found)
-    while levels := _candidate_levels(largest, max_size, limit):
+    items, places = [row.item for row in frequent], {row.item: n for n, row in enumerate(frequent)}
+    hints = {tuple(sorted(map(places.get, hint))) for hint in likely if hint <= places.keys()}
+    found, tried = {(places[item],): freq for item, freq in frequent}, set()
+    while levels := _candidate_levels(found.keys() | (hints - tried), tried, limit):
         if len(found) + len(levels[0]) > limit:
             return None
-        counted = _count(baskets, items, levels, min_count)
-        found |= counted
-        largest = [itemset for itemset in levels[-1] if itemset in counted]
-    rows = (([items[place] for place in itemset], freq) for itemset, freq in found.items())
-    item_type = baskets.schema["items"].dataType.simpleString()
-    return small_frame(baskets.sparkSession, rows, f"items {item_type}, freq bigint")
+        found |= _count(baskets, items, levels, min_count)
+        tried.update(*levels)
+    return {frozenset(items[place] for place in itemset): freq for itemset, freq in found.items()}
 
 
-def _candidate_levels(frequent: list[Itemset], max_size: float, limit: int) -> list[list[Itemset]]:
-    """The candidates one item larger than ``frequent``, and of further sizes while they are few."""
+def _candidate_levels(hopeful: set[Itemset], tried: set, limit: int) -> list[list[Itemset]]:
+    """By size, the untried sets whose subsets are all hopeful, and larger ones while few."""
+    by_size = groupby(sorted(hopeful, key=lambda itemset: (len(itemset), itemset)), key=len)
     levels: list[list[Itemset]] = []
-    while frequent and len(frequent[0]) < max_size:
-        room = max(0, _WORTH_GUESSING - sum(map(len, levels))) if levels else limit
-        frequent = list(islice(_supersets(frequent), room + 1))
-        if not frequent or (levels and len(frequent) > room):
-            break
-        levels.append(frequent)
+
+    def add(smaller: list[Itemset], most: int) -> bool:
+        room = max(0, most - sum(map(len, levels)))
+        level = list(islice((s for s in _supersets(smaller) if s not in tried), room + 1))
+        if fits := bool(level) and (len(level) <= room or not levels):
+            levels.append(level)
+        return fits
+
+    for _, itemsets in by_size:
+        add(list(itemsets), limit)
+    while levels and add(levels[-1], _WORTH_GUESSING):
+        pass
     return levels
 
 

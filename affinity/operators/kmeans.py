@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from affinity.functions.numbers import double_array
 from affinity.functions.splits import DEFAULT_SEED
 from affinity.kernels.centres import moves, nearest, starting_centres, tally
-from affinity.runtime import small_frame
+from affinity.runtime import cached, small_frame
 
 SCHEMA = "classification int, centre_lat double, centre_lon double, n_points bigint, cost double"
 # A fit has settled when no centre would move farther than this many degrees.
@@ -79,10 +79,11 @@ def fit_many(
 
     Of ``max_iterations``, those not used up on the summary are left for the points themselves.
     """
-    cells, weights = _summarize(points, max(_SUMMARY_CELLS, 100 * max(ks)))
-    starts = (starting_centres(cells, weights, k, max_iterations * 3 // 4, seed) for k in ks)
-    plans = [(centres, max_iterations - steps) for centres, steps in starts]
-    return _refine_together(points, plans, TOLERANCE)
+    with cached(points.select("lat", "lon")) as kept:
+        cells, weights = _summarize(kept, max(_SUMMARY_CELLS, 100 * max(ks)))
+        starts = (starting_centres(cells, weights, k, max_iterations * 3 // 4, seed) for k in ks)
+        plans = [(centres, max_iterations - steps) for centres, steps in starts]
+        return _refine_together(kept, plans, TOLERANCE)
 
 
 def refine(points: DataFrame, centres: Sequence[Sequence[float]], iterations: int) -> Clustering:
@@ -90,7 +91,8 @@ def refine(points: DataFrame, centres: Sequence[Sequence[float]], iterations: in
 
     A centre without points stays where it is.
     """
-    return _refine_together(points, [(np.array(centres, float), iterations)], tolerance=0.0)[0]
+    with cached(points.select("lat", "lon")) as kept:
+        return _refine_together(kept, [(np.array(centres, float), iterations)], tolerance=0.0)[0]
 
 
 def _refine_together(

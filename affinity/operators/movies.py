@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity.functions.numbers import grade, ratio
 from affinity.operators import itemsets, rules
 from affinity.operators.joins import Lookup, total_bytes
+from affinity.operators.pairs import pairs_within
 from affinity.operators.ranking import top_per_group, with_position
 from affinity.operators.ratings import with_titles
-from affinity.runtime import concurrently, materialize, materialize_measuring
+from affinity.runtime import materialize, materialize_measuring
 
 N_PLACES = 5
 PLACES = [f"movies{place}" for place in range(1, N_PLACES + 1)]
 
 # Nearly every user has enough unseen movies among this many most popular ones.
 _SHORTLIST = 100
+_DECIMALS = 9
 
 
 def wide_form(ranked: DataFrame) -> DataFrame:
@@ -65,22 +68,9 @@ def popular_unseen(ratings: DataFrame, titles: DataFrame, k: int = N_PLACES) ->
 def cowatch_rules(
     ratings: DataFrame, titles: Lookup, min_support: float = 0.01, min_confidence: float = 0.25
 ) -> DataFrame:
-    """'Who watched this also watched that' rules between pairs of movies.
-
-    Only movies that are frequent on their own enter the users' baskets, which bounds a basket
-    however active its user is.
-    """
-    viewings = materialize(ratings.select("user_id", F.col("movie_id").alias("item")).distinct())
-    n_users, audiences = concurrently(
-        ratings.sparkSession,
-        viewings.select("user_id").distinct().count,
-        lambda: materialize(viewings.groupBy("item").agg(F.count("*").alias("freq"))),
-    )
-    min_count = itemsets.support_count(min_support, n_users)
-    popular = audiences.where(F.col("freq") >= min_count)
-    watched = Lookup(popular, "item").attach(viewings, "left_semi")
-    baskets = watched.groupBy("user_id").agg(F.collect_list("item").alias("items"))
-    frequent = itemsets.extend(baskets, popular, n_users, min_count, max_size=2)
+    """'Who watched this also watched that' rules between pairs of movies."""
+    viewings = materialize(ratings.select("user_id", "movie_id").distinct().toDF("basket", "item"))
+    frequent = itemsets.mine_pairs(viewings, min_support)
     found = rules.derive(frequent, min_confidence).select(
         F.col("antecedent")[0].alias("first_id"),
         F.col("consequent").alias("movie_id"),
@@ -93,3 +83,31 @@ def cowatch_rules(
     return both.select(
         "movie_id", "also_movie_id", "title", "also_title", "n_users", "confidence", "lift"
     )
+
+
+def similar_movies(ratings: DataFrame, titles: Lookup, k: int = 10) -> DataFrame:
+    """Each movie's ``k`` others of highest ``similarity``, of those that share a user with it.
+
+    That is the cosine of the two movies' mean ratings by all users, with 0 for no rating.
+    ``n_common`` users rated both. Ties go to the smaller id.
+    """
+    means = materialize(ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("mean")))
+    norms = means.groupBy("movie_id").agg(F.sqrt(F.sum(F.pow("mean", 2))).alias("norm"))
+    entry = F.struct("movie_id", ratio(F.col("mean"), F.col("norm")).alias("weight"))
+    holdings = Lookup(norms, "movie_id").attach(means).select("user_id", entry)
+    pairs = pairs_within(holdings.toDF("owner", "entry"))
+    ids = F.col("first.movie_id").alias("a"), F.col("second.movie_id").alias("b")
+    cosines = pairs.groupBy(*ids).agg(
+        F.count("*").alias("n_common"),
+        F.sum(F.col("first.weight") * F.col("second.weight")).alias("similarity"),
+    )
+    each_way = F.stack(F.lit(2), "a", "b", "b", "a").alias("subject", "movie_id")
+    order = [grade(F.col("similarity"), _DECIMALS).desc(), "movie_id"]
+    directed = cosines.select(each_way, "n_common", "similarity")
+    best = with_titles(top_per_group(directed, ["subject"], order, k, "similar_rank"), titles)
+    return best.select(
+        F.col("subject").alias("movie_id"),
+        F.col("movie_id").alias("similar_movie_id"),
+        F.col("title").alias("similar_title"),
+        *("n_common", "similarity", "similar_rank"),
+    )

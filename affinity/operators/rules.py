@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from affinity.operators.itemsets import Frequent
 from affinity.operators.joins import Lookup
-from affinity.runtime import collect_if_few
+from affinity.runtime import collect_if_few, materialize_measuring
 
 # If the rules name more items than this, only wholly equal baskets are matched together.
 _FEW_ITEMS = 2_000
@@ -51,18 +51,45 @@ class RuleBook:
         offered = self._with_offers(baskets).withColumn("best", F.array_min("offers"))
         return offered.select(key, n_suggestions, "best.suggested", "best.confidence")
 
-    def _with_offers(self, baskets: DataFrame) -> DataFrame:
-        """Add ``offers``: an entry per suggested item, or null if no rule fires."""
+    def validate(self, baskets: DataFrame) -> DataFrame:
+        """Each rule with its ``test_confidence`` and ``test_lift`` in other baskets, else null.
+
+        ``n_applicable`` of them hold its antecedent, and ``n_confirmed`` its consequent too.
+        """
+        kinds, (n_baskets,) = materialize_measuring(
+            self._reduced(baskets).groupBy("items").count(), n_baskets=F.sum("count")
+        )
+        held = kinds.withColumn("item", F.explode("items"))
+        confirming = F.when(F.array_contains("items", F.col("consequent")), F.col("count"))
+        applicable = self._by_item.attach(held).where(_applies())
+        outcomes = applicable.groupBy("antecedent", "consequent").agg(
+            F.sum("count").alias("n_applicable"), F.sum(confirming).alias("n_confirmed")
+        )
+        holders = held.groupBy(F.col("item").alias("consequent")).agg(F.sum("count").alias("n"))
+        tested = self._by_item.table.join(outcomes, ["antecedent", "consequent"], "left")
+        tested = tested.join(holders, "consequent", "left").fillna(0)
+        confidence = F.try_divide("n_confirmed", "n_applicable")
+        return tested.select(
+            *("antecedent", "consequent", "confidence", "n_applicable", "n_confirmed"),
+            confidence.alias("test_confidence"),
+            F.try_divide(confidence * n_baskets, "n").alias("test_lift"),
+        )
+
+    def _reduced(self, baskets: DataFrame) -> DataFrame:
         relevant = F.col("items")
         if self._named is not None:
             relevant = F.filter(relevant, lambda item: item.isin([row.item for row in self._named]))
-        reduced = baskets.withColumn("items", F.sort_array(relevant))
+        return baskets.withColumn("items", F.sort_array(relevant))
+
+    def _with_offers(self, baskets: DataFrame) -> DataFrame:
+        """Add ``offers``: an entry per suggested item, or null if no rule fires."""
+        reduced = self._reduced(baskets)
         kinds = reduced.select("items").distinct().withColumn("item", F.explode_outer("items"))
         doubt = (-F.col("confidence")).alias("doubt")
         offer = F.struct(doubt, "suggested", "confidence", "n_rules")
         offers = (
             self._by_item.attach(kinds)
-            .where(_fires())
+            .where(~F.array_contains("items", F.col("consequent")) & _applies())
             .groupBy("items", F.col("consequent").alias("suggested"))
             .agg(F.max("confidence").alias("confidence"), F.count("*").alias("n_rules"))
             .groupBy("items")
@@ -71,9 +98,9 @@ class RuleBook:
         return Lookup(offers, "items").attach(reduced, "left")
 
 
-def _fires() -> Column:
-    """Whether a rule fires for a basket that is known to hold the antecedent's first item."""
+def _applies() -> Column:
+    """Whether a basket that is known to hold the antecedent's first item holds all of it."""
     holds_last = F.array_contains("items", F.element_at("antecedent", -1))
     # The set difference is far costlier than the other tests, so it comes last.
     holds_rest = (F.size("antecedent") <= 2) | (F.size(F.array_except("antecedent", "items")) == 0)
-    return holds_last & ~F.array_contains("items", F.col("consequent")) & holds_rest
+    return holds_last & holds_rest

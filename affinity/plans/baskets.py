@@ -21,8 +21,8 @@ def basket_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_itemsets_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent sets with estimated support, at a cost that stops growing with the baskets."""
-    sets = itemsets.estimate(_baskets(spark, data_dir), "line_no", MIN_SUPPORT, SUPPORT_MARGIN)
+    """The frequent sets with their support, guessed from a sample and checked on all baskets."""
+    sets = itemsets.mine_guided(_baskets(spark, data_dir), "line_no", MIN_SUPPORT, SUPPORT_MARGIN)
     return baskets.readable_sets(sets)
 
 
@@ -31,6 +31,12 @@ def basket_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mine_rules(Workspace.fresh(spark, data_dir))
 
 
+def basket_rules_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules of seven in ten baskets, each tested on the other three."""
+    files = Workspace.fresh(spark, data_dir).as_text_files("basket_lines")
+    return baskets.validate_rules(files, MIN_SUPPORT, MIN_CONFIDENCE)
+
+
 def basket_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good that the rules suggest for a basket, once per basket."""
     rows = materialize(_baskets(spark, data_dir))

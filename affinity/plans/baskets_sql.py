@@ -46,3 +46,16 @@ BEST_SUGGESTION = f"""
            suggested, confidence
     FROM basket_lines LEFT JOIN ({SUGGESTIONS}) USING (line_no)
     QUALIFY row_number() OVER (PARTITION BY line_no ORDER BY confidence DESC, suggested) = 1"""
+
+_TRAINS = "(line_no % 10 + 10) % 10 < 7"
+
+RULES_TESTED_ON_OTHER_BASKETS = f"""
+    WITH {_SETS.replace("basket_lines", f"(FROM basket_lines WHERE {_TRAINS})")},
+    others AS (SELECT string_split(line, ' ') AS basket FROM basket_lines WHERE NOT {_TRAINS})
+    SELECT array_to_string(items, ' ') AS antecedent, consequent, confidence AS train_confidence,
+           count(*) FILTER (basket @> items) AS n_applicable,
+           count(*) FILTER (basket @> items AND consequent IN basket) AS n_confirmed,
+           n_confirmed / nullif(n_applicable, 0) AS test_confidence,
+           test_confidence / nullif(avg((consequent IN basket)::INT), 0) AS test_lift,
+           coalesce(test_confidence >= 0.5, false) AS holds
+    FROM rules LEFT JOIN others ON true GROUP BY items, consequent, confidence"""

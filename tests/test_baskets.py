@@ -6,7 +6,7 @@ from affinity.jobs import baskets as jobs
 from affinity.operators import itemsets, joins
 from affinity.plans import baskets, baskets_sql
 from affinity.runtime import small_frame
-from tests.support import against_sql, assert_matches_sql, rows_of
+from tests.support import against_sql, assert_matches_sql, rows_of, write_input
 
 
 @against_sql(
@@ -14,6 +14,7 @@ from tests.support import against_sql, assert_matches_sql, rows_of
         baskets.basket_itemsets_job: baskets_sql.FREQUENT_SETS,
         baskets.basket_itemsets_approx: baskets_sql.EXACT_SUPPORTS,
         baskets.basket_rules_job: baskets_sql.RULES,
+        baskets.basket_rules_validate_job: baskets_sql.RULES_TESTED_ON_OTHER_BASKETS,
         baskets.basket_rule_suggestions: baskets_sql.SUGGESTIONS,
         baskets.basket_suggestions_stream: baskets_sql.BEST_SUGGESTION,
     }
@@ -54,9 +55,36 @@ def test_a_sample_separates_sets_on_either_side_of_the_margin(spark):
         "array_compact(array(if(id % 1000 < 12, 'over', null), if(id % 1000 > 992, 'under', null),"
         " if(id % 1000 < 40, 'common', null))) AS items",
     )
-    estimates = itemsets.estimate(rows, "id", min_support=0.01, margin=0.002)
+    estimates = itemsets.mine_guided(rows, "id", min_support=0.01, margin=0.002)
     found = {" ".join(items): share for items, share in rows_of(estimates)}
-    assert found == pytest.approx({"common": 0.04, "over": 0.012, "common over": 0.012}, abs=0.002)
+    assert found == pytest.approx({"common": 0.04, "over": 0.012, "common over": 0.012})
+
+
+@pytest.mark.parametrize(("share", "n_passes"), [(0.5, 1), (0.0, 5)])
+def test_a_sample_saves_passes_and_a_useless_one_loses_nothing(spark, monkeypatch, share, n_passes):
+    rows = spark.range(400).selectExpr("id", "sequence(id % 2 * 6, id % 2 * 6 + 5) AS items")
+    passes, count = [], itemsets._count
+
+    def counting(baskets, *arguments):
+        passes.append(baskets is rows)
+        return count(baskets, *arguments)
+
+    monkeypatch.setattr(itemsets, "_count", counting)
+    monkeypatch.setattr(itemsets, "_WORTH_GUESSING", 0)
+    found = itemsets.mine_guided(rows, "id", 0.4, margin=0.1, share=share)
+    assert rows_of(found.groupBy("support").count()) == [(0.5, 2 * 63)]
+    assert sum(passes) == n_passes
+
+
+def test_a_rule_that_no_other_basket_tests_does_not_hold(spark, tmp_path):
+    lines = {0: "a b", 1: "b a a", 2: "c d", -3: "a", 8: "a b", 9: "", 19: "a"}
+    write_input(tmp_path, "basket_lines", lines.items())
+    assert rows_of(baskets.basket_rules_validate_job(spark, str(tmp_path))) == [
+        ("a", "b", 1.0, 3, 1, 1 / 3, 4 / 3, False),
+        ("b", "a", 1.0, 1, 1, 1.0, 4 / 3, True),
+        ("c", "d", 1.0, 0, 0, None, None, False),
+        ("d", "c", 1.0, 0, 0, None, None, False),
+    ]
 
 
 def test_sets_and_rules_are_stored(workspace, odd_dir):

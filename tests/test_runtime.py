@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from affinity import runtime
-from affinity.operators import joins, ranking, shards
+from affinity.operators import itemsets, joins, kmeans, ranking, shards
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
@@ -87,3 +87,18 @@ def test_a_popular_shard_is_shared_out_over_tasks(spark, configure):
     tasks = shards.scan_shards(probes, candidates, sizes, "probes long, candidates long").collect()
     assert sum(task.probes for task in tasks) == 1020
     assert all(task.probes < 150 and task.candidates == 10 for task in tasks)
+
+
+def test_a_missing_metric_is_computed_instead_of_taken_as_zero(spark, monkeypatch):
+    rows = spark.range(7)
+    monkeypatch.setattr(type(rows), "observe", lambda self, *_: self)
+    assert runtime.materialize_counting(rows).n_rows == 7
+
+
+def test_iterative_fits_cache_their_input_and_release_it(spark, monkeypatch):
+    rows = spark.range(50).selectExpr("id / 7 AS lat", "id / 2 AS lon", "array(id % 2) AS items")
+    kept, persist = [], type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda self: kept.append(self) or persist(self))
+    kmeans.fit(rows, 3, 10)
+    itemsets.mine(rows, 0.1)
+    assert len(kept) == 2 and not any(frame.storageLevel.useMemory for frame in kept)
