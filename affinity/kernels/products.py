@@ -1,6 +1,8 @@
 """The items of one shard with the greatest dot product, for a task's share of the users."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,51 +13,92 @@ from affinity.kernels.leaders import Leaders
 
 # A tile of scores of this size stays in the processor's cache.
 _TILE_SCORES, _TILE_ITEMS = 1 << 19, 1024
-_ROUNDING_MARGIN = 1 + 1e-12
+_ITEMS_PER_CLUSTER = 512
+_ROUNDING_MARGIN = 1e-12
 
 
-def best_products(users: pa.Table, items: pa.Table, k: int, decimals: int) -> pa.Table:
+class Balls(NamedTuple):
+    """Per group of items, its centre, the farthest distance from that, and the greatest norm."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    longest: np.ndarray
+
+    @classmethod
+    def around(cls, groups: Sequence[np.ndarray]) -> "Balls":
+        centres = np.array([group.mean(axis=0) for group in groups])
+        radii = [np.linalg.norm(g - centre, axis=1).max() for g, centre in zip(groups, centres)]
+        longest = [np.linalg.norm(group, axis=1).max() for group in groups]
+        return cls(centres, np.array(radii), np.array(longest))
+
+    def reach(self, users: np.ndarray, sigmas: float) -> np.ndarray:
+        """The most that each user can score in each group.
+
+        An item's offset from its centre seldom points a user's way by more than ``sigmas`` times
+        its share per axis. With infinite ``sigmas`` the bound is certain.
+        """
+        norms = np.linalg.norm(users, axis=1, keepdims=True)
+        radii = self.radii * min(1, sigmas / math.sqrt(users.shape[1]))
+        most = np.minimum(users @ self.centres.T + norms * radii, norms * self.longest)
+        return most + _ROUNDING_MARGIN * norms * self.longest
+
+
+def centres_of(vectors: np.ndarray, n: int, n_rounds: int = 5) -> np.ndarray:
+    """At most ``n`` centres, after a few rounds of k-means from evenly spaced vectors."""
+    centres = vectors[:: math.ceil(len(vectors) / n)]
+    for _ in range(n_rounds):
+        groups = _grouped(closest(vectors, centres))
+        centres = np.array([vectors[group].mean(axis=0) for group in groups])
+    return centres
+
+
+def closest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each vector's nearest centre."""
+    halves, at_once = (centres * centres).sum(axis=1) / 2, 1 + _TILE_SCORES // len(centres)
+    nearness = (some @ centres.T - halves for some in chunks(vectors, at_once))
+    return np.concatenate([tile.argmax(axis=1) for tile in nearness])
+
+
+def best_products(
+    users: pa.Table, items: pa.Table, k: int, decimals: int, sigmas: float = math.inf
+) -> pa.Table:
     """Each user's ``k`` best items of this shard.
 
     Both tables have ``id`` and ``factors``. Users have a ``floor`` grade and may list ``seen``
-    items to leave out. If items have a ``cluster``, users list the ``clusters`` to look into.
+    items to leave out. A user opens its most promising cluster first, and then those others whose
+    ``Balls.reach`` can still beat its last place.
     """
     items = items.sort_by("id")
     user_vectors, item_vectors = matrix(users["factors"]), matrix(items["factors"])
-    user_norm, item_norm = (np.linalg.norm(v, axis=1) for v in (user_vectors, item_vectors))
+    centres = centres_of(item_vectors[::8], math.ceil(len(items) / _ITEMS_PER_CLUSTER))
+    clusters = _grouped(closest(item_vectors, centres))
+    balls = Balls.around([item_vectors[members] for members in clusters])
     seen = _Seen(users, items)
     leaders = Leaders(np.asarray(users["floor"]), k, decimals)
 
-    for visitors, members in _visits(users, items):
-        for block in chunks(members[np.argsort(-item_norm[members], kind="stable")], _TILE_ITEMS):
-            # No product exceeds the product of the norms, and later blocks have smaller norms.
-            reach = user_norm[visitors] * item_norm[block[0]] * _ROUNDING_MARGIN
-            visitors = visitors[reach >= leaders.bar(visitors)]
-            block_vectors = item_vectors[block].T
+    def visit(visitors: np.ndarray, members: np.ndarray) -> None:
+        for block in chunks(members, _TILE_ITEMS):
             for tile in chunks(visitors, _TILE_SCORES // len(block)):
-                scores = user_vectors[tile] @ block_vectors
+                scores = user_vectors[tile] @ item_vectors[block].T
                 seen.strike_out(scores, tile, block)
                 row, column = _contenders(scores, leaders.bar(tile), k, 10.0**-decimals)
                 leaders.offer(tile[row], block[column], scores[row, column])
-    return leaders.table(users, items)
-
 
-def _visits(users: pa.Table, items: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each group of items with the users who look into it."""
-    if "cluster" not in items.column_names:
-        yield np.arange(len(users)), np.arange(len(items))
-        return
-    wanted = users["clusters"]
-    visitors = _grouped(np.asarray(pc.list_flatten(wanted)), list_owners(wanted))
-    for cluster, members in _grouped(np.asarray(items["cluster"]), np.arange(len(items))).items():
-        if cluster in visitors:
-            yield visitors[cluster], members
+    for some in chunks(np.arange(len(users)), 1 + 8 * _TILE_SCORES // len(clusters)):
+        reach = balls.reach(user_vectors[some], sigmas)
+        favourite = (user_vectors[some] @ balls.centres.T).argmax(axis=1)
+        for rows in _grouped(favourite):
+            visit(some[rows], clusters[favourite[rows[0]]])
+        for number in np.argsort(-balls.longest):
+            is_open = (favourite != number) & (reach[:, number] >= leaders.bar(some))
+            visit(some[is_open], clusters[number])
+    return leaders.table(users, items)
 
 
-def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
+def _grouped(keys: np.ndarray) -> list[np.ndarray]:
+    """The positions of each distinct key."""
     order = np.argsort(keys, kind="stable")
-    starts = run_starts(keys[order])
-    return dict(zip(keys[order][starts].tolist(), np.split(values[order], starts[1:])))
+    return np.split(order, run_starts(keys[order])[1:])
 
 
 def _contenders(scores: np.ndarray, bar: np.ndarray, k: int, step: float) -> tuple[np.ndarray, ...]:

@@ -10,120 +10,123 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.functions.numbers import double_array, grade, integer_array
+from affinity.functions.numbers import integer_array
 from affinity.kernels.arrays import chunks, matrix
-from affinity.kernels.products import best_products
+from affinity.kernels.products import Balls, best_products, centres_of, closest
 from affinity.operators import shards
 from affinity.operators.joins import Lookup
-from affinity.operators.ranking import with_position
 from affinity.runtime import broadcast_value, concurrently, materialize
 
 DECIMALS = 9
 
-_MAX_CLUSTERS = 16_384
-_CALIBRATION_USERS = 500
-_VECTORS_AT_ONCE = 1024
+_SAMPLED_PER_SHARD = 64
+_BOUNDS_AT_ONCE = 1 << 20
 
 
 def top_items(
-    users: DataFrame, items: DataFrame, k: int, seen: DataFrame | None = None
+    users: DataFrame,
+    items: DataFrame,
+    k: int,
+    seen: DataFrame | None = None,
+    sigmas: float = math.inf,
 ) -> DataFrame:
-    """The exact ``k`` best items of each user, leaving out ``seen`` pairs of ``user``, ``item``.
+    """The ``k`` best items of each user, leaving out ``seen`` pairs of ``user`` and ``item``.
 
-    Items are sharded by falling norm. A dot product is at most the product of the two norms, so
-    a user goes on to later shards only while they can still beat the user's last place.
+    Items are sharded by clusters, and a ball around each shard bounds what a user can score there.
+    Users visit shards in the order of those bounds, while they can still beat their last place.
+    The result is exact unless ``sigmas`` narrows the balls, as in ``Balls.reach``.
     """
     spark = users.sparkSession
     users, items = users.select("id", "factors"), items.select("id", "factors")
     n_users, n_items = concurrently(spark, users.count, items.count)
-    items, longest = _shard_by_norm(items, n_items)
+    n_clusters = math.ceil(n_items / shards.ROWS_PER_SHARD.of(spark))
+    items = _sharded(items, n_clusters) if n_clusters > 1 else items.withColumn("shard", F.lit(0))
     if seen is not None:
-        seen = _seen_by_shard(seen, items, len(longest))
+        seen = _seen_by_shard(seen, items, n_clusters)
+    kernel = partial(best_products, k=k, decimals=DECIMALS, sigmas=sigmas)
 
     def scan(probes: DataFrame, load: dict[int, int] | None = None) -> DataFrame:
         if seen is not None:
             probes = probes.join(seen, ["id", "shard"], "left")
-        return _scan(probes if load else materialize(probes), items, k, load)
-
-    found = scan(users.withColumns({"shard": F.lit(0), "floor": F.lit(-math.inf)}), {0: n_users})
-    start = 1
-    while start < len(longest):
-        found = materialize(found)
-        wave = longest[start : start * shards.WAVE_GROWTH]
+        probes = probes if load else materialize(probes)
+        return shards.scan_shards(probes, items, kernel, shards.ranked_schema(users, items), load)
+
+    unbarred = users.withColumn("floor", F.lit(-math.inf))
+    if n_clusters <= 1:
+        return scan(unbarred.withColumn("shard", F.lit(0)), {0: n_users})
+    route = _Route(items, sigmas)
+    found, start = scan(route.probes(unbarred, slice(0, 1))), 1
+    while start < route.n_shards:
+        found, wave = materialize(found), slice(start, start * shards.WAVE_GROWTH)
         barred = users.join(shards.last_places(found, k, DECIMALS), "id", "left")
-        probes = barred.fillna({"floor": -math.inf}).withColumn("norm", _norm())
-        probes = probes.select("*", F.posexplode(double_array(wave)).alias("step", "longest"))
-        reach = grade(F.col("norm") * F.col("longest") * (1 + 1e-12), DECIMALS)
-        probes = probes.where(reach >= F.col("floor")).withColumn("shard", F.col("step") + start)
-        found = shards.best_of(found.unionByName(scan(probes)), k, DECIMALS)
-        start += len(wave)
+        probes = route.probes(barred.fillna({"floor": -math.inf}), wave)
+        found, start = shards.best_of(found.unionByName(scan(probes)), k, DECIMALS), wave.stop
     return found
 
 
 def approximate_top_items(
-    users: DataFrame, items: DataFrame, k: int, recall: float = 0.96
+    users: DataFrame, items: DataFrame, k: int, sigmas: float = 3.5
 ) -> DataFrame:
-    """``k`` good items per user, with true scores, of which about ``recall`` are among the best.
+    """``k`` good items per user, with true scores, from the clusters likely to hold the best."""
+    return top_items(users, items, k, sigmas=sigmas)
 
-    Items are grouped around centroids, and a user looks only into the groups whose centroids
-    score highest. How many groups that takes is measured on a few users' exact results.
-    """
-    spark = users.sparkSession
-    users, items = users.select("id", "factors"), items.select("id", "factors")
-    n_users, n_items = concurrently(spark, users.count, items.count)
-    if n_users == 0 or n_items <= k:
-        return top_items(users, items, k)
-
-    items = materialize(_with_clusters(items, min(math.isqrt(n_items), _MAX_CLUSTERS)))
-    centroids, sizes = _centroids(items)
-    n_visits = max(k, _visits_needed(users, items, centroids, k, recall))
-    clusters = _promising_clusters(users, centroids, sizes, n_visits)
-    probes = users.withColumns({"clusters": clusters, "floor": F.lit(-math.inf)})
-    per_shard = shards.ROWS_PER_SHARD.of(spark)
-    if n_items <= per_shard:
-        probes, items = (rows.withColumn("shard", F.lit(0)) for rows in (probes, items))
-        return _scan(probes, items, k, {0: n_users})
 
-    # Clusters are laid end to end and cut into shards, so a huge cluster spans several of them.
-    size = integer_array(sizes.tolist())
-    offset = integer_array(accumulate(sizes.tolist(), initial=0))
+class _Route:
+    """The balls around the shards, one small row each, by which users are sent to them."""
 
-    def shard_at(cluster: Column, place: Column | int) -> Column:
-        return F.floor((F.get(offset, cluster) + place) / per_shard).cast("int")
+    def __init__(self, items: DataFrame, sigmas: float):
+        def describe(rows: pa.Table) -> pa.Table:
+            ball = Balls.around([matrix(rows["factors"])])
+            return pa.table([rows["shard"][:1], *map(list, ball)], ["shard", *Balls._fields])
 
-    def span(cluster: Column) -> Column:
-        return F.sequence(shard_at(cluster, 0), shard_at(cluster, F.get(size, cluster) - 1))
+        schema = "shard int, centres array<double>, radii double, longest double"
+        found = items.groupBy("shard").applyInArrow(describe, schema).toArrow().sort_by("shard")
+        balls = Balls(matrix(found["centres"]), *map(np.asarray, found.columns[2:]))
+        self.n_shards, self._sigmas = len(found), sigmas
+        self._shared = broadcast_value(items.sparkSession, (np.asarray(found["shard"]), balls))
 
-    home = shard_at(F.col("cluster"), F.pmod(F.xxhash64("id"), F.get(size, F.col("cluster"))))
-    visited = F.explode(F.array_distinct(F.flatten(F.transform("clusters", span))))
-    probes = materialize(probes.withColumn("shard", visited))
-    return shards.best_of(_scan(probes, items.withColumn("shard", home), k), k, DECIMALS)
+    def probes(self, users: DataFrame, wave: slice) -> DataFrame:
+        """Each user with those of its ``wave`` of best shards that reach its ``floor``."""
+        shared, sigmas = self._shared, self._sigmas
 
+        @F.arrow_udf("array<int>")
+        def promising(factors: pa.Array, floors: pa.Array) -> pa.Array:
+            (numbers, balls), chosen = shared.value, []
+            vectors, bars = matrix(factors), (np.asarray(floors) - 1) / 10.0**DECIMALS
+            for rows in chunks(np.arange(len(bars)), 1 + _BOUNDS_AT_ONCE // len(numbers)):
+                reach = balls.reach(vectors[rows], sigmas)
+                due = np.argsort(-reach, axis=1, kind="stable")[:, wave]
+                is_open = np.take_along_axis(reach, due, axis=1) >= bars[rows, None]
+                offsets = np.append(0, np.cumsum(is_open.sum(axis=1)))
+                chosen.append(pa.ListArray.from_arrays(offsets, numbers[due[is_open]]))
+            return pa.concat_arrays(chosen)
 
-def _scan(
-    probes: DataFrame, items: DataFrame, k: int, load: dict[int, int] | None = None
-) -> DataFrame:
-    schema = shards.ranked_schema(probes, items)
-    kernel = partial(best_products, k=k, decimals=DECIMALS)
-    return shards.scan_shards(probes, items, kernel, schema, load)
+        return users.withColumn("shard", F.explode(promising("factors", "floor")))
 
 
-def _norm() -> Column:
-    return F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+def _sharded(items: DataFrame, n_clusters: int) -> DataFrame:
+    """Add ``shard``: a cluster around a trained centre, or an even part of a large one."""
+    spark = items.sparkSession
+    sample = items.orderBy(F.xxhash64("id"), "id").limit(n_clusters * _SAMPLED_PER_SHARD)
+    centres = broadcast_value(spark, centres_of(matrix(sample.toArrow()["factors"]), n_clusters))
 
+    @F.arrow_udf("int")
+    def cluster_of(factors: pa.Array) -> pa.Array:
+        return pa.array(closest(matrix(factors), centres.value), pa.int32())
 
-def _shard_by_norm(items: DataFrame, n_items: int) -> tuple[DataFrame, list[float]]:
-    """The items with their ``shard``, and the greatest norm in each shard."""
-    per_shard = shards.ROWS_PER_SHARD.of(items.sparkSession)
-    if n_items <= per_shard:
-        return items.withColumn("shard", F.lit(0)), [math.inf]
-    ordered = with_position(items.withColumn("norm", _norm()), [F.desc("norm"), "id"], "position")
-    heads = ordered.where(F.col("position") % per_shard == 0).select("norm").collect()
-    shard = F.floor(F.col("position") / per_shard).cast("int").alias("shard")
-    return ordered.select("id", "factors", shard), sorted((h.norm for h in heads), reverse=True)
+    clustered = materialize(items.withColumn("cluster", cluster_of("factors")))
+    sizes = dict(clustered.groupBy("cluster").count().collect())
+    per_shard = shards.ROWS_PER_SHARD.of(spark)
+    parts = [math.ceil(sizes.get(cluster, 0) / per_shard) for cluster in range(n_clusters)]
+    n_parts, first = (
+        F.get(integer_array(values), F.col("cluster"))
+        for values in (parts, accumulate(parts, initial=0))
+    )
+    shard = (first + F.pmod(F.xxhash64("id"), n_parts)).cast("int")
+    return clustered.select("id", "factors", shard.alias("shard"))
 
 
 def _seen_by_shard(seen: DataFrame, items: DataFrame, n_shards: int) -> DataFrame:
@@ -131,67 +134,4 @@ def _seen_by_shard(seen: DataFrame, items: DataFrame, n_shards: int) -> DataFram
     homes = Lookup(items.select(F.col("id").alias("item"), "shard"), "item")
     lists = homes.attach(seen).groupBy(F.col("user").alias("id"), "shard")
     lists = lists.agg(F.collect_set("item").alias("seen"))
-    return lists if n_shards == 1 else materialize(lists)
-
-
-def _pick(vectors: DataFrame, n: int) -> DataFrame:
-    """``n`` rows chosen at random, the same ones every time."""
-    return vectors.orderBy(F.xxhash64("id"), "id").limit(n)
-
-
-def _with_clusters(items: DataFrame, n_clusters: int) -> DataFrame:
-    """Add ``cluster``: which of some randomly picked items points most nearly the same way."""
-    picked = matrix(_pick(items, n_clusters).toArrow()["factors"])
-    norms = np.linalg.norm(picked, axis=1)
-    directions = broadcast_value(items.sparkSession, picked.T / np.where(norms > 0, norms, 1))
-
-    @F.arrow_udf("int")
-    def closest(factors: pa.Array) -> pa.Array:
-        scores = (part @ directions.value for part in chunks(matrix(factors), _VECTORS_AT_ONCE))
-        return pa.array(np.concatenate([tile.argmax(axis=1) for tile in scores]), pa.int32())
-
-    return items.withColumn("cluster", closest("factors"))
-
-
-def _centroids(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean vector and the size of every cluster."""
-    values = items.select("cluster", F.posexplode("factors").alias("axis", "value"))
-    means = values.groupBy("cluster", "axis").agg(F.avg("value"), F.count("*")).toArrow()
-    cluster, axis, mean, size = map(np.asarray, means.columns)
-    centroids = np.zeros((cluster.max() + 1, axis.max() + 1))
-    sizes = np.zeros(len(centroids), np.int64)
-    centroids[cluster, axis], sizes[cluster] = mean, size
-    return centroids, sizes
-
-
-def _visits_needed(
-    users: DataFrame, items: DataFrame, centroids: np.ndarray, k: int, recall: float
-) -> int:
-    """How many of a user's most promising clusters hold the share ``recall`` of the best items."""
-    sample = materialize(_pick(users, _CALIBRATION_USERS))
-    best = top_items(sample, items, k).join(sample, F.col("subject_id") == F.col("id"))
-    best = F.broadcast(best.select(F.col("candidate_id").alias("id"), "factors"))
-    hits = items.select("id", "cluster").join(best, "id").toArrow()
-    promise = matrix(hits["factors"]) @ centroids.T
-    own = promise[np.arange(len(hits)), np.asarray(hits["cluster"])]
-    return int(np.quantile((promise >= own[:, None]).sum(axis=1), recall, method="higher"))
-
-
-def _promising_clusters(
-    users: DataFrame, centroids: np.ndarray, sizes: np.ndarray, n_visits: int
-) -> Column:
-    """For each user, the ``n_visits`` non-empty clusters whose centroids score highest."""
-    used = np.flatnonzero(sizes).astype(np.int32)
-    n_visits = min(n_visits, len(used))
-    shared = broadcast_value(users.sparkSession, centroids[used].T)
-
-    @F.arrow_udf("array<int>")
-    def choose(factors: pa.Array) -> pa.Array:
-        chosen = [
-            np.argpartition(part @ shared.value, -n_visits, axis=1)[:, -n_visits:]
-            for part in chunks(matrix(factors), _VECTORS_AT_ONCE)
-        ]
-        offsets = np.arange(len(factors) + 1, dtype=np.int32) * n_visits
-        return pa.ListArray.from_arrays(offsets, used[np.concatenate(chosen).ravel()])
-
-    return choose("factors")
+    return lists if n_shards <= 1 else materialize(lists)

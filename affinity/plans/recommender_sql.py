@@ -31,3 +31,18 @@ COWATCH_RULES = f"""
     JOIN audiences a ON a.movie_id = p.movie_id JOIN audiences b ON b.movie_id = also_movie_id
     LEFT JOIN titles t ON t.movie_id = p.movie_id LEFT JOIN titles u ON u.movie_id = also_movie_id
     WHERE 4 * n_users >= a.n"""
+
+SIMILAR_MOVIES = f"""
+    WITH means AS (SELECT user_id, movie_id, avg(rating) AS x FROM ({VALID_RATINGS}) GROUP BY ALL),
+    titles AS ({MOVIE_TITLES}),
+    normed AS (SELECT *, sqrt(sum(x * x) OVER (PARTITION BY movie_id)) AS norm FROM means),
+    pairs AS (
+        SELECT a.movie_id, b.movie_id AS similar_movie_id, count(*) AS n_common,
+               coalesce(sum(a.x * b.x) / nullif(max(a.norm * b.norm), 0), 0) AS similarity
+        FROM normed a JOIN normed b USING (user_id) WHERE a.movie_id <> b.movie_id GROUP BY ALL)
+    SELECT p.movie_id, similar_movie_id, coalesce(title, '') AS similar_title, n_common, similarity,
+           (row_number() OVER (PARTITION BY p.movie_id
+                               ORDER BY round(similarity, 9) DESC, similar_movie_id))::INT
+               AS similar_rank
+    FROM pairs p LEFT JOIN titles t ON t.movie_id = similar_movie_id
+    QUALIFY similar_rank <= 10"""

@@ -1,16 +1,20 @@
 """Recommendations, against brute force over the fitted factors and against held-out ratings."""
 
+import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from affinity.jobs import recommender as jobs
-from affinity.operators import factor_search, factorization, joins, movies, shards, tuning
+from affinity.kernels import products
+from affinity.operators import factor_search, factorization, joins, movies, pairs, shards, tuning
 from affinity.operators.factorization import Factors, Settings, TrainingSet
 from affinity.plans import ratings_sql, recommender, recommender_sql
 from affinity.runtime import small_frame
+from affinity.sources.inputs import SCHEMAS
 from tests.support import against_sql, assert_matches_sql, rows_of, sql_rows
 
 RATINGS = "user string, item int, rating double"
@@ -49,12 +53,65 @@ def assert_five_ranked_movies_each(rows: list[tuple], ratings: list[tuple]) -> N
     {
         recommender.movie_popular_fallback: recommender_sql.POPULAR_UNSEEN,
         recommender.movie_cowatch_rules: recommender_sql.COWATCH_RULES,
+        recommender.similar_movies_job: recommender_sql.SIMILAR_MOVIES,
     }
 )
-def test_query_matches_its_sql(spark, data_dir, query, sql):
+def test_query_matches_its_sql(spark, data_dir, configure, query, sql):
+    configure(pairs.ITEMS_PER_BLOCK, 8)
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
+def test_cowatch_pairs_are_counted_among_thousands_of_frequent_movies(spark):
+    rows = [(f"u{movie // 40}", movie) for movie in range(2400)]
+    rows += [("buff", movie) for movie in range(1000)]
+    titles = joins.Lookup(small_frame(spark, [], "movie_id int, title string"), "movie_id")
+    found = movies.cowatch_rules(small_frame(spark, rows, "user_id string, movie_id int"), titles)
+    assert rows_of(found.groupBy("n_users", "confidence", "lift").count()) == [
+        (1, 1.0, 61.0, 35 * 40 * 39),
+        (1, 0.5, 15.25, 1000 * 960),
+        (2, 1.0, 30.5, 25 * 40 * 39),
+    ]
+
+
+def clustered_factors(n: int, seed: int) -> np.ndarray:
+    centres, draw = np.random.default_rng(0).normal(size=(16, 48)), np.random.default_rng(seed)
+    return centres[draw.integers(16, size=n)] + 0.55 * draw.normal(size=(n, 48))
+
+
+def test_clusters_spare_the_exact_search_work_and_the_approximate_one_more(monkeypatch):
+    users, items = clustered_factors(300, 1), clustered_factors(20_000, 2)
+    tables = [
+        pa.table({"id": range(len(side)), "factors": list(side), "floor": [-np.inf] * len(side)})
+        for side in (users, items)
+    ]
+    best = np.argsort(-users @ items.T)[:, :5]
+    contenders, n_scored = products._contenders, Counter()
+
+    def counting(scores, *arguments):
+        n_scored[sigmas] += scores.size
+        return contenders(scores, *arguments)
+
+    monkeypatch.setattr(products, "_contenders", counting)
+    for sigmas, recall in ((np.inf, 1), (3.5, 0.99)):
+        found = products.best_products(*tables, 5, 9, sigmas)["candidate_id"]
+        assert np.mean(np.reshape(found, best.shape) == best) >= recall
+    assert n_scored[3.5] < 0.8 * n_scored[np.inf] < 0.3 * len(users) * len(items)
+
+
+def test_users_skip_most_shards_of_clustered_items(spark, configure, monkeypatch):
+    configure(shards.ROWS_PER_SHARD, 60)
+    visits, scan = [], shards.scan_shards
+
+    def counting_scan(probes, *arguments):
+        visits.append(probes.count())
+        return scan(probes, *arguments)
+
+    monkeypatch.setattr(shards, "scan_shards", counting_scan)
+    users, items = (factor_table(spark, clustered_factors(n, n)) for n in (100, 3000))
+    assert factor_search.top_items(users, items, 5).count() == 500
+    assert sum(visits) < 100 * 50 / 3
+
+
 def test_the_fallback_looks_as_far_down_the_chart_as_it_must(spark):
     titles = spark.range(300).selectExpr("int(id) AS movie_id", "'t' AS title")
     seen = titles.where("movie_id < 297").withColumn("user_id", F.lit("buff"))
@@ -115,15 +172,21 @@ def test_a_hot_user_gets_the_least_squares_factors_of_all_its_ratings(spark, con
     assert users["hot"] == pytest.approx(solution, abs=1e-4)
 
 
-def test_splitting_a_hot_user_and_a_hot_item_keeps_the_fit(spark, configure):
-    configure(factorization.RATINGS_PER_BLOCK, 150)
+@pytest.mark.parametrize("settings", [Settings(iterations=3), Settings(10, 0.01, 2.0, 3)])
+def test_splitting_a_hot_user_and_a_hot_item_changes_no_prediction(spark, configure, settings):
     draw = np.random.default_rng(4)
     pairs = {(f"u{number % 400}", draw.integers(1, 400)) for number in range(800)}
     pairs |= {(f"u{number}", 0) for number in range(400)} | {("hot", item) for item in range(400)}
     rows = [(*pair, float(draw.integers(1, 6))) for pair in sorted(pairs)]
-    training = TrainingSet(small_frame(spark, rows, RATINGS))
-    report = tuning.error_report(training.fit().predict(training.ratings)).first()
-    assert report.n_ratings == len(rows) and report.mse < 0.01
+    rated, predictions = small_frame(spark, rows, RATINGS), []
+    for limit in (factorization.RATINGS_PER_BLOCK.default, 150):
+        configure(factorization.RATINGS_PER_BLOCK, limit)
+        model = TrainingSet(rated).fit(settings)
+        users, items = ([row[-1] for row in rows_of(side)] for side in (model.users, model.items))
+        predictions.append(np.array(users) @ np.array(items).T)
+    assert np.abs(predictions[0] - predictions[1]).max() < 0.001
+    report = tuning.error_report(model.predict(rated)).first()
+    assert report.n_ratings == len(rows) and (settings.implicit or report.mse < 0.01)
 
 
 def test_a_saved_model_comes_back_unchanged_and_predicts_dot_products(spark, tmp_path):
@@ -234,3 +297,82 @@ def test_the_chosen_setting_beats_the_mean_on_held_out_ratings(spark, small_dir)
     (chosen,) = (row for row in rows if row.chosen)
     assert chosen[2:5] == pytest.approx(sql_rows(small_dir, counts)[0])
     assert chosen.test_mse == min(row.test_mse for row in rows) < chosen.baseline_mse
+
+
+def test_serving_needs_a_saved_model_and_a_known_user_and_keeps_other_rows(workspace):
+    with pytest.raises(FileNotFoundError):
+        jobs.serve(workspace)
+    jobs.train_and_save(workspace, Settings(rank=4))
+    with pytest.raises(LookupError, match="nobody"):
+        jobs.serve(workspace, "nobody")
+    jobs.serve(workspace)
+    everyone = rows_of(jobs.recommendation_table(workspace).read())
+    assert jobs.serve(workspace, "guest").count() == 5
+    assert rows_of(jobs.recommendation_table(workspace).read()) == everyone
+
+
+def test_served_movies_are_the_best_by_the_saved_factors(spark, small_dir, ratings):
+    rows = recommender.movie_serve_job(spark, small_dir).collect()
+    everyone = sorted((*row[1:4], row.prediction) for row in rows if row.request == "all")
+    assert_five_ranked_movies_each(everyone, ratings)
+    user = sorted(by_user(ratings))[100]
+    assert [row.user_id for row in rows if row.request == "one"] == [user] * 5
+    catalog = np.array(list({row.movie_id: row.movie_factors for row in rows}.values()))
+    for row in rows:
+        expected = np.sort(catalog @ row.user_factors)[-row.rec_rank]
+        assert row.prediction == pytest.approx(expected, abs=1e-8)
+
+
+def test_new_users_get_their_least_squares_factors(spark, small_dir, ratings):
+    rows = recommender.movie_new_users_job(spark, small_dir).collect()
+    catalog = {int(row.entity_id): row.factors for row in rows if row.side == "movie"}
+    rated = by_user([row for row in ratings if row[1] in catalog])
+    new = {user for user in rated if hashlib.md5(user.encode()).digest()[0] >= 230}
+    assert {row.entity_id for row in rows if row.added} == new
+    for row in (row for row in rows if row.added):
+        movie_ids, grades = zip(*rated[row.entity_id])
+        vectors = np.array([catalog[movie_id] for movie_id in movie_ids])
+        left = vectors.T @ vectors + 0.0001 * len(grades) * np.eye(50)
+        assert row.n_ratings == len(grades)
+        assert row.factors == pytest.approx(np.linalg.solve(left, vectors.T @ grades), abs=1e-5)
+
+
+def test_adding_users_again_changes_nothing(spark, workspace):
+    known = small_frame(spark, [("ann", 1, 5.0), ("ann", 2, 1.0)], RATINGS)
+    jobs.publish(workspace, TrainingSet(known).fit(Settings(rank=2)))
+    before = rows_of(jobs.load_model(workspace).users)
+    raw = [("ann", "1", "2"), ("bo", "2", "4"), ("cy", "3", "4"), ("di", "x", "4")]
+    workspace.store("arrivals", small_frame(spark, raw, SCHEMAS["movie_ratings"]))
+    states = []
+    for _ in range(2):
+        jobs.add_users(workspace, "arrivals")
+        states.append(rows_of(jobs.load_model(workspace).users))
+    assert states[0] == states[1] == [*before, states[0][1]] and states[0][1][0] == "bo"
+    assert rows_of(workspace.read("new_ratings_quarantine").select("user_id")) == [("cy",)]
+
+
+def test_ranking_quality_by_hand(spark):
+    lists = [("a", 7, 2), ("a", 9, 1), ("a", 8, 3), ("c", 1, 1)]
+    relevant = small_frame(spark, [("a", 8), ("a", 5), ("b", 1)], "user string, item int")
+    ranked = small_frame(spark, lists, "user string, item int, rank int")
+    assert rows_of(tuning.ranking_quality(ranked, relevant, 5)) == [
+        ("a", [9, 7, 8], 2, 1, pytest.approx(0.5 / (1 + 1 / np.log2(3)))),
+        ("b", [], 1, 0, 0.0),
+    ]
+
+
+def test_implicit_lists_find_more_held_out_movies_than_popular_ones(spark, small_dir, ratings):
+    viewings = {row[:2] for row in ratings}
+    seen = {(u, m) for u, m in viewings if hashlib.md5(f"{u},{m}".encode()).digest()[0] < 179}
+    audience = Counter(movie for _, movie in seen)
+    chart = sorted(audience, key=lambda movie: (-audience[movie], movie))
+    rows = recommender.movie_ranking_eval_job(spark, small_dir).collect()
+    tested = {u for u, m in viewings - seen if m in audience} & {user for user, _ in seen}
+    assert Counter(row.user_id for row in rows) == dict.fromkeys(tested, 3)
+    for row in rows:
+        unseen = [movie for movie in chart if (row.user_id, movie) not in seen]
+        assert row.movie_ids == unseen[:5] or row.recommender != "popular"
+        assert len({*row.movie_ids} & {*unseen}) == 5
+        assert row.n_hits == sum((row.user_id, movie) in viewings for movie in row.movie_ids)
+    means = {row.recommender: row.mean_ndcg for row in rows}
+    assert means["implicit"] > means["popular"]
