@@ -16,6 +16,7 @@ from affinity.functions.keywords import (
 from affinity.functions.numbers import grade
 from affinity.functions.text import tokens
 from affinity.operators.checked import Checked
+from affinity.operators.joins import Lookup
 from affinity.operators.ranking import top_per_group
 from affinity.operators.tfidf import weigh_terms
 
@@ -68,7 +69,7 @@ def json_profiles(records: DataFrame) -> DataFrame:
 
 def supply_gap(records: DataFrame, provinces: DataFrame) -> DataFrame:
     """Per province and declared keyword, the demands and supplies that hold it and their gap."""
-    placed = records.join(provinces, "province_code", "left").fillna({"province_name": ""})
+    placed = Lookup(provinces, "province_code").attach(records, "left").fillna("", "province_name")
     held = placed.select("side", "province_name", F.inline(declared_keywords(F.col("words"))))
     counts = held.groupBy("province_name", "keyword").agg(
         F.count_if(F.col("side") == DEMAND).alias("n_demands"),

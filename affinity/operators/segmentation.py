@@ -1,149 +1,152 @@
 """Keywords of texts that may be written without spaces between the words.
 
-The lexicon is learned from the texts that do use spaces. A run of letters that it does not know
-is joined, substring by substring, to the lexicon and cut along its most probable words.
+Each distinct run of letters that the word list lacks is joined to the list's words by their last
+letters, and cut in the cheapest way. The cost depends on the run and the list alone, so a run is
+cut alike at every length and however many records hold it.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.binding import let
-from affinity.functions.text import counted, inverse_document_frequency
-from affinity.operators.joins import Lookup
+from affinity.functions.text import inverse_document_frequency
+from affinity.operators.joins import Lookup, total_bytes
 from affinity.operators.keywords import BY_RECORD, KEYWORDS_PER_TEXT, RECORD
 from affinity.operators.ranking import top_per_group
-from affinity.runtime import concurrently, materialize, materialize_measuring
+from affinity.runtime import materialize, materialize_measuring
 
 # How much a word of each class says about a text, and how much more an occurrence in the title.
-CLASS_WEIGHTS = {"content": 1.0, "code": 0.3, "number": 0.1, "function": 0.1}
+# The last three classes are told from the spelling of words that the list does not classify.
+CLASS_WEIGHTS = {
+    "term": 1.5,
+    "noun": 1.0,
+    "verb": 0.6,
+    "adjective": 0.4,
+    "function": 0.05,
+    "other": 0.8,
+    "code": 0.3,
+    "number": 0.1,
+}
 TITLE_WEIGHT = 3.0
-# A word held by more than this share of all records counts as a function word.
-FUNCTION_WORD_SHARE = 0.25
-LONGEST_WORD = 20
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
-_MIN_RECORDS_PER_WORD = 2
-# The cost of a letter that no word covers; a word costs the negative log of its probability.
-_UNKNOWN_LETTER_COST = 12.0
+_ENDING = 3
+# A listed word has one cost; an unlisted piece has a lower one, plus a cost per letter. So two
+# letters that happen to be listed do not break up an unknown word, but two ideographs do.
+_WORD_COST, _UNLISTED_COST, _LETTER_COST, _IDEOGRAPH_COST = 12, 6, 5, 15
+_FIRST_IDEOGRAPH = "\N{CJK RADICAL REPEAT}"
 
 
 def weighted_keywords(
-    records: DataFrame, dictionary: DataFrame | None = None, k: int = KEYWORDS_PER_TEXT
+    records: DataFrame, word_list: DataFrame, k: int = KEYWORDS_PER_TEXT
 ) -> DataFrame:
     """The ``k`` best words of each record's ``title`` and ``content``.
 
     A word's ``score`` is its TF-IDF, with title occurrences counting more, times the weight of
-    its ``word_class``. ``dictionary`` may add a column of words that the texts never set apart.
+    its ``word_class``. A ``word`` that the list holds in several classes takes the weightiest.
     """
-    n_records, cuts = concurrently(
-        records.sparkSession,
-        records.count,
-        lambda: Lookup(_segmentations(records, dictionary), "word"),
+    entries = _entries(word_list)
+    entries, (longest, n_bytes) = materialize_measuring(
+        entries, longest=F.max(F.length("word")), n_bytes=total_bytes(entries)
     )
+    lexicon = Lookup(entries, "word", n_bytes=n_bytes)
     each_text = F.posexplode(F.array("content", "title")).alias("is_title", "text")
-    texts = records.select(*RECORD, each_text)
-    runs = texts.select(*RECORD, "is_title", F.explode(_runs(F.col("text"))).alias("word"))
-    pieces = cuts.attach(runs, "left")
+    each_run = F.explode(F.array_remove(F.split(F.lower("text"), _SEPARATORS), "")).alias("word")
+    runs = records.select(*RECORD, each_text).select(*RECORD, "is_title", each_run)
+    unlisted = lexicon.attach(runs.select("word"), "left_anti").distinct()
+    pieces = Lookup(_cut(unlisted, entries, max(longest, 1)), "word").attach(runs, "left")
     pieces = pieces.withColumn("word", F.explode(F.coalesce("words", F.array("word"))))
     counts = F.count("*").alias("frequency"), F.sum("is_title").alias("in_title")
     words = materialize(pieces.groupBy(*RECORD, "word").agg(*counts))
 
-    holders = words.groupBy("word").agg(F.count("*").alias("df"))
-    classes = Lookup(holders.withColumn("word_class", _word_class(n_records)), "word")
-    class_weight = F.create_map(*(F.lit(item) for pair in CLASS_WEIGHTS.items() for item in pair))
+    holders = lexicon.attach(words.groupBy("word").agg(F.count("*").alias("df")), "left")
+    classes = holders.withColumn("word_class", F.coalesce("word_class", _class_by_spelling()))
     emphasis = F.col("frequency") + (TITLE_WEIGHT - 1) * F.col("in_title")
-    rarity = inverse_document_frequency(F.col("df"), n_records)
-    scored = classes.attach(words).select(
+    rarity = inverse_document_frequency(F.col("df"), records.count())
+    classified = Lookup(classes, "word").attach(words)
+    scored = classified.select(
         *RECORD,
         F.col("word").alias("keyword"),
         "word_class",
         "frequency",
         (F.col("in_title") > 0).alias("in_title"),
-        (class_weight[F.col("word_class")] * emphasis * rarity).alias("score"),
+        (_weight(F.col("word_class")) * emphasis * rarity).alias("score"),
     )
     return top_per_group(scored, BY_RECORD, [F.desc("score"), "keyword"], k, "keyword_rank")
 
 
-def best_cut(run: str, matches: list[dict]) -> list[str]:
-    """Cut a run along the cheapest ``matches`` (``start``, ``length``, ``cost``), sorted by start.
+def _entries(word_list: DataFrame) -> DataFrame:
+    """Each listed ``word`` that a run can hold, once, with its ``word_class`` if that is known."""
+    word, named = (F.lower(F.trim(name)) for name in ("word", "word_class"))
+    usable = word_list.where((word != "") & ~word.rlike(_SEPARATORS))
+    weightiest = F.max_by(named, _weight(named)).alias("word_class")
+    return usable.groupBy(word.alias("word")).agg(weightiest)
 
-    Neighbouring letters that no word covers stay together, so nothing of the run is lost.
-    """
-    pending = list(matches)
-    cost, word_length = [0.0] * (len(run) + 1), [0] * len(run)
-    for start in reversed(range(len(run))):
-        cost[start] = cost[start + 1] + _UNKNOWN_LETTER_COST
-        while pending and pending[-1]["start"] == start:
-            match = pending.pop()
-            total = match["cost"] + cost[start + match["length"]]
-            if total < cost[start]:
-                cost[start], word_length[start] = total, match["length"]
-    words, unknown_from, place = [], 0, 0
-    while place < len(run):
-        if word_length[place]:
-            words += [run[unknown_from:place], run[place : place + word_length[place]]]
-            unknown_from = place + word_length[place]
-        place += word_length[place] or 1
-    words.append(run[unknown_from:])
-    # A run no longer than a word is more likely a rare word, unless known words cover all of it.
-    if len(run) <= LONGEST_WORD and any(words[::2]):
-        return [run]
-    return [word for word in words if word]
-
-
-def _runs(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), _SEPARATORS), "")
-
-
-def _segmentations(records: DataFrame, dictionary: DataFrame | None) -> DataFrame:
-    """Each distinct unknown run, as ``word``, with the ``words`` it is cut into."""
-    word = F.col("word")
-    runs = F.inline(counted(_runs(F.concat_ws(" ", "title", "content"))))
-    evidence = records.select(runs, F.lit(1)).toDF("word", "frequency", "records")
-    if dictionary is not None:
-        listed = F.lower(dictionary[0]), F.lit(1), F.lit(_MIN_RECORDS_PER_WORD)
-        evidence = evidence.union(dictionary.select(*listed))
-    is_known = (F.sum("records") >= _MIN_RECORDS_PER_WORD) & (F.length(word) <= LONGEST_WORD)
-    frequency = F.sum("frequency").alias("frequency")
-    vocabulary, (n_words,) = materialize_measuring(
-        evidence.groupBy("word").agg(frequency, is_known.alias("known")), n_words=frequency
+
+def _cut(runs: DataFrame, entries: DataFrame, longest: int) -> DataFrame:
+    """Each run, as ``word``, with the ``words`` that it is cut into."""
+
+    def windows(letters: Column) -> Column:
+        # Slicing an array of letters takes the same time anywhere, unlike slicing a long text.
+        def window(_: Column, place: Column) -> Column:
+            length = F.least(place + 1, F.lit(longest))
+            return F.array_join(F.slice(letters, place + 2 - length, length), "")
+
+        return F.transform(letters, window)
+
+    each_window = F.posexplode(let(F.split("word", ""), windows)).alias("place", "window")
+    letters = runs.select(F.unhex(F.sha1("word")).alias("run"), each_window)
+    endings = F.array(*(F.substring("window", -n, n) for n in range(1, _ENDING + 1)))
+    letters = letters.withColumn("ending", F.explode(F.array_distinct(endings)))
+    by_ending = entries.groupBy(F.substring("word", -_ENDING, _ENDING).alias("ending"))
+    by_ending = Lookup(by_ending.agg(F.collect_list("word").alias("words")), "ending")
+    ending_here = F.filter("words", lambda word: F.endswith(F.col("window"), word))
+    matched = by_ending.attach(letters, "left").select(
+        "run", "place", F.substring("window", -1, 1).alias("letter"), ending_here.alias("words")
     )
-    cost = F.log(n_words / F.col("frequency")).alias("cost")
-    lexicon = Lookup(vocabulary.where("known").select("word", cost), "word")
-    unknown = vocabulary.where(~F.col("known")).select(F.sha2(word, 256).alias("run"), "word")
-    matches = F.sort_array(F.collect_list(F.struct("start", "length", "cost"))).alias("matches")
-    lattices = lexicon.attach(_substrings(unknown)).groupBy("run").agg(matches)
+    steps = matched.repartition("run").groupBy("run", "place", "letter")
+    steps = steps.agg(F.flatten(F.collect_list("words")).alias("words")).groupBy("run")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "letter", "words")))
+    steps = steps.agg(in_order.alias("steps"))
+    words = _cheapest_cut(F.col("steps"), longest)
+    return steps.select(F.array_join("steps.letter", "").alias("word"), words.alias("words"))
 
-    @F.arrow_udf("array<string>")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array(map(best_cut, texts.to_pylist(), found.to_pylist()), pa.list_(pa.string()))
 
-    return unknown.join(lattices, "run").select("word", cut("word", "matches").alias("words"))
+def _cheapest_cut(steps: Column, longest: int) -> Column:
+    """Go through a run's letters, each with the listed words that end there.
 
+    The state holds the cheapest cut up to each of the last letters, latest first, and the cheapest
+    whose last piece is unlisted and may still grow.
+    """
 
-def _substrings(runs: DataFrame) -> DataFrame:
-    """Every ``word`` that each run may contain, with its ``start`` and ``length``."""
+    def cut(cost: Column, *text: Column) -> Column:
+        return F.struct(cost.alias("cost"), F.concat(*text).alias("text"))
 
-    def windows(letters: Column) -> Column:
-        # Slicing an array of letters takes the same time anywhere, unlike slicing a long text.
-        return F.transform(
-            letters, lambda _, place: F.array_join(F.slice(letters, place + 1, LONGEST_WORD), "")
-        )
-
-    each_window = F.posexplode(let(F.split("word", ""), windows)).alias("start", "window")
-    return (
-        runs.select("run", each_window)
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("window"))))
-        .withColumn("word", F.left(F.col("window"), F.col("length")))
-    )
+    def state(best: Column, growing: Column) -> Column:
+        return F.struct(best.alias("best"), growing.alias("growing"))
+
+    def advance(before: Column, step: Column) -> Column:
+        def with_piece(piece: Column, price: Column | int = _WORD_COST) -> Column:
+            rest = before["best"][F.length(piece) - 1]
+            return cut(rest["cost"] + price, rest["text"], F.lit(" "), piece)
+
+        letter, grown = step["letter"], before["growing"]
+        cost = F.when(letter >= _FIRST_IDEOGRAPH, _IDEOGRAPH_COST).otherwise(_LETTER_COST)
+        longer = cut(grown["cost"] + cost, grown["text"], letter)
+        growing = F.least(longer, with_piece(letter, _UNLISTED_COST + cost))
+        best = F.least(growing, F.array_min(F.transform(step["words"], lambda w: with_piece(w))))
+        return state(F.slice(F.concat(F.array(best), before["best"]), 1, longest), growing)
 
+    start = state(F.array(cut(F.lit(0), F.lit(""))), cut(F.lit(_UNLISTED_COST), F.lit("")))
+    return F.split(F.ltrim(F.aggregate(steps, start, advance)["best"][0]["text"]), " ")
 
-def _word_class(n_records: int) -> Column:
+
+def _weight(word_class: Column) -> Column:
+    weights = F.create_map(*(F.lit(item) for pair in CLASS_WEIGHTS.items() for item in pair))
+    return F.try_element_at(weights, word_class)
+
+
+def _class_by_spelling() -> Column:
     word = F.col("word")
-    return (
-        F.when(~word.rlike(r"\p{L}"), "number")
-        .when(word.rlike(r"\p{N}"), "code")
-        .when(F.col("df") > FUNCTION_WORD_SHARE * n_records, "function")
-        .otherwise("content")
-    )
+    spelled = F.when(~word.rlike(r"\p{L}"), "number").when(word.rlike(r"\p{N}"), "code")
+    return spelled.otherwise("other")

@@ -32,7 +32,8 @@ def talent_keywords_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unspaced_text_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten keywords per record by word class and title, also where the text has no spaces."""
-    return segmentation.weighted_keywords(_records(spark, data_dir))
+    word_list = read_input(spark, data_dir, "word_list")
+    return segmentation.weighted_keywords(_records(spark, data_dir), word_list)
 
 
 def keyword_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from affinity.jobs import talent
 from affinity.operators import segmentation
@@ -11,6 +11,7 @@ from affinity.runtime import small_frame
 from tests.support import against_sql, assert_matches_sql, rows_of, sql_rows
 
 RECORDS = "side string, id string, title string, content string"
+WORD_LIST = "word string, word_class string"
 
 
 @against_sql(
@@ -54,7 +55,9 @@ def test_a_text_has_the_same_keywords_with_and_without_spaces(spark):
     long_text = " ".join(draw.choices(words[:-1], k=3000) + [words[-1]] * 900)
     rows = [("demand", str(number), None, text) for number, text in enumerate([long_text, *texts])]
     rows += [("supply", id_, None, text.replace(" ", "")) for _, id_, _, text in rows[:5]]
-    found = segmentation.weighted_keywords(small_frame(spark, rows, RECORDS)).where("id < 5")
+    listed = small_frame(spark, [(word, "noun") for word in words], WORD_LIST)
+    found = segmentation.weighted_keywords(small_frame(spark, rows, RECORDS), listed)
+    found = found.where("id < 5")
     spaced = rows_of(found.where("side = 'demand'").drop("side"))
     unspaced = rows_of(found.where("side = 'supply'").drop("side"))
     assert spaced == unspaced
@@ -64,12 +67,13 @@ def test_a_text_has_the_same_keywords_with_and_without_spaces(spark):
 def test_title_and_word_class_weigh_in_and_a_dictionary_helps(spark):
     rows = [("demand", "1", "Roofer", "the 2024 x17 熟练焊工。")]
     rows += [("demand", str(number), None, "the") for number in range(2, 9)]
-    dictionary = small_frame(spark, [["熟练"], ["焊工"]], "word string")
+    listed = [("熟练", "adjective"), ("焊工", "verb"), ("焊工", "TERM"), (" The", "function")]
+    dictionary = small_frame(spark, [*listed, ("roofer", "unheard of"), (None, None)], WORD_LIST)
     found = segmentation.weighted_keywords(small_frame(spark, rows, RECORDS), dictionary)
     assert rows_of(found.where("id = 1").select("keyword_rank", "keyword", "word_class")) == [
-        (1, "roofer", "content"),
-        (2, "焊工", "content"),
-        (3, "熟练", "content"),
+        (1, "roofer", "other"),
+        (2, "焊工", "term"),
+        (3, "熟练", "adjective"),
         (4, "x17", "code"),
         (5, "2024", "number"),
         (6, "the", "function"),
@@ -85,8 +89,20 @@ def test_every_keyword_of_any_record_stems_from_its_text(spark, data_dir):
     assert all(texts[row.side, row.id].count(row.keyword) >= row.frequency for row in rows)
 
 
-def test_letters_that_no_word_covers_stay_together():
-    match = {"start": 10, "length": 4, "cost": 3.0}
-    before, after = "x" * 10, "y" * 10
-    assert segmentation.best_cut(f"{before}weld{after}", [match]) == [before, "weld", after]
-    assert segmentation.best_cut(f"{before}weld", [match]) == [f"{before}weld"]
+def test_runs_are_cut_alike_at_any_length_and_in_reposts(spark):
+    compound = "highpressure" * 4
+    words = ["招聘", "熟练", "焊工", "电工", "weld", "or", "high", "pressure", compound]
+    cuts = [
+        "招聘 熟练 的 焊工",
+        "招聘 熟练 的 焊工 " * 3,
+        *["招聘 熟练 电工"] * 3,
+        f"{compound} weld",
+        "xxxxxxxxxx weld yyyyyyyyyy",
+        "xxxxxxxxxx weld",
+        "blorft",
+    ]
+    rows = [("demand", str(n), None, cut.replace(" ", "")) for n, cut in enumerate(cuts)]
+    listed = small_frame(spark, [(word, "noun") for word in words], WORD_LIST)
+    found = segmentation.weighted_keywords(small_frame(spark, rows, RECORDS), listed)
+    expected = [(str(n), *w) for n, cut in enumerate(cuts) for w in Counter(cut.split()).items()]
+    assert rows_of(found.select("id", "keyword", "frequency")) == sorted(expected)
