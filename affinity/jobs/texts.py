@@ -2,13 +2,15 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.functions.parsing import field
 from affinity.functions.splits import DEFAULT_SEED, TEST, TRAIN, random_subset
 from affinity.functions.text import HASH_SLOTS
 from affinity.operators import bayes, labelled, linear, tree
-from affinity.runtime import concurrently, materialize, small_frame, spread
+from affinity.operators.checked import require
+from affinity.runtime import concurrently, materialize, spread
 from affinity.sources.text_files import TextFiles
 from affinity.workspace import Workspace
 
@@ -24,16 +26,41 @@ def parse(workspace: Workspace, lines: DataFrame) -> DataFrame:
 
 
 def train_tree(workspace: Workspace, files: TextFiles, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fit a decision tree, write its description, and return its answers and its test error."""
+    """Fit and publish a decision tree, and return its answers and its test error."""
     texts = _split_texts(workspace, files, seed)
-    model = tree.fit(texts.where(F.col("subset") == TRAIN), "body", HASH_SLOTS)
-    description = small_frame(workspace.spark, [[model.describe()]], "text string")
-    with workspace.model(TREE_MODEL).publish() as folder:
-        description.coalesce(1).write.text(folder)
+    model = publish_tree(workspace, texts.where(F.col("subset") == TRAIN))
     answers = materialize(model.predict(texts, "body").drop("body"))
     return answers.withColumn("test_error", labelled.error_rate(answers, TEST))
 
 
+def publish_tree(workspace: Workspace, training: DataFrame) -> tree.Tree:
+    """Fit a tree to labelled texts, and save it as the newest version."""
+    model = tree.fit(training, "body", HASH_SLOTS)
+    with workspace.model(TREE_MODEL).publish() as folder:
+        model.save(workspace.spark, folder)
+    return model
+
+
+def score_tree(workspace: Workspace, files: TextFiles) -> DataFrame:
+    """Classify a file's lines with the saved tree; those without a text field are quarantined.
+
+    A line needs no valid category; its ``label`` is then null. A tree that was fitted to no lines
+    classifies none.
+    """
+    model = tree.Tree.load(workspace.spark, workspace.model(TREE_MODEL).latest())
+    line = F.col("line")
+    valid, rejected = require(files.numbered_lines(), field(line, 1) != "", "no text field")
+    workspace.quarantine("scored_lines", rejected)
+    label, body = labelled.label_of(line).alias("label"), field(line, 1).alias("body")
+    answers = model.explain(spread(valid.select("line_no", label, body)), "body").drop("body")
+    return answers if model.nodes[tree.ROOT].n_rows else answers.limit(0)
+
+
+def subset_by_number() -> Column:
+    """A split that anyone can repeat: seven of every ten line numbers are for training."""
+    return F.when(F.pmod("line_no", F.lit(10)) < 7, TRAIN).otherwise(TEST)
+
+
 def train_svm(workspace: Workspace, files: TextFiles, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit a linear classifier and return its margins, answers, and training and test errors."""
     texts = _split_texts(workspace, files, seed)

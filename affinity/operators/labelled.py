@@ -28,9 +28,14 @@ def parse_lines(lines: DataFrame) -> Checked:
             .when(text.body == "", "text is empty")
         )
 
-    category = decimal_value(field(F.col("line"), 0))
-    label = F.when(category == 0, 0).when(category == 1, 1)
-    return check(lines, fault, line_no=F.col("line_no"), label=label, body=field(F.col("line"), 1))
+    line = F.col("line")
+    return check(lines, fault, line_no=F.col("line_no"), label=label_of(line), body=field(line, 1))
+
+
+def label_of(line: Column) -> Column:
+    """A line's category if that is 0 or 1, else null."""
+    category = decimal_value(field(line, 0))
+    return F.when(category == 0, 0).when(category == 1, 1)
 
 
 def class_sizes(counts: DataFrame) -> dict:

@@ -2,7 +2,7 @@
 
 Spark's own tree learner stores a bin number for every feature of every row, which a vocabulary
 or 500,000 hashed slots rules out. Here each level is one aggregation over the terms that occur.
-A term's weight is its count times a constant, so the counts serve as bins.
+A term's weight is its count times a constant, so bins are cut among its observed counts.
 """
 
 import math
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from affinity.functions.numbers import double_array, integer_array
 from affinity.functions.text import counted, terms_of
+from affinity.operators.joins import Lookup
 from affinity.runtime import materialize_measuring, small_frame
 
 ROOT = 1
 
+_SAVED = "node int, n_rows long, n_positive long, term string, min_count int, idf double, slots int"
+
 
 class Node(NamedTuple):
     n_rows: int
@@ -52,6 +55,32 @@ class Tree:
         answer = self.descend(lambda leaf: self.nodes[leaf].predicted)
         return with_counts.withColumn("predicted", answer).drop("counts")
 
+    def explain(self, documents: DataFrame, text: str) -> DataFrame:
+        """Add the ``leaf_no`` reached, its ``positive_share`` in training, and ``predicted``."""
+        with_counts = documents.withColumn("counts", _count_map(text, self.slots))
+        routed = with_counts.withColumn("leaf_no", self.descend(lambda leaf: leaf)).drop("counts")
+        shares = double_array(node.n_positive / max(node.n_rows, 1) for node in self.nodes.values())
+        share = F.element_at(F.map_from_arrays(integer_array(self.nodes), shares), F.col("leaf_no"))
+        return routed.withColumns({"positive_share": share, "predicted": (share > 0.5).cast("int")})
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the nodes, with the weighting of their terms, and a description to a new folder."""
+        tests = {n: (str(term), count, self.idf[term]) for n, (term, count) in self.splits.items()}
+        rows = [(n, *node, *tests.get(n, [None] * 3), self.slots) for n, node in self.nodes.items()]
+        small_frame(spark, rows, _SAVED).coalesce(1).write.parquet(f"{folder}/nodes")
+        description = small_frame(spark, [[self.describe()]], "text string")
+        description.coalesce(1).write.text(f"{folder}/description")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Tree":
+        rows = spark.read.schema(_SAVED).parquet(f"{folder}/nodes").collect()
+        tree = cls(rows[0].slots, {row.node: Node(row.n_rows, row.n_positive) for row in rows})
+        for row in rows:
+            if row.term is not None:
+                term = int(row.term) if tree.slots else row.term
+                tree.splits[row.node], tree.idf[term] = Split(term, row.min_count), row.idf
+        return tree
+
     def descend(self, answer: Callable[[int], int], number: int = ROOT) -> Column:
         """The ``answer`` for the leaf that a row's term ``counts`` lead to."""
         if number not in self.splits:
@@ -95,11 +124,11 @@ def fit(
         n_rows=F.count("*"),
         n_positive=F.sum("label"),
     )
-    weightless: list = []
+    cuts, weightless = _bin_cuts(rows, bins), []
     while True:
         tree = Tree(slots, {ROOT: Node(*root)})
         for level in range(depth):
-            _grow(tree, rows, level, bins, weightless)
+            _grow(tree, rows, level, cuts, weightless)
         tree.idf = _idf(rows, root.n_rows, sorted({split.term for split in tree.splits.values()}))
         if all(tree.idf.values()):
             return tree
@@ -108,7 +137,21 @@ def fit(
         weightless += [term for term, idf in tree.idf.items() if idf == 0]
 
 
-def _grow(tree: Tree, rows: DataFrame, level: int, bins: int, skip: list) -> None:
+def _bin_cuts(rows: DataFrame, bins: int) -> Lookup:
+    """The counts at which a ``term``'s bins begin, spread evenly over its distinct counts.
+
+    A term whose counts stay below the number of bins is not listed; each count is a bin.
+    """
+    repeats = rows.select(F.explode("counts").alias("term", "tf")).where("tf > 1")
+    observed = F.sort_array(F.array_append(F.collect_set("tf"), 1)).alias("observed")
+    wide = repeats.groupBy("term").agg(observed).where(F.array_max("observed") >= bins)
+    step = F.size("observed") / (bins - 1)
+    numbers = F.sequence(F.lit(0), F.lit(bins - 2))
+    cuts = F.transform(numbers, lambda number: F.get("observed", (number * step).cast("int")))
+    return Lookup(wide.select("term", F.array_distinct(cuts).alias("cuts")), "term")
+
+
+def _grow(tree: Tree, rows: DataFrame, level: int, cuts: Lookup, skip: list) -> None:
     """Split the nodes of one level that hold both labels, where a split makes them purer."""
     mixed = {
         number: node
@@ -118,7 +161,7 @@ def _grow(tree: Tree, rows: DataFrame, level: int, bins: int, skip: list) -> Non
     if not mixed:
         return
     routed = rows.withColumn("node", tree.descend(lambda leaf: leaf))
-    for best in _best_splits(routed, mixed, bins, skip):
+    for best in _best_splits(routed, mixed, cuts, skip):
         n_rows, n_positive = mixed[best.node]
         tree.splits[best.node] = Split(best.term, best.min_count)
         tree.nodes[2 * best.node] = Node(n_rows - best.n, n_positive - best.positive)
@@ -129,12 +172,14 @@ def _count_map(text: str, slots: int | None) -> Column:
     return F.map_from_entries(counted(terms_of(F.col(text), slots)))
 
 
-def _best_splits(rows: DataFrame, nodes: dict[int, Node], bins: int, skip: list) -> list[Row]:
+def _best_splits(rows: DataFrame, nodes: dict[int, Node], cuts: Lookup, skip: list) -> list[Row]:
     """For each node that can be improved, the purest split and the counts on its right side."""
     held = rows.where(F.col("node").isin(list(nodes)))
     held = held.select("node", "label", F.explode("counts").alias("term", "tf"))
-    passed = F.explode(F.sequence(F.lit(1), F.least("tf", F.lit(bins - 1))))
-    tests = held.where(~F.col("term").isin(skip)).withColumn("min_count", passed)
+    reached = F.filter("cuts", lambda cut: cut <= F.col("tf"))
+    passed = F.explode(F.coalesce(reached, F.sequence(F.lit(1), "tf")))
+    tests = cuts.attach(held, "left").where(~F.col("term").isin(skip))
+    tests = tests.withColumn("min_count", passed)
     right = tests.groupBy("node", "term", "min_count").agg(
         F.count("*").alias("n"), F.sum("label").alias("positive")
     )

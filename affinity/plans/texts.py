@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.functions.splits import TEST, TRAIN
+from affinity.functions.splits import TRAIN
 from affinity.jobs import texts
 from affinity.operators import labelled, tree
 from affinity.runtime import spread
@@ -23,6 +23,17 @@ def text_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.train_tree(workspace, workspace.as_text_files("labelled_lines"))
 
 
+def text_tree_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with a text, unlabelled ones too, as classified by a saved and reloaded tree."""
+    workspace = Workspace.fresh(spark, data_dir)
+    files, subset = workspace.as_text_files("labelled_lines"), texts.subset_by_number()
+    valid = labelled.parse_lines(files.numbered_lines()).valid
+    texts.publish_tree(workspace, spread(valid.where(subset == TRAIN)))
+    subset = F.when(F.col("label").isNull(), "new").otherwise(subset).alias("subset")
+    answers = texts.score_tree(workspace, files)
+    return answers.select("line_no", "label", subset, "leaf_no", "positive_share", "predicted")
+
+
 def text_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear classifier's margin and answer for every line, with training and test error."""
     workspace = Workspace.fresh(spark, data_dir)
@@ -36,7 +47,7 @@ def text_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of three classifiers on one split, which trains on seven of every ten lines."""
-    subset = F.when(F.pmod("line_no", F.lit(10)) < 7, TRAIN).otherwise(TEST)
+    subset = texts.subset_by_number()
     return texts.compare_classifiers(_texts(spark, data_dir).withColumn("subset", subset))
 
 

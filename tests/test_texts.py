@@ -12,7 +12,7 @@ from affinity.operators import linear, tree
 from affinity.plans import texts, texts_sql
 from affinity.plans.common_sql import tfidf
 from affinity.runtime import small_frame
-from tests.support import assert_matches_sql, rows_of, sql_rows
+from tests.support import assert_matches_sql, rows_of, sql_rows, write_input
 
 
 def error_of_guessing(labels: list[int]) -> float:
@@ -104,5 +104,37 @@ def test_the_tree_job_quarantines_and_describes(spark, workspace):
     answers = jobs.train_tree(workspace, workspace.as_text_files("labelled_lines"))
     lines, rejected = workspace.read("labelled_lines"), workspace.read("labelled_lines_quarantine")
     assert rows_of(rejected.drop("reason")) == rows_of(lines.join(answers, "line_no", "left_anti"))
-    description = spark.read.text(workspace.model(jobs.TREE_MODEL).latest())
+    description = spark.read.text(f"{workspace.model(jobs.TREE_MODEL).latest()}/description")
     assert description.first().value.startswith("if slot")
+
+
+def test_the_tree_tells_high_counts_apart_and_comes_back_unchanged(spark, tmp_path):
+    rows = [(label, "spam " * count) for label, count in [(0, 40), (1, 80), (0, 0)] * 5]
+    documents = small_frame(spark, rows, "label int, body string")
+    for slots in (None, 1000):
+        model = tree.fit(documents, "body", slots)
+        assert [split.min_count for split in model.splits.values()] == [80]
+        model.save(spark, f"{tmp_path}/{slots}")
+        assert tree.Tree.load(spark, f"{tmp_path}/{slots}") == model
+
+
+def test_a_reloaded_tree_classifies_every_line_with_a_text(spark, small_dir):
+    rows = texts.text_tree_score_job(spark, small_dir).collect()
+    with_text = "SELECT line_no FROM labelled_lines WHERE split_part(line, ',', 2) <> ''"
+    labels = {line_no: label for line_no, label, _ in sql_rows(small_dir, texts_sql.VALID_LINES)}
+    expected = [(line_no, labels.get(line_no)) for (line_no,) in sql_rows(small_dir, with_text)]
+    assert sorted(row[:2] for row in rows) == sorted(expected)
+    trained = defaultdict(list)
+    for row in rows:
+        trained[row.leaf_no] += [row.label] * (row.subset == "train")
+    for row in rows:
+        assert row.positive_share == pytest.approx(np.mean(trained[row.leaf_no]))
+        assert (row.predicted, row.subset == "new") == (row.positive_share > 0.5, row.label is None)
+    tested = [row for row in rows if row.subset == "test"]
+    error = np.mean([row.label != row.predicted for row in tested])
+    assert error < 0.75 * error_of_guessing([row.label for row in tested])
+
+
+def test_a_tree_without_training_lines_classifies_none(spark, tmp_path):
+    write_input(tmp_path, "labelled_lines", [(1, "?,new"), (8, "1,held out")])
+    assert texts.text_tree_score_job(spark, str(tmp_path)).isEmpty()
