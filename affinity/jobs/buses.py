@@ -11,7 +11,7 @@ from affinity.functions.parsing import delimited
 from affinity.operators import kmeans, positions, sites
 from affinity.operators.kmeans import Clustering
 from affinity.operators.sites import SiteFinder
-from affinity.runtime import concurrently
+from affinity.runtime import concurrently, small_frame
 from affinity.sources.compaction import write_compacted
 from affinity.sources.folders import VersionedFolder, stored_bytes
 from affinity.sources.inputs import SCHEMAS
@@ -54,6 +54,17 @@ def label_positions(workspace: Workspace) -> DataFrame:
     return _store_labels(workspace, load_model(workspace))
 
 
+def area_flows(workspace: Workspace, max_seconds: int = 1800) -> DataFrame:
+    """Count the buses' moves between and within the saved model's areas, 0 where there are none."""
+    areas = load_model(workspace)
+    tracks = areas.label(positions.tracks(workspace.read("bus_positions")))
+    ways = [(a, b, lat, lon) for a, lat, lon, *_ in areas.rows() for b in range(len(areas.centres))]
+    schema = "from_area int, to_area int, from_lat double, from_lon double"
+    every_way = small_frame(workspace.spark, ways, schema)
+    taken = positions.flows(tracks, max_seconds)
+    return every_way.join(taken, ["from_area", "to_area"], "left").fillna(0)
+
+
 def label_sites(workspace: Workspace, files: TextFiles) -> DataFrame:
     """Place each stop of a ``name,lat,lon`` file in an area of the saved model."""
     stops = sites.parse_lines(files.numbered_lines())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.operators import accounts, cells
-from affinity.runtime import concurrently, small_frame
+from affinity.runtime import concurrently, materialize_counting, small_frame
 from affinity.sources.keyed import CellTable
 from affinity.sources.tables import CatalogTable
 from affinity.sources.text_files import TextFiles
@@ -74,8 +74,8 @@ def scan_accounts(workspace: Workspace) -> DataFrame:
     """Decode and count the stored accounts; a missing keyed table is created empty."""
     table = cell_table(workspace)
     table.create()
-    decoded = accounts.decode(table.read(accounts.STORE)).drop("n_cells")
-    return decoded.withColumn("n_accounts", decoded.agg(F.count("*")).scalar())
+    decoded, n_accounts = materialize_counting(accounts.decode(table.read(accounts.STORE)))
+    return decoded.drop("n_cells").withColumn("n_accounts", F.lit(n_accounts).cast("bigint"))
 
 
 def load_accounts(workspace: Workspace, files: TextFiles) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.runtime import materialize
+
 PUT, DELETE = "put", "delete"
 ROW = ["store_name", "row_key"]
 CELL = [*ROW, "col_family", "qualifier"]
@@ -96,8 +98,9 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def store_counts(writes: DataFrame) -> DataFrame:
     """Each store's live rows, live cells, wholly deleted rows and distinct writes."""
-    live = current_cells(writes).select(*ROW, F.lit(1).alias("cells"))
-    deleted = writes.where(_is_delete()).select(*ROW, F.lit(0).alias("cells"))
+    deciding = materialize(latest_writes(writes.withColumn("cell_value", F.lit(""))))
+    live = current_cells(deciding).select(*ROW, F.lit(1).alias("cells"))
+    deleted = deciding.where(_is_delete()).select(*ROW, F.lit(0).alias("cells"))
     rows = live.unionByName(deleted).groupBy(*ROW).agg(F.sum("cells").alias("cells"))
     content = rows.groupBy("store_name").agg(
         F.count_if(F.col("cells") > 0).alias("n_rows"),

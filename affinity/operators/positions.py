@@ -5,7 +5,7 @@ As in the feed they come from, the names of the axes are swapped: ``lon`` holds
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.numbers import is_finite
@@ -19,6 +19,8 @@ UNKNOWN_DAY = "unknown"
 
 # Ranks are off by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 4_000
+# A bus is followed in stretches of time this many times as long as the longest move.
+_MOVES_PER_STRETCH = 48
 
 
 def is_located() -> Column:
@@ -92,5 +94,39 @@ def lateness_report(labelled: DataFrame) -> DataFrame:
     )
 
 
+def tracks(reports: DataFrame) -> DataFrame:
+    """One position per ``bus_id`` and ``second``: the latest version, then the greatest point."""
+    usable = is_located() & F.col("bus_id").isNotNull() & is_date_time(F.col("createat"))
+    since_1970 = F.col("createat").try_cast("timestamp_ntz") - F.lit("1970").cast("timestamp_ntz")
+    timed = reports.where(usable).groupBy("bus_id", since_1970.cast("bigint").alias("second"))
+    kept = timed.agg(F.max(F.struct("version_no", "lat", "lon")).alias("kept"))
+    return kept.select("bus_id", "second", "kept.lat", "kept.lon")
+
+
+def flows(labelled_tracks: DataFrame, max_seconds: int) -> DataFrame:
+    """The moves, buses and seconds per ``from_area`` and ``to_area`` that has any move.
+
+    A move is two consecutive positions of a bus at most ``max_seconds`` apart. Positions are sorted
+    within stretches of time, so that a shared bus id spreads over tasks. Those at the end of a
+    stretch also lead into the next.
+    """
+    length, second = _MOVES_PER_STRETCH * max(max_seconds, 1), F.col("second")
+    own = F.floor(second / length)
+    stretches = F.explode(F.sequence(own, F.floor((second + max_seconds) / length)))
+    rows = labelled_tracks.select("bus_id", "second", "classification", stretches.alias("stretch"))
+    in_order = Window.partitionBy("bus_id", "stretch").orderBy("second")
+    steps = rows.select(
+        "*",
+        F.lag("classification").over(in_order).alias("from_area"),
+        (second - F.lag(second).over(in_order)).alias("seconds"),
+    )
+    moves = steps.where((F.col("stretch") == own) & (F.col("seconds") <= max_seconds))
+    return moves.groupBy("from_area", F.col("classification").alias("to_area")).agg(
+        F.count("*").alias("n_moves"),
+        F.count_distinct("bus_id").alias("n_buses"),
+        F.sum("seconds").alias("total_seconds"),
+    )
+
+
 def _route() -> Column:
     return F.coalesce("code", F.lit("")).alias("code")

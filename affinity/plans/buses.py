@@ -72,6 +72,11 @@ def bus_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return buses.label_positions(_trained(spark, data_dir))
 
 
+def bus_area_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves of buses from each area of the saved model to each other one and to itself."""
+    return buses.area_flows(_trained(spark, data_dir))
+
+
 def site_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop of the stop file with its area under the saved model."""
     workspace = _trained(spark, data_dir, "bus_sites")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from affinity.jobs import buses as jobs
-from affinity.operators import kmeans, shards
+from affinity.operators import kmeans, positions, shards
 from affinity.plans import buses, buses_sql
 from affinity.runtime import small_frame
 from tests.support import against_sql, assert_matches_sql, assert_same_rows, rows_of, sql_rows
@@ -151,3 +151,25 @@ def test_compaction_keeps_every_row_and_value(spark, workspace):
     compacted = spark.read.parquet(jobs.compacted_folder(workspace).latest()).drop("report_day")
     whole_row = "to_json(struct(*)) AS row"
     assert_same_rows(compacted.selectExpr(whole_row), reports.selectExpr(whole_row))
+
+
+def test_area_flows_follow_from_the_centres(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(positions, "_MOVES_PER_STRETCH", 1)
+    flows = buses.bus_area_flows_job(spark, data_dir).collect()
+    centres = sorted({(row.from_area, str(row.from_lat), str(row.from_lon)) for row in flows})
+    moves = f"""
+        WITH timed AS (
+            SELECT bus_id, lat, lon, try_strptime(createat, '%Y-%m-%d %H:%M:%S') AS t
+            FROM ({LOCATED_REPORTS}) WHERE bus_id IS NOT NULL AND t::VARCHAR = createat
+            QUALIFY 1 = row_number() OVER (PARTITION BY bus_id, createat
+                                           ORDER BY version_no DESC, lat DESC, lon DESC)),
+        placed AS (
+            SELECT bus_id, t, arg_min(n, (lat - a::DOUBLE) ** 2 + (lon - b::DOUBLE) ** 2) AS area
+            FROM timed, (VALUES {str(centres)[1:-1]}) centres(n, a, b) GROUP BY ALL)
+        SELECT origin, area, count(*), count(DISTINCT bus_id), sum(seconds)
+        FROM (SELECT *, lag(area) OVER w AS origin, epoch(t - lag(t) OVER w) AS seconds
+              FROM placed WINDOW w AS (PARTITION BY bus_id ORDER BY t))
+        WHERE seconds <= 1800 GROUP BY ALL"""
+    expected = {row[:2]: row[2:] for row in sql_rows(data_dir, moves)}
+    assert len({row[:2] for row in flows}) == len(flows) == 28 * 28
+    assert {row[:2]: row[4:] for row in flows if any(row[4:])} == expected
