@@ -5,6 +5,7 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from affinity.functions.keywords import declared_keywords
 from affinity.functions.scoring import Scoring
@@ -17,6 +18,9 @@ from affinity.workspace import Workspace
 MATCH_TABLE = "talent_matches"
 INTERIM_TABLE = "talent_matches_interim"
 INPUT_TABLES = {DEMAND: "talent_demand", SUPPLY: "talent_supply"}
+RESULT_SCHEMA = (
+    "source_id string, recommend_id string, match_type string, score double, match_rank int"
+)
 RESULT_NAMES = {"subject_id": "source_id", "candidate_id": "recommend_id", "rank": "match_rank"}
 
 # The subject and the candidate side of each match type.
@@ -88,6 +92,26 @@ def run_mode(workspace: Workspace, mode: str = FIRST_MODE, include_self: bool =
     return table.read().select(*found.columns)
 
 
+def match_record(workspace: Workspace, record_id: str, mode: str = FIRST_MODE) -> DataFrame:
+    """Add one record's ten matches in one mode to the result table, and return the whole table.
+
+    Any unknown mode is supply to supply. Repeating a request adds nothing.
+    """
+    mode = mode if mode in MODES else LAST_MODE
+    seeking, offered = MODES[mode]
+    subject = subjects(records(workspace, seeking).where(F.col("id") == record_id))
+    if subject.isEmpty():
+        raise LookupError(f"there is no {seeking} with the id {record_id!r} and an end time")
+    found = as_result(matching.match_one(subject, candidates(records(workspace, offered))), mode)
+    table = workspace.table(MATCH_TABLE)
+    is_answer = (F.col("match_type") == mode) & (F.col("source_id") == record_id)
+    if table.exists():
+        found = materialize(found.join(table.read().where(is_answer), "recommend_id", "left_anti"))
+    columns = StructType.fromDDL(RESULT_SCHEMA).names
+    table.add_to_slice(found.select(*columns), "match_type", mode)
+    return table.read().select(*columns)
+
+
 def mutual_matches(workspace: Workspace) -> DataFrame:
     """The demands and supplies that are in each other's top ten, with both scores and ranks."""
 

@@ -14,7 +14,7 @@ from affinity.kernels.leaders import Leaders
 from affinity.kernels.scores import Scorer
 
 # Between coordinates up to this size, proximity alone keeps a score from being graded 0.
-_ON_THE_MAP = 5_000
+ON_THE_MAP = 5_000
 
 
 def worst_matches(subjects: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
@@ -27,7 +27,7 @@ def worst_matches(subjects: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     candidates = candidates.sort_by([("id", "descending")])
     scorer = Scorer(subjects, candidates, Scoring())
     placed, located = (
-        (np.abs(facts[2:]) <= _ON_THE_MAP).all(axis=0)
+        (np.abs(facts[2:]) <= ON_THE_MAP).all(axis=0)
         for facts in (scorer.subjects, scorer.candidates)
     )
     forest = Forest(scorer.candidates, np.arange(len(candidates)), lists=located.astype(np.int64))
@@ -54,7 +54,7 @@ def worst_matches(subjects: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         offer(subject, candidate, fit[hopeful] + scorer.keyword_term(subject, candidate))
 
     for batch in chunks(np.arange(len(subjects)), SUBJECTS_AT_ONCE):
-        list(forest.search(np.repeat(batch, 2), np.tile([0, 1], len(batch)), lowest, reach, visit))
+        forest.search(np.repeat(batch, 2), np.tile([0, 1], len(batch)), lowest, reach, visit)
     for subject, candidate, keyword_term in chain(
         _sharing(scorer, placed, located, opposed_only=True),
         _sharing(scorer, placed, ~located),

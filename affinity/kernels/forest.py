@@ -1,6 +1,6 @@
 """Best-first search through k-d trees, for many subjects at once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 
@@ -65,8 +65,8 @@ class Forest:
 
     def search(
         self, subject: np.ndarray, lists: np.ndarray, leaders: Leaders, reach: Reach, visit: Visit
-    ) -> Iterator[None]:
-        """Search list ``lists[i]`` for ``subject[i]``, pausing after each wave.
+    ) -> None:
+        """Search list ``lists[i]`` for ``subject[i]``.
 
         ``reach(subject, node)`` bounds the scores in a node, and ``visit(subject, candidate)``
         scores pairs and offers them to ``leaders``; each is asked at most once per node or list
@@ -77,7 +77,8 @@ class Forest:
         subject = subject[exists]
         bound, width = reach(subject, node), 1
         while len(alive := self._promising(subject, node, bound, leaders)):
-            alive = alive[np.lexsort((self._first[node[alive]], -bound[alive], subject[alive]))]
+            first = self._first[node[alive]]
+            alive = alive[np.lexsort((node[alive], first, -bound[alive], subject[alive]))]
             now = places_in_runs(subject[alive]) < width
             later = alive[~now]
             pending = [(subject[later], node[later], bound[later])]
@@ -85,7 +86,6 @@ class Forest:
                 pending += self._dive(subject[part], node[part], leaders, reach, visit)
             subject, node, bound = map(np.concatenate, zip(*pending))
             width *= 2
-            yield
 
     def _promising(
         self, subject: np.ndarray, node: np.ndarray, bound: np.ndarray, leaders: Leaders

@@ -31,7 +31,7 @@ class Keywords:
         """Both sides' entries for the keywords that occur on both."""
         sides = (subjects["keywords"], candidates["keywords"])
         mine, theirs = (pc.unique(pc.list_flatten(side).flatten()[0]) for side in sides)
-        vocabulary = mine.filter(pc.is_in(mine, theirs))
+        vocabulary = theirs.filter(pc.is_in(theirs, mine))
         return cls(sides[0], vocabulary), cls(sides[1], vocabulary)
 
     def entries_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

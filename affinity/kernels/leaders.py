@@ -55,14 +55,6 @@ class Leaders:
         self._grade[touched] = grade[best]
         self._score[touched] = score[best]
 
-    def candidates(self, subject: np.ndarray) -> np.ndarray:
-        """The present holders of the subjects' places, a row per subject."""
-        return self._candidate[subject]
-
-    def has_vacancy(self, subject: np.ndarray) -> np.ndarray:
-        """Whether a subject has fewer than ``k`` candidates so far."""
-        return self._candidate[subject, -1] >= _VACANT
-
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Subject, candidate, score and rank (from 1) of every filled place."""
         subject, place = np.nonzero(self._candidate < _VACANT)

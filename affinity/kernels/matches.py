@@ -1,8 +1,5 @@
 """The best matches in one shard of candidates, for a task's share of the subjects."""
 
-from collections.abc import Iterator
-from itertools import islice
-
 import numpy as np
 import pyarrow as pa
 
@@ -18,11 +15,10 @@ ROUNDING_MARGIN = 1e-14
 
 # The list that holds every candidate, next to the list of each keyword and sign.
 _EVERYONE = -1
-_CALIBRATION_SUBJECTS = 200
 
 
 def best_matches(
-    subjects: pa.Table, candidates: pa.Table, scoring: Scoring, k: int, recall: float
+    subjects: pa.Table, candidates: pa.Table, scoring: Scoring, k: int, slack: float = 0.0
 ) -> pa.Table:
     """Each subject's ``k`` best candidates that reach its ``floor`` grade.
 
@@ -30,8 +26,8 @@ def best_matches(
     subject's best matches lie in the lists of its own keywords, where the similarity is at most
     1, or else in the list of everyone, where it can be taken as 0.
 
-    With ``recall`` below 1, some subjects are searched in full to learn after which wave that
-    share of their matches was known, and the others stop there if their places are filled.
+    With a ``slack``, a node is passed over unless it can beat the subject's last place by that
+    share of its bound.
     """
     candidates = candidates.sort_by("id")
     scorer = Scorer(subjects, candidates, scoring)
@@ -40,7 +36,8 @@ def best_matches(
     most = scoring.keywords * (1 + ROUNDING_MARGIN)
 
     def reach(subject: np.ndarray, node: np.ndarray) -> np.ndarray:
-        return scorer.best_fit(subject, *forest.box(node)) + most * (forest.list[node] != _EVERYONE)
+        by_keywords = most * (forest.list[node] != _EVERYONE)
+        return (scorer.best_fit(subject, *forest.box(node)) + by_keywords) * (1 - slack)
 
     def visit(subject: np.ndarray, candidate: np.ndarray) -> None:
         fit = scorer.fit(subject, candidate)
@@ -48,27 +45,11 @@ def best_matches(
         subject, candidate = subject[hopeful], candidate[hopeful]
         leaders.offer(subject, candidate, fit[hopeful] + scorer.keyword_term(subject, candidate))
 
-    def waves(batch: np.ndarray) -> Iterator[None]:
-        return forest.search(*_memberships(scorer.mine, batch), leaders, reach, visit)
-
-    todo, n_waves = np.arange(len(subjects)), None
-    if recall < 1:
-        sample = todo[:: max(1, len(todo) // _CALIBRATION_SUBJECTS)]
-        n_waves = _waves_needed([leaders.candidates(sample) for _ in waves(sample)], recall)
-        todo = np.delete(todo, sample)
-    for batch in chunks(todo, SUBJECTS_AT_ONCE):
-        list(islice(waves(batch), n_waves))
-        if n_waves:
-            list(waves(batch[leaders.has_vacancy(batch)]))
+    for batch in chunks(np.arange(len(subjects)), SUBJECTS_AT_ONCE):
+        forest.search(*_memberships(scorer.mine, batch), leaders, reach, visit)
     return leaders.table(subjects, candidates)
 
 
-def _waves_needed(known: list[np.ndarray], recall: float) -> int | None:
-    """The first wave after which the ``known`` leaders held that share of the final ones."""
-    shares = ((then[:, :, None] == known[-1][:, None, :]).any(axis=1).mean() for then in known)
-    return next((wave for wave, share in enumerate(shares, start=1) if share >= recall), None)
-
-
 def _memberships(keywords: Keywords, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of row and list: that of everyone, and that of each keyword with a non-zero weight."""
     entry = keywords.entries_of(rows)[1]

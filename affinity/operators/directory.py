@@ -1,11 +1,12 @@
 """Cutting candidate profiles into shards, and finding the shards worth a subject's visit."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinity.functions.numbers import grade, squared_distance
+from affinity.functions.numbers import double_array, grade, squared_distance
 from affinity.functions.scoring import Scoring
 from affinity.kernels.matches import ROUNDING_MARGIN
 from affinity.operators.joins import Lookup
@@ -27,12 +28,54 @@ def cut_into_shards(candidates: DataFrame, n_shards: int) -> DataFrame:
     axes = ["lng", "lat"]
     cuts = quantile_cuts(candidates, axes, math.ceil(math.cbrt(n_shards)))
     cell = (cuts_below(F.col(axis), along) for axis, along in zip(axes, cuts))
-    tasks_per_shard = math.ceil(parallelism(candidates.sparkSession) / n_shards)
-    ranges = candidates.repartitionByRange(n_shards * tasks_per_shard, *cell, "starts", "id")
+    return _in_ranges(candidates, n_shards, *cell, "starts")
+
+
+def cut_by_place(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Add ``shard``, by cutting a path that winds up and down strips of the map into equal runs."""
+    if n_shards <= 1:
+        return rows.withColumn("shard", F.lit(0))
+    (cuts,) = quantile_cuts(rows, ["lng"], math.ceil(math.sqrt(n_shards)))
+    strip = cuts_below(F.col("lng"), cuts)
+    return _in_ranges(rows, n_shards, strip, F.col("lat") * (1 - 2 * (strip % 2)))
+
+
+def _in_ranges(rows: DataFrame, n_shards: int, *order: Column | str) -> DataFrame:
+    tasks_per_shard = math.ceil(parallelism(rows.sparkSession) / n_shards)
+    ranges = rows.repartitionByRange(n_shards * tasks_per_shard, *order, "id")
     shard = F.floor(F.spark_partition_id() / tasks_per_shard).cast("int")
     return materialize(ranges.withColumn("shard", shard))
 
 
+class Boxes:
+    """The rectangle on the map around each shard, to order the shards by distance from a row."""
+
+    def __init__(self, sharded: DataFrame):
+        edges = (pick(axis) for axis in ("lat", "lng") for pick in (F.min, F.max))
+        boxes = sharded.groupBy("shard").agg(*edges).collect()
+        self.shards = [box.shard for box in boxes]
+        self._columns = [double_array(box[column] for box in boxes) for column in range(5)]
+
+    def nearest_first(self) -> Column:
+        """Each ``shard`` with the least squared ``distance`` of a point in it."""
+        return self._sorted(lambda x, low, high: F.greatest(low - x, x - high, F.lit(0.0)), True)
+
+    def farthest_first(self) -> Column:
+        """Each ``shard`` with the greatest squared ``distance`` of a point in it."""
+        return self._sorted(lambda x, low, high: F.greatest(x - low, high - x), False)
+
+    def _sorted(self, gap: Callable[..., Column], ascending: bool) -> Column:
+        shards, min_lat, max_lat, min_lng, max_lng = self._columns
+
+        def entry(shard: Column, n: Column) -> Column:
+            lat = gap(F.col("lat"), min_lat[n], max_lat[n])
+            lng = gap(F.col("lng"), min_lng[n], max_lng[n])
+            distance = (lat * lat + lng * lng).alias("distance")
+            return F.struct(distance, shard.cast("int").alias("shard"))
+
+        return F.sort_array(F.transform(shards, entry), ascending)
+
+
 class Directory:
     """A tree over the shards that knows, per keyword, the box around the candidates in each node.
 

@@ -52,14 +52,18 @@ class CandidateIndex:
             self._directory = Directory(self._shards, n_shards)
 
     def search(
-        self, subjects: Counted, scoring: Scoring = Scoring(), recall: float = 1.0
+        self, subjects: Counted, scoring: Scoring = Scoring(), slack: float = 0.0
     ) -> DataFrame:
-        """The best matches of subject profiles; about the share ``recall`` of them, if below 1."""
+        """The best matches of subject profiles.
+
+        With a ``slack``, a match may be missed that beats the last place by less than that share.
+        """
         if min(scoring) < 0:
             raise ValueError(f"weights must not be negative: {scoring}")
-        kernel = partial(best_matches, scoring=scoring, k=self.k, recall=recall)
+        kernel = partial(best_matches, scoring=scoring, k=self.k, slack=slack)
         if self._directory:
-            return self._search_in_waves(spread(subjects.rows), scoring, kernel)
+            lowered = Scoring(*(weight * (1 - slack) for weight in scoring[:3]), *scoring[3:])
+            return self._search_in_waves(spread(subjects.rows), lowered, kernel)
         probes = subjects.rows.withColumns({"shard": F.lit(0), "floor": F.lit(scoring.least_grade)})
         return self._scan(probes, kernel, {0: subjects.n_rows})
 
@@ -102,7 +106,7 @@ def top_matches(
     scoring: Scoring = Scoring(),
     k: int = TOP,
     include_self: bool = True,
-    recall: float = 1.0,
+    slack: float = 0.0,
 ) -> DataFrame:
     """The ``k`` best candidates of every subject, optionally without the one of the same id."""
     index, stored = concurrently(
@@ -110,7 +114,7 @@ def top_matches(
         partial(CandidateIndex, candidates, k if include_self else k + 1),
         partial(materialize_counting, subjects),
     )
-    found = index.search(stored, scoring, recall)
+    found = index.search(stored, scoring, slack)
     if include_self:
         return found
     others = found.where(F.col("subject_id") != F.col("candidate_id"))

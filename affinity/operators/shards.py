@@ -6,7 +6,6 @@ shard. The searches decide which probes are worth sending; this module runs them
 
 import math
 from collections.abc import Callable, Mapping
-from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -15,14 +14,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.numbers import grade, integer_array
 from affinity.operators.ranking import top_per_group
-from affinity.runtime import (
-    Limit,
-    arrow_schema,
-    concurrently,
-    materialize_counting,
-    parallelism,
-    small_frame,
-)
+from affinity.runtime import Limit, arrow_schema, parallelism, small_frame
 
 ROWS_PER_SHARD = Limit("search.rowsPerShard", 200_000)
 PROBES_PER_TASK = Limit("search.probesPerTask", 100_000)
@@ -79,21 +71,6 @@ def scan_shards(
     return by_task(probes).cogroup(by_task(shards)).applyInArrow(run, schema)
 
 
-def scan_every_shard(
-    subjects: DataFrame, candidates: DataFrame, kernel: Kernel, schema: str
-) -> DataFrame:
-    """Send each subject to all shards of the candidates, for results to which every shard adds."""
-    spark = subjects.sparkSession
-    (subjects, n_subjects), (candidates, n_candidates) = concurrently(
-        spark, partial(materialize_counting, subjects), partial(materialize_counting, candidates)
-    )
-    numbers = range(math.ceil(n_candidates / ROWS_PER_SHARD.of(spark)))
-    probes = subjects.withColumn("shard", F.explode(integer_array(numbers).cast("array<int>")))
-    home = F.pmod(F.hash("id"), max(len(numbers), 1))
-    load = dict.fromkeys(numbers, n_subjects)
-    return scan_shards(probes, candidates.withColumn("shard", home), kernel, schema, load)
-
-
 def pair_schema(subjects: DataFrame, candidates: DataFrame) -> str:
     """The two id columns of a search's result."""
     mine, theirs = (dict(rows.dtypes)["id"] for rows in (subjects, candidates))

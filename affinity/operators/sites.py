@@ -12,9 +12,10 @@ from affinity.kernels.arrays import columns
 from affinity.kernels.centres import CentreGrid
 from affinity.operators import shards
 from affinity.operators.checked import Checked, check
+from affinity.operators.directory import Boxes, cut_by_place
 from affinity.operators.joins import Lookup, total_bytes
 from affinity.operators.kmeans import Clustering
-from affinity.runtime import broadcast_value, materialize_measuring
+from affinity.runtime import broadcast_value, materialize, materialize_measuring
 
 _NEAREST = "site_no bigint, sq_distance double"
 
@@ -34,7 +35,7 @@ class SiteFinder:
     """Gives positions their nearest site by squared distance, ties going to the smaller number.
 
     Sites that fit one shard are broadcast, and the positions are not shuffled. More sites than
-    that are searched shard by shard.
+    that are sharded by place; a point visits its nearest shard, and then those still in reach.
     """
 
     def __init__(self, sites: DataFrame):
@@ -69,10 +70,17 @@ class SiteFinder:
             point = {"lat": points["lat"], "lon": points["lon"]}
             return pa.table(point | _nearest(_index(places), **point))
 
-        points = positions.select("lat", "lon", F.xxhash64("lat", "lon").alias("id")).distinct()
-        places = self._places.withColumn("id", F.col("site_no"))
-        schema = f"lat double, lon double, {_NEAREST}"
-        offers = shards.scan_every_shard(points, places, kernel, schema)
+        def scan(points: DataFrame, due: Column) -> DataFrame:
+            points = points.withColumns({"id": F.xxhash64("lat", "lon"), "lng": F.col("lon")})
+            probes = points.withColumn("shard", F.explode(due["shard"]))
+            return shards.scan_shards(probes, places, kernel, f"lat double, lon double, {_NEAREST}")
+
+        places = self._places.withColumns({"id": F.col("site_no"), "lng": F.col("lon")})
+        places = cut_by_place(places, self._n_shards)
+        boxes = Boxes(places).nearest_first()
+        first = materialize(scan(positions.select("lat", "lon").distinct(), F.slice(boxes, 1, 1)))
+        in_reach = F.filter(boxes, lambda box, n: (n > 0) & (box.distance <= F.col("sq_distance")))
+        offers = first.union(scan(first, in_reach))
         best = F.min(F.struct("sq_distance", "site_no")).alias("best")
         labelled = Lookup(offers.groupBy("lat", "lon").agg(best), "lat", "lon").attach(positions)
         return labelled.select(*positions.columns, "best.site_no", "best.sq_distance")

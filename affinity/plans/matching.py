@@ -1,5 +1,6 @@
 """Queries that match demands and supplies by keywords, period and place."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from affinity.functions.keywords import declared_keywords, no_keywords
 from affinity.jobs import content, talent
 from affinity.operators import match_reports, matching, profiles
+from affinity.operators.keyword_matching import keyword_matches
 from affinity.operators.keywords import DEMAND, SUPPLY
 from affinity.operators.overlap import overlap_summary
+from affinity.runtime import small_frame
 from affinity.sources.inputs import read_input
 from affinity.streaming import feeds, scoring
 from affinity.workspace import Workspace
@@ -17,7 +20,7 @@ from affinity.workspace import Workspace
 NEW_SINCE = datetime(2024, 6, 1)
 # Where the single demand is taken to lie, as lat and lng.
 GIVEN_POSITION = (156.12334, 112.3345)
-APPROXIMATE_RECALL = 0.97
+SCORE_SLACK = 0.005
 
 _SIDE_NAMES = {"subject_id": "demand_id", "candidate_id": "supply_id", "rank": "match_rank"}
 
@@ -50,6 +53,18 @@ def match_all_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return talent.run_mode(workspace, "4")
 
 
+def match_one_record_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result table after a request per mode for its first record, and the first once more."""
+    workspace = _catalog(spark, data_dir, DEMAND, SUPPLY)
+    ended = talent.records(workspace).where(F.col("end_time").isNotNull())
+    first_ids = dict(ended.groupBy("side").agg(F.min("id")).collect())
+    stored = small_frame(spark, [], talent.RESULT_SCHEMA)
+    for mode in (*talent.MODES, talent.FIRST_MODE):
+        if (side := talent.MODES[mode][0]) in first_ids:
+            stored = talent.match_record(workspace, first_ids[side], mode)
+    return stored
+
+
 def match_new_demands_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interim recommendations after all demands have arrived as a stream."""
     workspace = Workspace.fresh(spark, data_dir)
@@ -82,9 +97,9 @@ def match_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_approx_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten supplies per demand from a search that stops early and finds nearly all of the best."""
+    """Ten supplies per demand from a search that ignores gains of under half a per cent."""
     sides = _ended_profiles(spark, data_dir)
-    found = matching.top_matches(*sides, recall=APPROXIMATE_RECALL)
+    found = matching.top_matches(*sides, slack=SCORE_SLACK)
     return found.withColumnsRenamed(talent.RESULT_NAMES)
 
 
@@ -97,7 +112,7 @@ def match_legacy_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_match_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each demand's ten best supplies by declared keywords alone, in both similarity forms."""
     demands, supplies = _all_profiles(spark, data_dir, declared_keywords(F.col("words")))
-    return match_reports.keyword_matches(demands, supplies).withColumnsRenamed(_SIDE_NAMES)
+    return keyword_matches(demands, supplies).withColumnsRenamed(_SIDE_NAMES)
 
 
 def time_overlap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +139,18 @@ def content_match_one_demand_job(spark: SparkSession, data_dir: str) -> DataFram
     return content.match_one(workspace, demand_id, *GIVEN_POSITION)
 
 
+def located_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten supplies per demand with both places, matched from the stored located records alone."""
+    workspace = Workspace.fresh_catalog(spark, data_dir)
+    content.store_located(replace(workspace, data_dir=data_dir))
+    return content.match_located(workspace)
+
+
+def demand_top_score_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latent factors of the demands from each one's fifty best matches instead of all pairs."""
+    return content.factorize_best_scores(Workspace.fresh(spark, data_dir))
+
+
 def demand_score_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per demand, a summary of its lines in the exported files of all positive scores."""
     lines = content.read_scores(_with_score_files(spark, data_dir))

@@ -155,3 +155,16 @@ DEMAND_SCORE_TOTALS = f"""
     FROM (SELECT *, 0.5 * sum_form + 0.2 * t + 0.3 * p AS score
           FROM ({_pairs(_placed("demand"), _placed("demand"), extracted(_side("demand", "true")))}))
     WHERE score > 0 GROUP BY ALL"""
+
+MATCHES_OF_FIRST_RECORDS = f"""
+    FROM ({ALL_MODES}) WHERE source_id = CASE WHEN match_type IN ('1', '2')
+        THEN (SELECT min(id) FROM talent_demand WHERE end_time IS NOT NULL)
+        ELSE (SELECT min(id) FROM talent_supply WHERE end_time IS NOT NULL) END"""
+
+CONTENT_MATCHES_WITH_PLACES = f"""
+    WITH placed AS ({LOCATED_RECORDS})
+    SELECT m.*, d.province_name AS demand_province, d.city_name AS demand_city,
+           s.province_name AS supply_province, s.city_name AS supply_city
+    FROM ({CONTENT_MATCHES}) m
+    JOIN placed d ON d.side = 'demand' AND d.id = demand_id
+    JOIN placed s ON s.side = 'supply' AND s.id = supply_id"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from affinity.plans import articles, baskets, buses, matching, recommender, stores
+from affinity.plans import articles, baskets, buses, keywords, matching, recommender, stores
 from affinity.sources.inputs import SCHEMAS
 from tests.support import rows_of, write_input
 
@@ -20,8 +20,17 @@ def empty_dir(spark, tmp_path) -> str:
         articles.article_bayes_score_job,
         articles.article_svm_multiclass,
         baskets.basket_rule_suggestions,
+        baskets.basket_rules_validate_job,
+        buses.bus_area_flows_job,
         buses.bus_cluster_site_coverage,
+        keywords.unspaced_text_keywords,
+        matching.keyword_match_top10,
         matching.match_legacy_cut,
+        matching.match_one_record_job,
+        recommender.movie_new_users_job,
+        recommender.movie_ranking_eval_job,
+        recommender.movie_serve_job,
+        recommender.similar_movies_job,
         recommender.movie_recommend_job,
         stores.cells_apply_stream,
     ],

@@ -13,9 +13,11 @@ from affinity.functions.scoring import HOUR, Scoring
 from affinity.kernels.centres import CentreGrid, nearest
 from affinity.kernels.dominance import sums_below
 from affinity.kernels.extremes import worst_matches
-from affinity.kernels.keyword_ranking import best_by_keywords
 from affinity.kernels.matches import best_matches
 from affinity.kernels.products import best_products
+from affinity.operators import shards
+from affinity.operators.keyword_matching import keyword_matches
+from affinity.operators.match_reports import legacy_cut
 
 seeds = st.integers(0, 2**32)
 sizes = st.sampled_from([1, 2, 17, 120, 400])
@@ -42,7 +44,6 @@ def profiles(draw: random.Random, n: int) -> pa.Table:
             **{name: column(*times) for name in ("starts", "ends")},
             **{name: column(*degrees) for name in ("lat", "lng")},
             "floor": [1.0] * n,
-            "copies": [1] * n,
         }
     )
 
@@ -87,7 +88,7 @@ def rows_for(found: pa.Table, subject: dict, column: str = "candidate_id") -> li
 def test_the_pruned_search_finds_the_best_matches(seed, n):
     draw = random.Random(seed)
     subjects, candidates = profiles(draw, 25), profiles(draw, n)
-    found, others = best_matches(subjects, candidates, Scoring(), 10, 1.0), candidates.to_pylist()
+    found, others = best_matches(subjects, candidates, Scoring(), 10), candidates.to_pylist()
     for subject in subjects.to_pylist():
         assert rows_for(found, subject) == positive_ranking(subject, others)[:10]
 
@@ -104,17 +105,29 @@ def test_the_lowest_positive_scores_and_their_count(seed, n):
         assert sum(rows_for(found, subject, "n_positive")) == len(ranking)
 
 
-@quickly
-@given(seeds, sizes)
-def test_keyword_matches_without_walking_the_commonest_keyword(seed, n):
+@pytest.mark.parametrize(("seed", "n"), [(1, 1), (2, 40), (3, 600)])
+def test_keyword_matches_without_joining_on_the_commonest_keyword(spark, seed, n):
     draw = random.Random(seed)
     subjects, candidates = profiles(draw, 25), profiles(draw, n)
-    found, others = best_by_keywords(subjects, candidates, 10, 9), candidates.to_pylist()
+    found = keyword_matches(*map(spark.createDataFrame, (subjects, candidates)))
+    found, others = found.toArrow().sort_by("rank"), candidates.to_pylist()
     for subject in subjects.to_pylist():
         compared = [(*cosine(subject, other), other["id"]) for other in others]
         ranking = sorted((-grade(value), -shared, id_) for value, shared, id_ in compared if shared)
         assert rows_for(found, subject) == [id_ for *_, id_ in ranking[:10]]
-        assert sum(rows_for(found, subject, "n_candidates")) == len(ranking)
+        assert set(rows_for(found, subject, "n_candidates")) <= {len(ranking)}
+
+
+def test_the_old_cut_over_many_shards(spark, configure):
+    configure(shards.ROWS_PER_SHARD, 30)
+    draw = random.Random(4)
+    subjects, candidates = profiles(draw, 25), profiles(draw, 600)
+    sides = (spark.createDataFrame(side).drop("floor") for side in (subjects, candidates))
+    found, others = legacy_cut(*sides).toArrow().sort_by("rank"), candidates.to_pylist()
+    for subject in subjects.to_pylist():
+        ranking = positive_ranking(subject, others)
+        assert rows_for(found, subject) == ranking[:1] + ranking[1:][-9:]
+        assert set(rows_for(found, subject, "n_candidates")) <= {len(ranking)}
 
 
 @quickly

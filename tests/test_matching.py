@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 
 from affinity.jobs import content, talent
-from affinity.operators import directory, joins, match_reports, shards
+from affinity.operators import directory, joins, keyword_matching, match_reports, shards
 from affinity.operators.matching import top_matches
 from affinity.plans import matching, matching_sql
 from affinity.workspace import Workspace
-from tests.support import against_sql, assert_matches_sql, rows_of, sql_rows
+from tests.support import against_sql, assert_matches_sql, rows_of, sql_rows, write_input
 
 SEARCHES = {
     matching.match_demand_to_supply_job: matching_sql.DEMAND_TO_SUPPLY,
@@ -27,6 +27,8 @@ SEARCHES = {
         matching.match_supply_to_demand_job: matching_sql.SUPPLY_TO_DEMAND,
         matching.match_supply_to_supply_job: matching_sql.SUPPLY_TO_SUPPLY,
         matching.match_all_modes_job: matching_sql.ALL_MODES,
+        matching.match_one_record_job: matching_sql.MATCHES_OF_FIRST_RECORDS,
+        matching.located_match_job: matching_sql.CONTENT_MATCHES_WITH_PLACES,
         matching.match_new_demands_stream: matching_sql.DEMAND_TO_SUPPLY,
         matching.match_incremental_refresh: matching_sql.REFRESHED_MATCHES,
         matching.match_other_demands: matching_sql.OTHER_DEMANDS,
@@ -45,6 +47,7 @@ def test_many_shards_give_the_same_result(spark, odd_dir, configure, query, sql)
     configure(shards.ROWS_PER_SHARD, 12)
     configure(shards.PROBES_PER_TASK, 60)
     configure(match_reports.PAIRS_PER_TASK, 400)
+    configure(keyword_matching.HOLDERS_PER_TILE, 5)
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
 
 
@@ -57,27 +60,46 @@ def test_a_deep_directory_too_large_to_broadcast_gives_the_same_result(spark, sm
     assert_matches_sql(found, small_dir, matching_sql.DEMAND_TO_SUPPLY)
 
 
-def test_subjects_visit_few_of_many_shards(spark, configure, monkeypatch):
+@pytest.mark.parametrize(("search", "kinds"), [(top_matches, 1), (match_reports.legacy_cut, 3)])
+def test_subjects_visit_few_of_many_shards(spark, configure, monkeypatch, search, kinds):
     profiles = spark.range(16_000).selectExpr(
         "id",
-        "array(named_struct('keyword', 'common', 'weight', 1D)) AS keywords",
-        "0L AS starts",
-        "0L AS ends",
+        f"array(named_struct('keyword', string(id % {kinds}), 'weight', 1D)) AS keywords",
+        f"id % {kinds} AS starts",
+        f"id % {kinds} AS ends",
         "1 + pmod(hash(id, 1), 1000) / 50 AS lat",
         "1 + pmod(hash(id, 2), 1000) / 50 AS lng",
     )
     visits, scan = [], shards.scan_shards
 
-    def counting_scan(probes, candidates, kernel, schema, load):
-        visits.extend(load.values())
-        return scan(probes, candidates, kernel, schema, load)
+    def counting_scan(probes, *arguments):
+        visits.append(probes.count())
+        return scan(probes, *arguments)
 
     monkeypatch.setattr(shards, "scan_shards", counting_scan)
     configure(shards.ROWS_PER_SHARD, 250)
-    assert top_matches(profiles.where("id < 500"), profiles).count() == 5_000
+    assert search(profiles.where("id < 500"), profiles).count() == 5_000
     assert sum(visits) < 500 * 64 / 8
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES.default, 0])
+def test_a_keyword_held_by_all_forms_no_pairs(spark, configure, monkeypatch, broadcast_bytes):
+    configure(joins.BROADCAST_BYTES, broadcast_bytes)
+    entries = "array(('hot', 1D + id), (concat('rare', id % 500), 1D))"
+    keywords = f"CAST({entries} AS array<struct<keyword: string, weight: double>>) AS keywords"
+    profiles = spark.range(2000).selectExpr("id", keywords)
+    n_pairs, join = [], keyword_matching._Holders.of
+
+    def counting_join(*arguments, **options):
+        n_pairs.append(join(*arguments, **options).count())
+        return join(*arguments, **options)
+
+    monkeypatch.setattr(keyword_matching._Holders, "of", counting_join)
+    found = keyword_matching.keyword_matches(profiles, profiles)
+    assert rows_of(found.groupBy("n_candidates").count()) == [(2000, 20_000)]
+    assert sum(n_pairs) < 20 * 2000
+
+
 def test_daylight_saving_does_not_shift_the_hours(spark, odd_dir, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
     summary = matching.time_overlap_summary(spark, odd_dir)
@@ -131,3 +153,53 @@ def test_the_early_stopping_search_finds_nearly_all_with_true_scores(spark, larg
     assert len(found) == len(exact) and len(agreed) >= 0.9 * len(exact)
     assert sum(found.values()) >= 0.97 * sum(exact.values())
     assert max(abs(found[pair] - exact[pair]) for pair in agreed) < 1e-12
+
+
+def test_a_slack_gives_the_same_matches_for_any_task_size(spark, large_dir, configure):
+    sides, results = matching._ended_profiles(spark, large_dir), []
+    for probes_per_task in (100_000, 150):
+        configure(shards.PROBES_PER_TASK, probes_per_task)
+        results.append(rows_of(top_matches(*sides, slack=0.05)))
+    assert results[0] == results[1] != rows_of(top_matches(*sides))
+
+
+def test_ids_with_line_breaks_survive_the_score_files(spark, tmp_path):
+    ids = ["a\nb", "c\r", "%0A", "\N{ZERO WIDTH NO-BREAK SPACE}d", 'e,"']
+    write_input(tmp_path, "talent_demand", [{"id": id_} for id_ in ids])
+    for name in ("provinces", "cities", "city_locations"):
+        write_input(tmp_path, name, [])
+    totals = matching.demand_score_export_job(spark, str(tmp_path))
+    assert rows_of(totals.select("demand_id", "n_pairs")) == sorted((id_, 5) for id_ in ids)
+
+
+def test_requests_keep_other_rows_and_a_whole_mode_replaces_them(workspace, odd_dir):
+    ended = "SELECT max(id) FROM talent_supply WHERE id SIMILAR TO 's[0-9]+' AND end_time IS {}"
+    (first,), (endless,) = (sql_rows(odd_dir, ended.format(x))[0] for x in ("NOT NULL", "NULL"))
+    for record_id, mode in ((first, "1"), (endless, "3")):
+        with pytest.raises(LookupError, match=record_id):
+            talent.match_record(workspace, record_id, mode)
+    for mode in ("3", "anything else", "3"):
+        stored = talent.match_record(workspace, first, mode)
+    assert rows_of(stored.groupBy("match_type").count()) == [("3", 10), ("4", 10)]
+    stored = talent.run_mode(workspace, "3")
+    assert stored.where("match_type = 4").count() == 10
+    assert_matches_sql(stored.where("match_type = 3"), odd_dir, matching_sql.SUPPLY_TO_DEMAND)
+
+
+def test_a_later_run_matches_from_the_located_table_alone(spark, workspace, odd_dir):
+    later = Workspace(spark, workspace.base)
+    with pytest.raises(FileNotFoundError):
+        content.match_located(later)
+    content.store_located(workspace)
+    for _ in range(2):
+        stored = content.match_located(later)
+    assert_matches_sql(stored, odd_dir, matching_sql.CONTENT_MATCHES_WITH_PLACES)
+
+
+def test_factors_of_the_best_scores_fit_them(spark, tiny_dir):
+    learned = rows_of(matching.demand_top_score_als(spark, tiny_dir))
+    factors = {(side, id_): np.array(vector) for side, id_, vector in learned}
+    sides = content._profiles(Workspace.fresh(spark, tiny_dir), "demand", "demand")
+    best = rows_of(top_matches(*sides, k=50))
+    errors = [score - factors["subject", a] @ factors["candidate", b] for a, b, score, _ in best]
+    assert np.mean(np.square(errors)) < 0.1 * np.var([row[2] for row in best])
