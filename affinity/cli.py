@@ -62,13 +62,16 @@ def query(workspace: Workspace, name: str) -> DataFrame:
 
 JOBS: dict[str, Callable] = {
     "match": talent.run_mode,
+    "match-record": talent.match_record,
     "match-baseline": talent.store_baseline,
     "match-refresh": talent.refresh,
     "match-content": content.match_all,
     "match-one": content.match_one,
     "locate-talent": content.store_located,
+    "match-located": content.match_located,
     "export-scores": content.export_scores,
     "factorize-scores": content.factorize_scores,
+    "factorize-best-scores": content.factorize_best_scores,
     "clean-ratings": ratings.clean_ratings,
     "preview-ratings": ratings.preview,
     "profile-ratings": ratings.profile_ids,
@@ -76,6 +79,10 @@ JOBS: dict[str, Callable] = {
     "train-recommender": recommender.train_and_save,
     "check-recommender": recommender.check_model,
     "sweep-recommender": recommender.sweep,
+    "evaluate-rankings": recommender.evaluate_rankings,
+    "serve-movies": recommender.serve,
+    "add-users": recommender.add_users,
+    "similar-movies": recommender.store_similar_movies,
     "recommend-movies": recommender.recommend_movies,
     "recommend-popular": recommender.recommend_popular,
     "apply-log": stores.apply_log,
@@ -88,15 +95,18 @@ JOBS: dict[str, Callable] = {
     "scan-accounts": stores.scan_accounts,
     "itemsets": baskets.frequent_sets,
     "rules": baskets.mine_rules,
+    "validate-rules": baskets.validate_rules,
     "train-articles": articles.train,
     "score-articles": articles.score,
     "holdout-articles": articles.holdout,
     "text-tree": texts.train_tree,
+    "score-text": texts.score_tree,
     "text-svm": texts.train_svm,
     "cluster-buses": buses.cluster,
     "train-buses": buses.train,
     "label-buses": buses.label_positions,
     "label-sites": buses.label_sites,
+    "area-flows": buses.area_flows,
     "load-day": buses.load_day,
     "compact-buses": buses.compact,
     "stream": stream,
