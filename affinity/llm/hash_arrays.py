@@ -24,6 +24,8 @@ from affinity.sources.folders import absolute
 BLOCKS = "shard long, n_keys long, packed binary"
 DECIMALS = 6
 
+# A process may hold only some tens of thousands of mappings.
+_MAPPED_AT_ONCE = 8192
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -90,6 +92,8 @@ class HashArrays:
     def shard(self, number: int) -> Shard:
         """A shard's arrays, mapped on first use and never read into memory as a whole."""
         if number not in self._mapped:
+            if len(self._mapped) >= _MAPPED_AT_ONCE:
+                self._mapped.popitem()
             self._mapped[number] = self._map(number)
         return self._mapped[number]
 
@@ -122,7 +126,8 @@ class HashArrays:
         paths = glob.glob(f"{glob.escape(root)}/shard={number}/part-*")
         if not paths:
             return Shard(np.empty(0, np.uint64), np.empty(0, np.uint8), np.empty((0, self.width)))
-        keys, coded = pa.ipc.open_stream(pa.memory_map(paths[0]).read_buffer()).read_next_batch()
+        with pa.memory_map(paths[0]) as file:
+            keys, coded = pa.ipc.open_stream(file.read_buffer()).read_next_batch()
         sums = np.ndarray((len(coded.dictionary), self.width), buffer=coded.dictionary.buffers()[1])
         return Shard(keys.to_numpy(), coded.indices.to_numpy(), sums)
 

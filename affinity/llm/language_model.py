@@ -9,6 +9,7 @@ Tokens are a text's words, set apart by ASCII white space and with A to Z lower-
 mark. N-grams are told apart by a 64-bit hash.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -115,8 +116,8 @@ class LanguageModel:
     words: Census
 
     @classmethod
-    def train(cls, docs: DataFrame, order: int = 3) -> "LanguageModel":
-        """Count every row's whole ``text`` into a new folder under the shared one.
+    def train(cls, docs: DataFrame, order: int = 3, folder: str | None = None) -> "LanguageModel":
+        """Count every row's whole ``text`` into a new folder, by default under the shared one.
 
         A null text is empty and gives its end mark. Repeated rows count each time.
         """
@@ -126,15 +127,27 @@ class LanguageModel:
         texts = docs.select(text_or_empty().cast("binary").alias("text"))
         n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
         n_shards = max(parallelism(spark), math.ceil(n_bytes / TEXT_BYTES_PER_SHARD.of(spark)))
-        stem = f"{shared_folder(spark)}/affinity/language_models/{run_name()}"
-        orders: list[Order] = []
+        run = run_name()
+        folder = folder or f"{shared_folder(spark)}/affinity/language_models/{run}"
+        longer, listed = None, []
         for length in range(order, 0, -1):
-            longer = orders[0] if orders else None
-            table = HashArrays.at(spark, f"{stem}_{length}grams", n_shards, 4 if longer else 1)
+            name, width = f"{run}_{length}grams", 4 if longer else 1
+            table = HashArrays.at(spark, f"{folder}/{name}", n_shards, width)
             table.write(_count(texts, table, order, length, longer))
             census = _take_census(spark, table)
-            orders.insert(0, Order(table, census.discounts()))
-        return cls(tuple(orders), census)
+            longer = Order(table, census.discounts())
+            listed.insert(0, {"name": name, "shape": (n_shards, width), "census": census})
+        summary = spark.range(1, numPartitions=1).select(F.lit(json.dumps(listed)))
+        summary.write.text(f"{folder}/summary")
+        return cls.load(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that was trained into a folder. Only its small summary is read."""
+        listed = json.loads(spark.read.text(f"{folder}/summary").first().value)
+        censuses = [Census(*entry["census"]) for entry in listed]
+        tables = (HashArrays.at(spark, f"{folder}/{e['name']}", *e["shape"]) for e in listed)
+        return cls(tuple(map(Order, tables, map(Census.discounts, censuses))), censuses[0])
 
     @property
     def n_tokens(self) -> int:

@@ -81,9 +81,10 @@ def test_the_scores_of_the_documents_equal_the_plain_model(spark, tiny_dir, conf
 
 
 @pytest.mark.parametrize("order", [1, 4])
-def test_odd_rows_and_a_hot_word(spark, order):
+def test_odd_rows_and_a_hot_word_under_a_reloaded_model(spark, tmp_path, order):
     hot = (30, "the " * 100_000, "a")
-    model = LanguageModel.train(odd_documents(spark, hot), order)
+    LanguageModel.train(odd_documents(spark, hot), order, f"{tmp_path}/my model")
+    model = LanguageModel.load(spark, f"{tmp_path}/my model")
     plain = PlainModel([row[1] for row in [*ODD_ROWS, hot]], order)
     rows = model.score(odd_documents(spark)).collect()
     assert_a_row_each(rows)
