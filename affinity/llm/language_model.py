@@ -223,7 +223,7 @@ def _count(
 
 
 def _take_census(spark: SparkSession, table: HashArrays) -> Census:
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in map(table.shard, batch["id"].to_pylist()):
                 n_keys = np.bincount(shard.codes, minlength=len(shard.sums))
@@ -233,4 +233,4 @@ def _take_census(spark: SparkSession, table: HashArrays) -> Census:
                 yield pa.record_batch([[float(figure)] for figure in figures], list(Census._fields))
 
     schema = ", ".join(f"{name} double" for name in Census._fields)
-    return Census(*spark.range(table.n_shards).mapInArrow(survey, schema).groupBy().sum().first())
+    return Census(*spark.range(table.n_shards).mapInArrow(tally, schema).groupBy().sum().first())

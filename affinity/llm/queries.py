@@ -67,7 +67,7 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being toxic."""
     scores = score_toxicity(read_documents(spark, sf_dir), toxicity_model(spark, sf_dir))
-    return _with_verdict(scores, in_fold(0, of=5), TOXIC_FROM)
+    return _with_prediction(scores, in_fold(0, of=5), TOXIC_FROM)
 
 
 def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = in_fold(2, of=4)
     labels = _training_labels(spark, sf_dir, "quality", held_out)
     model = QualityModel.train(read_table(spark, sf_dir, "documents"), labels)
-    return _with_verdict(score_quality(read_documents(spark, sf_dir), model), held_out, GOOD_FROM)
+    scores = score_quality(read_documents(spark, sf_dir), model)
+    return _with_prediction(scores, held_out, GOOD_FROM)
 
 
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,6 +124,6 @@ def _training_labels(spark: SparkSession, sf_dir: str, label: str, held_out: Col
     return labels.select("doc_id", F.col(label).alias("label"))
 
 
-def _with_verdict(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _with_prediction(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

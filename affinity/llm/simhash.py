@@ -6,6 +6,7 @@ every choice of ``r`` blocks, and only those that meet are compared. No link is
 """
 
 import math
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -90,28 +91,32 @@ def drop_near_duplicates(
 def link_fingerprints(fingerprints: DataFrame, n_rows: int, max_distance: int) -> DataFrame:
     """Of ``n_rows`` distinct fingerprints those with a link: ``fingerprint``, ``component``.
 
-    A crowded bucket is cut into slices, and each pair of slices is compared in a cell of its own.
-    Tasks thus stay bounded, and they return one row per linked fingerprint instead of the pairs.
+    A crowded bucket is blocked again on its other bits for as long as that saves work. What
+    stays crowded is cut into slices, and each two slices are compared in a cell of their own. Tasks
+    thus stay bounded, and they return one row per linked fingerprint instead of the pairs.
     """
     spark, masks = fingerprints.sparkSession, block_masks(n_rows, max_distance)
-    blocked = fingerprints.select("fingerprint", F.explode(integer_array(masks)).alias("mask"))
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    blocked = blocked.select("fingerprint", bucket.alias("bucket"))
-
-    sizes = blocked.groupBy("bucket").count()
-    sizes = sizes.withColumn("slices", F.ceil(F.col("count") / ROWS_PER_SLICE.of(spark)))
-    crowded, (n_crowded, n_copies) = materialize_measuring(
-        sizes.where("slices > 1"), n_crowded=F.count("*"), n_copies=F.expr("sum(count * slices)")
-    )
-    sliced = Lookup(crowded.drop("count"), "bucket", n_bytes=16 * n_crowded).attach(blocked, "left")
-    slices = F.coalesce("slices", F.lit(1))
-    sliced = sliced.withColumn("own", F.pmod(F.xxhash64("fingerprint"), slices))
-    sliced = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-    cell = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    blocked = _in_buckets(fingerprints.select("fingerprint"), integer_array(masks))
+    parts, n_compared = [], n_rows * len(masks)
+    while True:
+        crowded, n_crowded = materialize_counting(_sizes(blocked, "mask").where("slices > 1"))
+        if not n_crowded:
+            parts.append(blocked.select("fingerprint", F.col("bucket").alias("cell")))
+            break
+        plans, (n_divisible, n_copies) = materialize_measuring(
+            _with_finer_masks(crowded, blocked, max_distance),
+            n_divisible=F.count("finer"),
+            n_copies=F.sum(F.col("count") * F.coalesce(F.array_size("finer"), "slices")),
+        )
+        planned = Lookup(plans.drop("count"), "bucket").attach(blocked, "left")
+        parts.append(_in_cells(planned.where("finer IS NULL")))
+        n_compared += n_copies
+        if not n_divisible:
+            break
+        blocked = materialize(_in_buckets(planned, F.col("finer")).select(*blocked.columns))
 
-    needed = math.ceil((n_rows * len(masks) + n_copies) / ROWS_PER_TASK.of(spark))
-    task = F.pmod(cell, F.lit(max(needed, parallelism(spark))))
-    cells = sliced.select(task.alias("task"), cell.alias("cell"), "fingerprint")
+    n_tasks = max(math.ceil(n_compared / ROWS_PER_TASK.of(spark)), parallelism(spark))
+    cells = reduce(DataFrame.union, parts).withColumn("task", F.pmod("cell", F.lit(n_tasks)))
     members = cells.groupBy("task").applyInArrow(lambda rows: _verify(rows, max_distance), MEMBERS)
     return merge_components(members).withColumnRenamed("node", "fingerprint")
 
@@ -131,6 +136,48 @@ def block_masks(n_rows: int, max_distance: int) -> list[int]:
     return np.array(list(map(sum, combinations(blocks, shared))), np.uint64).view(np.int64).tolist()
 
 
+def _in_buckets(rows: DataFrame, masks: Column) -> DataFrame:
+    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return rows.withColumn("mask", F.explode(masks)).withColumn("bucket", bucket)
+
+
+def _sizes(blocked: DataFrame, *more: str) -> DataFrame:
+    slices = F.ceil(F.col("count") / ROWS_PER_SLICE.of(blocked.sparkSession))
+    return blocked.groupBy("bucket", *more).count().withColumn("slices", slices)
+
+
+def _with_finer_masks(crowded: DataFrame, blocked: DataFrame, max_distance: int) -> DataFrame:
+    """Replace each ``mask`` by ``finer`` ones that add a block of the other bits to it.
+
+    They are null unless they lead to fewer rows in cells than slicing the bucket does.
+    """
+    bits = integer_array([1 << bit for bit in range(_BITS - 1)] + [-(1 << _BITS - 1)])
+    free = F.filter(bits, lambda bit: bit.bitwiseAND(F.col("mask")) == 0)
+    n_blocks = max_distance + 1
+
+    def widened(block: Column) -> Column:
+        added = F.filter(free, lambda _, place: place % n_blocks == block)
+        return F.aggregate(added, F.col("mask"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    finer = F.transform(F.lit(list(range(n_blocks))), widened)
+    offered = Lookup(crowded.withColumn("finer", finer).drop("mask"), "bucket")
+    members = offered.attach(blocked).withColumnRenamed("bucket", "parent")
+    tried = _sizes(_in_buckets(members, F.col("finer")), "parent")
+    work = F.col("count") * F.col("slices")
+    after = tried.groupBy(F.col("parent").alias("bucket")).agg(F.sum(work).alias("after"))
+    judged = offered.table.join(after, "bucket")
+    return judged.withColumn("finer", F.when(F.col("after") < work, F.col("finer"))).drop("after")
+
+
+def _in_cells(rows: DataFrame) -> DataFrame:
+    """Each fingerprint in one ``cell`` per slice of its bucket."""
+    slices = F.coalesce("slices", F.lit(1))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("fingerprint"), slices))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+    cell = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    return rows.select("fingerprint", cell.alias("cell"))
+
+
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     value = fingerprint(text_or_empty(), shingle_words)
     return materialize(docs.select(document_key().alias("key"), value.alias("fingerprint")))

@@ -64,6 +64,26 @@ def test_crowded_buckets_are_sliced_without_losing_a_link(spark, configure):
     assert {value: found.get(value, value) for value in values} == expected
 
 
+def test_a_bucket_of_all_rows_is_blocked_again_instead_of_sliced(spark, configure, monkeypatch):
+    configure(simhash.ROWS_PER_SLICE, 16)
+    draw, shared = random.Random(1), simhash.block_masks(1, 4)[0]
+    free = [1 << bit for bit in range(63) if not shared >> bit & 1]
+    values = {draw.getrandbits(63) & ~shared for _ in range(300)}
+    values |= {value ^ sum(draw.sample(free, flips)) for value in values for flips in (4, 5)}
+    n_rows, in_cells = [], simhash._in_cells
+
+    def counting(rows):
+        n_rows.append(in_cells(rows).count())
+        return in_cells(rows)
+
+    monkeypatch.setattr(simhash, "_in_cells", counting)
+    rows = small_frame(spark, [(value,) for value in values], "fingerprint long")
+    found = dict(simhash.link_fingerprints(rows, len(values), 4).collect())
+    expected = least_reachable({value: value for value in values}, within_four_bits)
+    assert {value: found.get(value, value) for value in values} == expected
+    assert n_rows == [4 * len(values)]
+
+
 def test_a_long_chain_and_a_hub_contract(spark, configure):
     configure(components.LINKS_PER_TASK, 150)
     links = [(n + 1, n) for n in range(300)] + [(1000, n) for n in range(500, 700)]
