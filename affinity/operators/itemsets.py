@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.splits import TRAIN, random_subset
 from affinity.kernels.supports import count_supports
-from affinity.operators.joins import Lookup
+from affinity.operators.joins import Lookup, total_bytes
 from affinity.operators.pairs import pairs_within
 from affinity.runtime import (
     Limit,
@@ -90,14 +90,15 @@ def mine_guided(
 
 def mine_pairs(holdings: DataFrame, min_support: float) -> Frequent:
     """The frequent single items and pairs of stored, distinct rows of ``basket`` and ``item``."""
-    n_baskets, singles = concurrently(
+    counts = holdings.groupBy("item").agg(F.count("*").alias("freq"))
+    n_baskets, (singles, (n_bytes,)) = concurrently(
         holdings.sparkSession,
         holdings.select("basket").distinct().count,
-        lambda: materialize(holdings.groupBy("item").agg(F.count("*").alias("freq"))),
+        lambda: materialize_measuring(counts, n_bytes=total_bytes(counts)),
     )
     is_frequent = F.col("freq") >= support_count(min_support, n_baskets)
     singles = singles.where(is_frequent)
-    held = Lookup(singles, "item").attach(holdings, "left_semi")
+    held = Lookup(singles, "item", n_bytes=n_bytes).attach(holdings, "left_semi")
     pairs = pairs_within(held.select(F.col("basket").alias("owner"), F.col("item").alias("entry")))
     pairs = pairs.groupBy("first", "second").agg(F.count("*").alias("freq")).where(is_frequent)
     sets = materialize(pairs.select(F.array("first", "second").alias("items"), "freq"))

@@ -62,9 +62,10 @@ def salt(rows: DataFrame, salts: Column) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts).cast("int")
 
 
-def total_bytes(table: DataFrame) -> Column:
-    """An aggregate of about the memory that the table's rows take."""
-    return F.sum(sum(_bytes(F.col(f.name), f.dataType) for f in table.schema))
+def total_bytes(table: DataFrame, where: Column | None = None) -> Column:
+    """An aggregate of about the memory that the table's rows take, or those ``where`` is true."""
+    n_bytes = sum(_bytes(F.col(f.name), f.dataType) for f in table.schema)
+    return F.sum(n_bytes if where is None else F.when(where, n_bytes))
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
