@@ -90,7 +90,8 @@ class Forest:
     def _promising(
         self, subject: np.ndarray, node: np.ndarray, bound: np.ndarray, leaders: Leaders
     ) -> np.ndarray:
-        return np.flatnonzero(leaders.admits(subject, self._first[node], leaders.grade(bound)))
+        best_case = self._first[node], leaders.grade(bound)
+        return np.flatnonzero(leaders.is_worth_a_search(subject, *best_case))
 
     def _dive(
         self, subject: np.ndarray, node: np.ndarray, leaders: Leaders, reach: Reach, visit: Visit

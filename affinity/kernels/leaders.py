@@ -13,10 +13,11 @@ class Leaders:
 
     Candidates are compared by *grade*, the score rounded to ``decimals`` and scaled to a whole
     number, and then by the smaller row number. None below the subject's ``floor`` grade is kept.
+    The last ``slack`` places must be filled, but no search is made to improve them.
     """
 
-    def __init__(self, floor: np.ndarray, k: int, decimals: int):
-        self._scale = 10.0**decimals
+    def __init__(self, floor: np.ndarray, k: int, decimals: int, slack: int = 0):
+        self._scale, self._slack = 10.0**decimals, slack
         self._grade = np.repeat(floor[:, None], k, axis=1)
         self._candidate = np.tile(_VACANT + np.arange(k), (len(floor), 1))
         self._score = np.zeros((len(floor), k))
@@ -30,8 +31,14 @@ class Leaders:
 
     def admits(self, subject: np.ndarray, candidate: np.ndarray, grade: np.ndarray) -> np.ndarray:
         """Whether such a candidate would beat the subject's last place."""
-        last = self._grade[subject, -1]
-        return (grade > last) | ((grade == last) & (candidate < self._candidate[subject, -1]))
+        return self._beats(subject, candidate, grade, -1)
+
+    def is_worth_a_search(
+        self, subject: np.ndarray, candidate: np.ndarray, grade: np.ndarray
+    ) -> np.ndarray:
+        """Whether such a candidate would fill a vacancy or beat a place before the slack."""
+        is_full = self._candidate[subject, -1] < _VACANT
+        return self._beats(subject, candidate, grade, -1 - self._slack * is_full)
 
     def offer(self, subject: np.ndarray, candidate: np.ndarray, score: np.ndarray) -> None:
         """Consider scored pairs. A pair offered more than once takes one place."""
@@ -66,3 +73,9 @@ class Leaders:
         subject, candidate, score, rank = self.pairs()
         ids = subjects["id"].take(subject), candidates["id"].take(candidate)
         return pa.table([*ids, score, rank], ["subject_id", "candidate_id", "score", "rank"])
+
+    def _beats(
+        self, subject: np.ndarray, candidate: np.ndarray, grade: np.ndarray, place: np.ndarray | int
+    ) -> np.ndarray:
+        held = self._grade[subject, place]
+        return (grade > held) | ((grade == held) & (candidate < self._candidate[subject, place]))

@@ -18,26 +18,22 @@ _EVERYONE = -1
 
 
 def best_matches(
-    subjects: pa.Table, candidates: pa.Table, scoring: Scoring, k: int, slack: float = 0.0
+    subjects: pa.Table, candidates: pa.Table, scoring: Scoring, k: int, slack: int = 0
 ) -> pa.Table:
     """Each subject's ``k`` best candidates that reach its ``floor`` grade.
 
     Keywords add to a score only if some keyword has weights of the same sign on both sides. So a
     subject's best matches lie in the lists of its own keywords, where the similarity is at most
     1, or else in the list of everyone, where it can be taken as 0.
-
-    With a ``slack``, a node is passed over unless it can beat the subject's last place by that
-    share of its bound.
     """
     candidates = candidates.sort_by("id")
     scorer = Scorer(subjects, candidates, scoring)
     forest = Forest(scorer.candidates, *_memberships(scorer.theirs, np.arange(len(candidates))))
-    leaders = Leaders(np.asarray(subjects["floor"]), k, scoring.decimals)
+    leaders = Leaders(np.asarray(subjects["floor"]), k, scoring.decimals, slack)
     most = scoring.keywords * (1 + ROUNDING_MARGIN)
 
     def reach(subject: np.ndarray, node: np.ndarray) -> np.ndarray:
-        by_keywords = most * (forest.list[node] != _EVERYONE)
-        return (scorer.best_fit(subject, *forest.box(node)) + by_keywords) * (1 - slack)
+        return scorer.best_fit(subject, *forest.box(node)) + most * (forest.list[node] != _EVERYONE)
 
     def visit(subject: np.ndarray, candidate: np.ndarray) -> None:
         fit = scorer.fit(subject, candidate)

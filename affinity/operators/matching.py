@@ -51,24 +51,21 @@ class CandidateIndex:
             self._shards = cut_into_shards(contenders, n_shards)
             self._directory = Directory(self._shards, n_shards)
 
-    def search(
-        self, subjects: Counted, scoring: Scoring = Scoring(), slack: float = 0.0
-    ) -> DataFrame:
+    def search(self, subjects: Counted, scoring: Scoring = Scoring(), slack: int = 0) -> DataFrame:
         """The best matches of subject profiles.
 
-        With a ``slack``, a match may be missed that beats the last place by less than that share.
+        A search ends once its places are filled and all but the last ``slack`` are certain.
         """
         if min(scoring) < 0:
             raise ValueError(f"weights must not be negative: {scoring}")
         kernel = partial(best_matches, scoring=scoring, k=self.k, slack=slack)
         if self._directory:
-            lowered = Scoring(*(weight * (1 - slack) for weight in scoring[:3]), *scoring[3:])
-            return self._search_in_waves(spread(subjects.rows), lowered, kernel)
+            return self._search_in_waves(spread(subjects.rows), scoring, kernel, slack)
         probes = subjects.rows.withColumns({"shard": F.lit(0), "floor": F.lit(scoring.least_grade)})
         return self._scan(probes, kernel, {0: subjects.n_rows})
 
     def _search_in_waves(
-        self, subjects: DataFrame, scoring: Scoring, kernel: shards.Kernel
+        self, subjects: DataFrame, scoring: Scoring, kernel: shards.Kernel, slack: int
     ) -> DataFrame:
         """In each wave, open every subject's best directory nodes and scan its best shards."""
         root = {"level": F.lit(self._directory.height), "node": F.lit(0)}
@@ -77,7 +74,7 @@ class CandidateIndex:
         width, is_shard = 1, F.col("level") == 0
         while True:
             due = F.col("turn") <= width
-            last_places = shards.last_places(found, self.k, scoring.decimals)
+            last_places = shards.last_places(found, self.k, scoring.decimals, slack)
             frontier, (n_open, n_visits) = materialize_measuring(
                 _still_promising(frontier, last_places, scoring),
                 n_open=F.count("*"),
@@ -106,7 +103,7 @@ def top_matches(
     scoring: Scoring = Scoring(),
     k: int = TOP,
     include_self: bool = True,
-    slack: float = 0.0,
+    slack: int = 0,
 ) -> DataFrame:
     """The ``k`` best candidates of every subject, optionally without the one of the same id."""
     index, stored = concurrently(

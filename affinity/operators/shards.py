@@ -88,9 +88,14 @@ def best_of(found: DataFrame, k: int, decimals: int) -> DataFrame:
     return top_per_group(found.drop("rank"), ["subject_id"], order, k, "rank")
 
 
-def last_places(found: DataFrame, k: int, decimals: int) -> DataFrame:
-    """For each subject ``id`` with ``k`` pairs: the ``floor`` grade and ``last_id`` to beat."""
-    return found.where(F.col("rank") == k).select(
+def last_places(found: DataFrame, k: int, decimals: int, slack: int = 0) -> DataFrame:
+    """For each subject ``id`` with ``k`` pairs: the ``floor`` grade and ``last_id`` to beat.
+
+    They are those of the pair ``slack`` places before the last.
+    """
+    if slack:
+        found = found.join(found.where(F.col("rank") == k), "subject_id", "left_semi")
+    return found.where(F.col("rank") == k - slack).select(
         F.col("subject_id").alias("id"),
         grade(F.col("score"), decimals).alias("floor"),
         F.col("candidate_id").alias("last_id"),

@@ -20,7 +20,6 @@ from affinity.workspace import Workspace
 NEW_SINCE = datetime(2024, 6, 1)
 # Where the single demand is taken to lie, as lat and lng.
 GIVEN_POSITION = (156.12334, 112.3345)
-SCORE_SLACK = 0.005
 
 _SIDE_NAMES = {"subject_id": "demand_id", "candidate_id": "supply_id", "rank": "match_rank"}
 
@@ -97,9 +96,9 @@ def match_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_approx_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten supplies per demand from a search that ignores gains of under half a per cent."""
+    """Ten supplies per demand from a search that stops once the first nine are certain."""
     sides = _ended_profiles(spark, data_dir)
-    found = matching.top_matches(*sides, slack=SCORE_SLACK)
+    found = matching.top_matches(*sides, slack=1)
     return found.withColumnsRenamed(talent.RESULT_NAMES)
 
 

@@ -159,10 +159,19 @@ def test_a_slack_gives_the_same_matches_for_any_task_size(spark, large_dir, conf
     sides, results = matching._ended_profiles(spark, large_dir), []
     for probes_per_task in (100_000, 150):
         configure(shards.PROBES_PER_TASK, probes_per_task)
-        results.append(rows_of(top_matches(*sides, slack=0.05)))
+        results.append(rows_of(top_matches(*sides, slack=5)))
     assert results[0] == results[1] != rows_of(top_matches(*sides))
 
 
+def test_the_places_before_the_slack_are_exact_over_many_shards(spark, odd_dir, configure):
+    sides = matching._ended_profiles(spark, odd_dir)
+    exact = rows_of(top_matches(*sides))
+    configure(shards.ROWS_PER_SHARD, 25)
+    found = rows_of(top_matches(*sides, slack=4))
+    assert len(found) == len(exact)
+    assert [row for row in found if row[3] <= 6] == [row for row in exact if row[3] <= 6]
+
+
 def test_ids_with_line_breaks_survive_the_score_files(spark, tmp_path):
     ids = ["a\nb", "c\r", "%0A", "\N{ZERO WIDTH NO-BREAK SPACE}d", 'e,"']
     write_input(tmp_path, "talent_demand", [{"id": id_} for id_ in ids])
