@@ -12,8 +12,8 @@ from affinity.kernels.arrays import chunks, expand_ranges, list_owners, matrix,
 from affinity.kernels.leaders import Leaders
 
 # A tile of scores of this size stays in the processor's cache.
-_TILE_SCORES, _TILE_ITEMS = 1 << 19, 1024
-_ITEMS_PER_CLUSTER = 512
+_TILE_SCORES = 1 << 19
+_ITEMS_PER_CLUSTER, _ITEMS_PER_GROUP = 1024, 512
 _ROUNDING_MARGIN = 1e-12
 
 
@@ -65,33 +65,37 @@ def best_products(
     """Each user's ``k`` best items of this shard.
 
     Both tables have ``id`` and ``factors``. Users have a ``floor`` grade and may list ``seen``
-    items to leave out. A user opens its most promising cluster first, and then those others whose
-    ``Balls.reach`` can still beat its last place.
+    items to leave out. Items are clustered, and each cluster is cut into groups by norm. A user
+    opens its most promising group, and then those whose ``Balls.reach`` beats its last place.
     """
     items = items.sort_by("id")
     user_vectors, item_vectors = matrix(users["factors"]), matrix(items["factors"])
     centres = centres_of(item_vectors[::8], math.ceil(len(items) / _ITEMS_PER_CLUSTER))
-    clusters = _grouped(closest(item_vectors, centres))
-    balls = Balls.around([item_vectors[members] for members in clusters])
+    norms = np.linalg.norm(item_vectors, axis=1)
+    groups = [
+        group
+        for members in _grouped(closest(item_vectors, centres))
+        for group in chunks(members[np.argsort(-norms[members], kind="stable")], _ITEMS_PER_GROUP)
+    ]
+    balls = Balls.around([item_vectors[group] for group in groups])
     seen = _Seen(users, items)
     leaders = Leaders(np.asarray(users["floor"]), k, decimals)
 
-    def visit(visitors: np.ndarray, members: np.ndarray) -> None:
-        for block in chunks(members, _TILE_ITEMS):
-            for tile in chunks(visitors, _TILE_SCORES // len(block)):
-                scores = user_vectors[tile] @ item_vectors[block].T
-                seen.strike_out(scores, tile, block)
-                row, column = _contenders(scores, leaders.bar(tile), k, 10.0**-decimals)
-                leaders.offer(tile[row], block[column], scores[row, column])
+    def visit(visitors: np.ndarray, group: np.ndarray) -> None:
+        for tile in chunks(visitors, _TILE_SCORES // len(group)):
+            scores = user_vectors[tile] @ item_vectors[group].T
+            seen.strike_out(scores, tile, group)
+            row, column = _contenders(scores, leaders.bar(tile), k, 10.0**-decimals)
+            leaders.offer(tile[row], group[column], scores[row, column])
 
-    for some in chunks(np.arange(len(users)), 1 + 8 * _TILE_SCORES // len(clusters)):
+    for some in chunks(np.arange(len(users)), 1 + 8 * _TILE_SCORES // len(groups)):
         reach = balls.reach(user_vectors[some], sigmas)
-        favourite = (user_vectors[some] @ balls.centres.T).argmax(axis=1)
+        favourite = reach.argmax(axis=1)
         for rows in _grouped(favourite):
-            visit(some[rows], clusters[favourite[rows[0]]])
+            visit(some[rows], groups[favourite[rows[0]]])
         for number in np.argsort(-balls.longest):
             is_open = (favourite != number) & (reach[:, number] >= leaders.bar(some))
-            visit(some[is_open], clusters[number])
+            visit(some[is_open], groups[number])
     return leaders.table(users, items)
 
 

@@ -18,6 +18,7 @@ from affinity.kernels.arrays import chunks, matrix
 from affinity.kernels.products import Balls, best_products, centres_of, closest
 from affinity.operators import shards
 from affinity.operators.joins import Lookup
+from affinity.operators.ranking import with_position
 from affinity.runtime import broadcast_value, concurrently, materialize
 
 DECIMALS = 9
@@ -67,11 +68,12 @@ def top_items(
     return found
 
 
-def approximate_top_items(
-    users: DataFrame, items: DataFrame, k: int, sigmas: float = 3.5
-) -> DataFrame:
-    """``k`` good items per user, with true scores, from the clusters likely to hold the best."""
-    return top_items(users, items, k, sigmas=sigmas)
+def approximate_top_items(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """``k`` good items per user, with true scores, from the clusters likely to hold the best.
+
+    The balls are narrowed to a deviation that, by chance, fewer than ``k`` of all items exceed.
+    """
+    return top_items(users, items, k, sigmas=math.sqrt(2 * math.log1p(items.count() / k)))
 
 
 class _Route:
@@ -108,7 +110,7 @@ class _Route:
 
 
 def _sharded(items: DataFrame, n_clusters: int) -> DataFrame:
-    """Add ``shard``: a cluster around a trained centre, or an even part of a large one."""
+    """Add ``shard``: a cluster around a trained centre, or a range of norms of a large one."""
     spark = items.sparkSession
     sample = items.orderBy(F.xxhash64("id"), "id").limit(n_clusters * _SAMPLED_PER_SHARD)
     centres = broadcast_value(spark, centres_of(matrix(sample.toArrow()["factors"]), n_clusters))
@@ -118,15 +120,17 @@ def _sharded(items: DataFrame, n_clusters: int) -> DataFrame:
         return pa.array(closest(matrix(factors), centres.value), pa.int32())
 
     clustered = materialize(items.withColumn("cluster", cluster_of("factors")))
-    sizes = dict(clustered.groupBy("cluster").count().collect())
+    counts = dict(clustered.groupBy("cluster").count().collect())
+    sizes = [counts.get(cluster, 0) for cluster in range(n_clusters)]
     per_shard = shards.ROWS_PER_SHARD.of(spark)
-    parts = [math.ceil(sizes.get(cluster, 0) / per_shard) for cluster in range(n_clusters)]
-    n_parts, first = (
-        F.get(integer_array(values), F.col("cluster"))
-        for values in (parts, accumulate(parts, initial=0))
+    first_place, first_shard = (
+        F.get(integer_array(accumulate(values, initial=0)), F.col("cluster"))
+        for values in (sizes, [math.ceil(size / per_shard) for size in sizes])
     )
-    shard = (first + F.pmod(F.xxhash64("id"), n_parts)).cast("int")
-    return clustered.select("id", "factors", shard.alias("shard"))
+    square = F.aggregate("factors", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    ordered = with_position(clustered, ["cluster", square.desc(), "id"], "place")
+    shard = (first_shard + F.floor((F.col("place") - first_place) / per_shard)).cast("int")
+    return ordered.select("id", "factors", shard.alias("shard"))
 
 
 def _seen_by_shard(seen: DataFrame, items: DataFrame, n_shards: int) -> DataFrame:

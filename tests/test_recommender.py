@@ -73,13 +73,13 @@ def test_cowatch_pairs_are_counted_among_thousands_of_frequent_movies(spark):
     ]
 
 
-def clustered_factors(n: int, seed: int) -> np.ndarray:
+def clustered_factors(n: int, seed: int, spread: float = 0.55) -> np.ndarray:
     centres, draw = np.random.default_rng(0).normal(size=(16, 48)), np.random.default_rng(seed)
-    return centres[draw.integers(16, size=n)] + 0.55 * draw.normal(size=(n, 48))
+    return centres[draw.integers(16, size=n)] + spread * draw.normal(size=(n, 48))
 
 
 def test_clusters_spare_the_exact_search_work_and_the_approximate_one_more(monkeypatch):
-    users, items = clustered_factors(300, 1), clustered_factors(20_000, 2)
+    users, items = clustered_factors(300, 1, 0.65), clustered_factors(20_000, 2, 0.65)
     tables = [
         pa.table({"id": range(len(side)), "factors": list(side), "floor": [-np.inf] * len(side)})
         for side in (users, items)
