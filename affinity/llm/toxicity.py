@@ -43,7 +43,6 @@ _REMEMBERED_WORDS = 600_000
 _BLANK_MARGIN = -1.0
 # A higher margin than this says nothing more.
 _SURE_MARGIN = 2.0
-_BATCH_BYTES = 4 << 20
 # A symbol, or the space between two single letters.
 _BETWEEN_LETTERS = r"[^a-z](?:(?<=(?<!\S)\S )(?=\S(?!\S))|(?<![\s\p{L}\p{N}]))"
 
@@ -140,8 +139,8 @@ class ToxicityModel:
         sentences = Sentences.of(sample.texts)
         in_toxic_text = sample.labels[sentences.texts]
         if in_toxic_text.all() or not in_toxic_text.any():
-            verdict = np.array([40.0 if sample.prior > 0.5 else -40.0, 0, 0])
-            return cls(SubsequenceKernel(["-"]), np.zeros(1), verdict)
+            constant = np.array([40.0 if sample.prior > 0.5 else -40.0, 0, 0])
+            return cls(SubsequenceKernel(["-"]), np.zeros(1), constant)
 
         cues, is_sure, cued = _cue_words(sentences, sample.labels)
         kernel = SubsequenceKernel(_landmarks(sentences, cues, n_landmarks))
@@ -167,7 +166,7 @@ class ToxicityModel:
 
     def probability(self, text: Column) -> Column:
         """The probability, from all its sentences, that a text is toxic."""
-        return map_texts(self.probabilities, sentence_lines(text), "double", _BATCH_BYTES)
+        return map_texts(self.probabilities, sentence_lines(text), "double")
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """The same for texts in the form of ``sentence_lines``."""
