@@ -60,7 +60,8 @@ class HashArrays:
 
     def blocks(self, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
         """A batch of keys and their rows of values, summed and cut into ``BLOCKS``."""
-        keys, sums = _sum_by_key(keys, values)
+        keys, place = _nearly_distinct(keys)
+        sums = _summed(values, place)
         rows = [
             {"shard": shard, "n_keys": len(keys[part]), "packed": _pack(keys[part], sums[part])}
             for shard, part in self._by_shard(keys)
@@ -81,7 +82,7 @@ class HashArrays:
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """The row of sums of each key; zeros for an absent one. Shards are probed in key order."""
-        wanted, place = np.unique(keys, return_inverse=True)
+        wanted, place = _nearly_distinct(keys)
         result = np.zeros((len(wanted), self.width))
         for number, part in self._by_shard(wanted):
             shard = self.shard(number)
@@ -112,7 +113,8 @@ class HashArrays:
         keys, sums = np.empty(stops[-1], np.uint64), np.empty((stops[-1], self.width))
         for start, stop, packed in zip([0, *stops], stops, blocks["packed"]):
             keys[start:stop], sums[start:stop] = _unpack(packed.as_py(), stop - start, self.width)
-        keys, sums = _sum_by_key(keys, sums)
+        keys, place = np.unique(keys, return_inverse=True)
+        sums = _summed(sums, place)
         content = _as_file(keys, sums.round(DECIMALS, out=sums))
         return pa.table({"shard": blocks["shard"][:1], "content": pa.array([content], pa.binary())})
 
@@ -143,12 +145,22 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, place = np.unique(keys, return_inverse=True)
-    sums = np.empty((len(distinct), values.shape[1]))
-    for column in range(values.shape[1]):
-        sums[:, column] = np.bincount(place, values[:, column])
-    return distinct, sums
+def _nearly_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order of their high bits, and the place of each. A key may, rarely, come twice.
+
+    With its position in place of its low bits, a key needs only a plain and much faster sort.
+    """
+    bits = len(keys).bit_length()
+    order = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    order = (order & np.uint64((1 << bits) - 1)).view(np.int64)
+    ordered, place = keys[order], np.empty_like(order)
+    is_new = np.append(True, ordered[1:] != ordered[:-1])[: len(keys)]
+    place[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], place
+
+
+def _summed(values: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(place, column) for column in values.T])
 
 
 def _pack(keys: np.ndarray, sums: np.ndarray) -> bytes:

@@ -19,8 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
+from affinity.kernels.arrays import expand_ranges
 from affinity.llm.hash_arrays import BLOCKS, DECIMALS, HashArrays
 from affinity.llm.rows import map_texts, text_batches, text_or_empty
 from affinity.runtime import Limit, parallelism, shared_folder
@@ -29,8 +29,8 @@ from affinity.sources.folders import run_name
 TEXT_BYTES_PER_SHARD = Limit("lm.textBytesPerShard", 12 << 20)
 
 _BATCH_BYTES = 4 << 20
-# No word holds a space, so no word equals a mark.
-_START, _END = b" start", b" end"
+# The hashes of the two marks; any arbitrary numbers will do.
+_START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 _SCORES = "struct<n_tokens: long, n_known: long, unigram_score: double, score: double>"
 
@@ -93,18 +93,18 @@ class Tokens(NamedTuple):
 
     @classmethod
     def of(cls, texts: list[bytes], order: int) -> "Tokens":
-        padded = ([*[_START] * (order - 1), *text.lower().split(), _END] for text in texts)
-        runs = [np.fromiter(map(xxh3_64_intdigest, run), np.uint64, len(run)) for run in padded]
-        owners = np.repeat(np.arange(len(runs)), [len(run) - order + 1 for run in runs])
+        words, n_words = _word_hashes(texts)
+        owners = np.repeat(np.arange(len(texts)), n_words + 1)
         places = np.arange(len(owners)) + (owners + 1) * (order - 1)
-        return cls(np.concatenate(runs), places, owners)
+        hashes = np.full(places[-1] + 1, _START)
+        hashes[places] = np.insert(words, np.cumsum(n_words), _END)
+        return cls(hashes, places, owners)
 
     def grams(self, length: int) -> np.ndarray:
         """The hash of the n-gram that ends at each position."""
         keys = self.hashes
         for _ in range(length - 1):
-            context = np.roll(keys, 1) * np.uint64(0x9E3779B97F4A7C15)
-            keys = (context ^ (context >> 29)) * np.uint64(0xBF58476D1CE4E5B9) + self.hashes
+            keys = _mixed(np.roll(keys, 1)) + self.hashes
         return keys
 
 
@@ -195,6 +195,31 @@ class LanguageModel:
         return list(zip(*(column.tolist() for column in per_text)))
 
 
+def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every word's hash, summed over its pieces of eight bytes, and each text's number of words."""
+    joined = b" ".join([*texts, b" " * 8]).lower()
+    codes = np.frombuffer(joined, np.uint8)
+    in_word = (codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    word, number = expand_ranges(np.zeros_like(starts), (ends - starts + 7) >> 3)
+    at = starts[word] + 8 * number
+    left = (ends[word] - at).view(np.uint64)
+    pieces = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)[at]
+    pieces <<= 64 - 8 * np.minimum(left, 8)
+    hashes = np.add.reduceat(_mixed(pieces ^ _mixed(left)), np.flatnonzero(number == 0))
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble values in place by the finalizer of SplitMix64."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values
+
+
 def _count(
     texts: DataFrame, table: HashArrays, order: int, length: int, longer: Order | None
 ) -> DataFrame:

@@ -5,10 +5,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from affinity.llm import language_model, queries
 from affinity.llm.hash_arrays import HashArrays
-from affinity.llm.language_model import LanguageModel
+from affinity.llm.language_model import LanguageModel, Tokens
 from tests.llm.support import ODD_ROWS, assert_a_row_each, documents, odd_documents, prose
 from tests.support import sql_rows
 
@@ -56,6 +58,16 @@ class PlainModel:
         return sum(math.log10(self.probability(gram)) for gram in self.grams(text))
 
 
+@given(st.lists(st.text("aaAb\0é \t\r\x1c\xa0", max_size=40), min_size=1, max_size=9))
+def test_tokens_have_equal_hashes_only_if_they_are_equal(texts):
+    texts += ["a" * 8, "a" * 16, "a" * 8 + "b" * 8, "b" * 8 + "a" * 8, "\0", "\0\0"]
+    tokens = Tokens.of([text.encode() for text in texts], order=3)
+    owners, plain = zip(*((n, token) for n, text in enumerate(texts) for token in tokens_of(text)))
+    hashes = tokens.hashes[tokens.places].tolist()
+    assert tuple(tokens.owners) == owners
+    assert len({*zip(plain, hashes)}) == len({*plain}) == len({*hashes})
+
+
 def test_the_plain_model_is_a_distribution():
     model = PlainModel([prose(300, seed) for seed in range(20)], 3)
     words = [word for (word,) in model.levels[0][0]] + [b"unknown"]
