@@ -1,6 +1,6 @@
 """Finding benchmark items in documents, also with other numbers, names and units.
 
-Both sides become templates: "Ann walks 3 miles" and "Raj walks 12 km" are both
+Both sides become templates: "Ann walks 3 miles" and "Raj Patel walks twenty-five km" are both
 ``<name> WALKS <number> <unit>``. Windows of template words are hashed and joined. A passage of
 matching windows counts only if it fills the item's slots consistently. Names are told by their
 capitals, so the plain words are joined as well, which finds copies in another case. Everything
@@ -44,7 +44,9 @@ SENTENCE_OPENERS = """
 
 # Scripts without spaces count each character as a word.
 _UNSPACED = r"぀-ヿ㐀-鿿"
-_WORD = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPACED}\p{{Sc}}%°]"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_FIGURE = r"[0-9]++(?:[.,][0-9]++)*+"
+_WORDS_PER_VALUE = 6
 
 
 @dataclass(frozen=True)
@@ -61,28 +63,31 @@ class Overlap:
 
 
 def canonical(text: Column) -> Column:
-    """A text's ``words`` without case or punctuation, and beside them its ``template``."""
+    """A text's ``values`` without case or punctuation, and beside them its ``template``.
 
-    def placeholder(written: Column, word: Column) -> Column:
-        first = F.ascii(word)
-        is_name = (F.ascii(written) == first) & (written != word) & ~word.isin(SENTENCE_OPENERS)
+    A value is one word, or a whole name or number whose words only a space or a hyphen sets apart.
+    """
+
+    def placeholder(written: Column, value: Column) -> Column:
+        first, first_word = F.ascii(value), F.substring_index(value, " ", 1)
+        is_name = (F.ascii(written) == first) & (written != value) & ~value.isin(SENTENCE_OPENERS)
         return (
-            F.when(first.between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(UNITS), UNIT)
+            F.when(first.between(ord("0"), ord("9")) | first_word.isin(NUMBER_WORDS), NUMBER)
+            .when(value.isin(UNITS), UNIT)
             .when(is_name, NAME)
-            .otherwise(word)
+            .otherwise(value)
         )
 
     def both_forms(written: Column) -> Column:
         # Upper case folds more than lower case does, such as ß with SS.
         return let(
-            F.transform(written, lambda word: F.upper(word)),
-            lambda words: F.struct(
-                words.alias("words"), F.zip_with(written, words, placeholder).alias("template")
+            F.transform(written, lambda value: F.replace(F.upper(value), F.lit("-"), F.lit(" "))),
+            lambda values: F.struct(
+                values.alias("values"), F.zip_with(written, values, placeholder).alias("template")
             ),
         )
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), both_forms)
+    return let(F.regexp_extract_all(text, F.lit(_value_pattern()), 0), both_forms)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -94,23 +99,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     """
     items = _item_windows(benchmark, overlap)
     widths = [width for (width,) in items.select("width").distinct().collect()]
-    texts = _canonical_rows(docs).withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    windows = _windows(texts).select("key", "start", "words", "window")
+    views = _views(docs).withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+    windows = _windows(views, "values").select("key", "start", "values", "window")
     # The hashes alone fit a broadcast long after the items' words have ceased to.
     known = Lookup(items.select("window").distinct(), "window").attach(windows, "left_semi")
     hits = Lookup(items, "window").attach(materialize(known))
 
     shift = (F.col("start") - F.col("item_start")).alias("shift")
-    pairs = F.arrays_zip(
-        F.col("form").alias("kind"), F.col("item_values").alias("was"), F.col("words").alias("now")
-    )
-    aligned = hits.select("*", F.posexplode(pairs).alias("offset", "pair"))
-    word = F.col("pair").withField("place", F.col("item_start") + F.col("offset"))
+    fields = {"form": "kind", "item_values": "was", "values": "now", "places": "place"}
+    pairs = F.arrays_zip(*(F.col(column).alias(field) for column, field in fields.items()))
+    aligned = hits.withColumn("pair", F.explode(pairs))
     # A passage is one alignment of an item with a document, so it is no longer than the item.
     passages = aligned.groupBy("key", "item", "item_words", "is_template", shift).agg(
-        F.collect_set(word).alias("passage")
+        F.collect_set("pair").alias("passage")
     )
     found = passages.where(_is_consistent(F.col("passage"))).select("*", F.inline("passage"))
+    found = found.withColumn("place", F.explode(_word_places(F.col("was"), F.col("place"))))
     places = found.groupBy("key", "item", "item_words", "place").agg(
         F.bool_and(F.col("was") != F.col("now")).alias("is_changed")
     )
@@ -152,41 +156,71 @@ def drop_contaminated(
     return leaking.attach(keyed(docs, document_key()), "left_anti").select("row.*")
 
 
-def _canonical_rows(docs: DataFrame) -> DataFrame:
+def _value_pattern() -> str:
+    def any_of(words: list[str]) -> str:
+        # The letters that can stand in the first three places rule out most other words at once.
+        opening = ("".join(sorted(set(letters))) for letters in list(zip(*words))[:3])
+        return f"(?i:(?=[{']['.join(opening)}])(?:{'|'.join(words)}))(?!{_LETTER})"
+
+    number = any_of(NUMBER_WORDS)
+    name = rf"(?=\p{{Lu}}\p{{Ll}})(?!{any_of(SENTENCE_OPENERS)}|{number}){_LETTER}++"
+    further = f"{{0,{_WORDS_PER_VALUE - 1}}}+"
+    return (
+        f"(?:{_FIGURE}|{number})(?:[ -]{number}){further}|{name}(?:[ -]{name}){further}"
+        rf"|{_LETTER}++|[{_UNSPACED}\p{{Sc}}%°]"
+    )
+
+
+def _views(docs: DataFrame) -> DataFrame:
+    """Each text twice, as plain words and as a template: its ``form`` and the ``values`` in it."""
     forms = once(canonical(text_or_empty())).alias("forms")
-    return docs.select(document_key().alias("key"), "text").select("key", forms)
+    rows = docs.select(document_key().alias("key"), "text").select("key", forms)
+    words = F.split(F.array_join("forms.values", " "), " ")
+    rows = rows.where(F.size("forms.values") > 0).withColumn("words", once(words))
+    rows = rows.withColumn("is_template", F.explode(F.lit([False, True])))
+    return rows.withColumns(
+        {
+            name: F.when(F.col("is_template"), F.col(field)).otherwise(F.col("words"))
+            for name, field in (("form", "forms.template"), ("values", "forms.values"))
+        }
+    )
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """Every run of ``width`` words, once as it stands and once as a template, with its hash."""
-    views = texts.select("*", F.explode(F.lit([False, True])).alias("is_template"))
-    form = F.when(F.col("is_template"), F.col("forms.template")).otherwise(F.col("forms.words"))
-    views = views.select("key", "width", "is_template", "forms.words", form.alias("form"))
-    n_starts = F.size("words") - F.col("width") + 1
+def _windows(views: DataFrame, *beside: str) -> DataFrame:
+    """Every run of ``width`` in a form, with its hash and the same run of the arrays ``beside``."""
+    n_starts = F.size("form") - F.col("width") + 1
     starts = F.explode(F.when(n_starts > 0, F.sequence(F.lit(1), n_starts)))
-    runs = {name: F.slice(name, "start", "width") for name in ("words", "form")}
-    windows = views.withColumn("start", starts).withColumns({**runs, "n_words": F.size("words")})
+    runs = {name: F.slice(name, "start", "width") for name in ("form", *beside)}
+    windows = views.withColumn("start", starts).withColumns(runs)
     return windows.withColumn("window", F.xxhash64("is_template", "form"))
 
 
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    items = _canonical_rows(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct())
-    width = F.least(F.size("forms.words"), F.lit(overlap.window))
+    items = _views(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct())
+    width = F.least(F.size("form"), F.lit(overlap.window))
     width = F.greatest(width, F.lit(min(overlap.min_item_words, overlap.window)))
+    # Both views give a word the same place, so that it counts once if both find it.
+    by_value = F.transform("forms.values", lambda v, n: _word_places(v, n * _WORDS_PER_VALUE))
+    firsts = F.transform(by_value, lambda places: places[0])
+    places = F.when(F.col("is_template"), firsts).otherwise(F.flatten(by_value))
+    items = items.withColumns({"width": width, "item_words": F.size("words")})
+    windows = _windows(items.withColumn("places", once(places)), "values", "places")
     # A template that is mostly slots would match any table of figures or list of names.
     is_telling = 2 * F.size(F.filter("form", _is_slot)) <= F.col("width")
-    windows = _windows(items.withColumn("width", width)).where(is_telling)
     return materialize(
-        windows.select(
+        windows.where(is_telling).select(
             F.struct(F.col("key.doc_id").alias("item_id"), "key.digest").alias("item"),
-            F.col("n_words").alias("item_words"),
             F.col("start").alias("item_start"),
-            F.col("words").alias("item_values"),
-            *("form", "is_template", "width", "window"),
+            F.col("values").alias("item_values"),
+            *("item_words", "places", "form", "is_template", "width", "window"),
         )
     )
 
 
+def _word_places(value: Column, first: Column) -> Column:
+    return F.sequence(first, first + F.regexp_count(value, F.lit(" ")))
+
+
 def _is_slot(word: Column) -> Column:
     return word.isin(NUMBER, NAME, UNIT)
 

@@ -51,6 +51,22 @@ def test_copies_and_other_parameters_are_caught(spark, configure, broadcast_byte
     assert found == list(cases.values())
 
 
+def test_a_name_or_number_of_several_words_fills_one_slot(spark):
+    full = ("Mei Ling Tan", "Jean-Luc", "Mei Ling Tan", "twenty-five", "2 dozen", "km")
+    longer = QUESTION.format(*full, "twenty five")
+    texts = [longer, f"Quiz: {longer}", f"If {longer}", QUESTION.format(*full, "twenty")]
+    assert [row[1:] for row in flags(spark, texts)] == [
+        *[(True, 1, 1.0, True)] * 3,
+        (False, 0, 0.0, False),
+    ]
+    texts = [ITEM, longer.lower(), longer.title(), " ".join(longer.split()[:11])]
+    assert [row[3:] for row in flags(spark, texts, [longer])] == [
+        (1.0, True),
+        *[(1.0, False)] * 2,
+        (13 / 37, False),
+    ]
+
+
 def test_mere_figures_match_only_as_they_stand(spark):
     figures = " ".join(map(str, range(20)))
     texts = [figures, " ".join(map(str, range(100, 120))), "yes it is"]
