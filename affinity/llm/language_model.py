@@ -9,7 +9,6 @@ Tokens are a text's words, set apart by ASCII white space and with A to Z lower-
 mark. N-grams are told apart by a 64-bit hash.
 """
 
-import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from affinity.kernels.arrays import expand_ranges
 from affinity.llm.hash_arrays import BLOCKS, DECIMALS, HashArrays
+from affinity.llm.parameters import load_parameters, save_parameters
 from affinity.llm.rows import map_texts, text_batches, text_or_empty
 from affinity.runtime import Limit, parallelism, shared_folder
 from affinity.sources.folders import run_name
@@ -137,14 +137,13 @@ class LanguageModel:
             census = _take_census(spark, table)
             longer = Order(table, census.discounts())
             listed.insert(0, {"name": name, "shape": (n_shards, width), "census": census})
-        summary = spark.range(1, numPartitions=1).select(F.lit(json.dumps(listed)))
-        summary.write.text(f"{folder}/summary")
+        save_parameters(spark, f"{folder}/summary", orders=listed)
         return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """The model that was trained into a folder. Only its small summary is read."""
-        listed = json.loads(spark.read.text(f"{folder}/summary").first().value)
+        listed = load_parameters(spark, f"{folder}/summary")["orders"]
         censuses = [Census(*entry["census"]) for entry in listed]
         tables = (HashArrays.at(spark, f"{folder}/{e['name']}", *e["shape"]) for e in listed)
         return cls(tuple(map(Order, tables, map(Census.discounts, censuses))), censuses[0])

@@ -15,11 +15,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.functions.numbers import integer_array, is_finite
 from affinity.kernels.arrays import chunks, expand_ranges, matrix
+from affinity.llm.parameters import load_parameters, save_parameters
 from affinity.llm.projection_forest import Forest, LeafQueue
 from affinity.operators.ranking import top_per_group
 from affinity.runtime import Limit, arrow_schema, materialize, materialize_measuring
@@ -96,6 +97,21 @@ class ForestIndex:
         shards = placed.groupBy("cell", "part").applyInArrow(grow, _SHARDS)
         return cls(router, parts, materialize(shards), dimensions)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the index in a new folder."""
+        self.shards.write.parquet(f"{folder}/shards")
+        summary = {"router": self.router, "parts": self.parts, "dimensions": self.dimensions}
+        save_parameters(spark, f"{folder}/summary", **summary)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ForestIndex":
+        """The index that was saved in a folder. Only its router is fetched."""
+        saved = load_parameters(spark, f"{folder}/summary")
+        directions, thresholds = map(np.array, saved["router"])
+        router = Forest(directions.reshape(1, -1, saved["dimensions"] + 1), thresholds)
+        shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
+        return cls(router, saved["parts"], shards, saved["dimensions"])
+
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.98, n_audited: int = 256
     ) -> Reach:

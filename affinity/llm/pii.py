@@ -13,10 +13,11 @@ from itertools import chain
 
 import numpy as np
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.llm import pii_patterns as patterns
+from affinity.llm.parameters import load_parameters, save_parameters
 from affinity.llm.pii_patterns import KINDS, Span
 from affinity.llm.pii_surrogates import GIVEN_NAMES, STREET_WORDS, surrogate_sentences
 from affinity.llm.rows import map_texts, text_or_empty
@@ -62,6 +63,17 @@ class Tagger:
         examples = chain.from_iterable(_examples(text, spans) for text, spans in annotated)
         return cls(SemiMarkovCRF.fit(examples, len(KINDS)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the tagger in a new folder. Its features hold fragments of the training texts."""
+        save_parameters(spark, folder, **vars(self.model))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Tagger":
+        """The tagger that was saved in a folder."""
+        saved = load_parameters(spark, folder)
+        weights, transitions = np.array(saved["weights"]), np.array(saved["transitions"])
+        return cls(SemiMarkovCRF(saved["features"], weights.reshape(-1, len(KINDS)), transitions))
+
     def tag(self, texts: Iterable[str]) -> Iterator[list[Span]]:
         """For each text, the spans that the model alone finds."""
         score = lru_cache(1 << 16)(lambda seen: self.model.score(_features(*seen)))

@@ -9,9 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from affinity.kernels.arrays import chunks, expand_ranges
+from affinity.llm.parameters import load_parameters, save_parameters
 from affinity.llm.rows import map_texts, text_or_empty
 from affinity.llm.sampling import Sample, SampleBound, labelled_sample, sigmoid
 
@@ -119,6 +120,16 @@ class QualityModel(NamedTuple):
                 weights -= pace * mean / (np.sqrt(square) + 1e-8)
         return model
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder."""
+        save_parameters(spark, folder, **self._asdict())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that was saved in a folder."""
+        saved = load_parameters(spark, folder)
+        return cls(**{name: np.array(weights, np.float32) for name, weights in saved.items()})
+
     def probability(self, text: Column) -> Column:
         """The probability, from all its bytes, that a text is good."""
         return map_texts(self.probabilities, text, "double")

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.kernels.arrays import (
@@ -27,6 +27,7 @@ from affinity.kernels.arrays import (
     places_in_runs,
     run_starts,
 )
+from affinity.llm.parameters import load_parameters, save_parameters
 from affinity.llm.rows import map_texts, text_or_empty
 from affinity.llm.sampling import Sample, SampleBound, labelled_sample, sigmoid
 from affinity.llm.string_kernel import SubsequenceKernel
@@ -164,6 +165,20 @@ class ToxicityModel:
         evidence = sentences.evidence(margins, len(sample.texts))
         return cls(kernel, weights, _fit_logistic(evidence, sample.labels))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder."""
+        kernel = self.kernel.landmarks, self.kernel.decay, self.kernel.max_gaps, self.kernel.degree
+        save_parameters(
+            spark, folder, kernel=kernel, weights=self.weights, calibration=self.calibration
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that was saved in a folder."""
+        saved = load_parameters(spark, folder)
+        kernel = SubsequenceKernel(*saved["kernel"])
+        return cls(kernel, np.array(saved["weights"]), np.array(saved["calibration"]))
+
     def probability(self, text: Column) -> Column:
         """The probability, from all its sentences, that a text is toxic."""
         return map_texts(self.probabilities, sentence_lines(text), "double")
