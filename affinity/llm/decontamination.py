@@ -5,11 +5,14 @@ Both sides become templates: "Ann walks 3 miles" and "Raj Patel walks twenty-fiv
 matching windows counts only if it fills the item's slots consistently. Names are told by their
 capitals, so the plain words are joined as well, which finds copies in another case. Everything
 is DataFrame functions, and only windows that occur in the benchmark are ever grouped.
+
+Those windows are a document's *excerpt*. Each distinct excerpt meets the items once, so a passage
+that many documents and many items share does not cost the product of the two.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.binding import let, once
@@ -97,34 +100,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     found only with other slot values. Repeated rows on either side count once, and null ids are
     ids. Null and empty texts match nothing.
     """
-    items = _item_windows(benchmark, overlap)
-    widths = [width for (width,) in items.select("width").distinct().collect()]
-    views = _views(docs).withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    windows = _windows(views, "values").select("key", "start", "values", "window")
-    # The hashes alone fit a broadcast long after the items' words have ceased to.
-    known = Lookup(items.select("window").distinct(), "window").attach(windows, "left_semi")
-    hits = Lookup(items, "window").attach(materialize(known))
-
-    shift = (F.col("start") - F.col("item_start")).alias("shift")
-    fields = {"form": "kind", "item_values": "was", "values": "now", "places": "place"}
-    pairs = F.arrays_zip(*(F.col(column).alias(field) for column, field in fields.items()))
-    aligned = hits.withColumn("pair", F.explode(pairs))
-    # A passage is one alignment of an item with a document, so it is no longer than the item.
-    passages = aligned.groupBy("key", "item", "item_words", "is_template", shift).agg(
-        F.collect_set("pair").alias("passage")
-    )
-    found = passages.where(_is_consistent(F.col("passage"))).select("*", F.inline("passage"))
-    found = found.withColumn("place", F.explode(_word_places(F.col("was"), F.col("place"))))
-    places = found.groupBy("key", "item", "item_words", "place").agg(
-        F.bool_and(F.col("was") != F.col("now")).alias("is_changed")
-    )
-    leaks = places.groupBy("key", "item", "item_words").agg(
-        F.count("*").alias("matched_words"), F.bool_or("is_changed").alias("reparameterised")
-    )
-    enough = F.col("matched_words") >= F.least(F.lit(overlap.min_words), "item_words")
-    return leaks.where(enough).select(
-        "key", "item.item_id", "item_words", "matched_words", "reparameterised"
-    )
+    holders, leaks = _leaking_excerpts(docs, benchmark, overlap)
+    return Lookup(leaks, "excerpt").attach(holders).drop("excerpt")
 
 
 def flag_contaminated(
@@ -136,12 +113,13 @@ def flag_contaminated(
     ``reparameterised`` says whether any was changed. Other columns are ignored. With an empty
     benchmark every row is clean.
     """
-    summary = find_leaks(docs, benchmark, overlap).groupBy("key")
-    summary = summary.agg(
+    holders, leaks = _leaking_excerpts(docs, benchmark, overlap)
+    summary = leaks.groupBy("excerpt").agg(
         F.count("*").alias("n_items"),
         F.max(F.col("matched_words") / F.col("item_words")).alias("coverage"),
         F.bool_or("reparameterised").alias("reparameterised"),
     )
+    summary = Lookup(summary, "excerpt").attach(holders).drop("excerpt")
     rows = Lookup(summary, "key").attach(docs.select(document_key().alias("key")), "left")
     rows = rows.fillna({"n_items": 0, "coverage": 0.0, "reparameterised": False})
     contaminated = (F.col("n_items") > 0).alias("contaminated")
@@ -152,8 +130,53 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns and repeats."""
-    leaking = Lookup(find_leaks(docs, benchmark, overlap).select("key").distinct(), "key")
-    return leaking.attach(keyed(docs, document_key()), "left_anti").select("row.*")
+    holders, leaks = _leaking_excerpts(docs, benchmark, overlap)
+    leaking = Lookup(leaks.select("excerpt").distinct(), "excerpt").attach(holders).select("key")
+    return Lookup(leaking, "key").attach(keyed(docs, document_key()), "left_anti").select("row.*")
+
+
+def _leaking_excerpts(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap
+) -> tuple[DataFrame, DataFrame]:
+    """The ``excerpt`` of each document ``key`` that has one, and the items in each excerpt."""
+    items = _item_windows(benchmark, overlap)
+    known = _known_windows(docs, items)
+    excerpts = known.select("excerpt", "start", "values", "window").distinct()
+    hits = Lookup(items, "window").attach(excerpts)
+
+    shift = (F.col("start") - F.col("item_start")).alias("shift")
+    fields = {"form": "kind", "item_values": "was", "values": "now", "places": "place"}
+    pairs = F.arrays_zip(*(F.col(column).alias(field) for column, field in fields.items()))
+    aligned = hits.withColumn("pair", F.explode(pairs))
+    # A passage is one alignment of an item with an excerpt, so it is no longer than the item.
+    passages = aligned.groupBy("excerpt", "item", "item_words", "is_template", shift).agg(
+        F.collect_set("pair").alias("passage")
+    )
+    found = passages.where(_is_consistent(F.col("passage"))).select("*", F.inline("passage"))
+    found = found.withColumn("place", F.explode(_word_places(F.col("was"), F.col("place"))))
+    places = found.groupBy("excerpt", "item", "item_words", "place").agg(
+        F.bool_and(F.col("was") != F.col("now")).alias("is_changed")
+    )
+    leaks = places.groupBy("excerpt", "item", "item_words").agg(
+        F.count("*").alias("matched_words"), F.bool_or("is_changed").alias("reparameterised")
+    )
+    enough = F.col("matched_words") >= F.least(F.lit(overlap.min_words), "item_words")
+    return known.select("key", "excerpt").distinct(), leaks.where(enough).select(
+        "excerpt", "item.item_id", "item_words", "matched_words", "reparameterised"
+    )
+
+
+def _known_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Each document's windows that an item has too, and the hash of them all as ``excerpt``."""
+    widths = [width for (width,) in items.select("width").distinct().collect()]
+    views = _views(docs).withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+    windows = _windows(views, "values").select("key", "is_template", "start", "values", "window")
+    # The hashes alone fit a broadcast long after the items' words have ceased to.
+    known = Lookup(items.select("window").distinct(), "window").attach(windows, "left_semi")
+    excerpt = F.bit_xor(F.xxhash64("start", "values", "window")).over(Window.partitionBy("key"))
+    first = F.min("start").over(Window.partitionBy("key", "is_template"))
+    known = known.distinct().repartition("key").withColumn("start", F.col("start") - first)
+    return materialize(known.withColumn("excerpt", excerpt))
 
 
 def _value_pattern() -> str:

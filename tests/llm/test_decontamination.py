@@ -73,6 +73,15 @@ def test_mere_figures_match_only_as_they_stand(spark):
     assert [row.contaminated for row in flags(spark, texts, [figures, "yes"])] == [1, 0, 0]
 
 
+def test_a_passage_of_many_documents_and_items_meets_the_items_once(spark):
+    docs = documents(spark, [f"{prose(n, n)} {ITEM}" for n in range(60)] + [prose(30, 0)])
+    items = small_frame(spark, [(n, f"{ITEM} {prose(5, n)}") for n in range(40)], ITEMS)
+    holders, leaks = decontamination._leaking_excerpts(docs, items, decontamination.Overlap())
+    assert (holders.count(), leaks.count()) == (60, 40)
+    pairs = decontamination.find_leaks(docs, items).select("key.doc_id", "item_id")
+    assert sorted(pairs.collect()) == [(doc, item) for doc in range(60) for item in range(40)]
+
+
 def test_odd_rows(spark):
     leaks = [(20, f"{prose(70_000, 7)} {ITEM}", "a"), *[(None, ITEM, None)] * 2, (6, ITEM, "a")]
     docs = odd_documents(spark, *leaks)
