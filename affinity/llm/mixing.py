@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from affinity.functions.binding import let, once
 from affinity.functions.numbers import double_array, ratio
 from affinity.llm.rows import document_key, keyed, text_or_empty
-from affinity.operators.joins import Lookup
+from affinity.operators.joins import Lookup, total_bytes
 from affinity.operators.ranking import with_position
 from affinity.runtime import materialize, materialize_measuring
 
@@ -54,10 +54,10 @@ def plan_mix(
     Sizes are in words. The sources divide ``share`` of the corpus by weight. No target exceeds
     ``max_copies`` times its source, and what that cuts off is divided among the others.
 
-    The plan has ``key``, ``size``, ``repeats``, ``source_size``, ``target`` and ``copies``. Rows
-    equal in id, text and source are one entry of several ``repeats``, and are decided together.
-    A null source is a source, and a null id an id. A null or blank text has size 0 and is never
-    taken. Other columns are ignored, and an empty table gives an empty plan.
+    The plan has ``key``, ``size``, ``source_size``, ``target`` and ``copies``. Rows equal in id,
+    text and source are one entry of several ``repeats``, of which ``n_favoured`` are taken once
+    more than the others. A null source is a source, and a null id an id. A null or blank text has
+    size 0 and is never taken. Other columns are ignored, and an empty table gives an empty plan.
     """
     size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
     sized = docs.select(_mix_key().alias("key"), size.alias("size"))
@@ -75,18 +75,23 @@ def plan_mix(
     entries = Lookup(targets, "origin").attach(entries.withColumn("origin", F.struct("key.source")))
 
     rate = F.when(words > 0, ratio(F.col("target"), F.col("source_size"))).otherwise(0.0)
-    certain = F.floor(rate).cast("int").alias("copies")
+    expected = rate * F.col("repeats")
+    certain = F.floor(expected).alias("certain")
     lot = F.xxhash64("key", F.lit(seed))
     candidates = entries.select(
         F.pmod(lot, F.col("leaves")).alias("node"),
         lot.alias("lot"),
         F.struct("key", "size", "repeats", "source_size", "target", certain).alias("entry"),
-        words.cast("double").alias("room"),
-        (words * (rate - F.floor(rate))).alias("mass"),
+        F.col("size").cast("double").alias("room"),
+        (F.col("size") * (expected - F.floor(expected))).alias("mass"),
     )
     extra = ((F.col("mass") > 0) & (2 * F.col("mass") >= F.col("room"))).cast("int")
-    entry = F.col("entry").withField("copies", F.col("entry.copies") + extra)
-    return _reduce(candidates, most_leaves).select(entry.alias("entry")).select("entry.*")
+    total, repeats = F.col("entry.certain") + extra, F.col("entry.repeats")
+    copies, n_favoured = F.floor(total / repeats).cast("int"), total % repeats
+    plan = _reduce(candidates, most_leaves).select(
+        "entry.*", copies.alias("copies"), n_favoured.alias("n_favoured")
+    )
+    return plan.drop("certain")
 
 
 def words_taken(plan: DataFrame) -> DataFrame:
@@ -95,23 +100,43 @@ def words_taken(plan: DataFrame) -> DataFrame:
     rows = plan.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_REPEATS_AT_ONCE))))
     run = F.sequence(first, F.least(last, first + _REPEATS_AT_ONCE - 1))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return rows.withColumn("repeat", F.explode(run)).select(
-        "key.doc_id", "size", "source_size", "target", taken, "key.source", "copies"
-    )
+    rows = rows.withColumn("repeat", F.explode(run)).withColumn("copies", _copies(F.col("repeat")))
+    return rows.select("key.doc_id", "size", "source_size", "target", taken, "key.source", "copies")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: each row as often as planned, numbered from 1 in ``copy_no``.
 
-    All other columns stay as they are; an earlier ``copy_no`` is replaced.
+    All other columns stay as they are; an earlier ``copy_no`` is replaced. Among the repeats of an
+    entry, a hash of the whole row picks the favoured ones.
     """
-    taken = Lookup(plan.where("copies > 0").select("key", "copies"), "key")
+    taken = plan.where("copies + n_favoured > 0").select("key", "copies", "n_favoured")
+    taken, (n_bytes, n_favoured) = materialize_measuring(
+        taken, n_bytes=total_bytes(taken), n_favoured=F.sum("n_favoured")
+    )
+    rows = Lookup(taken, "key", n_bytes=n_bytes).attach(keyed(docs, _mix_key()))
+    if n_favoured:
+        rows = rows.where("n_favoured = 0").union(_told_apart(rows.where("n_favoured > 0")))
     copy_no = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    rows = taken.attach(keyed(docs, _mix_key())).withColumn("copy_no", copy_no)
+    rows = rows.where("copies > 0").withColumn("copy_no", copy_no)
     numbered = F.col("row").withField("copy_no", F.col("copy_no"))
     return rows.select(numbered.alias("row")).select("row.*")
 
 
+def _copies(repeat: Column) -> Column:
+    """How often the mix takes an entry's repeat of that number, from 0."""
+    return F.col("copies") + (repeat < F.col("n_favoured")).cast("int")
+
+
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Repeated rows, each with its own ``copies``. Equal rows are shared out by input partition."""
+    ties = {"digest": F.xxhash64(F.to_json("row")), "partition": F.spark_partition_id()}
+    placed = with_position(rows.withColumns(ties), ["key", *ties], "place")
+    firsts = Lookup(placed.groupBy("key").agg(F.min("place").alias("first")), "key")
+    copies = _copies(F.col("place") - F.col("first"))
+    return firsts.attach(placed).withColumn("copies", copies).select(*rows.columns)
+
+
 def _mix_key() -> Column:
     return document_key().withField("source", F.col("source").cast("string"))
 

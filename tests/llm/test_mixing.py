@@ -53,6 +53,18 @@ def test_a_hot_source_climbs_the_tree_and_reruns_agree(spark):
     assert_near_targets(first)
 
 
+def test_a_row_repeated_many_times_does_not_throw_its_source_off(spark):
+    docs = sized(spark, 900, "id % 3", "if(id % 3 = 1, 5, 4)").withColumn("note", F.col("doc_id"))
+    docs = docs.withColumn("doc_id", F.when(F.col("source") == "0", F.col("doc_id")))
+    plan = mixing.plan_mix(docs, ROTATION)
+    rows = mixing.words_taken(plan).collect()
+    assert_near_targets(rows)
+    first, second = (mixing.apply_mix(d, plan).collect() for d in (docs, docs.repartition(5)))
+    assert sorted(first, key=repr) == sorted(second, key=repr)
+    expected = Counter((row.source, n + 1) for row in rows for n in range(row.copies))
+    assert Counter((row.source, row.copy_no) for row in first) == expected
+
+
 def test_short_and_long_documents_have_the_same_chance(spark):
     docs = sized(spark, 6000, "id % 2", "if(id % 3 = 0, 20, 1)")
     plan = mixing.plan_mix(docs, mixing.by_name({"0": 1}), share=0.15)
