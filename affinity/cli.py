@@ -9,7 +9,7 @@ import dataclasses
 import importlib
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -29,7 +29,7 @@ from affinity.operators.factorization import Settings
 from affinity.session import get_spark
 from affinity.sources.text_files import TextFiles
 from affinity.streaming import feeds, scoring, upkeep
-from affinity.workspace import Workspace
+from affinity.workspace import Workspace, dropping_fresh_catalogs
 
 # Each stream with the input table whose rows it is fed.
 STREAMS = {
@@ -57,7 +57,8 @@ def query(workspace: Workspace, name: str) -> DataFrame:
         raise ValueError("ready-made queries read their tables from --data-dir")
     area, _, function = name.partition(".")
     plan = getattr(importlib.import_module(f"affinity.plans.{area}"), function)
-    return workspace.store(function, plan(workspace.spark, workspace.data_dir))
+    with dropping_fresh_catalogs(workspace.spark):
+        return workspace.store(function, plan(workspace.spark, workspace.data_dir))
 
 
 JOBS: dict[str, Callable] = {
@@ -116,16 +117,18 @@ JOBS: dict[str, Callable] = {
 _READERS = {str: str, str | None: str, int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result."""
-    args = _parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, prog: str = "affinity"
+) -> None:
+    """Run one of the jobs and show the first rows of its result."""
+    args = _parser(jobs, prog).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("affinity").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in args.conf)
     spark = get_spark(f"affinity {args.job}", args.master, settings)
     workspace = Workspace(spark, args.base, args.database, args.data_dir)
 
-    job = JOBS[args.job]
+    job = jobs[args.job]
     parameters = inspect.signature(job).parameters.values()
     result = job(*(_argument(parameter, args, workspace) for parameter in parameters))
     if isinstance(result, DataFrame):
@@ -134,8 +137,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(result)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="affinity", description="Run a batch job or a stream.")
+def _parser(jobs: Mapping[str, Callable], prog: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=prog, description="Run a batch job or a stream.")
     parser.add_argument("--base", required=True, help="folder for models, files and checkpoints")
     parser.add_argument("--database", help="catalog database of the tables; default: under --base")
     parser.add_argument("--data-dir", help="folder of input tables as NAME.parquet")
@@ -143,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--show", type=int, default=20, help="result rows to print")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         doc = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=doc.splitlines()[0], description=doc)
         for parameter in inspect.signature(job).parameters.values():

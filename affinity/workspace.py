@@ -1,5 +1,8 @@
 """Where a job finds its inputs and keeps its outputs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,8 @@ JDBC_SETTING = "spark.affinity.jdbc."
 JDBC_PREFIX = "jdbc:"
 CSV_PREFIX = "csv:"
 
+_fresh_databases: ContextVar[list[str]] = ContextVar("fresh_databases")
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -41,10 +46,14 @@ class Workspace:
 
     @classmethod
     def fresh_catalog(cls, spark: SparkSession, data_dir: str, *inputs: str) -> "Workspace":
-        """An empty workspace with its own database, in which ``inputs`` are external tables."""
+        """An empty workspace with its own database, in which ``inputs`` are external tables.
+
+        The database stays, unless it is made inside ``dropping_fresh_catalogs``.
+        """
         run = run_name()
         base, database = f"{shared_folder(spark)}/affinity/{run}", f"affinity_{run}"
         spark.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": f"{base}/catalog"})
+        _fresh_databases.get([]).append(database)
         for name in inputs:
             schema = StructType.fromDDL(SCHEMAS[name])
             # The catalog would resolve a relative path against the database's folder.
@@ -102,3 +111,18 @@ class Workspace:
             for key, value in self.spark.conf.getAll.items()
             if key.startswith(prefix)
         }
+
+
+@contextmanager
+def dropping_fresh_catalogs(spark: SparkSession) -> Iterator[None]:
+    """Drop the databases that ``fresh_catalog`` makes in the block, once it ends.
+
+    Results are read from them lazily, so store or fetch them in the block. Inputs are untouched.
+    """
+    token = _fresh_databases.set(made := [])
+    try:
+        yield
+    finally:
+        _fresh_databases.reset(token)
+        for database in made:
+            spark.sql(f"DROP DATABASE {database} CASCADE")

@@ -3,6 +3,7 @@
 import pytest
 
 from affinity import cli
+from affinity.workspace import Workspace
 
 
 @pytest.fixture
@@ -52,6 +53,15 @@ def test_a_ready_made_query_is_stored_under_its_name(run, workspace):
     assert workspace.read("bus_outlier_report").count() == 3
 
 
+def test_a_query_drops_its_own_database_and_nothing_else(spark, run, workspace, odd_dir):
+    earlier = Workspace.fresh_catalog(spark, odd_dir, "movie_ratings")
+    databases, n_ratings = spark.catalog.listDatabases(), workspace.read("movie_ratings").count()
+    run("query", "ratings.ratings_preview")
+    assert spark.catalog.listDatabases() == databases
+    assert workspace.read("ratings_preview").count() == 10
+    assert earlier.read("movie_ratings").count() == n_ratings
+
+
 def test_model_settings_are_options(spark, run, tmp_path):
     run("train-recommender", "--rank", "2", "--iterations", "1")
     users = spark.read.parquet(f"{tmp_path}/base/models/movie_factors/*/users")
