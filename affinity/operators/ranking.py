@@ -33,10 +33,11 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     """Number all rows from 0 in the given order.
 
     Rows are sorted in ranges, and only the size of each range is collected. The sorted rows are
-    stored first, so that losing an executor cannot renumber them.
+    stored first, so that losing an executor cannot renumber them. Ties are in order of their input
+    partition, which keeps masses of equal rows out of any one range.
     """
     address = {"_range": F.spark_partition_id(), name: place_in_partition()}
-    ranges = materialize(rows.orderBy(*order).withColumns(address))
+    ranges = materialize(rows.orderBy(*order, F.spark_partition_id()).withColumns(address))
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
     position = F.get(integer_array(starts), F.col("_range")) + F.col(name)

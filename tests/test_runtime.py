@@ -76,6 +76,15 @@ def test_positions_run_through_many_ranges(spark, configure):
     assert rows_of(numbered) == [(value, 999 - value) for value in range(1000)]
 
 
+def test_equal_rows_are_numbered_in_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(8000, numPartitions=8).selectExpr("sign(id) AS value")
+    numbered = ranking.with_position(rows, ["value"], "position")
+    assert rows_of(numbered) == [(min(place, 1), place) for place in range(8000)]
+    sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) <= 3000
+
+
 def test_a_popular_shard_is_shared_out_over_tasks(spark, configure):
     configure(shards.PROBES_PER_TASK, 100)
     probes = spark.range(1020).withColumn("shard", F.when(F.col("id") < 1000, 2).otherwise(0))
