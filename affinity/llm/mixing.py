@@ -129,9 +129,8 @@ def _copies(repeat: Column) -> Column:
 
 
 def _told_apart(rows: DataFrame) -> DataFrame:
-    """Repeated rows, each with its own ``copies``. Equal rows are shared out by input partition."""
-    ties = {"digest": F.xxhash64(F.to_json("row")), "partition": F.spark_partition_id()}
-    placed = with_position(rows.withColumns(ties), ["key", *ties], "place")
+    """Repeated rows, each with its own ``copies``."""
+    placed = with_position(rows, ["key", F.xxhash64(F.to_json("row"))], "place")
     firsts = Lookup(placed.groupBy("key").agg(F.min("place").alias("first")), "key")
     copies = _copies(F.col("place") - F.col("first"))
     return firsts.attach(placed).withColumn("copies", copies).select(*rows.columns)
