@@ -8,6 +8,10 @@ is DataFrame functions, and only windows that occur in the benchmark are ever gr
 
 Those windows are a document's *excerpt*. Each distinct excerpt meets the items once, so a passage
 that many documents and many items share does not cost the product of the two.
+
+A window that is mostly slots would match any table of figures or list of names. It counts in a
+passage that also has a *telling* window, of at least half fixed words, or that is the item's whole
+template. An item without any fixed word matches only as it stands.
 """
 
 from dataclasses import dataclass
@@ -142,16 +146,17 @@ def _leaking_excerpts(
     items = _item_windows(benchmark, overlap)
     known = _known_windows(docs, items)
     excerpts = known.select("excerpt", "start", "values", "window").distinct()
-    hits = Lookup(items, "window").attach(excerpts)
+    hits = _hits(excerpts, items)
 
-    shift = (F.col("start") - F.col("item_start")).alias("shift")
     fields = {"form": "kind", "item_values": "was", "values": "now", "places": "place"}
     pairs = F.arrays_zip(*(F.col(column).alias(field) for column, field in fields.items()))
     aligned = hits.withColumn("pair", F.explode(pairs))
     # A passage is one alignment of an item with an excerpt, so it is no longer than the item.
-    passages = aligned.groupBy("excerpt", "item", "item_words", "is_template", shift).agg(
-        F.collect_set("pair").alias("passage")
+    passages = aligned.groupBy("excerpt", "item", "item_words", "length", "is_template", "shift")
+    passages = passages.agg(
+        F.collect_set("pair").alias("passage"), F.bool_or("is_telling").alias("is_telling")
     )
+    passages = passages.where(F.col("is_telling") | (F.size("passage") == F.col("length")))
     found = passages.where(_is_consistent(F.col("passage"))).select("*", F.inline("passage"))
     found = found.withColumn("place", F.explode(_word_places(F.col("was"), F.col("place"))))
     places = found.groupBy("excerpt", "item", "item_words", "place").agg(
@@ -166,6 +171,19 @@ def _leaking_excerpts(
     )
 
 
+def _hits(excerpts: DataFrame, items: DataFrame) -> DataFrame:
+    """The windows that an excerpt and an item share at each ``shift`` where they share an anchor.
+
+    Other windows are looked up by their place, so a table of figures does not meet every item.
+    """
+    anchored = Lookup(items.where("is_anchor"), "window").attach(excerpts)
+    anchored = anchored.withColumn("shift", F.col("start") - F.col("item_start"))
+    alignments = anchored.where("is_template").select("excerpt", "item", "shift").distinct()
+    expected = Lookup(items.where("NOT is_anchor"), "item").attach(alignments)
+    expected = expected.withColumn("start", F.col("item_start") + F.col("shift"))
+    return anchored.unionByName(expected.join(excerpts, ["excerpt", "start", "window"]))
+
+
 def _known_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Each document's windows that an item has too, and the hash of them all as ``excerpt``."""
     widths = [width for (width,) in items.select("width").distinct().collect()]
@@ -226,16 +244,27 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     by_value = F.transform("forms.values", lambda v, n: _word_places(v, n * _WORDS_PER_VALUE))
     firsts = F.transform(by_value, lambda places: places[0])
     places = F.when(F.col("is_template"), firsts).otherwise(F.flatten(by_value))
-    items = items.withColumns({"width": width, "item_words": F.size("words")})
+    sizes = {"width": width, "length": F.size("form"), "item_words": F.size("words")}
+    items = items.withColumns(sizes)
     windows = _windows(items.withColumn("places", once(places)), "values", "places")
-    # A template that is mostly slots would match any table of figures or list of names.
-    is_telling = 2 * F.size(F.filter("form", _is_slot)) <= F.col("width")
+    n_fixed = F.col("width") - F.size(F.filter("form", _is_slot))
+    # The window with most fixed words is an anchor too, so that any whole template is aligned.
+    view = Window.partitionBy("key", "is_template").orderBy(F.desc("n_fixed"), "start")
+    is_telling = 2 * F.col("n_fixed") >= F.col("width")
+    windows = windows.withColumn("n_fixed", n_fixed).withColumns(
+        {
+            "is_telling": is_telling,
+            "is_anchor": is_telling | (F.row_number().over(view) == 1),
+            "most_fixed": F.first("n_fixed").over(view),
+        }
+    )
     return materialize(
-        windows.where(is_telling).select(
+        windows.where("most_fixed > 0").select(
             F.struct(F.col("key.doc_id").alias("item_id"), "key.digest").alias("item"),
             F.col("start").alias("item_start"),
             F.col("values").alias("item_values"),
             *("item_words", "places", "form", "is_template", "width", "window"),
+            *("length", "is_telling", "is_anchor"),
         )
     )
 

@@ -67,6 +67,25 @@ def test_a_name_or_number_of_several_words_fills_one_slot(spark):
     ]
 
 
+def test_questions_rich_in_quantities_are_caught_with_other_parameters(spark):
+    # Questions made up for this test. Every window of the second is mostly slots.
+    race = "{} runs {} {} in {} minutes and {} runs {} {} in {} minutes. Who is faster?"
+    total = "Add {} kg, {} kg, {} kg and {} kg to {} kg, {} kg, {} kg."
+    items = [race.format("Tom", 5, "km", 30, "Ann", 8, "km", 45), total.format(1, 2, 3, 4, 5, 6, 1)]
+    changed = race.format("Raj", 6, "miles", 50, "Mei", 9, "miles", 70)
+    caught, clean = (True, 1, 1.0, True), (False, 0, 0.0, False)
+    cases = {
+        changed: caught,
+        f"{prose(40, 1)}. {changed} {prose(40, 2)}": caught,
+        race.format("Raj", 6, "miles", 50, "Raj", 9, "miles", 70): clean,
+        race.format("Raj", 6, "miles", 50, "Mei", 9, "feet", 70): clean,
+        total.format(11, 12, 13, 14, 15, 16, 11): caught,
+        total.format(11, 12, 13, 14, 15, 16, 17): clean,
+        "11 kg, 12 kg, 13 kg and 14 kg to 15 kg, 16 kg, 11 kg": clean,
+    }
+    assert [row[1:] for row in flags(spark, cases, items)] == list(cases.values())
+
+
 def test_mere_figures_match_only_as_they_stand(spark):
     figures = " ".join(map(str, range(20)))
     texts = [figures, " ".join(map(str, range(100, 120))), "yes it is"]
