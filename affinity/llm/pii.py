@@ -1,52 +1,33 @@
 """Finding and redacting personal data with a semi-Markov conditional random field.
 
-Candidates are runs of a bounded number of tokens near a digit, an at sign or two capitalised
-words. Each is scored as a whole, by its shape, check digits and surroundings, and dynamic
-programming chooses boundaries and kinds together. What the strict patterns find always counts.
+Candidates are runs of a bounded number of tokens anywhere in the text. Each is scored as a whole,
+by its shape, check digits and surroundings, and dynamic programming chooses boundaries and kinds
+together. What the strict patterns find always counts.
 """
 
-import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, batched
 
 import numpy as np
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.llm import pii_patterns as patterns
 from affinity.llm.parameters import load_parameters, save_parameters
+from affinity.llm.pii_features import CONTEXT, TOKEN, Sieve, candidates, features, in_context
 from affinity.llm.pii_patterns import KINDS, Span
-from affinity.llm.pii_surrogates import GIVEN_NAMES, STREET_WORDS, surrogate_sentences
+from affinity.llm.pii_surrogates import surrogate_sentences
 from affinity.llm.rows import map_texts, text_or_empty
 from affinity.llm.semi_markov import Example, Segment, SemiMarkovCRF
 
-MAX_ENTITY_TOKENS, MAX_ENTITY_WORDS = 16, 7
-
-_CONTEXT = 20
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
-_TOKEN = re.compile(r"[^\W_]+|\S")
-_LETTERS = re.compile(r"[^\W\d_]+")
-_UPPER, _LOWER = "A-ZÀ-ÖØ-Þ", "a-zß-öø-ÿ"
-_ANCHOR = re.compile(
-    rf"[0-9@{_UPPER}](?:(?<=[0-9@])|(?<=A)KIA|"
-    rf"(?:[{_LOWER}]++|(?<=[MDP])(?:rs?|s|rof)\.) [{_UPPER}][{_LOWER}.])"
-)
-# An anchor's word, and up to three further words with a capital or a digit on each side.
-_LEADING = regex.compile(r"(?r)(?:(?<!\S)\W?[\p{Lu}0-9]\S* ){0,3}\S*+")
-_TRAILING = regex.compile(r"(\S*+)(?: \W?[\p{Lu}0-9]\S*+){0,3}")
-_CLASSES = {
-    code: "9" if chr(code).isdigit() else "A" if chr(code).isupper() else "a"
-    for code in range(0x530)
-    if chr(code).isalnum()
-}
-# How widely used services begin their access keys.
-_KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-")
-_REPEATS = re.compile(r"(?<=(.))\1+")
-
-Tokens = list[tuple[int, int]]
+_TEXTS_AT_ONCE = 256
+
+Scored = tuple[int, int, np.ndarray]
+"""The code points at which a candidate starts and ends, and its score per kind."""
 
 
 @dataclass(frozen=True)
@@ -54,13 +35,17 @@ class Tagger:
     """Finds the ``KINDS`` of personal data in a text."""
 
     model: SemiMarkovCRF
+    _sieve: Sieve = field(init=False, repr=False, compare=False)
+
+    def __post_init__(self):
+        object.__setattr__(self, "_sieve", Sieve(self.model))
 
     @classmethod
     def train(cls, annotated: Iterable[tuple[str, list[Span]]] | None = None) -> "Tagger":
         """Fit to texts with their true spans; by default to invented sentences."""
         if annotated is None:
             annotated = surrogate_sentences(3000)
-        examples = chain.from_iterable(_examples(text, spans) for text, spans in annotated)
+        examples = (_example(text, spans) for text, spans in annotated if text.strip())
         return cls(SemiMarkovCRF.fit(examples, len(KINDS)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -76,18 +61,24 @@ class Tagger:
 
     def tag(self, texts: Iterable[str]) -> Iterator[list[Span]]:
         """For each text, the spans that the model alone finds."""
-        score = lru_cache(1 << 16)(lambda seen: self.model.score(_features(*seen)))
 
-        def scored(step: list) -> tuple[list[int], np.ndarray]:
-            scores = np.array([score(seen) for _, seen in step]).reshape(len(step), len(KINDS))
-            return [start for start, _ in step], scores
-
-        for text in texts:
-            yield [
-                Span(KINDS[entity.label - 1], tokens[entity.start][0], tokens[entity.end - 1][1])
-                for tokens in _stretches(text)
-                for entity in self.model.decode(map(scored, _candidates(text, tokens)), len(tokens))
-            ]
+        @lru_cache(1 << 16)
+        def score(seen: tuple[str, str, str], n_tokens: int) -> np.ndarray | None:
+            scores = self.model.score(features(*seen))
+            return scores if self._sieve.can_win(scores, n_tokens) else None
+
+        for batch in batched(texts, _TEXTS_AT_ONCE):
+            # With so many spaces between them, no text is the context of another.
+            joined, hopeful = (" " * CONTEXT).join(batch), [[] for _ in batch]
+            offsets = list(accumulate((len(text) + CONTEXT for text in batch), initial=0))
+            for start, end, n_tokens in self._sieve.hopeful(joined):
+                number = bisect_right(offsets, start) - 1
+                scores = score(in_context(joined, start, end), n_tokens)
+                if scores is not None and end < offsets[number + 1]:
+                    hopeful[number].append((start - offsets[number], end - offsets[number], scores))
+            for text, scored in zip(batch, hopeful):
+                stretches = _stretches(text, scored)
+                yield [span for stretch in stretches for span in self._decode(text, stretch)]
 
     def find(self, texts: list[str]) -> Iterator[tuple[list[Span], list[Span]]]:
         """Per text the patterns' spans, and those together with what the model finds beyond."""
@@ -99,6 +90,21 @@ class Tagger:
             added = [span for span in tagged if not covered[span.start : span.end].all()]
             yield certain, patterns.in_order(certain + added)
 
+    def _decode(self, text: str, stretch: list[Scored]) -> Iterator[Span]:
+        stop = max(end for _, end, _ in stretch)
+        # The next token is outside, and the move to it counts.
+        if following := TOKEN.search(text, stop):
+            stop = following.end()
+        tokens = [token.span() for token in TOKEN.finditer(text, stretch[0][0], stop)]
+        numbers = {start: number for number, (start, _) in enumerate(tokens)}
+        ending = {end: ([], []) for _, end in tokens}
+        for start, end, scores in reversed(stretch):
+            ending[end][0].append(numbers[start])
+            ending[end][1].append(scores)
+        steps = ((starts, np.reshape(rows, (-1, len(KINDS)))) for starts, rows in ending.values())
+        for entity in self.model.decode(steps, len(tokens)):
+            yield Span(KINDS[entity.label - 1], tokens[entity.start][0], tokens[entity.end - 1][1])
+
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """``doc_id``, ``pattern_spans`` and all ``spans`` of every row's whole text.
@@ -140,78 +146,27 @@ def _masked(text: str, spans: list[Span]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _examples(text: str, spans: list[Span]) -> Iterator[Example]:
-    for tokens in _stretches(text):
-        starts = {start: number for number, (start, _) in enumerate(tokens)}
-        ends = {end: number for number, (_, end) in enumerate(tokens, 1)}
-        entities = [
-            Segment(starts[span.start], ends[span.end], KINDS.index(span.kind) + 1)
-            for span in spans
-            if span.start in starts and span.end in ends
-        ]
-        steps = _candidates(text, tokens)
-        yield Example([[(at, _features(*seen)) for at, seen in step] for step in steps], entities)
-
-
-def _stretches(text: str) -> Iterator[Tokens]:
-    """The tokens of each part of the text that can hold an entity. All others are outside."""
-    start = end = searched = 0
-    while anchor := _ANCHOR.search(text, searched):
-        if anchor.start() >= end:
-            leading = _LEADING.match(text, end, anchor.start()).start()
-            if text[end:leading] != " ":
-                if end:
-                    yield [token.span() for token in _TOKEN.finditer(text, start, end)]
-                start = leading
-        trailing = _TRAILING.match(text, anchor.start())
-        searched, end = trailing.end(1), trailing.end()
-    if end:
-        yield [token.span() for token in _TOKEN.finditer(text, start, end)]
-
-
-def _candidates(text: str, tokens: Tokens) -> Iterator[list[tuple[int, tuple[str, str, str]]]]:
-    """Per token, each candidate ending with it: its first token, and the text around and in it."""
-    for last, (last_start, end) in enumerate(tokens):
-        step, n_words = [], 1
-        firsts = range(last, max(last - MAX_ENTITY_TOKENS, -1), -1)
-        for first in firsts if text[last_start].isalnum() else ():
-            start = tokens[first][0]
-            n_words += first < last and tokens[first][1] < tokens[first + 1][0]
-            if n_words > MAX_ENTITY_WORDS:
-                break
-            if text[start].isalnum() or text[start] in "+(":
-                before = text[max(start - _CONTEXT, 0) : start]
-                step.append((first, (before, text[start:end], text[end : end + 2])))
-        yield step
-
-
-def _features(before: str, value: str, after: str) -> list[str]:
-    """What can be said of a candidate as a whole."""
-    words, classes = value.split(), value.translate(_CLASSES)
-    shape, n_digits = _REPEATS.sub("", classes), classes.count("9")
-    if value.isalnum() and 0 < n_digits < len(value):
-        shape = f"code{min(len(value) // 6, 2)}"
-    left, right = before[-2:].translate(_CLASSES).rjust(2), after.translate(_CLASSES).ljust(2)
-    cue = _LETTERS.findall(before.lower())[-2:]
-    checks = {
-        "email": "@" in value and patterns.is_email(value),
-        "ip": shape == "9.9.9.9" and patterns.is_ip(value),
-        "luhn": 13 <= n_digits <= 19 and "A" not in shape.upper() and patterns.passes_luhn(value),
-        "iban": classes.startswith("AA99") and patterns.is_iban(value),
-        "key prefix": value.startswith(_KEY_PREFIXES) and len(words) == 1 and len(value) >= 20,
-        "hex groups": value.count(":") > 2 and len(words) == 1,
-        "given name": words[0] in GIVEN_NAMES and len(words) > 1,
-        "street": words[-1] in STREET_WORDS and shape.startswith("9 Aa"),
-        "repeated word": not n_digits and len(set(words)) < len(words),
-        "cut on the left": left[0].isalnum() and left[1] in ".-_@/+",
-        "cut on the right": right[1].isalnum() and not right[0].isspace(),
-    }
-    passed = [name for name, holds in checks.items() if holds]
-    features = ["span", f"shape {shape}", f"words {len(words)}", f"digits {min(n_digits, 20)}"]
-    features += [*passed, f"shape {shape} and {passed}", f"first {words[0][:4]}"]
-    features += [f"left {left}", f"right {right}", f"opens {shape[:2]}", f"closes {shape[-3:]}"]
-    features += [f"after {cue[-1:]}", f"after {cue}", f"after {cue[-1:]} comes {shape}"]
-    features += [f"holds {symbol}" for symbol in shape if not symbol.isalnum()]
-    if n_digits and len(value) < 30 and "a" not in shape:
-        features.append(f"layout {classes}")
-    return list(dict.fromkeys(features))
+def _example(text: str, spans: list[Span]) -> Example:
+    tokens = [token.span() for token in TOKEN.finditer(text)]
+    starts = {start: number for number, (start, _) in enumerate(tokens)}
+    ends = {end: number for number, (_, end) in enumerate(tokens, 1)}
+    entities = [
+        Segment(starts[span.start], ends[span.end], KINDS.index(span.kind) + 1)
+        for span in spans
+        if span.start in starts and span.end in ends
+    ]
+    steps = candidates(text, tokens)
+    return Example([[(at, features(*seen)) for at, seen in step] for step in steps], entities)
+
+
+def _stretches(text: str, scored: list[Scored]) -> Iterator[list[Scored]]:
+    """Candidates in groups that a token outside them all makes independent of each other."""
+    stretch, reach = [], 0
+    for start, end, scores in scored:
+        if stretch and TOKEN.search(text, reach, start):
+            yield stretch
+            stretch = []
+        stretch.append((start, end, scores))
+        reach = max(reach, end)
+    if stretch:
+        yield stretch

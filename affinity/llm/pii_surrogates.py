@@ -24,6 +24,8 @@ GIVEN_NAMES = frozenset(
 STREET_WORDS = frozenset(
     "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road St Street Terrace Way".split()
 )
+# How widely used services begin their access keys.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-")
 
 # In a form, # is a digit, ^ a digit from 1, % a hexadecimal digit, & a capital or a digit, and ~
 # any letter or digit. Fields in braces are filled by ``_Inventor``.
@@ -40,16 +42,17 @@ _FORMS = {
     "ES## #### #### #### #### ####|NL##ABNA##########",
     "ssn": "^##-##-####",
     "secret": "AKIA&&&&&&&#&&&&&&&&|ghp_~~~~~~~~~~~~~~~~~#~~~~~~~~~~~~~~~~~~|"
-    "sk-~~~~~~~~~~~#~~~~~~~~~~~~~~~~~~~~",
+    "sk-~~~~~~~~~~~#~~~~~~~~~~~~~~~~~~~~|{key}|{key}|{key}",
     "address": "^## {Word} {Street}|^# {Word} {Word} {Street}|^### {Given} {Street}|"
     "^ {Word} {Street}",
-    "name": "{Given} {Word}|{Given} {Word}|{Given} {Letter}. {Word}|{Given} {Given} {Word}",
+    "name": "{Given} {Word}|{Given} {Word}|{Given} {Letter}. {Word}|{Given} {Given} {Word}|"
+    "{Given} {Compound}|{Given} {Compound}|{GIVEN} {SURNAME}|{GIVEN} {SURNAME}",
 }
 # Forms that are personal data only after a cue of their kind, and decoys without one.
 _CUED_FORMS = {
     "secret": "%%%%#%%%%a%%%%%%|{hash}|{hash}|~~~~#~~~~~~~|{Word}####|{word}##",
     "birth_date": "19##-0^-1#|1#/0^/19##|2#.0^.200#",
-    "name": "{Word} {Word}",
+    "name": "{Word} {Word}|{Word} {Word}|{Word} {Word}|{Word} {Compound}",
     "phone": "^##555####|555-####",
 }
 _CUES = {
@@ -87,15 +90,18 @@ def surrogate_sentences(n_sentences: int, seed: int = 0) -> Iterator[tuple[str,
     """Sentences with one or two values or decoys each, and the spans of the values."""
     invent = _Inventor(seed)
     for _ in range(n_sentences):
-        text, spans = invent.choice(["", invent["Word"] + " "]) + invent.filler(), []
+        opening = invent.choice(["", invent["Word"] + " "]) + invent.filler()
+        # A value may also be the first or the last thing in a text.
+        text, spans = invent.choice(["", opening, opening, opening]), []
         for _ in range(invent.choice([1, 1, 2])):
             kind, cue, value = invent.mention()
             text += cue
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
             closing = cue[-1] if cue.endswith(("'", '"')) else invent.choice(["", "", "", *".,;!)"])
+            bare = len(text) + len(value) + len(closing)
             text += f"{value}{closing} {invent.filler()}"
-        yield text.rstrip(), spans
+        yield text[: invent.choice([bare, None, None, None])].rstrip(), spans
 
 
 class _Inventor(random.Random):
@@ -108,7 +114,7 @@ class _Inventor(random.Random):
             kind = self.choice(["secret", *_CUED_FORMS])
             value = self.fill(_CUED_FORMS[kind])
             return (None, "", value) if draw < 0.45 else (kind, self.fill(_CUES[kind]), value)
-        kind = self.choice([kind for kind in KINDS if kind in _FORMS])
+        kind = self.choice(["name", *(kind for kind in KINDS if kind in _FORMS)])
         value = self.fill(_FORMS[kind], {"card": passes_luhn, "iban": is_iban}.get(kind, bool))
         return kind, self.fill(_CUES[kind]) if self.random() < 0.25 else "", value
 
@@ -133,6 +139,13 @@ class _Inventor(random.Random):
         sounds = ["bcdfghklmnprstvw", "aeiou"] * 5
         return "".join(map(self.choice, sounds[self.randrange(2) : self.randint(3, len(sounds))]))
 
+    def key(self) -> str:
+        """An access key, as often without digits as with them."""
+        prefix = self.choice(KEY_PREFIXES)
+        letters = string.ascii_uppercase if prefix.isupper() else string.ascii_letters
+        length = 16 if prefix.isupper() else self.randint(20, 40)
+        return prefix + "".join(self.choices(letters + self.choice(["", string.digits]), k=length))
+
     def __getitem__(self, field: str) -> object:
         return {
             "word": self.word,
@@ -140,6 +153,10 @@ class _Inventor(random.Random):
             "WORD": lambda: self.word().upper()[:4],
             "Letter": lambda: self.choice(string.ascii_uppercase),
             "Given": lambda: self.choice(sorted(GIVEN_NAMES)),
+            "GIVEN": lambda: self["Given"].upper(),
+            "SURNAME": lambda: self.word().upper(),
+            "Compound": lambda: self.fill("O'{Word}|D'{Word}|Mc{Word}|{Word}-{Word}"),
+            "key": self.key,
             "Street": lambda: self.choice(sorted(STREET_WORDS)),
             "byte": lambda: self.randrange(self.choice([10, 256, 256, 256])),
             "hash": lambda: self.randbytes(self.randint(8, 32)).hex(),

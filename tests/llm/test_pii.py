@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from affinity.llm import pii, queries
-from affinity.llm.pii_patterns import pattern_spans
+from affinity.llm import pii, pii_features, queries
+from affinity.llm.pii_patterns import KINDS, pattern_spans
 from affinity.llm.pii_surrogates import surrogate_sentences
 from affinity.llm.semi_markov import Segment, SemiMarkovCRF
 from tests.llm.support import assert_a_row_each, documents, odd_documents, prose
@@ -39,6 +39,15 @@ def plain_spans(text: str) -> list[tuple]:
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
 
 
+def exhaustive_spans(model: SemiMarkovCRF, text: str) -> list[tuple]:
+    tokens, steps = [token.span() for token in pii_features.TOKEN.finditer(text)], []
+    for step in pii_features.candidates(text, tokens):
+        scores = [model.score(pii_features.features(*seen)) for _, seen in step]
+        steps.append(([start for start, _ in step], np.reshape(scores, (-1, len(KINDS)))))
+    found = model.decode(steps, len(tokens))
+    return [(KINDS[label - 1], tokens[start][0], tokens[end - 1][1]) for start, end, label in found]
+
+
 @pytest.fixture(scope="module")
 def tagger():
     return pii.Tagger.train()
@@ -100,6 +109,39 @@ def test_held_out_accuracy(tagger):
     assert sum(len(truth ^ found) for truth, found in pairs) <= 0.04 * sum(map(len, truths))
 
 
+@pytest.mark.parametrize(
+    "before, value, kind",
+    [
+        ("my name is ", "John O'Brien", "name"),
+        ("my name is ", "John O’Brien", "name"),
+        ("we met ", "Anna Šimić", "name"),
+        ("", "Anna Šimić", "name"),
+        ("", "JOHN SMITH", "name"),
+        ("we met ", "JOHN SMITH", "name"),
+        ("we met ", "Maria\nOkon", "name"),
+        # Keys made up for this test.
+        ("use ", "ASIAQWERTYUIOPASDFGH", "secret"),
+        ("use ", "sk-qWeRtyUIopAsdfGHjkLzxcVb", "secret"),
+        ("use ", "ghp_qWeRtyUIopAsdfGHjkLzxcVbnMqwErtYuiOp", "secret"),
+    ],
+)
+def test_names_and_keys_are_found_anywhere(tagger, before, value, kind):
+    for spans in tagger.tag([f"{before}{value}", f"{before}{value} for now"]):
+        assert spans == [(kind, len(before), len(before) + len(value))]
+
+
+@pytest.mark.parametrize("noise", [0, 1])
+def test_tagging_equals_decoding_every_candidate(tagger, monkeypatch, noise):
+    monkeypatch.setattr(pii_features, "_BLOCK", 500)
+    random, model = np.random.default_rng(0), tagger.model
+    shaken = (a + random.normal(0, noise, a.shape) for a in (model.weights, model.transitions))
+    model = SemiMarkovCRF(model.features, *shaken)
+    pieces = [*PIECES, *"İΣ²’中:\t", "John ", "my name is ", "sk-", "password="]
+    texts = [text for text, _ in surrogate_sentences(100, seed=2)]
+    texts += ["".join(random.choice(pieces, 20)) for _ in range(100)] + ["", " ", prose(200, 1)]
+    assert list(pii.Tagger(model).tag(texts)) == [exhaustive_spans(model, text) for text in texts]
+
+
 def test_redaction(spark, tagger):
     cases = {
         "Ask Maria Okon at 42 Maple Street or 415-555-0199.": "Ask [NAME] at [ADDRESS] or [PHONE].",
