@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from contextlib import redirect_stdout, suppress
 from io import StringIO
 from pathlib import Path
 
@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from affinity.runtime import arrow_schema
 from affinity.sources.inputs import SCHEMAS
@@ -74,6 +74,16 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of each shuffle file that a local session has on disk."""
+    sizes = {}
+    for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
 def against_sql(queries: Mapping[Callable, str]):
     """Parametrize a test by each ``query`` and the ``sql`` that states its result."""
     names = [query.__name__ for query in queries]
