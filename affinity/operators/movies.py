@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.functions.numbers import grade, ratio
+from affinity.functions.numbers import grade, is_finite, ratio
 from affinity.operators import itemsets, rules
 from affinity.operators.joins import Lookup, total_bytes
 from affinity.operators.pairs import pairs_within
@@ -92,18 +92,9 @@ def similar_movies(ratings: DataFrame, titles: Lookup, k: int = 10) -> DataFrame
     ``n_common`` users rated both. Ties go to the smaller id.
     """
     means = materialize(ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("mean")))
-    norms = means.groupBy("movie_id").agg(F.sqrt(F.sum(F.pow("mean", 2))).alias("norm"))
-    entry = F.struct("movie_id", ratio(F.col("mean"), F.col("norm")).alias("weight"))
-    holdings = Lookup(norms, "movie_id").attach(means).select("user_id", entry)
-    pairs = pairs_within(holdings.toDF("owner", "entry"))
-    ids = F.col("first.movie_id").alias("a"), F.col("second.movie_id").alias("b")
-    cosines = pairs.groupBy(*ids).agg(
-        F.count("*").alias("n_common"),
-        F.sum(F.col("first.weight") * F.col("second.weight")).alias("similarity"),
-    )
     each_way = F.stack(F.lit(2), "a", "b", "b", "a").alias("subject", "movie_id")
     order = [grade(F.col("similarity"), _DECIMALS).desc(), "movie_id"]
-    directed = cosines.select(each_way, "n_common", "similarity")
+    directed = _cosines(means).select(each_way, "n_common", "similarity")
     best = with_titles(top_per_group(directed, ["subject"], order, k, "similar_rank"), titles)
     return best.select(
         F.col("subject").alias("movie_id"),
@@ -111,3 +102,27 @@ def similar_movies(ratings: DataFrame, titles: Lookup, k: int = 10) -> DataFrame
         F.col("title").alias("similar_title"),
         *("n_common", "similarity", "similar_rank"),
     )
+
+
+def _cosines(means: DataFrame) -> DataFrame:
+    """``n_common`` and ``similarity`` of every two movies ``a`` and ``b`` that share a user.
+
+    Products of ratings have few digits and shuffle in much less room than quotients. So the norms
+    divide the finished sums, unless they are too many to be looked up without another shuffle.
+    """
+    norm, similarity = F.col("norm"), F.col("similarity")
+    norms = means.groupBy("movie_id").agg(F.sqrt(F.sum(F.pow("mean", 2))).alias("norm"))
+    norms = Lookup(norms, "movie_id")
+    early_divisor = F.when(is_finite(norm), 1.0) if norms.fits_broadcast else norm
+    entry = F.struct("movie_id", ratio(F.col("mean"), early_divisor).alias("weight"))
+    pairs = pairs_within(norms.attach(means).select("user_id", entry).toDF("owner", "entry"))
+    ids = F.col("first.movie_id").alias("a"), F.col("second.movie_id").alias("b")
+    sums = pairs.groupBy(*ids).agg(
+        F.count("*").alias("n_common"),
+        F.sum(F.col("first.weight") * F.col("second.weight")).alias("similarity"),
+    )
+    if norms.fits_broadcast:
+        for side in ("a", "b"):
+            sums = norms.attach(sums.withColumn("movie_id", F.col(side)))
+            sums = sums.withColumn("similarity", ratio(similarity, norm)).drop("movie_id", "norm")
+    return sums
