@@ -84,6 +84,12 @@ def shuffle_files(spark: SparkSession) -> dict[Path, int]:
     return sizes
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much a local session has written to shuffles so far, dropped ones included."""
+    source = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return source.metricRegistry().counter("shuffleBytesWritten").getCount()
+
+
 def against_sql(queries: Mapping[Callable, str]):
     """Parametrize a test by each ``query`` and the ``sql`` that states its result."""
     names = [query.__name__ for query in queries]
