@@ -55,9 +55,10 @@ class SemiMarkovCRF:
         random = np.random.default_rng(0)
         for _ in range(n_epochs):
             for lattice in (lattices[number] for number in random.permutation(len(lattices))):
-                scores = np.split(lattice.has @ model.weights[lattice.rows], lattice.cuts)
+                has = np.unpackbits(lattice.has, axis=1, count=len(lattice.rows)).view(bool)
+                scores = np.split(has @ model.weights[lattice.rows], lattice.cuts)
                 labels, successions = model.marginals(list(zip(lattice.starts, scores)))
-                slope = lattice.has.T @ (labels - lattice.labels)
+                slope = has.T @ (labels - lattice.labels)
                 weight_squares[lattice.rows] += slope * slope
                 model.weights[lattice.rows] -= rate * slope / np.sqrt(weight_squares[lattice.rows])
                 slope = successions - lattice.successions
@@ -118,8 +119,8 @@ class SemiMarkovCRF:
 
 
 class _Lattice(NamedTuple):
-    """An example as arrays: which candidate ``has`` which of the weights' ``rows``, and the true
-    ``labels`` and ``successions``."""
+    """An example as arrays: which candidate ``has`` which of the weights' ``rows``, a bit each,
+    and the true ``labels`` and ``successions``."""
 
     starts: list[list[int]]
     cuts: np.ndarray
@@ -140,6 +141,7 @@ class _Lattice(NamedTuple):
         rows, columns = np.unique(np.array(rows, np.intp), return_inverse=True)
         has = np.zeros((len(numbers), len(rows)), bool)
         has[owners, columns] = True
+        has = np.packbits(has, axis=1)
 
         labels, sequence, done = np.zeros((len(numbers), n_kinds), bool), [OUTSIDE], 0
         for start, end, label in sorted(example.entities):

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.kernels.arrays import (
+    balanced_chunks,
     chunks,
     distinct,
     expand_ranges,
@@ -31,6 +32,7 @@ from affinity.llm.parameters import load_parameters, save_parameters
 from affinity.llm.rows import map_texts, text_or_empty
 from affinity.llm.sampling import Sample, SampleBound, labelled_sample, sigmoid
 from affinity.llm.string_kernel import SubsequenceKernel
+from affinity.runtime import release_unused
 
 _WORDS_PER_SENTENCE = 12
 _CUES_PER_TEXT = 3
@@ -40,6 +42,7 @@ _SURE_ODDS = 5
 _REFITS = 3
 _CLEAN_SENTENCES_PER_REFIT = 3000
 _REMEMBERED_WORDS = 600_000
+_BYTES_AT_ONCE, _TEXTS_AT_ONCE = 1 << 18, 128
 # The fixed bias of the machine: a sentence that resembles nothing is clean.
 _BLANK_MARGIN = -1.0
 # A higher margin than this says nothing more.
@@ -79,10 +82,34 @@ class Sentences(NamedTuple):
         codes, owners = entries.astype(np.int32), list_owners(lines)[line[opens]]
         return cls(coded.dictionary.to_pylist(), codes, run_starts(entries >> 32), owners)
 
+    @classmethod
+    def of_many(cls, texts: list[bytes]) -> "Sentences":
+        """Like ``of``, a few texts at a time: splitting takes many times the memory of a text."""
+        numbers, parts, n_codes = {}, [], 0
+        for rows in balanced_chunks(np.array([len(text) + 1 for text in texts]), _BYTES_AT_ONCE):
+            part = cls.of(texts[rows[0] : rows[-1] + 1])
+            renamed = np.array([numbers.setdefault(word, len(numbers)) for word in part.words], int)
+            sentence = np.repeat(np.arange(len(part.starts)), part.lengths)
+            codes = np.sort(sentence << 32 | renamed[part.codes]).astype(np.int32)
+            parts.append((codes, part.starts + n_codes, part.texts + rows[0]))
+            n_codes += len(codes)
+        return cls(list(numbers), *map(np.concatenate, zip(*parts))) if parts else cls.of(texts)
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.starts, append=len(self.codes))
 
+    def first_uses(self) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of each text's distinct words, and the sentence in which each occurs first."""
+        lengths, parts = self.lengths, []
+        cuts = run_starts(self.texts // _TEXTS_AT_ONCE)[1:]
+        for some in np.split(np.arange(len(lengths), dtype=np.int32), cuts):
+            owners, places = expand_ranges(self.starts[some], lengths[some])
+            codes, sentence = self.codes[places], some[owners]
+            _, first = np.unique(self.texts[sentence] * len(self.words) + codes, return_index=True)
+            parts.append((codes[first], sentence[first]))
+        return tuple(map(np.concatenate, zip(*parts)))
+
     def originals(self, n_texts: int) -> np.ndarray:
         """Which texts are mostly of sentences that no earlier text holds."""
         signs = np.random.default_rng(0).integers(1 << 58, size=len(self.words))
@@ -131,13 +158,14 @@ class ToxicityModel:
 
         With one class only, every text gets that class; without labels, every text is clean.
         """
-        text = sentence_lines(text_or_empty())
-        return cls.fit(labelled_sample(docs, labels, text, bound), n_landmarks)
+        sample = labelled_sample(docs, labels, sentence_lines(text_or_empty()), bound)
+        release_unused(docs.sparkSession)
+        return cls.fit(sample, n_landmarks)
 
     @classmethod
     def fit(cls, sample: Sample, n_landmarks: int) -> "ToxicityModel":
         """Fit to texts in the form of ``sentence_lines``."""
-        sentences = Sentences.of(sample.texts)
+        sentences = Sentences.of_many(sample.texts)
         in_toxic_text = sample.labels[sentences.texts]
         if in_toxic_text.all() or not in_toxic_text.any():
             constant = np.array([40.0 if sample.prior > 0.5 else -40.0, 0, 0])
@@ -157,6 +185,7 @@ class ToxicityModel:
             features = np.vstack([_features(sentences, chosen, kernel, nystroem), altered])
             signs = np.where(np.arange(len(features)) < len(negatives), -1, 1)
             weights = nystroem @ _fit_svm(features, signs)
+            del features
             margins = sentences.margins(_word_scores(kernel, weights, sentences.words))
             hardest = clean[np.argsort(-margins[clean])[:_CLEAN_SENTENCES_PER_REFIT]]
             negatives = np.union1d(negatives, hardest)
@@ -210,10 +239,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def _cue_words(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each toxic text's words most peculiar to such texts, which are sure, and their sentences."""
-    sentence = np.repeat(np.arange(len(sentences.starts), dtype=np.int32), sentences.lengths)
     n_words = len(sentences.words)
-    _, first = np.unique(sentences.texts[sentence] * n_words + sentences.codes, return_index=True)
-    words, sentence = sentences.codes[first], sentence[first]
+    words, sentence = sentences.first_uses()
     toxic = is_toxic[sentences.texts[sentence]]
     # Near copies of one toxic text would make all its rare words look like insults.
     counts = sentences.originals(len(is_toxic))[sentences.texts[sentence]]
@@ -280,6 +307,7 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray, penalty: float = 0.3) -> n
         support = features[is_support]
         pull = np.float32(signs[is_support] - _BLANK_MARGIN) @ support
         solution = np.linalg.solve(support.T @ support + ridge, pull)
+        del support
         margins = features @ solution.astype(np.float32) + _BLANK_MARGIN
         was_support, is_support = is_support, signs * margins < 1
         if np.array_equal(was_support, is_support):
