@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from affinity.kernels.products import best_products
+from affinity.kernels.products import ItemIndex, best_products
 from affinity.operators import shards
 
 
@@ -45,3 +45,38 @@ def test_the_factor_search_makes_one_copy_of_its_shard():
     best = np.argsort(-users.astype(float) @ items.T)[:, :5]
     assert found["candidate_id"].to_pylist() == best.ravel().tolist()
     assert peak < 2 * items.nbytes
+
+
+def test_a_shard_is_prepared_once_for_all_portions_of_a_task(spark, configure):
+    configure(shards.RESULTS_AT_ONCE, 2)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 30)
+    probes, members = (spark.range(n).withColumn("shard", F.lit(0)) for n in (10, 70))
+
+    def prepare(batches) -> dict:
+        return {"members": sum(map(len, batches)), "calls": 0}
+
+    def count_calls(_: pa.Table, shard: dict) -> pa.Table:
+        shard["calls"] += 1
+        return pa.Table.from_pylist([shard])
+
+    schema = "members long, calls long"
+    calls = shards.scan_shards(probes, members, count_calls, schema, prepare=prepare).collect()
+    assert sorted(calls) == [(70, call) for call in range(1, 6)]
+
+
+def test_an_index_lets_go_of_the_batches_it_is_made_of():
+    def batches():
+        for ids in np.arange(200_000).reshape(20, -1):
+            values = np.random.default_rng(ids[0]).standard_normal(len(ids) * 50, np.float32)
+            factors = pa.ListArray.from_arrays(np.arange(len(ids) + 1) * 50, values)
+            batch = pa.record_batch({"id": ids, "factors": factors})
+            yield pa.ipc.read_record_batch(batch.serialize().to_pybytes(), batch.schema)
+
+    tracemalloc.start()
+    try:
+        index = ItemIndex(batches())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(map(len, index.groups)) == 200_000
+    assert peak < 2 * 200_000 * 50 * 4
