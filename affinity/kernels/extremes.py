@@ -11,7 +11,7 @@ from affinity.kernels.arrays import chunks
 from affinity.kernels.forest import SUBJECTS_AT_ONCE, Forest
 from affinity.kernels.keywords import Postings, cosines
 from affinity.kernels.leaders import Leaders
-from affinity.kernels.scores import Scorer
+from affinity.kernels.scores import Candidates, Scorer
 
 # Between coordinates up to this size, proximity alone keeps a score from being graded 0.
 ON_THE_MAP = 5_000
@@ -25,7 +25,7 @@ def worst_matches(subjects: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     for a pair without proximity or with weights of opposite signs; those are scored one by one.
     """
     candidates = candidates.sort_by([("id", "descending")])
-    scorer = Scorer(subjects, candidates, Scoring())
+    scorer = Scorer(subjects, Candidates(candidates), Scoring())
     placed, located = (
         (np.abs(facts[2:]) <= ON_THE_MAP).all(axis=0)
         for facts in (scorer.subjects, scorer.candidates)
